@@ -1,0 +1,5 @@
+SELECT user_id, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS total_rows
+FROM valid_events
+WHERE feed = 'page_views'
+GROUP BY user_id
+QUALIFY 500 * estimated_rows > total_rows
