@@ -11,7 +11,6 @@ from shoptrail.operators.running import latest_few, over_earlier_rows
 from shoptrail.operators.sessions import TIMELINE_ORDER, timeline, with_view_before
 from shoptrail.operators.targets import purchase_columns, view_columns
 from shoptrail.schemas import SESSION
-from shoptrail.sources.scratch import stage
 
 _WEEK = 7 * DAY
 
@@ -97,23 +96,25 @@ def purchase_attribution(views: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def orphan_purchase_matches(views: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Purchases whose session has no views, each with its user's last view of the day before."""
-    browsing_sessions = views.select(*SESSION).distinct()
-    orphans = stage(spread_join(purchases, browsing_sessions, SESSION, "left_anti"), "orphans")
-    candidates = (
-        spread_join(views, orphans.select("user_id").distinct(), ["user_id"], "left_semi")
-        .groupBy("epoch_s", "user_id")
-        .agg(F.min("session_id").alias("session_id"), F.min_by("page", "session_id").alias("page"))
+def orphan_purchases(views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The purchases whose session has no views."""
+    return spread_join(purchases, views.select(*SESSION).distinct(), SESSION, "left_anti")
+
+
+def match_across_sessions(views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each purchase with its user's last view of the day before, in any session, or with nulls.
+
+    Both sides are first reduced to one row per user and second, however many sessions share it.
+    """
+    moment = ["epoch_s", "user_id"]
+    candidates = views.groupBy(*moment).agg(
+        F.min("session_id").alias("session_id"), F.min_by("page", "session_id").alias("page")
     )
-    recent = within_a_day(F.col("epoch_s") - F.col("view.epoch_s"))
-    return (
-        with_view_before(orphans, stage(candidates, "candidates"), ["user_id"])
-        .withColumn("view", F.when(recent, F.col("view")))
-        .select(
-            *SESSION,
-            *purchase_columns(),
-            F.col("view.session_id").alias("matched_session_id"),
-            *view_columns("view.epoch_s", "view.page"),
-        )
+    matches = with_view_before(purchases.select(*moment).distinct(), candidates, ["user_id"])
+    recent = matches.filter(within_a_day(F.col("epoch_s") - F.col("view.epoch_s")))
+    return purchases.join(recent, moment, "left").select(
+        *SESSION,
+        *purchase_columns(),
+        F.col("view.session_id").alias("matched_session_id"),
+        *view_columns("view.epoch_s", "view.page"),
     )

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
-from shoptrail.sources.scratch import stage
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
 # Quantiles are off by at most one ten-thousandth of the rows.
 _QUANTILE_ACCURACY = 10_000
+# The scan's sketches of one figure are merged by this many tasks first, and only then by one.
+_MERGE_TASKS = 256
 
 
 def _sketch(column: str) -> Column:
@@ -69,21 +70,19 @@ def minutes_quantiles(time_spent: DataFrame, percents: Sequence[int] = (50, 90,
 
 
 def heavy_users(valid_views: DataFrame, one_in: int = 500) -> DataFrame:
-    """The users who send more than one in ``one_in`` rows.
+    """The users who send more than one in ``one_in`` rows, from a frequent-items sketch.
 
-    A frequent-items sketch with twice that many counters can't miss any of them. Its candidates,
-    no more than it has counters, are broadcast and counted exactly in a second pass.
+    The sketch never counts too few, so none of them is missed. It counts too many by less than a
+    third of that share, so no user with under two thirds of it is reported.
     """
-    users = valid_views.select("user_id")
-    candidates = users.freqItems(["user_id"], support=1 / (2 * one_in)).select(
-        F.explode("user_id_freqItems").alias("candidate")
+    counters = F.lit(10 * one_in)
+    parts = valid_views.groupBy((F.spark_partition_id() % _MERGE_TASKS).alias("part")).agg(
+        F.call_function("approx_top_k_accumulate", F.col("user_id"), counters).alias("sketch"),
+        F.count("*").alias("rows"),
     )
-    counts = (
-        users.join(F.broadcast(candidates), F.col("user_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("user_id"))
-        .agg(F.count("*").alias("estimated_rows"))
-    )
-    counts = stage(counts, "candidate_counts")
-    return counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar()).filter(
-        F.col("user_id").isNotNull() & (F.col("estimated_rows") * one_in > F.col("total_rows"))
+    sketch = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    whole = parts.groupBy(F.lit(True)).agg(sketch.alias("sketch"), F.sum("rows").alias("total_rows"))
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    return whole.select(F.inline(leaders).alias("user_id", "estimated_rows"), "total_rows").filter(
+        F.col("estimated_rows") * one_in > F.col("total_rows")
     )

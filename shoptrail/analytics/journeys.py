@@ -14,18 +14,23 @@ from shoptrail.operators.sessions import (
     seconds_from_first_view,
     seconds_from_last_view,
     session_facts,
-    view_facts,
     view_purchase_pairs,
-    views_of_buyers,
     with_previous_view,
 )
 from shoptrail.operators.targets import view_columns
 from shoptrail.schemas import SESSION
+from shoptrail.sources.scratch import stage
 
 
 def session_summary(views: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row of counts, first and last view and first purchase for every session."""
-    browsed = combine_view_facts(view_facts(views, "page"), F.count("*").alias("distinct_pages"))
+    pages = views.groupBy(*SESSION, "page").agg(
+        F.count("*").alias("views"),
+        F.min("epoch_s").alias("first_s"),
+        F.max("epoch_s").alias("last_s"),
+        *(F.col("page").alias(name) for name in ("first_page", "last_page")),
+    )
+    browsed = combine_view_facts(pages, F.count("*").alias("distinct_pages"))
     return browsed.join(purchase_facts(purchases), list(SESSION), "full").select(
         *SESSION,
         *(or_zero(name).alias(name) for name in ("views", "distinct_pages", "purchases")),
@@ -58,15 +63,14 @@ def purchase_session_diagnosis(views: DataFrame, purchases: DataFrame) -> DataFr
 
 
 def step_order(views: DataFrame, purchases: DataFrame) -> DataFrame:
-    """For each purchase, its session's views in order, with the gap to the view before."""
-    steps = over_earlier_rows(
-        view_purchase_pairs(views, purchases),
-        [*SESSION, "purchase_s"],
-        ["epoch_s"],
-        earlier_views=total(F.lit(1)),
-        previous_s=latest("epoch_s"),
+    """For each purchase, its session's views in order, with the gap to the view before.
+
+    Every purchase sees the same order, so views are numbered once and then paired.
+    """
+    numbered = over_earlier_rows(
+        views, SESSION, ["epoch_s"], earlier_views=total(F.lit(1)), previous_s=latest("epoch_s")
     )
-    return steps.select(
+    return view_purchase_pairs(stage(numbered, "numbered_views"), purchases).select(
         *SESSION,
         F.timestamp_seconds("purchase_s").alias("transaction_timestamp"),
         *view_columns(),
@@ -81,13 +85,13 @@ def session_steps(views: DataFrame, purchases: DataFrame) -> DataFrame:
 
     Every purchase sees the same gaps, so they are taken once and not once per purchase.
     """
-    return (
-        with_previous_view(views_of_buyers(views, purchases))
+    paces = (
+        with_previous_view(views)
         .groupBy(*SESSION)
-        .agg(
-            F.sum("purchases").alias("steps"),
-            F.avg(minute_field("gap_s")).alias("avg_gap_minute_field"),
-        )
+        .agg(F.count("*").alias("views"), F.avg(minute_field("gap_s")).alias("avg_gap_minute_field"))
+    )
+    return paces.join(purchase_facts(purchases), list(SESSION)).select(
+        *SESSION, (F.col("views") * F.col("purchases")).alias("steps"), "avg_gap_minute_field"
     )
 
 

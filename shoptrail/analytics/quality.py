@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import DAY, HOUR, representable, utc_date
 from shoptrail.functions.columns import none_null, or_zero, union_all
 from shoptrail.functions.rules import page_number, valid_page, valid_session, valid_user
-from shoptrail.operators.cleaning import survivors, upper_case
-from shoptrail.operators.copies import subtract_copies
+from shoptrail.operators.cleaning import clean_for, identified, survivors, upper_case
+from shoptrail.operators.constraints import any_too_long, overlong_values, repeated_keys
+from shoptrail.operators.copies import surplus_rows
 from shoptrail.operators.joins import spread_join
 from shoptrail.operators.quantiles import histogram, percentiles
 from shoptrail.schemas import EVENT_KEY, SESSION, Feed
-from shoptrail.sources.csv_files import field_count, is_blank, parse_epoch, parse_line
+from shoptrail.sources.csv_files import is_blank, parse_epoch, split_fields
+from shoptrail.sources.scratch import stage
 
 
 def _broken_rule(feed: Feed) -> Column:
@@ -27,12 +29,15 @@ def rejected_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row that cleaning drops, upper-cased, with the first ``reason`` that applies."""
     rows = upper_case(raw.select(*feed.columns), feed)
     complete = rows.filter(none_null(feed.columns))
-    kept = survivors(complete, feed).drop("copies")
+    repeated, invalid = F.col("copies") > 1, F.col("reason").isNotNull()
+    judged = survivors(complete, feed).withColumn("reason", _broken_rule(feed))
+    suspects = stage(judged.filter(repeated | invalid), "suspects")
+    duplicates = surplus_rows(complete, suspects.filter(repeated), EVENT_KEY)
     rejected = union_all(
         [
             rows.filter(~none_null(feed.columns)).withColumn("reason", F.lit("null_field")),
-            subtract_copies(complete, kept).withColumn("reason", F.lit("duplicate")),
-            kept.withColumn("reason", _broken_rule(feed)).filter(F.col("reason").isNotNull()),
+            duplicates.withColumn("reason", F.lit("duplicate")),
+            suspects.filter(invalid).drop("copies"),
         ]
     )
     return rejected.withColumnRenamed(feed.payload, "payload")
@@ -98,19 +103,22 @@ def csv_file_faults(lines: DataFrame, feed: Feed) -> DataFrame:
     All lines are counted and the header's part is then taken off, which needs one aggregation and
     no ordering of a file's lines.
     """
-    parsed = lines.select(
-        "file_name",
-        F.when(~is_blank("line_text"), F.col("line_no")).alias("filled_line_no"),
-        field_count("line_text").alias("field_count"),
-        parse_line("line_text", feed).alias("fields"),
+    fields = {
+        name: F.nullif(F.get("fields", position), F.lit(""))
+        for position, name in enumerate(feed.columns)
+    }
+    parsed = (
+        lines.withColumn("fields", split_fields("line_text"))
+        .withColumns(fields)
+        .withColumn("filled_line_no", F.when(~is_blank("line_text"), F.col("line_no")))
+        .withColumn("good_time", parse_epoch("epoch_s").isNotNull())
     )
-    good_time = parse_epoch("fields.epoch_s").isNotNull()
     kinds = {
         "records": F.lit(True),
-        "short_records": F.col("field_count") < len(feed.columns),
-        "long_records": F.col("field_count") > len(feed.columns),
-        "bad_times": F.col("fields.epoch_s").isNotNull() & ~good_time,
-        "complete_records": none_null(f"fields.{name}" for name in feed.text_columns) & good_time,
+        "short_records": F.size("fields") < len(feed.columns),
+        "long_records": F.size("fields") > len(feed.columns),
+        "bad_times": F.col("epoch_s").isNotNull() & ~F.col("good_time"),
+        "complete_records": none_null(feed.text_columns) & F.col("good_time"),
     }
     filled = F.col("filled_line_no").isNotNull()
 
@@ -154,11 +162,19 @@ def arrival_delays(arrivals: DataFrame) -> DataFrame:
     return counts.join(tails, keys, "left")
 
 
-def repeated_journey_keys(views: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The keys that would repeat in ``user_total_journey``, found without building its rows."""
-    repeat_buyers = (
-        purchases.groupBy(*SESSION).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
-    )
-    return spread_join(views.drop("page"), repeat_buyers, SESSION).select(
+def overlong_clean_values(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The ``overlong_values`` of a feed's clean events. Only keys with long text need cleaning."""
+    suspects = identified(raw, feed).filter(any_too_long(feed.text_columns))
+    return overlong_values(clean_for(suspects, raw, feed, EVENT_KEY), feed.text_columns)
+
+
+def repeat_buyers(purchases: DataFrame) -> DataFrame:
+    """The sessions with several purchases, which give each of their views as many ``copies``."""
+    return repeated_keys(purchases, SESSION)
+
+
+def repeated_journey_keys(views: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The keys that ``repeat_buyers`` repeat in ``user_total_journey``, without building its rows."""
+    return spread_join(views.drop("page"), buyers, SESSION).select(
         *SESSION, F.timestamp_seconds("epoch_s").alias("browse_timestamp"), "copies"
     )

@@ -6,13 +6,16 @@ survives, so results don't depend on the order of arrival. If that payload is in
 lost, even where another of its rows was valid.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import representable
 from shoptrail.functions.columns import none_null
 from shoptrail.functions.rules import valid_session, valid_user
-from shoptrail.schemas import EVENT_KEY, Feed
+from shoptrail.operators.prefilter import probably_in
+from shoptrail.schemas import EVENT_KEY, SESSION, Feed
 
 
 def upper_case(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -51,6 +54,16 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     return accepted(survivors(identified(raw, feed), feed), feed)
 
 
+def clean_for(
+    wanted: DataFrame, raw: DataFrame, feed: Feed, keys: Sequence[str] = SESSION
+) -> DataFrame:
+    """All clean events of the wanted sessions and a few others, for a job that joins the two.
+
+    Most other rows are dropped as they are read. ``keys`` may be any part of the event key.
+    """
+    return accepted(survivors(probably_in(identified(raw, feed), wanted, keys), feed), feed)
+
+
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every row that passes the rules on its own, repeats included. Needs no shuffle or state."""
     return identified(raw, feed).filter(feed.accepts(feed.payload))

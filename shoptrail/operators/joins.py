@@ -6,11 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import union_all
+from shoptrail.operators.hot_keys import ROWS_PER_TASK, heaviest, key_hash, mark
 
-ROWS_PER_SALT = 100_000
-# Bounds the broadcast list to this many fixed-width rows. A key that misses the list is joined
-# unsalted and holds less than this fraction of the work.
-_MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000
 
 
@@ -19,54 +16,48 @@ def spread_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner, left, left-semi and left-anti joins.
 
-    A key's work is the product of its row counts on the two sides. Adaptive execution sees only
-    input sizes and misses a key whose output explodes. Here one side of a heavy key is dealt out
-    over salts and the other repeated for each. A row's salt is a hash of its values, so a retried
-    task sends it to the same place.
+    Adaptive execution sees only input sizes and misses a key whose output explodes. Here one side
+    of a heavy key is dealt out over salts and the other repeated for each. A row's salt is a hash
+    of its values, so a retried task sends it to the same place.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how == "inner":
+        sizes = _products(left, right, keys)
+    elif how in ("left", "left_semi", "left_anti"):
+        # Repeating left rows would change the result of these joins, so only they are dealt out.
+        counts = left.groupBy(key_hash(keys)).agg(F.count("*").alias("_work"))
+        sizes = counts.withColumn("_split_left", F.lit(True))
+    else:
         raise ValueError(f"A {how} join can't be spread.")
-    hot_keys = F.broadcast(_hot_keys(left, right, keys, how, rows_per_salt))
+    hot = heaviest(sizes, rows_per_task)
+    salts = F.ceil(F.least(F.col("_work") / rows_per_task, F.lit(_MAX_SALTS))).cast("int")
 
     def salted(rows: DataFrame, dealt_out: Column) -> DataFrame:
-        own_salt = F.pmod(F.xxhash64(*rows.columns), "_salts").cast("int")
-        salts = (
-            F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
+        own_salt = F.pmod(F.xxhash64(*rows.columns), salts).cast("int")
+        row_salts = (
+            F.when(F.col("_work").isNull(), F.array(F.lit(0)))
             .when(dealt_out, F.array(own_salt))
-            .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
+            .otherwise(F.sequence(F.lit(0), salts - 1))
         )
-        marked = rows.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
-        return marked.select(*rows.columns, F.explode(salts).alias("_salt"))
+        return mark(rows, keys, hot).select(*rows.columns, F.explode(row_salts).alias("_salt"))
 
     split_left = F.col("_split_left")
     joined = salted(left, split_left).join(salted(right, ~split_left), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int
-) -> DataFrame:
-    """The hashes of the heaviest keys, each with its number of salts and the side to split."""
-    key = F.xxhash64(*keys).alias("_key")
+def _products(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the product of its row counts on the two sides and whether the left is larger."""
     sides = union_all(
-        rows.select(key, F.lit(is_left).alias("is_left"))
+        rows.select(key_hash(keys), F.lit(is_left).alias("is_left"))
         for rows, is_left in ((left, True), (right, False))
     )
-    sizes = sides.groupBy("_key").agg(
-        F.greatest(F.count_if("is_left"), F.lit(1)).alias("left_rows"),
-        F.greatest(F.count_if(~F.col("is_left")), F.lit(1)).alias("right_rows"),
-    )
-    work = F.col("left_rows").cast("double") * F.col("right_rows")
-    # Only an inner join may repeat left rows without changing the result.
-    split_left = F.lit(how != "inner") | (F.col("left_rows") >= F.col("right_rows"))
-    salts = F.ceil(F.least(work / rows_per_salt, F.lit(_MAX_SALTS))).cast("int")
-    return (
-        sizes.filter(work > rows_per_salt)
-        .orderBy(work.desc(), "_key")
-        .limit(_MAX_HOT_KEYS)
-        .select("_key", salts.alias("_salts"), split_left.alias("_split_left"))
+    left_rows = F.greatest(F.count_if("is_left"), F.lit(1))
+    right_rows = F.greatest(F.count_if(~F.col("is_left")), F.lit(1))
+    return sides.groupBy("_key").agg(
+        (left_rows.cast("double") * right_rows).alias("_work"),
+        (left_rows >= right_rows).alias("_split_left"),
     )

@@ -1,0 +1,30 @@
+"""Dropping rows that a later join would drop anyway, before anything shuffles them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most 2^20 rows of two longs, however many keys go into it.
+_WORD_NUMBER_BITS = 20
+
+
+def probably_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in ``wanted``, and some others. Equal keys stay or go together.
+
+    This is a Bloom filter of bounded size, so it is always safe to broadcast. Beyond some ten
+    million keys it fills up and lets ever more rows through, which costs time but loses nothing.
+    The keys must have the same types on both sides.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(hashed, 64 - _WORD_NUMBER_BITS)
+    bits = _bit(hashed, 0).bitwiseOR(_bit(hashed, 1)).bitwiseOR(_bit(hashed, 2))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def _bit(hashed: Column, number: int) -> Column:
+    """One of a word's 64 bits, chosen by the hash's ``number``-th group of six bits."""
+    position = F.shiftrightunsigned(hashed, 6 * number).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)

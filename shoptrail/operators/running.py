@@ -1,9 +1,9 @@
 """Running values over ordered groups of any size: lags, ranks, sums and as-of lookups.
 
 A plain window sends a whole group to one task, and a crawler's session can hold a third of all
-rows. Here a group is cut into slices of 86,400 consecutive order values: a day, if the order is
-time. Windows run inside each slice. A second window over one closing row per slice then tells each
-slice what came before it.
+rows. Here such a group is cut into slices of 86,400 consecutive order values: a day, if the order
+is time. Windows run inside each slice, and a second window over one closing row per slice tells
+each what came before it. A group of usual size is a single slice and costs only the first window.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, slot
-from shoptrail.functions.columns import ColumnOrName, any_of, as_column, none_null
+from shoptrail.functions.columns import ColumnOrName, as_column, none_null
+from shoptrail.operators.hot_keys import ROWS_PER_TASK, heaviest, key_hash, mark
+
+# Group sizes are estimated from one in this many order values.
+_ESTIMATE_FROM_ONE_IN = 256
 
 
 @dataclass(frozen=True)
@@ -87,23 +91,34 @@ def over_earlier_rows(
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
 
-    local = (
-        rows.withColumn("_slice", slot(order[0], DAY))
-        .filter(none_null(group))
-        .select(
-            "*",
-            F.lead("_slice").over(inside).isNull().alias("_closes"),
-            *(fold.over(fold.value, earlier_rows).alias(name) for name, fold in folds.items()),
-        )
+    grouped = rows.filter(none_null([*keys, order[0]]))
+    hot = heaviest(_estimated_sizes(grouped, keys, order[0]), ROWS_PER_TASK)
+    is_hot = F.col("_work").isNotNull()
+    sliced = mark(grouped, keys, hot).withColumn(
+        "_slice", F.when(is_hot, slot(order[0], DAY)).otherwise(0)
     )
-    closing = local.filter("_closes").select(
-        *group, *(fold.merge(F.col(name), fold.value).alias(name) for name, fold in folds.items())
+    in_slice = [fold.over(fold.value, earlier_rows).alias(name) for name, fold in folds.items()]
+    closing = (
+        sliced.filter(is_hot)
+        .select("*", F.lead("_slice").over(inside).isNull().alias("_closes"), *in_slice)
+        .filter("_closes")
+        .select(*group, *(f.merge(F.col(name), f.value).alias(name) for name, f in folds.items()))
     )
     carried = closing.select(
         *group,
         *(fold.over(F.col(name), earlier_slices).alias(f"_{name}") for name, fold in folds.items()),
-    ).filter(any_of(F.col(f"_{name}").isNotNull() for name in folds))
-    return local.join(carried, group, "left").select(
-        *rows.columns,
-        *(fold.merge(F.col(f"_{name}"), F.col(name)).alias(name) for name, fold in folds.items()),
     )
+    return (
+        sliced.select("*", *in_slice)
+        .join(carried, group, "left")
+        .select(
+            *rows.columns,
+            *(f.merge(F.col(f"_{name}"), F.col(name)).alias(name) for name, f in folds.items()),
+        )
+    )
+
+
+def _estimated_sizes(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Unlike a random sample, a filter on the order column reaches the scan, ahead of cleaning."""
+    probed = rows.filter(F.pmod(F.xxhash64(order), F.lit(_ESTIMATE_FROM_ONE_IN)) == 0)
+    return probed.groupBy(key_hash(keys)).agg((F.count("*") * _ESTIMATE_FROM_ONE_IN).alias("_work"))

@@ -24,7 +24,7 @@ TIMELINE_ORDER = ("epoch_s", "is_view")
 def view_facts(views: DataFrame, *subgroup: ColumnOrName) -> DataFrame:
     """Per session, or part of one: its number of ``views`` and its first and last time and page."""
     return views.groupBy(*SESSION, *subgroup).agg(
-        F.count("*").alias("views"),
+        F.count("epoch_s").alias("views"),
         F.min("epoch_s").alias("first_s"),
         F.min_by("page", "epoch_s").alias("first_page"),
         F.max("epoch_s").alias("last_s"),
@@ -76,12 +76,6 @@ def completes_journey() -> Column:
     return within_a_day(seconds_from_last_view())
 
 
-def views_of_buyers(views: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The views of sessions that buy, each with its session's number of ``purchases``."""
-    counts = purchases.groupBy(*SESSION).agg(F.count("*").alias("purchases"))
-    return spread_join(views, counts, SESSION)
-
-
 def view_purchase_pairs(views: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each view once per purchase of its session, whose time is ``purchase_s``."""
     return spread_join(views, purchases.withColumnRenamed("epoch_s", "purchase_s"), SESSION)
@@ -105,7 +99,7 @@ def timeline(views: DataFrame, purchases: DataFrame) -> DataFrame:
 def with_view_before(purchases: DataFrame, views: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An as-of join: each purchase with the latest strictly earlier ``view`` of the same keys.
 
-    ``view`` is a struct of the view's other columns, or null. Views must be unique per keys and
+    ``view`` is a struct of the view's other columns, or null. Each side must be unique per keys and
     second. No view is paired with a purchase on the way, so the work is linear.
     """
     details = F.struct(*(name for name in views.columns if name not in keys))

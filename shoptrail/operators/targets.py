@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from shoptrail import schemas
 from shoptrail.functions.clock import minutes
 from shoptrail.operators.joins import spread_join
+from shoptrail.operators.prefilter import probably_in
 from shoptrail.operators.sessions import (
     completes_journey,
     converts,
     seconds_from_first_view,
     seconds_from_last_view,
+    session_facts,
     view_purchase_pairs,
 )
 from shoptrail.schemas import SESSION, TARGET_ROWS, TableSpec
+from shoptrail.sources.scratch import Scratch
 
 
 def view_columns(epoch_s: str = "epoch_s", page: str = "page") -> list[Column]:
@@ -33,6 +36,11 @@ def browsing_rows(views: DataFrame) -> DataFrame:
     return views.select(*SESSION, *view_columns())
 
 
+def view_events(browsing: DataFrame) -> DataFrame:
+    """The reverse of ``browsing_rows``."""
+    return browsing.select(*SESSION, F.unix_seconds("browse_timestamp").alias("epoch_s"), "page")
+
+
 def purchase_rows(purchases: DataFrame) -> DataFrame:
     return purchases.select(*SESSION, *purchase_columns())
 
@@ -79,12 +87,11 @@ def unexplained_purchases(purchases: DataFrame, sessions: DataFrame) -> DataFram
     return purchase_rows(spread_join(purchases, converting, SESSION, "left_anti"))
 
 
-def derive_targets(
+def purchase_targets(
     views: DataFrame, purchases: DataFrame, sessions: DataFrame
 ) -> dict[TableSpec, DataFrame]:
-    """The rows of all six tables. The inputs are read repeatedly, so they should be staged."""
+    """The rows of the five tables that only sessions with a purchase contribute to."""
     return {
-        schemas.USER_BROWSING: browsing_rows(views),
         schemas.USER_TOTAL_JOURNEY: total_journeys(views, purchases),
         schemas.USER_JOURNEY_TO_BUY_VISITED: first_touches(sessions),
         schemas.TIME_SPEND_PER_SES: time_spent(sessions),
@@ -93,6 +100,18 @@ def derive_targets(
     }
 
 
+def derive_targets(
+    views: DataFrame, purchases: DataFrame, scratch: Scratch
+) -> dict[TableSpec, DataFrame]:
+    """The rows of all six tables. The events are read repeatedly, so they should be stored."""
+    buyer_views = probably_in(views, purchases, SESSION)
+    sessions = scratch.stage(session_facts(buyer_views, purchases), "sessions")
+    return {
+        schemas.USER_BROWSING: browsing_rows(views),
+        **purchase_targets(buyer_views, purchases, sessions),
+    }
+
+
 def in_common_layout(spec: TableSpec, rows: DataFrame, *extra: str) -> DataFrame:
     """A target table's rows in the columns of ``TARGET_ROWS``, null where it has none."""
     named = rows.withColumn("table_name", F.lit(spec.name)).withColumnsRenamed(

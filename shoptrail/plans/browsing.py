@@ -1,6 +1,7 @@
 """Maintaining a browsing table that earlier loads left behind, with its repeats and nulls.
 
-Running any of these jobs again with the same views leaves the table's contents as they are.
+Running any of these jobs again with the same views leaves the table's contents as they are. The
+views are read twice, so they should be staged.
 """
 
 from dataclasses import replace
@@ -12,8 +13,9 @@ from shoptrail.functions.clock import utc_date
 from shoptrail.operators.changes import compare_rows, side
 from shoptrail.operators.constraints import enforce
 from shoptrail.operators.targets import browsing_rows
+from shoptrail.plans.concurrency import together
 from shoptrail.plans.merging import apply_changes
-from shoptrail.schemas import USER_BROWSING, TableSpec
+from shoptrail.schemas import USER_BROWSING, TableSpec, time_first
 from shoptrail.sources.scratch import Scratch, stage
 from shoptrail.sources.tables import UNDATED, Table, Warehouse
 
@@ -23,25 +25,21 @@ REPAIRED_BROWSING = replace(
 BROWSING_QUARANTINE = TableSpec("browsing_quarantine", f"{USER_BROWSING.schema}, reason string")
 
 
-def _compare(table: Table, views: DataFrame) -> DataFrame:
-    """Each view against the stored rows with its key. Only the views' own days are read."""
-    stored = table.read(table.periods_in(views, "epoch_s"))
-    compared = compare_rows(stored, browsing_rows(views), table.spec.key)
-    return stage(compared.filter(F.col("action") != "deleted"), "compared_views")
-
-
-def append_new(table: Table, views: DataFrame) -> DataFrame:
-    """Append the views whose key the table lacks. Returns each view's key and if it was ``new``."""
-    compared = _compare(table, views)
-    is_new = F.col("action") == "inserted"
-    table.append(side(compared.filter(is_new), "new"))
-    return compared.select(*table.spec.key, is_new.alias("new"))
+def append_new(table: Table, views: DataFrame, run_id: str | None = None) -> None:
+    """Append the views whose key the table lacks. Only the views' own days are read."""
+    key = time_first(table.spec.key)
+    held = table.read_for(views, "epoch_s").select(key).distinct()
+    table.append(browsing_rows(views).join(held, key, "left_anti"), run_id)
 
 
 def upsert(table: Table, views: DataFrame) -> DataFrame:
-    """Make each view the only row with its key. Returns each key with its ``outcome``."""
-    compared = _compare(table, views)
-    apply_changes(table, compared.filter(F.col("action") != "unchanged"), table.spec.key)
+    """Make each view the only row with its key. Returns each key with its ``outcome``.
+
+    Only the views' own days are read, and only those in which a stored row changes are rewritten.
+    """
+    compared = compare_rows(table.read_for(views, "epoch_s"), browsing_rows(views), table.spec.key)
+    compared = stage(compared.filter(F.col("action") != "deleted"), "compared_views")
+    apply_changes(table, compared, table.spec.key)
     outcome = F.when(F.col("action") == "inserted", "inserted").otherwise("replaced")
     return compared.select(*table.spec.key, outcome.alias("outcome"))
 
@@ -65,5 +63,8 @@ def repair(damaged: DataFrame, warehouse: Warehouse) -> None:
     """Write a copy that meets the table's constraints, and quarantine all other rows."""
     with Scratch(warehouse.spark) as scratch:
         kept, set_aside = enforce(damaged, USER_BROWSING, scratch)
-        warehouse.table(BROWSING_QUARANTINE).overwrite(set_aside)
-        warehouse.table(REPAIRED_BROWSING).overwrite(kept)
+        together(
+            warehouse.spark,
+            lambda: warehouse.table(REPAIRED_BROWSING).overwrite(kept),
+            lambda: warehouse.table(BROWSING_QUARANTINE).overwrite(set_aside),
+        )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run the jobs at once. If any fails, that is raised after the others have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in running]
+
+
 def for_each(
     spark: SparkSession, items: Iterable[Item], job: Callable[[Item], Result]
 ) -> dict[Item, Result]:
-    """Run the job for all items at once. If any fails, that is raised after the others end."""
-    with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
-    return {item: future.result() for item, future in running.items()}
+    """Run the job for all items ``together``."""
+    items = list(items)
+    return dict(zip(items, together(spark, *(partial(job, item) for item in items))))

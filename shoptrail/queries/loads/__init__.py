@@ -1,14 +1,16 @@
 """Whole jobs: loading the six target tables and handing them on."""
 
 from datetime import datetime, timezone
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.functions.columns import union_all
 from shoptrail.operators import targets
 from shoptrail.plans import load, publish
+from shoptrail.plans.concurrency import for_each
 from shoptrail.queries.shop import Shop
 from shoptrail.schemas import (
     END_TRANSACTIONS,
@@ -19,6 +21,7 @@ from shoptrail.schemas import (
     USER_TOTAL_JOURNEY,
 )
 from shoptrail.settings import DatabaseSettings, ObjectStoreSettings, configure_object_store
+from shoptrail.sources.csv_files import read_csv_feeds
 from shoptrail.sources.database import Database, embedded_database
 from shoptrail.sources.scratch import scratch_path
 
@@ -36,8 +39,8 @@ def shop_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds' CSV files as ``shoptrail load`` does, and return the six tables' rows."""
     configure_object_store(spark, ObjectStoreSettings.from_environment())
     shop = Shop(spark, data_dir)
-    paths = {feed: shop.land_csv(feed) for feed in FEEDS}
-    load.load_csv_files(shop.warehouse, paths, delivery="archive")
+    paths = for_each(spark, FEEDS, shop.land_csv)
+    load.load_delivery(shop.warehouse, read_csv_feeds(spark, paths), delivery="archive")
     return load.read_targets(shop.warehouse)
 
 
@@ -84,24 +87,22 @@ def shop_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load.load_delivery(shop.warehouse, first, "first")
     changes = load.load_delivery(shop.warehouse, second, "second")
     load.load_delivery(shop.warehouse, second, "second")
-    counts = spark.createDataFrame(
-        [(spec.name, n["inserted"], n["updated"], n["deleted"]) for spec, n in changes.items()],
-        "table_name string, inserted bigint, updated bigint, deleted bigint",
-    )
-    sizes = load.read_targets(shop.warehouse).groupBy("table_name").count()
-    return (
-        counts.join(sizes, "table_name", "left")
-        .fillna(0)
-        .withColumn("unchanged", F.col("count") - F.col("inserted") - F.col("updated"))
-        .drop("count")
-    )
+    sizes = _for_every_table(load.read_targets(shop.warehouse).groupBy("table_name").count())
+
+    def rows(action: str) -> Column:
+        pairs = ((F.lit(spec.name), F.lit(counts[action])) for spec, counts in changes.items())
+        return F.create_map(*chain(*pairs))[F.col("table_name")].cast("long")
+
+    changed = {action: rows(action) for action in ("inserted", "updated", "deleted")}
+    unchanged = F.col("count") - changed["inserted"] - changed["updated"]
+    return sizes.withColumns({**changed, "unchanged": unchanged}).drop("count")
 
 
 def export_journeys_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the full journeys as sorted, numbered CSV files and read them back."""
     shop = Shop(spark, data_dir)
     folder = scratch_path(spark, "journeys_csv")
-    rows = targets.total_journeys(shop.views, shop.purchases)
+    rows = targets.total_journeys(shop.buyer_views, shop.purchases)
     publish.export_table(USER_TOTAL_JOURNEY, rows, folder)
     return publish.read_exported_table(spark, USER_TOTAL_JOURNEY, folder)
 

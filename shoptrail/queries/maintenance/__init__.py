@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.functions.columns import union_all
+from shoptrail.operators.targets import browsing_rows
 from shoptrail.plans import browsing
+from shoptrail.plans.concurrency import together
 from shoptrail.queries.shop import Shop
-from shoptrail.schemas import USER_BROWSING
+from shoptrail.schemas import USER_BROWSING, time_first
 from shoptrail.sources.scratch import stage
 from shoptrail.sources.tables import Table
 
@@ -18,8 +20,9 @@ from shoptrail.sources.tables import Table
 def _table_and_views(spark: SparkSession, data_dir: str) -> tuple[Table, DataFrame]:
     shop = Shop(spark, data_dir)
     table = shop.warehouse.table(USER_BROWSING)
-    table.append(shop.stored_browsing())
-    return table, stage(shop.views, "views")
+    stored, views = shop.stored_browsing(), shop.views
+    _, staged = together(spark, lambda: table.append(stored), lambda: stage(views, "views"))
+    return table, staged
 
 
 def _by_date(**frames: DataFrame) -> GroupedData:
@@ -36,15 +39,17 @@ def append_new_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the views whose keys the table lacks, and count per day what happened."""
     table, views = _table_and_views(spark, data_dir)
     before = table.read()
-    offered = browsing.append_new(table, views)
-    browsing.append_new(table, views)
+    browsing.append_new(table, views, "first")
+    browsing.append_new(table, views, "second")
     frames = {
         "rows_before": before,
-        "appended": offered.filter("new"),
-        "skipped": offered.filter(~F.col("new")),
+        "offered": browsing_rows(views),
+        "appended": table.read(run_id="first"),
         "rows_after": table.read(),
     }
-    return _by_date(**frames).agg(*_count(*frames))
+    skipped = (F.col("offered") - F.col("appended")).alias("skipped")
+    days = _by_date(**frames).agg(*_count(*frames))
+    return days.select("view_date", "rows_before", "appended", skipped, "rows_after")
 
 
 def upsert_user_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +57,8 @@ def upsert_user_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
     table, views = _table_and_views(spark, data_dir)
     outcomes = browsing.upsert(table, views)
     browsing.upsert(table, views)
-    return table.read().join(outcomes, list(table.spec.key), "left").fillna({"outcome": "kept"})
+    rows = table.read().join(outcomes, time_first(table.spec.key), "left")
+    return rows.select(*table.spec.columns, "outcome").fillna({"outcome": "kept"})
 
 
 def reload_browsing_days(spark: SparkSession, data_dir: str) -> DataFrame:

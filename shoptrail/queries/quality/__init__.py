@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import quality
 from shoptrail.functions.columns import union_all
 from shoptrail.operators import constraints
-from shoptrail.operators.sessions import session_facts
 from shoptrail.operators.targets import derive_targets
+from shoptrail.plans.load import stage_clean_events
 from shoptrail.queries.shop import Shop
 from shoptrail.schemas import (
     FEEDS,
@@ -20,7 +20,7 @@ from shoptrail.schemas import (
     Feed,
     TableSpec,
 )
-from shoptrail.sources.scratch import stage
+from shoptrail.sources.scratch import Scratch
 
 REJECTED_ROWS = TableSpec(
     "rejected_rows",
@@ -45,9 +45,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat in the stored browsing table or would in the full journeys."""
     shop = Shop(spark, data_dir)
+    buyers = quality.repeat_buyers(shop.purchases)
     repeats = {
         _STORED: constraints.repeated_keys(shop.stored_browsing(), USER_BROWSING.key),
-        USER_TOTAL_JOURNEY.name: quality.repeated_journey_keys(shop.views, shop.purchases),
+        USER_TOTAL_JOURNEY.name: quality.repeated_journey_keys(shop.views_for(buyers), buyers),
     }
     return _labelled("table_name", repeats)
 
@@ -55,19 +56,15 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the clean feeds and the stored browsing table that exceed 50 characters."""
     shop = Shop(spark, data_dir)
-    values = {
-        VIEWS.name: constraints.overlong_values(shop.views, VIEWS.text_columns),
-        PURCHASES.name: constraints.overlong_values(shop.purchases, PURCHASES.text_columns),
-        _STORED: constraints.overlong_values(shop.stored_browsing(), USER_BROWSING.text_columns),
-    }
-    return _labelled("table_name", values)
+    values = {feed.name: quality.overlong_clean_values(shop.raw(feed), feed) for feed in FEEDS}
+    stored = constraints.overlong_values(shop.stored_browsing(), USER_BROWSING.text_columns)
+    return _labelled("table_name", {**values, _STORED: stored})
 
 
 def check_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: for each target table, its rows and its breaches of each constraint."""
-    shop = Shop(spark, data_dir)
-    views, purchases = stage(shop.views, "views"), stage(shop.purchases, "purchases")
-    derived = derive_targets(views, purchases, stage(session_facts(views, purchases), "sessions"))
+    shop, scratch = Shop(spark, data_dir), Scratch(spark)
+    derived = derive_targets(*stage_clean_events(shop.raw_feeds, scratch), scratch)
     counts = {spec.name: constraints.violation_counts(rows, spec) for spec, rows in derived.items()}
     return _labelled("table_name", counts)
 

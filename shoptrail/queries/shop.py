@@ -1,12 +1,13 @@
 """The inputs that the queries share."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from shoptrail.operators.cleaning import clean, valid_rows
+from shoptrail.operators.cleaning import clean, clean_for, valid_rows
 from shoptrail.operators.sessions import session_facts
-from shoptrail.schemas import FEEDS, PURCHASES, VIEWS, Feed, TableSpec
+from shoptrail.schemas import FEEDS, PURCHASES, SESSION, VIEWS, Feed, TableSpec
 from shoptrail.sources.archive import Archive
 from shoptrail.sources.csv_files import land_csv_files
 from shoptrail.sources.scratch import scratch_path
@@ -32,10 +33,19 @@ class Shop(Archive):
     def purchases(self) -> DataFrame:
         return clean(self.raw(PURCHASES), PURCHASES)
 
+    def views_for(self, wanted: DataFrame, keys: Sequence[str] = SESSION) -> DataFrame:
+        """All clean views with the wanted keys and few others, at a fraction of the cost of all."""
+        return clean_for(wanted, self.raw(VIEWS), VIEWS, keys)
+
+    @cached_property
+    def buyer_views(self) -> DataFrame:
+        """The clean views that a report on buying sessions needs."""
+        return self.views_for(valid_rows(self.raw(PURCHASES), PURCHASES))
+
     @cached_property
     def sessions(self) -> DataFrame:
         """The facts of the sessions that have both a view and a purchase."""
-        return session_facts(self.views, self.purchases)
+        return session_facts(self.buyer_views, self.purchases)
 
     @cached_property
     def warehouse(self) -> Warehouse:

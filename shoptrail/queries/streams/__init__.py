@@ -31,8 +31,9 @@ def _replayed(shop: Shop, job: Job, *feeds: Feed) -> Warehouse:
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the page-view CSV files as they land, and sum up what is stored of each."""
     shop = Shop(spark, data_dir)
-    replay_csv_files(_streams(shop), shop.csv_lines(VIEWS), csv_ingest.CSV_FOLDER, csv_ingest.start)
-    return csv_ingest.file_summary(shop.warehouse.read(csv_ingest.INGESTED_VIEWS))
+    streams = _streams(shop)
+    replay_csv_files(streams, shop.csv_lines(VIEWS), csv_ingest.CSV_FOLDER, csv_ingest.start)
+    return csv_ingest.file_summary(streams.appended(csv_ingest.INGESTED_VIEWS))
 
 
 def stream_user_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,5 @@ def stream_abandoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that went quiet for half an hour without a purchase."""
     shop = Shop(spark, data_dir)
     streams = _streams(shop)
-    last_received_s = replay_feeds(streams, shop.raw_feeds, abandoned_visits.start)
-    if last_received_s is not None:
-        abandoned_visits.close_open_visits(streams, last_received_s)
-    return shop.warehouse.read(abandoned_visits.ABANDONED_VISITS)
+    replay_feeds(streams, shop.raw_feeds, abandoned_visits.start, at_end=abandoned_visits.mark_ended)
+    return streams.appended(abandoned_visits.ABANDONED_VISITS)

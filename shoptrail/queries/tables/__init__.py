@@ -46,7 +46,7 @@ def user_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_total_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every view linked to every purchase of its session."""
     shop = Shop(spark, data_dir)
-    rows = targets.total_journeys(shop.views, shop.purchases)
+    rows = targets.total_journeys(shop.buyer_views, shop.purchases)
     return shop.store(schemas.USER_TOTAL_JOURNEY, rows)
 
 

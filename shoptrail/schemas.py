@@ -1,17 +1,25 @@
 """The two input feeds and the six target tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 
 from shoptrail.functions.rules import valid_page, valid_txn_type
 
+
+def time_first(key: Sequence[str]) -> list[str]:
+    """A key that ends in a time, with that time moved to the front.
+
+    Rows arrive and are stored roughly by time, so sorting them to group or join is then cheap.
+    """
+    return [key[-1], *key[:-1]]
+
+
 # Several users can share a session id, so a session is the pair.
 SESSION = ("user_id", "session_id")
-# A session has at most one clean event per feed and second. Time comes first because feeds arrive
-# in roughly that order, which makes the sort that groups by this key cheap.
-EVENT_KEY = ("epoch_s", *SESSION)
+# A session has at most one clean event per feed and second.
+EVENT_KEY = time_first([*SESSION, "epoch_s"])
 
 # The width, in code points, of every text column of the target tables.
 MAX_TEXT_LENGTH = 50
@@ -139,7 +147,6 @@ TARGETS = (
     USER_TRANSACTIONS,
     END_TRANSACTIONS,
 )
-PER_VIEW_TARGETS = (USER_BROWSING, USER_TOTAL_JOURNEY)
 PER_SESSION_TARGETS = (USER_JOURNEY_TO_BUY_VISITED, TIME_SPEND_PER_SES, END_TRANSACTIONS)
 
 # Rows of any target table in one layout, and the same for rows that break a constraint.

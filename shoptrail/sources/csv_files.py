@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.functions.columns import ColumnOrName, as_column
 from shoptrail.schemas import Feed
@@ -19,6 +20,7 @@ _EXPORT_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
 }
+_FIELD_AND_COMMA = '"?((?<=")[^"]*(?=")|[^,]*)"?,'
 
 LINES_PER_PART = 500_000
 
@@ -37,14 +39,10 @@ def parse_epoch(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(r"^[+-]?[0-9]+\z"), as_column(text).try_cast("long"))
 
 
-def parse_line(line: ColumnOrName, feed: Feed) -> Column:
-    """A line's four fields as a struct of texts, split as the file reader splits them."""
-    return F.from_csv(line, _text_schema(feed), _DIALECT)
-
-
-def field_count(line: ColumnOrName) -> Column:
-    """How many fields a line has: one more than its commas outside quotes."""
-    return F.length(F.regexp_replace(line, '"[^"]*"|[^,]+', "")) + 1
+def split_fields(line: ColumnOrName) -> Column:
+    """An array of all the fields of a line, however many, without their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(as_column(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -58,9 +56,13 @@ def read_feed_csv(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return records.withColumn("epoch_s", parse_epoch("epoch_s"))
 
 
-def stream_feed_csv(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def read_csv_feeds(spark: SparkSession, paths: dict[Feed, str]) -> dict[Feed, DataFrame]:
+    return {feed: read_feed_csv(spark, path, feed) for feed, path in paths.items()}
+
+
+def stream_feed_csv(reader: DataStreamReader, folder: str, feed: Feed) -> DataFrame:
     """``read_feed_csv`` as a stream, with the ``file_name`` that each record was delivered in."""
-    records = spark.readStream.schema(_text_schema(feed)).options(**_FEED_OPTIONS).csv(folder)
+    records = reader.schema(_text_schema(feed)).options(**_FEED_OPTIONS).csv(folder)
     return records.withColumns(
         {"epoch_s": parse_epoch("epoch_s"), "file_name": _delivered_name("_metadata.file_path")}
     )

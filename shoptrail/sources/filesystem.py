@@ -16,10 +16,11 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of its entries, hidden ones left out."""
-        if not self._fs.exists(self._path):
-            return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith("."))
 
@@ -39,7 +40,7 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
 

@@ -5,7 +5,7 @@ leaves half a table if the job stops. So every write goes to a new folder, and a
 then makes it current::
 
     user_browsing/write-3f9c.../period=2025-03-03/part-....parquet
-    user_browsing/_commits/0000000002.json
+    user_browsing/_commits/2.json
 
 A write may name the run that it belongs to. Repeating it under that name does nothing, which makes
 restarted loads and replayed stream batches safe. A table takes one writer at a time, and nothing
@@ -14,6 +14,7 @@ is ever deleted: a DataFrame keeps showing the table as it was when it was read.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -31,6 +32,8 @@ _PERIOD = "period"
 # can't multiply folders, and a list of periods never exceeds 36,526 entries.
 _CENTURY = (date(2000, 1, 1), date(2099, 12, 31))
 UNDATED = "1970-01-01"
+# A run whose rows have all been replaced is forgotten after this many later writes.
+_WRITES_REMEMBERED = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,35 +56,59 @@ class Table:
 
     def period_of(self, time: ColumnOrName | None = None) -> Column:
         """The period of a timestamp or of epoch seconds; by default of the table's time column."""
+        undated = F.lit(date.fromisoformat(UNDATED))
+        if not self.spec.time_column:
+            return undated
         seconds = as_column(self.spec.time_column if time is None else time).cast("long")
         start = F.date_from_unix_date(period_start(seconds, self.spec.period_days))
-        return F.when(start.between(*_CENTURY), start).otherwise(date.fromisoformat(UNDATED))
+        return F.when(start.between(*_CENTURY), start).otherwise(undated)
 
     def periods_in(self, rows: DataFrame, time: ColumnOrName | None = None) -> set[str]:
-        """The periods in which the rows belong."""
-        if not self.spec.time_column:
-            return set() if rows.isEmpty() else {UNDATED}
-        return {str(period) for period, in rows.select(self.period_of(time)).distinct().collect()}
+        """The stored periods in which any of the rows belong."""
+        stored = {period for write in self._writes(self.version()) for period in write.periods}
+        if not stored:
+            return stored
+        touched = rows.select(self.period_of(time)).distinct().collect()
+        return stored.intersection(str(period) for (period,) in touched)
+
+    def version(self) -> int:
+        """The number of commits, found by bisection because a stream leaves too many to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._commits.has(f"{number}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def runs(self) -> set[str]:
         """The ids of the runs that have written to the table."""
-        return {write.run_id for write in self._current()[1] if write.run_id}
+        return {write.run_id for write in self._writes(self.version()) if write.run_id}
 
     def folders(
         self, periods: Collection[str] | None = None, run_id: str | None = None
     ) -> list[str]:
-        """The folders with current rows. Any other data folder may be left to expire."""
+        """The folders with current rows, which any Parquet reader can take."""
+        divided = bool(self.spec.time_column)
         return [
-            f"{self.path}/{write.folder}" + (f"/{_PERIOD}={period}" if self.spec.time_column else "")
-            for write in self._current()[1]
-            if run_id is None or write.run_id == run_id
+            f"{self.path}/{write.folder}" + (f"/{_PERIOD}={period}" if divided else "")
+            for write in self._writes(self.version())
+            if run_id in (None, write.run_id)
             for period in write.periods
             if periods is None or period in periods
         ]
 
     def read(self, periods: Collection[str] | None = None, run_id: str | None = None) -> DataFrame:
         """The current rows, optionally only those of some periods or those that one run wrote."""
-        return self.spark.read.schema(self.spec.schema).parquet(*self.folders(periods, run_id))
+        if folders := self.folders(periods, run_id):
+            return self.spark.read.schema(self.spec.schema).parquet(*folders)
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.spec.types.items())
+        return self.spark.range(1).select(*nulls).limit(0)
+
+    def read_for(self, rows: DataFrame, time: ColumnOrName | None = None) -> DataFrame:
+        """The current rows of the periods in which any of the given rows belong."""
+        return self.read(self.periods_in(rows, time))
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         self._write(rows, run_id, superseded=lambda period: False)
@@ -95,40 +122,37 @@ class Table:
         """Drop the given periods and add the rows, whatever their period, in one step."""
         self._write(rows, run_id, superseded=lambda period: period in periods)
 
-    def _current(self) -> tuple[int, list[_Write]]:
-        """The number of the latest commit and the writes that it lists."""
-        names = self._commits.names()
-        if not names:
-            return 0, []
-        writes = json.loads(self._commits.read_text(names[-1]))
-        return int(names[-1].removesuffix(".json")), [_Write(**write) for write in writes]
+    def _writes(self, version: int) -> list[_Write]:
+        listed = json.loads(self._commits.read_text(f"{version}.json")) if version else []
+        return [_Write(**write) for write in listed]
 
     def _write(
         self, rows: DataFrame, run_id: str | None, superseded: Callable[[str], bool]
     ) -> None:
-        version, earlier = self._current()
+        version = self.version()
+        earlier = self._writes(version)
         if run_id and any(write.run_id == run_id for write in earlier):
             return
-        folder = f"write-{uuid.uuid4().hex}"
         writes = [
             replace(write, periods=[period for period in write.periods if not superseded(period)])
             for write in earlier
         ]
-        writes.append(_Write(folder, run_id, self._write_files(rows, f"{self.path}/{folder}")))
-        listed = [asdict(write) for write in writes if write.periods or write.run_id]
-        self._commits.publish_text(f"{version + 1:010d}.json", json.dumps(listed))
+        writes.append(self._write_files(rows.select(*self.spec.columns), run_id))
+        old, recent = writes[:-_WRITES_REMEMBERED], writes[-_WRITES_REMEMBERED:]
+        listed = [write for write in old if write.periods] + recent
+        self._commits.publish_text(f"{version + 1}.json", json.dumps(list(map(asdict, listed))))
 
-    def _write_files(self, rows: DataFrame, path: str) -> list[str]:
-        """Write the rows and return their periods. Rebalancing splits a huge day over tasks."""
-        rows = rows.select(*self.spec.columns)
+    def _write_files(self, rows: DataFrame, run_id: str | None) -> _Write:
+        """Rebalancing gives a small period one file and splits a huge one over many tasks."""
+        folder = f"write-{uuid.uuid4().hex}"
+        path = f"{self.path}/{folder}"
         if not self.spec.time_column:
             rows.write.parquet(path)
-            return [UNDATED]
+            return _Write(folder, run_id, [UNDATED])
         dated = rows.withColumn(_PERIOD, self.period_of()).hint("rebalance", _PERIOD)
         dated.write.partitionBy(_PERIOD).parquet(path)
-        prefix = f"{_PERIOD}="
-        names = Folder(self.spark, path).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        names = (name.partition("=") for name in Folder(self.spark, path).names())
+        return _Write(folder, run_id, [value for column, _, value in names if column == _PERIOD])
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from shoptrail.functions.clock import DAY, MINUTE, representable
 from shoptrail.functions.columns import union_all
 from shoptrail.functions.rules import VISIT_GAP_S
 from shoptrail.schemas import FEEDS, SESSION, TableSpec
-from shoptrail.streaming.runtime import Streams, run_to_end, with_event_time
+from shoptrail.streaming.runtime import Streams, with_event_time
 
 ABANDONED_VISITS = TableSpec(
     "abandoned_visits",
@@ -42,19 +42,19 @@ def start(streams: Streams) -> list[StreamingQuery]:
             F.count("txn_type").alias("purchases"),
         )
         .filter((F.col("distinct_pages") > 0) & (F.col("purchases") == 0))
-        .select(*ABANDONED_VISITS.columns)
     )
-    table = streams.warehouse.table(ABANDONED_VISITS)
-    return [streams.start(ABANDONED_VISITS.name, abandoned, table.append)]
+    return [streams.append_to(ABANDONED_VISITS, abandoned)]
 
 
 def mark_complete(streams: Streams, received_s: int) -> None:
-    """Tell the job that both feeds have delivered all that the collector got up to a time."""
+    """Tell the job that both feeds have delivered all that the collector got up to a time.
+
+    With ``files_per_batch`` the mark could overtake a backlog, so let the job catch up first.
+    """
     mark = streams.spark.range(received_s, received_s + 1, numPartitions=1).toDF("epoch_s")
     mark.write.parquet(streams.folder(_MARKS_FOLDER), mode="append")
 
 
-def close_open_visits(streams: Streams, last_received_s: int) -> None:
-    """Report the visits still open when the feeds have ended for good. The job must be stopped."""
+def mark_ended(streams: Streams, last_received_s: int) -> None:
+    """Tell the job that the feeds have ended for good, so that it reports the visits still open."""
     mark_complete(streams, last_received_s + DAY + VISIT_GAP_S + MINUTE)
-    run_to_end(start(Streams(streams.inbox, streams.warehouse)))

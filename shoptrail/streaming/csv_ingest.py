@@ -15,9 +15,8 @@ INGESTED_VIEWS = TableSpec("ingested_views", f"{VIEWS.schema}, file_name string"
 
 def start(streams: Streams) -> list[StreamingQuery]:
     """Append every record of new files in the inbox's ``page_view_csv`` folder, uncleaned."""
-    records = stream_feed_csv(streams.spark, streams.folder(CSV_FOLDER), VIEWS)
-    table = streams.warehouse.table(INGESTED_VIEWS)
-    return [streams.start(INGESTED_VIEWS.name, records, table.append)]
+    records = stream_feed_csv(streams.reader(), streams.folder(CSV_FOLDER), VIEWS)
+    return [streams.append_to(INGESTED_VIEWS, records)]
 
 
 def file_summary(ingested: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from shoptrail.functions.clock import HOUR, slot
 from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
 from shoptrail.plans.merging import accumulate
-from shoptrail.schemas import SESSION, VIEWS, TableSpec
+from shoptrail.schemas import VIEWS, TableSpec
+from shoptrail.sources.scratch import Scratch
 from shoptrail.streaming.runtime import Streams, sightings, with_event_time
 
 HOURLY_VIEWS = TableSpec(
@@ -29,18 +30,15 @@ def start(streams: Streams) -> list[StreamingQuery]:
     table = streams.warehouse.table(HOURLY_VIEWS)
 
     def add_up(batch: DataFrame, run_id: str) -> None:
-        accumulate(table, batch.withColumn("views", F.lit(1)), run_id, views=F.sum("views"))
+        hour_start = F.timestamp_seconds(slot("epoch_s", HOUR) * HOUR).alias("hour_start")
+        counts = batch.groupBy(hour_start, "page").agg(F.count("*").alias("views"))
+        with Scratch(streams.spark) as scratch:
+            accumulate(table, scratch.stage(counts, "hours"), run_id, views=F.sum("views"))
 
     timed = with_event_time(streams.read_on_time(VIEWS))
-    hour_start = F.timestamp_seconds(slot(F.unix_seconds("event_time"), HOUR) * HOUR)
-    views = (
-        sightings(timed, ["event_time", *SESSION, "page"])
-        .filter("is_new")
-        .select(hour_start.alias("hour_start"), "page")
-    )
+    views = sightings(timed, ["event_time", *VIEWS.columns]).filter("is_new")
     untimely = valid_rows(streams.read(VIEWS), VIEWS).filter(~on_time())
-    side_output = streams.warehouse.table(UNTIMELY_VIEWS)
     return [
-        streams.start(HOURLY_VIEWS.name, views, add_up, "update"),
-        streams.start(UNTIMELY_VIEWS.name, untimely, side_output.append),
+        streams.for_each_batch(HOURLY_VIEWS.name, views.select("epoch_s", "page"), add_up),
+        streams.append_to(UNTIMELY_VIEWS, untimely),
     ]

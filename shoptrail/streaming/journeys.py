@@ -1,7 +1,7 @@
 """The steps-to-purchase table, revised whenever a row arrives, however late.
 
-Each batch is a delivery to a history of its own, so only the sessions that it touches are worked
-out again.
+Each batch is a delivery to a history of its own, so only the buying sessions that it touches are
+worked out again.
 """
 
 from dataclasses import replace
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.analytics.charts import completed, journey_outlines
 from shoptrail.functions.columns import union_all
+from shoptrail.operators.cleaning import identified
 from shoptrail.plans.dashboard import JOURNEY_TABLE
 from shoptrail.plans.history import History
 from shoptrail.plans.merging import replace_rows
@@ -29,15 +30,13 @@ def start(streams: Streams) -> list[StreamingQuery]:
     history = History(Warehouse(streams.spark, f"{table.path}_history"))
 
     def revise(batch: DataFrame, run_id: str) -> None:
+        # A row lacks the other feed's payload, so the null rule sorts the two feeds apart.
+        history.record({feed: identified(batch, feed) for feed in FEEDS}, run_id)
+        new = {feed: history.recorded(feed, run_id) for feed in FEEDS}
         with Scratch(streams.spark) as scratch:
-            # A row lacks the other feed's payload, so the null rule sorts the two feeds apart.
-            revision = history.record(dict.fromkeys(FEEDS, batch), run_id, scratch)
-            journeys = completed(journey_outlines(revision.sessions))
-            if revision.is_first:
-                table.append(journeys, run_id)
-            else:
-                stored = revision.stored_for_buyers(table)
-                replace_rows(table, stored, journeys, LIVE_JOURNEYS.key, run_id)
+            revision = history.revise(new, scratch)
+            fresh = completed(journey_outlines(revision.sessions))
+            replace_rows(table, revision.stored_for_buyers(table), fresh, table.spec.key, run_id)
 
     rows = union_all(streams.read(feed).select(*feed.columns) for feed in FEEDS)
-    return [streams.start(LIVE_JOURNEYS.name, rows, revise)]
+    return [streams.for_each_batch(LIVE_JOURNEYS.name, rows, revise)]

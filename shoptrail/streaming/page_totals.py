@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators.cleaning import valid_rows
 from shoptrail.plans.merging import accumulate
 from shoptrail.schemas import SESSION, VIEWS, TableSpec
+from shoptrail.sources.scratch import Scratch
 from shoptrail.streaming.runtime import Streams, sightings
 
 PAGE_TOTALS = TableSpec(
@@ -31,10 +32,12 @@ def start(streams: Streams) -> list[StreamingQuery]:
             F.max(F.when(kind == "anyone", F.col("copies"))).alias("row_count"),
         )
         totals = {name: F.sum(name) for name in ("visited", "popularity")}
-        accumulate(table, pages, run_id, **totals, row_count=F.max("row_count"))
+        with Scratch(streams.spark) as scratch:
+            pages = scratch.stage(pages, "pages")
+            accumulate(table, pages, run_id, **totals, row_count=F.max("row_count"))
 
     # Every row also counts for "anyone", whose copies so far are the page's rows.
     views = valid_rows(streams.read(VIEWS), VIEWS).withColumn("anyone", F.lit(""))
     ids = views.unpivot("page", [*SESSION, "anyone"], "kind", "id")
     news = sightings(ids, ids.columns).filter(F.col("is_new") | (F.col("kind") == "anyone"))
-    return [streams.start(PAGE_TOTALS.name, news.drop("id"), add_up, "update")]
+    return [streams.for_each_batch(PAGE_TOTALS.name, news.drop("id"), add_up)]

@@ -14,6 +14,7 @@ from shoptrail.functions.clock import DAY, slot, slots_of_next_day
 from shoptrail.functions.columns import union_all
 from shoptrail.functions.rules import within_a_day
 from shoptrail.operators.joins import spread_join
+from shoptrail.operators.prefilter import probably_in
 from shoptrail.operators.targets import purchase_columns, view_columns
 from shoptrail.schemas import FEEDS, SESSION, USER_TOTAL_JOURNEY, VIEWS, TableSpec
 from shoptrail.sources.scratch import Scratch
@@ -28,21 +29,20 @@ def start(streams: Streams) -> list[StreamingQuery]:
 
     def link(batch: DataFrame, run_id: str) -> None:
         reach = F.array(*(F.col("epoch_s") + shift for shift in (-DAY, 0, DAY)))
-        earlier = seen.read(seen.periods_in(batch.select(F.explode(reach).alias("epoch_s"))))
-        events = (
-            batch.withColumn("is_new", F.lit(True))
-            .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        earlier = seen.read_for(batch.select(F.explode(reach).alias("epoch_s")))
+        events = union_all([batch.withColumn("is_new", F.lit(True)), earlier]).fillna(False)
+        of_buyers = (
+            probably_in(events, events.filter(F.col("txn_type").isNotNull()), SESSION)
             .groupBy(*_SEEN.columns)
             .agg(F.every("is_new").alias("is_new"))
         )
         with Scratch(streams.spark) as scratch:
-            events = scratch.stage(events, "events")
-            # Links go first: a batch replayed between the two writes still finds its events new.
-            links.append(_new_links(events), run_id)
-            seen.append(events.filter("is_new"), run_id)
+            links.append(_new_links(scratch.stage(of_buyers, "events")), run_id)
+        # Links go first: a batch replayed between the two writes still finds its events new.
+        seen.append(batch, run_id)
 
     rows = union_all(streams.read_on_time(feed) for feed in FEEDS)
-    return [streams.start(PURCHASE_LINKS.name, rows, link)]
+    return [streams.for_each_batch(PURCHASE_LINKS.name, rows, link)]
 
 
 def _new_links(events: DataFrame) -> DataFrame:

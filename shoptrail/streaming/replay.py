@@ -6,11 +6,12 @@ ends after it, so every delivery but the first resumes from the job's checkpoint
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.columns import union_all
+from shoptrail.functions.columns import or_zero, union_all
+from shoptrail.plans.concurrency import for_each
 from shoptrail.schemas import Feed
 from shoptrail.sources.csv_files import land_csv_files
 from shoptrail.streaming.runtime import Streams, run_to_end
@@ -19,20 +20,32 @@ Job = Callable[[Streams], Sequence[StreamingQuery]]
 
 
 def replay_feeds(
-    streams: Streams, raw: dict[Feed, DataFrame], job: Job, deliveries: int = 3
-) -> int | None:
-    """Deliver the feeds in equal spans of ``received_s``. Returns the last one, if there is any."""
+    streams: Streams,
+    raw: dict[Feed, DataFrame],
+    job: Job,
+    deliveries: int = 3,
+    at_end: Callable[[Streams, int], None] | None = None,
+) -> None:
+    """Deliver the feeds in equal spans of ``received_s``.
+
+    ``at_end`` is told the last ``received_s`` once all rows have landed, ahead of the last run.
+    """
     arrivals = union_all(rows.select("received_s") for rows in raw.values())
-    first_s, last_s = arrivals.agg(F.min("received_s"), F.max("received_s")).first()
-    if first_s is None:
-        return None
+    first_s, last_s = arrivals.agg(or_zero(F.min("received_s")), or_zero(F.max("received_s"))).first()
     span = (last_s - first_s) // deliveries + 1
     for start_s in range(first_s, last_s + 1, span):
-        due = F.col("received_s").between(start_s, min(start_s + span - 1, last_s))
-        for feed, rows in raw.items():
-            rows.filter(due).write.parquet(streams.folder(feed.name), mode="append")
+        end_s = min(start_s + span - 1, last_s)
+        _land(streams, raw, F.col("received_s").between(start_s, end_s))
+        if at_end and end_s == last_s:
+            at_end(streams, last_s)
         run_to_end(job(streams))
-    return last_s
+
+
+def _land(streams: Streams, raw: dict[Feed, DataFrame], due: Column) -> None:
+    def write(feed: Feed) -> None:
+        raw[feed].filter(due).write.parquet(streams.folder(feed.name), mode="append")
+
+    for_each(streams.spark, raw, write)
 
 
 def replay_csv_files(

@@ -1,43 +1,51 @@
-"""What the streaming jobs share: their sources, checkpoints, triggers and deduplication."""
+"""What the streaming jobs share: their sources, sinks, checkpoints and deduplication."""
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from shoptrail.functions.clock import DAY
+from shoptrail.functions.clock import DAY, representable
 from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
-from shoptrail.schemas import Feed
+from shoptrail.schemas import Feed, TableSpec
 from shoptrail.sources.filesystem import Folder
-from shoptrail.sources.scratch import Scratch
 from shoptrail.sources.tables import Warehouse
 
-# Used unless the session has its own. RocksDB keeps state off the heap, and merging sessions
-# before the shuffle keeps a crawler's rows from meeting in one task.
+# Used unless the session has its own. RocksDB keeps state off the heap and saves only a batch's
+# changes. Merging sessions before the shuffle keeps a crawler's rows from meeting in one task.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A job that only reacts to new rows can leave its expired state to the next batch that has some.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Spark's watermark starts at 1970 and would drop any earlier row, so event time runs this far ahead.
+_EVENT_TIME_SHIFT_S = 2000 * 365 * DAY
+
+_starting = threading.Lock()
 
 
 @contextmanager
-def _state_options(spark: SparkSession) -> Iterator[None]:
+def _default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's options when it starts, so they need only be set meanwhile."""
-    missing = [name for name in _STATE_OPTIONS if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, _STATE_OPTIONS[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        missing = [name for name in options if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, options[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -47,11 +55,13 @@ class Streams:
     The collector adds Parquet files to ``<inbox>/<feed>/`` in order of arrival. With an
     ``interval`` such as ``"1 minute"`` a job runs until it is stopped; without one it takes what is
     there and ends. Either way it goes on from its checkpoint, which lies in the warehouse.
+    ``files_per_batch`` makes it work through a backlog in steps.
     """
 
     inbox: str
     warehouse: Warehouse
     interval: str | None = None
+    files_per_batch: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -63,53 +73,60 @@ class Streams:
         Folder(self.spark, path).create()
         return path
 
+    def reader(self) -> DataStreamReader:
+        limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return self.spark.readStream.options(**limits)
+
     def read(self, feed: Feed) -> DataFrame:
-        return self.spark.readStream.schema(feed.collected_schema).parquet(self.folder(feed.name))
+        return self.reader().schema(feed.collected_schema).parquet(self.folder(feed.name))
 
     def read_on_time(self, feed: Feed) -> DataFrame:
         """The feed's valid rows that came within a day, repeats included."""
         return valid_rows(self.read(feed), feed).filter(on_time()).select(*feed.columns)
 
-    def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        write: Callable[[DataFrame, str], None],
-        output_mode: str = "append",
+    def append_to(self, spec: TableSpec, rows: DataFrame) -> StreamingQuery:
+        """Add the rows to a plain Parquet folder through Spark's file sink, each exactly once."""
+        sink = rows.select(*spec.columns).writeStream.format("parquet")
+        return self._start(spec.name, sink.option("path", self._path(spec.name)), _STATE_OPTIONS)
+
+    def appended(self, spec: TableSpec) -> DataFrame:
+        """The rows that ``append_to`` has written so far."""
+        return self.spark.read.schema(spec.schema).parquet(self._path(spec.name))
+
+    def for_each_batch(
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Call ``write`` with each batch that has rows and a run id that a replay repeats.
+        """Call ``write`` with each batch's new or updated rows and a run id that a replay repeats.
 
-        The batch is staged first, so stateful steps run once however often it is read.
+        Reading a batch advances the query's state, if it has any. Such a batch must be read exactly
+        once, even in a replay, so ``write`` should start by staging it.
         """
+        sink = rows.writeStream.outputMode("update").foreachBatch(
+            lambda batch, batch_id: write(batch, f"{name}-{batch_id}")
+        )
+        return self._start(name, sink, _STATE_OPTIONS | _NO_EMPTY_BATCHES)
 
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            with Scratch(self.spark) as scratch:
-                staged = scratch.stage(batch, name)
-                if not staged.isEmpty():
-                    write(staged, f"{name}-{batch_id}")
+    def _path(self, name: str) -> str:
+        return f"{self.warehouse.root.rstrip('/')}/{name}"
 
+    def _start(self, name: str, sink: DataStreamWriter, options: Mapping[str, str]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_options(self.spark):
-            return (
-                rows.writeStream.foreachBatch(handle)
-                .outputMode(output_mode)
-                .trigger(**trigger)
-                .start(checkpointLocation=f"{self.warehouse.root}/_streams/{name}")
-            )
+        with _default_options(self.spark, options):
+            return sink.trigger(**trigger).start(checkpointLocation=self._path(f"_streams/{name}"))
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
-    """Add a watermarked ``event_time`` to rows that came on time.
+    """Add a watermarked ``event_time``, for windows and state only, to rows that came on time.
 
     No such row lies ahead of its arrival or more than a day behind it. As long as files land in
     order of arrival the watermark therefore drops none, and no broken clock can advance it.
     """
-    timed = rows.withColumn("event_time", F.timestamp_seconds("epoch_s"))
-    return timed.withWatermark("event_time", f"{DAY + 1} seconds")
+    shifted = F.timestamp_seconds(representable(F.col("epoch_s") + _EVENT_TIME_SHIFT_S))
+    return rows.withColumn("event_time", shifted).withWatermark("event_time", f"{DAY + 1} seconds")
 
 
 def sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For update mode: each key of a batch, its ``copies`` so far, and whether it ``is_new``.
+    """Each key of a batch, with its ``copies`` so far and whether it ``is_new``.
 
     Streaming ``dropDuplicates`` sends every copy of a key to one task. An aggregation combines them
     before the shuffle; a key is new if it has only ever been seen at the current batch's time.
