@@ -15,8 +15,8 @@ from shoptrail.streaming import (
     page_totals,
     purchase_links,
 )
-from shoptrail.streaming.replay import Job, replay_csv_files, replay_feeds
-from shoptrail.streaming.runtime import Streams
+from shoptrail.streaming.replay import replay_csv_files, replay_feeds
+from shoptrail.streaming.runtime import Job, Streams
 
 
 def _streams(shop: Shop) -> Streams:

@@ -166,4 +166,8 @@ class Warehouse:
         return Table(self.spark, self.root, spec)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self.table(spec).read()
+        """A table's current rows. One that was never written is an error, not an empty table."""
+        table = self.table(spec)
+        if not table.version():
+            raise FileNotFoundError(f"There is no table at {table.path}.")
+        return table.read()

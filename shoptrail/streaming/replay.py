@@ -4,19 +4,16 @@ The archive is delivered to the inbox in order of arrival. The job is started fo
 ends after it, so every delivery but the first resumes from the job's checkpoint.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.columns import or_zero, union_all
 from shoptrail.plans.concurrency import for_each
 from shoptrail.schemas import Feed
 from shoptrail.sources.csv_files import land_csv_files
-from shoptrail.streaming.runtime import Streams, run_to_end
-
-Job = Callable[[Streams], Sequence[StreamingQuery]]
+from shoptrail.streaming.runtime import Job, Streams, run_to_end
 
 
 def replay_feeds(

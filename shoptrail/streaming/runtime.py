@@ -115,6 +115,10 @@ class Streams:
             return sink.trigger(**trigger).start(checkpointLocation=self._path(f"_streams/{name}"))
 
 
+# A job starts its queries and returns them.
+Job = Callable[[Streams], Sequence[StreamingQuery]]
+
+
 def with_event_time(rows: DataFrame) -> DataFrame:
     """Add a watermarked ``event_time``, for windows and state only, to rows that came on time.
 
