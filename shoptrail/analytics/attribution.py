@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, minutes, slot, slots_of_next_day
-from shoptrail.functions.columns import or_zero
 from shoptrail.functions.rules import within_a_day
 from shoptrail.operators.joins import spread_join
 from shoptrail.operators.running import latest_few, over_earlier_rows
@@ -42,9 +41,9 @@ def top_purchase_paths(
         .agg(F.count("*").alias("purchases"))
     )
     # Spark keeps only each task's best rows of a type before this window's shuffle.
-    rank = F.row_number().over(Window.partitionBy("transaction").orderBy(F.desc("purchases"), "path"))
-    ranked = paths.select("transaction", rank.alias("path_rank"), "path", "purchases")
-    return ranked.filter(F.col("path_rank") <= top)
+    most_common = Window.partitionBy("transaction").orderBy(F.desc("purchases"), "path")
+    rank = F.row_number().over(most_common).alias("path_rank")
+    return paths.select("transaction", rank, "path", "purchases").filter(F.col("path_rank") <= top)
 
 
 def purchase_attribution(views: DataFrame, purchases: DataFrame) -> DataFrame:

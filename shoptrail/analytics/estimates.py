@@ -80,8 +80,11 @@ def heavy_users(valid_views: DataFrame, one_in: int = 500) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("user_id"), counters).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    sketch = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
-    whole = parts.groupBy(F.lit(True)).agg(sketch.alias("sketch"), F.sum("rows").alias("total_rows"))
+    # Grouping by a constant gives no row, rather than an empty sketch, if there are no views.
+    whole = parts.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        F.sum("rows").alias("total_rows"),
+    )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
     return whole.select(F.inline(leaders).alias("user_id", "estimated_rows"), "total_rows").filter(
         F.col("estimated_rows") * one_in > F.col("total_rows")

@@ -85,11 +85,8 @@ def session_steps(views: DataFrame, purchases: DataFrame) -> DataFrame:
 
     Every purchase sees the same gaps, so they are taken once and not once per purchase.
     """
-    paces = (
-        with_previous_view(views)
-        .groupBy(*SESSION)
-        .agg(F.count("*").alias("views"), F.avg(minute_field("gap_s")).alias("avg_gap_minute_field"))
-    )
+    mean_gap = F.avg(minute_field("gap_s")).alias("avg_gap_minute_field")
+    paces = with_previous_view(views).groupBy(*SESSION).agg(F.count("*").alias("views"), mean_gap)
     return paces.join(purchase_facts(purchases), list(SESSION)).select(
         *SESSION, (F.col("views") * F.col("purchases")).alias("steps"), "avg_gap_minute_field"
     )

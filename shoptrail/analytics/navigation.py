@@ -100,8 +100,8 @@ def funnel(
 def _times_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Per session, the array of times at which it ``reached`` the steps, as far as it got.
 
-    Each day of a session is reduced on its own to a few numbers: how far the day leads from each
-    step at which the session might enter it. The days are then chained.
+    Each day of a session, at most 86,400 events of a step, is reduced to a few numbers: how far the
+    day leads from each step at which the session might enter it. The days are then chained.
     """
 
     def progress_from(position: int) -> Column:
@@ -110,7 +110,8 @@ def _times_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
             return F.array_append(reached, F.array_min(later))
 
         first = F.array(F.array_min(F.get("times", position)))
-        return F.array_compact(F.aggregate(F.slice("times", position + 2, len(steps)), first, advance))
+        later_steps = F.slice("times", position + 2, len(steps))
+        return F.array_compact(F.aggregate(later_steps, first, advance))
 
     times = (F.collect_list(F.when(F.col("page") == step, F.col("epoch_s"))) for step in steps)
     progress = F.array(*(progress_from(position) for position in range(len(steps) + 1)))

@@ -1,7 +1,8 @@
 """Sets and sequences of pages that many sessions have in common.
 
-Both searches drop the pages that are rare on their own, merge sessions that then look alike into
-one weighted row, and grow each pattern from what follows it, so a session yields it only once.
+Both searches drop the pages that are rare on their own and number the others, merge sessions that
+then look alike into one weighted row, and grow each pattern from what follows it, so a session
+yields it only once.
 """
 
 from fractions import Fraction
@@ -10,13 +11,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import day_number
+from shoptrail.functions.clock import DAY, day_number
 from shoptrail.functions.columns import ColumnOrName, or_zero, union_all
+from shoptrail.operators.sessions import purchase_facts
 from shoptrail.schemas import SESSION
 from shoptrail.sources.scratch import stage
 
 # Shorter runs of pages are cheaper to keep than to condense.
 _CONDENSE_ABOVE = 64
+_WORD_BITS = 64
 
 
 def _after(pages: ColumnOrName, position: Column) -> Column:
@@ -24,35 +27,38 @@ def _after(pages: ColumnOrName, position: Column) -> Column:
     return F.slice(pages, position + 1, F.size(pages))
 
 
-def _frequent_pages(seen: DataFrame, min_sessions: int) -> DataFrame:
-    """From distinct sessions and pages, the pages that enough sessions see."""
-    counts = seen.groupBy("page").count()
-    return stage(counts.filter(F.col("count") >= min_sessions).select("page"), "frequent_pages")
+def _number_common_pages(views: DataFrame, min_support: Fraction) -> tuple[DataFrame, list[str]]:
+    """The sorted pages with enough views to be frequent, and the views with their index or null.
+
+    The bar is half of what an estimate of the sessions, good to 1%, calls for; the searches drop
+    any rare page that it lets through. So the list is no longer than the mean views per session
+    times ``2 / min_support``, however many sessions there are.
+    """
+    views = stage(views, "views")
+    sketch = F.hll_sketch_agg(F.xxhash64(*SESSION), lgConfigK=14)
+    bar = views.agg(F.hll_sketch_estimate(sketch)).scalar() * float(min_support / 2)
+    common = views.groupBy("page").count().filter(F.col("count") >= bar)
+    pages = sorted(row.page for row in common.collect())
+    position = F.array_position(F.lit(pages).cast("array<string>"), F.col("page")).cast("int")
+    return views.withColumn("page", F.nullifzero(position) - 1), pages
+
+
+def _spelled_out(indexes: ColumnOrName, pages: list[str], separator: str) -> Column:
+    names = F.lit(pages).cast("array<string>")
+    return F.array_join(F.transform(indexes, lambda index: names[index]), separator)
 
 
 def purchase_rules(
     views: DataFrame, purchases: DataFrame, min_support: Fraction = Fraction(1, 100)
 ) -> DataFrame:
     """Every set of pages that enough sessions see, and how strongly it goes with buying."""
-    seen = stage(views.select(*SESSION, "page").distinct(), "pages_seen")
-    buyers = purchases.select(*SESSION).distinct().withColumn("buys", F.lit(True))
-    buyers = stage(buyers, "buyers")
-    tally = [F.count("*").alias("sessions"), F.count("buys").alias("buying_sessions")]
-    sessions, buying_sessions = (
-        seen.select(*SESSION).distinct().join(buyers, list(SESSION), "left").agg(*tally).first()
-    )
-    min_sessions = ceil(sessions * min_support)
-    baskets = (
-        seen.join(_frequent_pages(seen, min_sessions), "page", "left_semi")
-        .groupBy(*SESSION)
-        .agg(F.sort_array(F.collect_list("page")).alias("rest"))
-        .join(buyers, list(SESSION), "left")
-        .groupBy("rest")
-        .agg(*tally)
-    )
+    views, pages = _number_common_pages(views.drop("epoch_s"), min_support)
+    baskets = stage(_baskets(views, purchases, len(pages)), "baskets")
+    totals = (or_zero(F.sum(name)) for name in ("sessions", "buying_sessions"))
+    sessions, buying_sessions = baskets.agg(*totals).first()
     confidence = F.col("buying_sessions") / F.col("sessions")
-    return _frequent_sets(baskets, min_sessions).select(
-        F.array_join("pages", "|").alias("page_set"),
+    return _frequent_sets(baskets, ceil(sessions * min_support)).select(
+        _spelled_out("pages", pages, "|").alias("page_set"),
         F.size("pages").alias("set_size"),
         "sessions",
         "buying_sessions",
@@ -61,10 +67,34 @@ def purchase_rules(
     )
 
 
+def _baskets(views: DataFrame, purchases: DataFrame, page_count: int) -> DataFrame:
+    """Each distinct set of pages, as its ``rest`` to grow from, with the sessions that see just it.
+
+    A session's set is gathered as bits, so it has a fixed size however long the session is.
+    """
+    words = [
+        F.expr(f"bit_or(if(page div {_WORD_BITS} = {word}, shiftleft(1L, page % {_WORD_BITS}), 0))")
+        for word in range(page_count // _WORD_BITS + 1)
+    ]
+
+    def is_seen(page: Column) -> Column:
+        return F.getbit(F.col("words")[F.floor(page / _WORD_BITS)], page % _WORD_BITS) == 1
+
+    return (
+        views.groupBy(*SESSION)
+        .agg(F.array(words).alias("words"))
+        .join(purchase_facts(purchases), list(SESSION), "left")
+        .groupBy("words")
+        .agg(F.count("*").alias("sessions"), F.count("purchases").alias("buying_sessions"))
+        .withColumn("rest", F.filter(F.sequence(F.lit(0), F.lit(page_count)), is_seen))
+        .drop("words")
+    )
+
+
 def _frequent_sets(baskets: DataFrame, min_sessions: int) -> DataFrame:
     """Grow sets a page at a time from the ``rest`` of each basket, dropping those that get rare."""
     weights = [F.sum(name).alias(name) for name in ("sessions", "buying_sessions")]
-    growing = baskets.withColumn("pages", F.array().cast("array<string>"))
+    growing = baskets.withColumn("pages", F.array().cast("array<int>"))
     found = []
     while True:
         grown = (
@@ -85,29 +115,24 @@ def _frequent_sets(baskets: DataFrame, min_sessions: int) -> DataFrame:
 
 def frequent_sequences(views: DataFrame, min_support: Fraction = Fraction(2, 100)) -> DataFrame:
     """Every sequence of two or three pages that enough sessions follow, with or without detours."""
-    views = stage(views, "views")
-    sessions = views.select(*SESSION).distinct().count()
-    min_sessions = ceil(sessions * min_support)
-    frequent = _frequent_pages(views.select(*SESSION, "page").distinct(), min_sessions)
-    grown = (
-        _page_orders(views.join(frequent, "page", "left_semi"))
-        .groupBy(F.col("pages").alias("rest"))
-        .agg(F.count("*").alias("sessions"))
-    )
+    views, pages = _number_common_pages(views, min_support)
+    orders = _page_orders(views).groupBy(F.col("pages").alias("rest"))
+    grown = stage(orders.agg(F.count("*").alias("sessions")), "page_orders")
+    (sessions,) = grown.agg(or_zero(F.sum("sessions"))).first()
     for name in ("first", "second"):
         grown = grown.withColumn(name, F.explode(F.array_distinct("rest"))).withColumn(
             "rest", _after("rest", F.array_position("rest", F.col(name)))
         )
-    thirds = F.array_append(F.array_distinct("rest"), F.lit(None).cast("string"))
-    pages = F.array_compact(F.array("first", "second", "third"))
+    thirds = F.array_append(F.array_distinct("rest"), F.lit(None).cast("int"))
+    path = F.array_compact(F.array("first", "second", "third"))
     return (
         grown.select("first", "second", F.explode(thirds).alias("third"), "sessions")
         .groupBy("first", "second", "third")
         .agg(F.sum("sessions").alias("sessions"))
-        .filter(F.col("sessions") >= min_sessions)
+        .filter(F.col("sessions") >= ceil(sessions * min_support))
         .select(
-            F.array_join(pages, ">").alias("path"),
-            F.size(pages).alias("path_length"),
+            _spelled_out(path, pages, ">").alias("path"),
+            F.size(path).alias("path_length"),
             "sessions",
             (F.col("sessions") / sessions).alias("support"),
         )
@@ -116,9 +141,10 @@ def frequent_sequences(views: DataFrame, min_support: Fraction = Fraction(2, 100
 
 def _page_orders(views: DataFrame) -> DataFrame:
     """Each session's ``pages`` in order, condensed day by day so that no array grows with it."""
-    days = views.groupBy(*SESSION, day_number("epoch_s").alias("day")).agg(
-        F.sort_array(F.collect_list(F.struct("epoch_s", "page"))).page.alias("pages")
-    )
+    # With the second in its upper half and the page in its lower, a view sorts as a plain number.
+    view = F.shiftleft(F.pmod("epoch_s", F.lit(DAY)), 32) + F.col("page")
+    pages = F.transform(F.sort_array(F.collect_list(view)), lambda n: (n % 2**32).cast("int"))
+    days = views.groupBy(*SESSION, day_number("epoch_s").alias("day")).agg(pages.alias("pages"))
     return (
         days.withColumn("pages", _condensed(F.col("pages")))
         .groupBy(*SESSION)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, MINUTE, minutes
-from shoptrail.functions.columns import or_zero
+from shoptrail.functions.columns import least_at_max, or_zero
 from shoptrail.functions.rules import page_number
 from shoptrail.operators.running import earliest, latest, latest_few, over_earlier_rows
 from shoptrail.operators.sessions import completes_journey, converts, seconds_from_first_view
@@ -21,6 +21,7 @@ from shoptrail.sources.scratch import stage
 # The coarser estimate weighs as much as this many of a group's own rows.
 _PRIOR_ROWS = 30
 _OPENING = ("first_page", "second_page", "third_page")
+_CONTEXT = ("page_before", "page")
 # Durations are modelled in steps of 1%, which keeps the distinct values behind a median few.
 _STEPS_PER_LOG = 100
 
@@ -38,7 +39,8 @@ def purchase_propensity(views: DataFrame, purchases: DataFrame, cutoff: datetime
     )
     overall = counts.agg((or_zero(F.sum("buyers")) + 1) / (or_zero(F.sum("sessions")) + 2))
     scored = sessions.filter(~is_training).withColumn("score", overall.scalar())
-    refined = (or_zero("buyers") + _PRIOR_ROWS * F.col("score")) / (or_zero("sessions") + _PRIOR_ROWS)
+    prior_buyers = _PRIOR_ROWS * F.col("score")
+    refined = (or_zero("buyers") + prior_buyers) / (or_zero("sessions") + _PRIOR_ROWS)
     for length in range(1, len(_OPENING) + 1):
         pages = list(_OPENING[:length])
         level = counts.groupBy(*pages).sum("sessions", "buyers").toDF(*pages, "sessions", "buyers")
@@ -105,7 +107,27 @@ def minutes_to_purchase(sessions: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def next_page(views: DataFrame, cutoff: datetime) -> DataFrame:
-    """Predict the page that follows each view of the later sessions from it and the one before."""
+    """Predict the page that follows each view of the later sessions from it and the one before.
+
+    Two pages that training never saw together fall back to the last, and that to the most common.
+    """
+    moves = stage(_moves_in_context(views, cutoff), "moves")
+    training = moves.filter("is_training").withColumn("votes", F.lit(1))
+    counts = stage(_votes(training, *_CONTEXT), "next_page_counts")
+    after_page = stage(_winners(_votes(counts, "page"), "after_page", "page"), "after_page")
+    after_both = _winners(_smoothed_votes(counts, after_page), "after_both", *_CONTEXT)
+    predicted = F.coalesce("after_both", "after_page", _winners(_votes(counts), "any").scalar())
+    return (
+        moves.filter(~F.col("is_training"))
+        .join(stage(after_both, "after_both"), list(_CONTEXT), "left")
+        .join(after_page, "page", "left")
+        .withColumn("predicted_page", predicted)
+        .select(*SESSION, "browse_timestamp", "page", "next_page", "predicted_page")
+    )
+
+
+def _moves_in_context(views: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each view that has a ``next_page``, with the ``page_before`` it or empty text."""
     history = over_earlier_rows(
         views,
         SESSION,
@@ -114,7 +136,7 @@ def next_page(views: DataFrame, cutoff: datetime) -> DataFrame:
         previous_s=latest("epoch_s"),
         first_s=earliest("epoch_s"),
     )
-    moves = history.filter(F.col("pages").isNotNull()).select(
+    return history.filter(F.col("pages").isNotNull()).select(
         *SESSION,
         F.timestamp_seconds("previous_s").alias("browse_timestamp"),
         F.coalesce(F.get("pages", 1), F.lit("")).alias("page_before"),
@@ -122,34 +144,23 @@ def next_page(views: DataFrame, cutoff: datetime) -> DataFrame:
         F.col("page").alias("next_page"),
         (F.col("first_s") < int(cutoff.timestamp())).alias("is_training"),
     )
-    moves = stage(moves, "moves")
-    counts = stage(
-        moves.filter("is_training")
-        .groupBy("page_before", "page", "next_page")
-        .agg(F.count("*").alias("votes")),
-        "next_page_counts",
-    )
+
+
+def _smoothed_votes(counts: DataFrame, after_page: DataFrame) -> DataFrame:
+    """A context's own successors and its page's favourite, each backed by its overall share."""
     by_page = _votes(counts, "page")
-    shares = by_page.join(by_page.groupBy("page").agg(F.sum("votes").alias("all_votes")), "page")
-    shares = shares.select("page", "next_page", (F.col("votes") / F.col("all_votes")).alias("share"))
-    after_page = stage(_winners(by_page, "after_page", "page"), "after_page")
-    # A context's own successors compete with its page's favourite, each backed by its overall share.
+    totals = by_page.groupBy("page").agg(F.sum("votes").alias("all_votes"))
+    shares = by_page.join(totals, "page").select(
+        "page", "next_page", (F.col("votes") / F.col("all_votes")).alias("share")
+    )
     favourites = counts.join(after_page, "page").select(
-        "page_before", "page", F.col("after_page").alias("next_page"), F.lit(0).alias("votes")
+        *_CONTEXT, F.col("after_page").alias("next_page"), F.lit(0).alias("votes")
     )
-    contenders = (
-        _votes(counts.unionByName(favourites), "page_before", "page")
+    return (
+        _votes(counts.unionByName(favourites), *_CONTEXT)
         .join(shares, ["page", "next_page"])
         .withColumn("votes", F.col("votes") + _PRIOR_ROWS * F.col("share"))
     )
-    after_both = stage(_winners(contenders, "after_both", "page_before", "page"), "after_both")
-    predicted = F.coalesce("after_both", "after_page", _winners(_votes(counts), "any").scalar())
-    return (
-        moves.filter(~F.col("is_training"))
-        .join(after_both, ["page_before", "page"], "left")
-        .join(after_page, "page", "left")
-        .select(*SESSION, "browse_timestamp", "page", "next_page", predicted.alias("predicted_page"))
-    )
 
 
 def _votes(counts: DataFrame, *context: str) -> DataFrame:
@@ -158,5 +169,4 @@ def _votes(counts: DataFrame, *context: str) -> DataFrame:
 
 def _winners(votes: DataFrame, name: str, *context: str) -> DataFrame:
     """Per context, the next page with the most votes; ties go to the bytewise least."""
-    best = F.min(F.struct(-F.col("votes"), "next_page"))
-    return votes.groupBy(*context).agg(best.next_page.alias(name))
+    return votes.groupBy(*context).agg(least_at_max("next_page", "votes").alias(name))

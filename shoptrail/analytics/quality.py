@@ -174,7 +174,7 @@ def repeat_buyers(purchases: DataFrame) -> DataFrame:
 
 
 def repeated_journey_keys(views: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The keys that ``repeat_buyers`` repeat in ``user_total_journey``, without building its rows."""
+    """The keys that ``repeat_buyers`` repeat in ``user_total_journey``, without building it."""
     return spread_join(views.drop("page"), buyers, SESSION).select(
         *SESSION, F.timestamp_seconds("epoch_s").alias("browse_timestamp"), "copies"
     )

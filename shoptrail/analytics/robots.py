@@ -4,7 +4,7 @@ There are no labels, so a session is compared with all the others. Every session
 that comparison; otherwise a crawler with a third of all views would define what is normal.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import or_zero
@@ -68,9 +68,13 @@ def _session_traits(views: DataFrame) -> DataFrame:
     )
     steps = stage(steps, "steps")
     # Pages count by their number here, so there are at most a hundred moves to broadcast.
-    takers = steps.dropna().groupBy("source", "target").agg(F.count_distinct(*SESSION).alias("n"))
-    surprises = takers.join(takers.groupBy("source").agg(F.sum("n").alias("all")), "source").select(
-        "source", "target", F.log(F.col("all") / F.col("n")).alias("surprise")
+    takers = F.approx_count_distinct(F.xxhash64(*SESSION)).alias("takers")
+    share = F.col("takers") / F.sum("takers").over(Window.partitionBy("source"))
+    surprises = (
+        steps.dropna()
+        .groupBy("source", "target")
+        .agg(takers)
+        .select("source", "target", (-F.log(share)).alias("surprise"))
     )
     return (
         steps.join(F.broadcast(surprises), ["source", "target"], "left")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, HOUR, day_number, slot
-from shoptrail.functions.columns import or_zero
+from shoptrail.functions.columns import least_at_max, or_zero
 from shoptrail.schemas import SESSION
 from shoptrail.sources.scratch import stage
 
@@ -47,7 +47,7 @@ def concurrent_sessions(views: DataFrame) -> DataFrame:
         .agg(
             F.sum("started").alias("started"),
             F.max("open").alias("peak_open"),
-            F.timestamp_seconds(F.min(F.struct(-F.col("open"), "second")).second).alias("peak_time"),
+            F.timestamp_seconds(least_at_max("second", "open")).alias("peak_time"),
         )
     )
 
@@ -56,6 +56,7 @@ def traffic_anomalies(views: DataFrame, days: int = 14, deviations: int = 3) ->
     """Each page's views on each day with any traffic, against its previous ``days`` days.
 
     The verdict is reached in integers, so a score of exactly ``deviations`` is never an anomaly.
+    The calendar and the windows grow with the days covered, not with the views.
     """
     counts = stage(
         views.groupBy("page", day_number("epoch_s").alias("day")).agg(F.count("*").alias("views")),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, MINUTE, period_start, slot
-from shoptrail.functions.columns import or_zero
+from shoptrail.functions.columns import least_at_max
 from shoptrail.functions.rules import VISIT_GAP_S
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import spread_join
@@ -38,7 +38,7 @@ def user_profiles(views: DataFrame, purchases: DataFrame) -> DataFrame:
         views.groupBy("user_id", "page")
         .count()
         .groupBy("user_id")
-        .agg(F.min(F.struct(-F.col("count"), "page")).page.alias("top_page"))
+        .agg(least_at_max("page", "count").alias("top_page"))
     )
     # The gaps between consecutive purchases add up to the span, so they need no ordering.
     mean_gap_s = F.try_divide("buying_span_s", F.col("purchases") - 1)
@@ -54,7 +54,10 @@ def user_profiles(views: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def weekly_retention(views: DataFrame) -> DataFrame:
-    """For each week's new users, how many are active that week and in each later one."""
+    """For each week's new users, how many are active that week and in each later one.
+
+    A user's set of weeks is bounded by the calendar, however many views the user has.
+    """
     mondays = views.groupBy("user_id").agg(
         F.collect_set(period_start("epoch_s", 7)).alias("mondays")
     )
@@ -118,7 +121,7 @@ def shared_session_ids(views: DataFrame) -> DataFrame:
             F.sum("own_views").alias("views"),
             F.timestamp_seconds(F.min("first_s")).alias("first_time"),
             F.timestamp_seconds(F.max("last_s")).alias("last_time"),
-            F.min(F.struct(-F.col("own_views"), "user_id")).user_id.alias("top_user_id"),
+            least_at_max("user_id", "own_views").alias("top_user_id"),
         )
         .filter(F.col("users") > 1)
     )

@@ -27,6 +27,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def least_at_max(value: str, measure: str) -> Column:
+    """The aggregate ``max_by``, but repeatable: ties go to the least value."""
+    return F.min(F.struct(-F.col(measure), value))[value]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

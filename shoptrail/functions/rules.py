@@ -18,17 +18,19 @@ PAGE_PATTERN = r"(?d)^PAGE0*([1-9]|10)(\.[0-9]*)?[\x00-\x20]*(PAGE.*)?\z"
 VISIT_GAP_S = 30 * MINUTE
 
 
-def _starts_with_letter_and_digit(text: ColumnOrName, letter: str) -> Column:
-    """A byte range (':' follows '9'), which spares decoding every id for a regular expression."""
-    return (as_column(text) >= f"{letter}0") & (as_column(text) < f"{letter}:")
+def _starts_with_letter_and_digit(name: str, letters: str) -> Column:
+    """Byte ranges (':' follows '9'), which spare decoding every id for a regular expression."""
+    return F.expr(" OR ".join(f"`{name}` >= '{one}0' AND `{name}` < '{one}:'" for one in letters))
 
 
-def valid_user(user_id: ColumnOrName) -> Column:
-    return _starts_with_letter_and_digit(user_id, "U")
+def valid_user(name: str) -> Column:
+    """In upper case the column's id starts with U and a digit."""
+    return _starts_with_letter_and_digit(name, "uU")
 
 
-def valid_session(session_id: ColumnOrName) -> Column:
-    return _starts_with_letter_and_digit(session_id, "S")
+def valid_session(name: str) -> Column:
+    """In upper case the column's id starts with S and a digit."""
+    return _starts_with_letter_and_digit(name, "sS\N{LATIN SMALL LETTER LONG S}")
 
 
 def valid_page(page: ColumnOrName) -> Column:

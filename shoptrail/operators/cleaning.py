@@ -28,11 +28,8 @@ def identified(raw: DataFrame, feed: Feed) -> DataFrame:
     Ids are part of the key, so checking them ahead of the deduplication changes no result and
     keeps their rows out of its shuffle.
     """
-    return (
-        upper_case(raw.filter(none_null(feed.columns)), feed)
-        .filter(valid_user("user_id") & valid_session("session_id"))
-        .withColumn("epoch_s", representable("epoch_s"))
-    )
+    sound = none_null(feed.columns) & valid_user("user_id") & valid_session("session_id")
+    return upper_case(raw.filter(sound), feed).withColumn("epoch_s", representable("epoch_s"))
 
 
 def survivors(rows: DataFrame, feed: Feed) -> DataFrame:

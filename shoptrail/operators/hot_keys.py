@@ -24,6 +24,6 @@ def heaviest(sizes: DataFrame, rows_per_task: int) -> DataFrame:
     return hot.orderBy(F.desc("_work"), "_key").limit(_MAX_HOT_KEYS)
 
 
-def mark(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """Add the columns of the ``heaviest`` keys to their rows; they are null in all others."""
-    return rows.select("*", key_hash(keys)).join(F.broadcast(hot), "_key", "left").drop("_key")
+def mark(rows: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "left") -> DataFrame:
+    """Join the ``heaviest`` keys to their rows. By default all other rows stay, with nulls."""
+    return rows.select("*", key_hash(keys)).join(F.broadcast(hot), "_key", how).drop("_key")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.hot_keys import key_hash
+
 # The filter has at most 2^20 rows of two longs, however many keys go into it.
 _WORD_NUMBER_BITS = 20
 
@@ -16,15 +18,15 @@ def probably_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     million keys it fills up and lets ever more rows through, which costs time but loses nothing.
     The keys must have the same types on both sides.
     """
-    hashed = F.xxhash64(*keys)
-    word = F.shiftrightunsigned(hashed, 64 - _WORD_NUMBER_BITS)
-    bits = _bit(hashed, 0).bitwiseOR(_bit(hashed, 1)).bitwiseOR(_bit(hashed, 2))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word = F.shiftrightunsigned("_key", 64 - _WORD_NUMBER_BITS)
+    bits = _bit(0).bitwiseOR(_bit(1)).bitwiseOR(_bit(2))
+    words = wanted.select(key_hash(keys)).groupBy(word.alias("_word"))
+    words = words.agg(F.bit_or(bits).alias("_bits"))
     passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    # Words are unique, so no row is repeated. A semi join would compute each hash four times.
+    return rows.select("*", key_hash(keys)).join(F.broadcast(words), passes).select(rows.columns)
 
 
-def _bit(hashed: Column, number: int) -> Column:
+def _bit(number: int) -> Column:
     """One of a word's 64 bits, chosen by the hash's ``number``-th group of six bits."""
-    position = F.shiftrightunsigned(hashed, 6 * number).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return F.expr(f"shiftleft(1L, int(shiftright(_key, {6 * number}) & 63))")

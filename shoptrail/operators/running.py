@@ -8,7 +8,7 @@ each what came before it. A group of usual size is a single slice and costs only
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,60 +20,71 @@ from shoptrail.operators.hot_keys import ROWS_PER_TASK, heaviest, key_hash, mark
 # Group sizes are estimated from one in this many order values.
 _ESTIMATE_FROM_ONE_IN = 256
 
+Merge = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class Fold:
     """An associative summary of rows, in which null stands for "no rows".
 
-    ``value`` summarises one row, ``over`` combines the summaries in a window, and ``merge``
-    combines an earlier summary with a later one.
+    ``value`` summarises one row, and ``merge`` combines an earlier summary with a later one.
+    In an ordered window, ``of_earlier_rows`` summarises the rows before the current one, and
+    ``of_earlier_summaries`` does the same for rows that hold a summary each.
     """
 
     value: Column
-    over: Callable[[Column, WindowSpec], Column]
-    merge: Callable[[Column, Column], Column]
+    merge: Merge
+    of_earlier_rows: Callable[[WindowSpec], Column]
+    of_earlier_summaries: Callable[[Column, WindowSpec], Column]
+
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _aggregate(value: ColumnOrName, function: Callable[[Column], Column], merge: Merge) -> Fold:
+    def of_earlier(values: Column, window: WindowSpec) -> Column:
+        return function(values).over(_before(window))
+
+    return Fold(as_column(value), merge, partial(of_earlier, as_column(value)), of_earlier)
 
 
 def total(value: ColumnOrName) -> Fold:
     """The sum of the values."""
-    return Fold(
-        as_column(value),
-        over=lambda values, window: F.sum(values).over(window),
-        merge=lambda earlier, later: F.coalesce(earlier + later, earlier, later),
-    )
+    return _aggregate(value, F.sum, lambda one, other: F.coalesce(one + other, one, other))
 
 
 def earliest(value: ColumnOrName) -> Fold:
     """The first value that isn't null."""
-    return Fold(
-        as_column(value),
-        over=lambda values, window: F.first(values, ignorenulls=True).over(window),
-        merge=F.coalesce,
-    )
+    return _aggregate(value, partial(F.first, ignorenulls=True), F.coalesce)
 
 
 def latest(value: ColumnOrName) -> Fold:
     """The last value that isn't null."""
-    return Fold(
-        as_column(value),
-        over=lambda values, window: F.last(values, ignorenulls=True).over(window),
-        merge=lambda earlier, later: F.coalesce(later, earlier),
+    return _aggregate(
+        value, partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier)
     )
 
 
-def latest_few(value: ColumnOrName, count: int) -> Fold:
-    """An array of the last ``count`` values that aren't null, the newest first."""
+def latest_few(name: str, count: int) -> Fold:
+    """An array of a column's last ``count`` values that aren't null, the newest first."""
 
     def merge(earlier: Column, later: Column) -> Column:
         return F.coalesce(F.slice(F.concat(later, earlier), 1, count), later, earlier)
 
-    def over(arrays: Column, window: WindowSpec) -> Column:
-        back = [F.last(arrays, ignorenulls=True).over(window)]
+    def of_earlier_rows(window: WindowSpec) -> Column:
+        back = [F.expr(f"lag(`{name}`, {n + 1}) IGNORE NULLS").over(window) for n in range(count)]
+        filled = (F.when(back[n].isNotNull(), F.array(back[: n + 1])) for n in range(count))
+        return F.coalesce(*reversed(list(filled)))
+
+    def of_earlier_summaries(arrays: Column, window: WindowSpec) -> Column:
+        back = [latest(arrays).of_earlier_rows(window)]
         while len(back) < count:
-            back.append(F.last(F.when(arrays.isNotNull(), back[-1]), ignorenulls=True).over(window))
+            back.append(latest(F.when(arrays.isNotNull(), back[-1])).of_earlier_rows(window))
         return reduce(merge, reversed(back))
 
-    return Fold(F.when(as_column(value).isNotNull(), F.array(value)), over, merge)
+    value = F.when(F.col(name).isNotNull(), F.array(name))
+    return Fold(value, merge, of_earlier_rows, of_earlier_summaries)
 
 
 def over_earlier_rows(
@@ -84,38 +95,37 @@ def over_earlier_rows(
     The first order column must be an integer, and the order columns together must leave no ties in
     a group. Rows with a null in a key or in that integer belong to no group and are left out.
     """
-    group = [*keys, "_slice"]
-    inside = Window.partitionBy(*group).orderBy(*order)
-    earlier_rows = inside.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
-
     grouped = rows.filter(none_null([*keys, order[0]]))
     hot = heaviest(_estimated_sizes(grouped, keys, order[0]), ROWS_PER_TASK)
-    is_hot = F.col("_work").isNotNull()
-    sliced = mark(grouped, keys, hot).withColumn(
-        "_slice", F.when(is_hot, slot(order[0], DAY)).otherwise(0)
+    group = [*keys, "_slice"]
+    sliced = (
+        mark(grouped, keys, hot)
+        .withColumn("_slice", F.when(F.col("_work").isNull(), 0).otherwise(slot(order[0], DAY)))
+        .drop("_work")
+        .repartition(*group)
     )
-    in_slice = [fold.over(fold.value, earlier_rows).alias(name) for name, fold in folds.items()]
+    # Sorting by all columns makes both readers of the slices need the same ones, so that they
+    # share one shuffle.
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    inside = Window.partitionBy(*group).orderBy(*order, *others)
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    in_slice = {name: fold.of_earlier_rows(inside) for name, fold in folds.items()}
+
     closing = (
-        sliced.filter(is_hot)
-        .select("*", F.lead("_slice").over(inside).isNull().alias("_closes"), *in_slice)
+        mark(sliced, keys, hot, "inner")
+        .withColumns({**in_slice, "_closes": F.lead("_slice").over(inside).isNull()})
         .filter("_closes")
-        .select(*group, *(f.merge(F.col(name), f.value).alias(name) for name, f in folds.items()))
+        .withColumns({name: fold.merge(F.col(name), fold.value) for name, fold in folds.items()})
     )
     carried = closing.select(
         *group,
-        *(fold.over(F.col(name), earlier_slices).alias(f"_{name}") for name, fold in folds.items()),
-    )
-    return (
-        sliced.select("*", *in_slice)
-        .join(carried, group, "left")
-        .select(
-            *rows.columns,
-            *(f.merge(F.col(f"_{name}"), F.col(name)).alias(name) for name, f in folds.items()),
-        )
+        *(
+            fold.of_earlier_summaries(F.col(name), across).alias(f"_{name}")
+            for name, fold in folds.items()
+        ),
     )
+    whole = (fold.merge(F.col(f"_{name}"), F.col(name)).alias(name) for name, fold in folds.items())
+    return sliced.withColumns(in_slice).join(carried, group, "left").select(*rows.columns, *whole)
 
 
 def _estimated_sizes(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

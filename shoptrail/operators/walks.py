@@ -7,7 +7,8 @@ spares dozens of Spark jobs over a few hundred rows; beyond that the work is dis
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import or_zero, union_all
@@ -27,6 +28,11 @@ def _dense_visits(moves: pd.DataFrame, states: pd.Index) -> np.ndarray:
     return np.linalg.inv(np.eye(len(states)) - chances)
 
 
+def _as_frame(spark: SparkSession, states: dict, name: str, values: np.ndarray) -> DataFrame:
+    texts = {column: pa.array(names, pa.string()) for column, names in states.items()}
+    return spark.createDataFrame(pa.table({**texts, name: values}))
+
+
 def stationary_shares(
     states: DataFrame, moves: DataFrame, tolerance: float = 1e-12, dense_states: int = DENSE_STATES
 ) -> DataFrame:
@@ -38,8 +44,7 @@ def stationary_shares(
     if size <= dense_states:
         names = pd.Index(states.toPandas().state)
         visits = _dense_visits(moves.toPandas(), names).sum(axis=0)
-        shares = zip(names, (visits / visits.sum()).tolist())
-        return states.sparkSession.createDataFrame(shares, "state string, share double")
+        return _as_frame(states.sparkSession, {"state": names}, "share", visits / visits.sum())
 
     with Scratch(states.sparkSession) as scratch:
         moves = scratch.stage(moves, "moves")
@@ -81,10 +86,8 @@ def visits_to_source(moves: DataFrame, dense_states: int = DENSE_STATES) -> Data
         visits = _dense_visits(local, names)[
             names.get_indexer(local.target), names.get_indexer(local.source)
         ]
-        return moves.sparkSession.createDataFrame(
-            zip(local.source, local.target, visits.tolist()),
-            "source string, target string, visits double",
-        )
+        ends = {"source": local.source, "target": local.target}
+        return _as_frame(moves.sparkSession, ends, "visits", visits)
 
     removed = stage(_least_connected(moves), "removed")
     detours = stage(_detours(moves, removed), "detours")
@@ -96,7 +99,7 @@ def visits_to_source(moves: DataFrame, dense_states: int = DENSE_STATES) -> Data
     solved = visits_to_source(untouched.unionByName(bypasses), dense_states)
     around = detours.join(solved, ["source", "target"], "left").fillna(0.0)
 
-    def summed(source: str, target: str, term, constant=F.lit(0)) -> DataFrame:
+    def summed(source: str, target: str, term: Column, constant: Column | int = 0) -> DataFrame:
         grouped = around.groupBy(F.col(source).alias("from"), F.col(target).alias("to"))
         return grouped.agg(F.sum(term) + constant).toDF("source", "target", "visits").dropna()
 
@@ -114,7 +117,8 @@ def _least_connected(moves: DataFrame) -> DataFrame:
     between = moves.filter(F.col("source") != F.col("target"))
     links = between.select("source", "target").union(between.select("target", "source"))
     degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
-    ranks = degrees.select("source", F.struct("degree", F.xxhash64("source"), "source").alias("rank"))
+    rank = F.struct("degree", F.xxhash64("source"), "source")
+    ranks = degrees.select("source", rank.alias("rank"))
     outranked = (
         links.join(ranks, "source")
         .join(ranks.toDF("target", "neighbour_rank"), "target")
@@ -126,7 +130,10 @@ def _least_connected(moves: DataFrame) -> DataFrame:
 
 
 def _detours(moves: DataFrame, removed: DataFrame) -> DataFrame:
-    """Each way through a removed state: the chances to ``enter`` and ``leave``, and the ``stay``."""
+    """Each way through a removed state, with the chances to ``enter`` and to ``leave`` it.
+
+    ``stay`` is the expected number of visits in a row once it is entered.
+    """
     is_loop = F.col("source") == F.col("target")
     stays = moves.filter(is_loop).select("source", 1 / (1 - F.col("chance"))).toDF("state", "stay")
     between = moves.filter(~is_loop).select("source", "target", "chance")

@@ -67,5 +67,7 @@ def stream_abandoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that went quiet for half an hour without a purchase."""
     shop = Shop(spark, data_dir)
     streams = _streams(shop)
-    replay_feeds(streams, shop.raw_feeds, abandoned_visits.start, at_end=abandoned_visits.mark_ended)
+    replay_feeds(
+        streams, shop.raw_feeds, abandoned_visits.start, at_end=abandoned_visits.mark_ended
+    )
     return streams.appended(abandoned_visits.ABANDONED_VISITS)

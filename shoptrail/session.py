@@ -28,5 +28,5 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of Spark runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -8,8 +8,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.session import is_local
@@ -74,11 +76,18 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 
 def release_scratch() -> None:
-    """Remove all that this process staged. Call it once no result built on it is needed."""
+    """Remove all that this process staged, as its exit does. Results built on it become invalid."""
     for scratch in list(_open_scratches):
         scratch.close()
 
 
+@atexit.register
+def _release_at_exit() -> None:
+    # The JVM that does the removing may have ended first.
+    with suppress(Py4JError, OSError):
+        release_scratch()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``stage``, for steps that rely on the rows keeping their partitions and order."""
     context = rows.sparkSession.sparkContext

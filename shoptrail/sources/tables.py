@@ -110,6 +110,11 @@ class Table:
         """The current rows of the periods in which any of the given rows belong."""
         return self.read(self.periods_in(rows, time))
 
+    def create(self) -> None:
+        """Make it an empty table, unless it exists."""
+        if not self.version():
+            self._commits.publish_text("1.json", "[]")
+
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
         self._write(rows, run_id, superseded=lambda period: False)
 

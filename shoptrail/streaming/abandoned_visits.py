@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.clock import DAY, MINUTE, representable
-from shoptrail.functions.columns import union_all
+from shoptrail.functions.columns import least_at_max, union_all
 from shoptrail.functions.rules import VISIT_GAP_S
 from shoptrail.schemas import FEEDS, SESSION, TableSpec
 from shoptrail.streaming.runtime import Streams, with_event_time
@@ -20,6 +20,12 @@ ABANDONED_VISITS = TableSpec(
     "last_page string, distinct_pages bigint",
 )
 _MARKS_FOLDER = "completeness_marks"
+# Looking up a session's visits steps over the released ones around it until the state is compacted,
+# and after a backlog those are nearly all. The state holds only a day, so each batch compacts it.
+_COMPACT_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
@@ -37,13 +43,13 @@ def start(streams: Streams) -> list[StreamingQuery]:
         .agg(
             F.timestamp_seconds(F.min("epoch_s")).alias("start_time"),
             F.timestamp_seconds(F.max("epoch_s")).alias("end_time"),
-            F.min(F.struct(-F.col("epoch_s"), "page")).page.alias("last_page"),
+            least_at_max("page", "epoch_s").alias("last_page"),
             F.size(F.collect_set("page")).cast("long").alias("distinct_pages"),
             F.count("txn_type").alias("purchases"),
         )
         .filter((F.col("distinct_pages") > 0) & (F.col("purchases") == 0))
     )
-    return [streams.append_to(ABANDONED_VISITS, abandoned)]
+    return [streams.append_to(ABANDONED_VISITS, abandoned, _COMPACT_STATE)]
 
 
 def mark_complete(streams: Streams, received_s: int) -> None:

@@ -32,7 +32,7 @@ def start(streams: Streams) -> list[StreamingQuery]:
         accumulate(table, counted, run_id, page=F.min("page"), copies=F.sum("copies"))
 
     rows = browsing_rows(identified(streams.read(VIEWS), VIEWS))
-    return [streams.for_each_batch(LIVE_BROWSING.name, rows, fold_in)]
+    return [streams.maintain(table, rows, fold_in)]
 
 
 def read(warehouse: Warehouse) -> DataFrame:

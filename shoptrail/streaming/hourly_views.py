@@ -39,6 +39,6 @@ def start(streams: Streams) -> list[StreamingQuery]:
     views = sightings(timed, ["event_time", *VIEWS.columns]).filter("is_new")
     untimely = valid_rows(streams.read(VIEWS), VIEWS).filter(~on_time())
     return [
-        streams.for_each_batch(HOURLY_VIEWS.name, views.select("epoch_s", "page"), add_up),
+        streams.maintain(table, views.select("epoch_s", "page"), add_up),
         streams.append_to(UNTIMELY_VIEWS, untimely),
     ]

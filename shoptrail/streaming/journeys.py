@@ -39,4 +39,4 @@ def start(streams: Streams) -> list[StreamingQuery]:
             replace_rows(table, revision.stored_for_buyers(table), fresh, table.spec.key, run_id)
 
     rows = union_all(streams.read(feed).select(*feed.columns) for feed in FEEDS)
-    return [streams.for_each_batch(LIVE_JOURNEYS.name, rows, revise)]
+    return [streams.maintain(table, rows, revise)]

@@ -40,4 +40,4 @@ def start(streams: Streams) -> list[StreamingQuery]:
     views = valid_rows(streams.read(VIEWS), VIEWS).withColumn("anyone", F.lit(""))
     ids = views.unpivot("page", [*SESSION, "anyone"], "kind", "id")
     news = sightings(ids, ids.columns).filter(F.col("is_new") | (F.col("kind") == "anyone"))
-    return [streams.for_each_batch(PAGE_TOTALS.name, news.drop("id"), add_up)]
+    return [streams.maintain(table, news.drop("id"), add_up)]

@@ -18,6 +18,7 @@ from shoptrail.operators.prefilter import probably_in
 from shoptrail.operators.targets import purchase_columns, view_columns
 from shoptrail.schemas import FEEDS, SESSION, USER_TOTAL_JOURNEY, VIEWS, TableSpec
 from shoptrail.sources.scratch import Scratch
+from shoptrail.sources.tables import Table
 from shoptrail.streaming.runtime import Streams
 
 PURCHASE_LINKS = TableSpec("purchase_links", USER_TOTAL_JOURNEY.schema)
@@ -28,21 +29,26 @@ def start(streams: Streams) -> list[StreamingQuery]:
     links, seen = streams.warehouse.table(PURCHASE_LINKS), streams.warehouse.table(_SEEN)
 
     def link(batch: DataFrame, run_id: str) -> None:
-        reach = F.array(*(F.col("epoch_s") + shift for shift in (-DAY, 0, DAY)))
-        earlier = seen.read_for(batch.select(F.explode(reach).alias("epoch_s")))
-        events = union_all([batch.withColumn("is_new", F.lit(True)), earlier]).fillna(False)
-        of_buyers = (
-            probably_in(events, events.filter(F.col("txn_type").isNotNull()), SESSION)
-            .groupBy(*_SEEN.columns)
-            .agg(F.every("is_new").alias("is_new"))
-        )
         with Scratch(streams.spark) as scratch:
-            links.append(_new_links(scratch.stage(of_buyers, "events")), run_id)
-        # Links go first: a batch replayed between the two writes still finds its events new.
-        seen.append(batch, run_id)
+            batch = scratch.stage(batch, "batch")
+            links.append(_new_links(scratch.stage(_within_reach(batch, seen), "events")), run_id)
+            # Links go first: a batch replayed between the two writes still finds its events new.
+            seen.append(batch, run_id)
 
     rows = union_all(streams.read_on_time(feed) for feed in FEEDS)
-    return [streams.for_each_batch(PURCHASE_LINKS.name, rows, link)]
+    return [streams.maintain(links, rows, link)]
+
+
+def _within_reach(batch: DataFrame, seen: Table) -> DataFrame:
+    """The distinct events of buying sessions in and around a batch, and whether each ``is_new``."""
+    reach = F.array(*(F.col("epoch_s") + shift for shift in (-DAY, 0, DAY)))
+    earlier = seen.read_for(batch.select(F.explode(reach).alias("epoch_s")))
+    events = union_all([batch.withColumn("is_new", F.lit(True)), earlier]).fillna(False)
+    return (
+        probably_in(events, events.filter(F.col("txn_type").isNotNull()), SESSION)
+        .groupBy(*_SEEN.columns)
+        .agg(F.every("is_new").alias("is_new"))
+    )
 
 
 def _new_links(events: DataFrame) -> DataFrame:

@@ -1,20 +1,24 @@
 """Backfilling a streaming job from the archive.
 
-The archive is delivered to the inbox in order of arrival. The job is started for each delivery and
-ends after it, so every delivery but the first resumes from the job's checkpoint.
+The archive is cut into deliveries, which land in the inbox in order of arrival. The job is started
+for each and ends after it, so every delivery but the first resumes from the job's checkpoint.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import or_zero, union_all
 from shoptrail.plans.concurrency import for_each
 from shoptrail.schemas import Feed
 from shoptrail.sources.csv_files import land_csv_files
+from shoptrail.sources.filesystem import OwnFolder
 from shoptrail.streaming.runtime import Job, Streams, run_to_end
 
+# Small row groups let all tasks share a delivery that only a few of them wrote.
+_ROW_GROUP_BYTES = 2 * 2**20
+
 
 def replay_feeds(
     streams: Streams,
@@ -28,21 +32,25 @@ def replay_feeds(
     ``at_end`` is told the last ``received_s`` once all rows have landed, ahead of the last run.
     """
     arrivals = union_all(rows.select("received_s") for rows in raw.values())
-    first_s, last_s = arrivals.agg(or_zero(F.min("received_s")), or_zero(F.max("received_s"))).first()
+    first_s, last_s = arrivals.agg(*(or_zero(end("received_s")) for end in (F.min, F.max))).first()
     span = (last_s - first_s) // deliveries + 1
-    for start_s in range(first_s, last_s + 1, span):
-        end_s = min(start_s + span - 1, last_s)
-        _land(streams, raw, F.col("received_s").between(start_s, end_s))
-        if at_end and end_s == last_s:
-            at_end(streams, last_s)
-        run_to_end(job(streams))
-
-
-def _land(streams: Streams, raw: dict[Feed, DataFrame], due: Column) -> None:
-    def write(feed: Feed) -> None:
-        raw[feed].filter(due).write.parquet(streams.folder(feed.name), mode="append")
-
-    for_each(streams.spark, raw, write)
+    number = F.expr(f"(received_s - {first_s}) div {span}")
+    outbox = OwnFolder(streams.spark, streams.inbox)
+
+    def cut(feed: Feed) -> None:
+        writer = raw[feed].withColumn("delivery", number).write.partitionBy("delivery")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{outbox.path}/{feed.name}")
+
+    try:
+        for_each(streams.spark, raw, cut)
+        for delivery in range(deliveries):
+            for feed in raw:
+                outbox.hand_over(f"{feed.name}/delivery={delivery}", streams.folder(feed.name))
+            if at_end and delivery == deliveries - 1:
+                at_end(streams, last_s)
+            run_to_end(job(streams))
+    finally:
+        outbox.remove()
 
 
 def replay_csv_files(

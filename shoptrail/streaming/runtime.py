@@ -14,7 +14,7 @@ from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
 from shoptrail.schemas import Feed, TableSpec
 from shoptrail.sources.filesystem import Folder
-from shoptrail.sources.tables import Warehouse
+from shoptrail.sources.tables import Table, Warehouse
 
 # Used unless the session has its own. RocksDB keeps state off the heap and saves only a batch's
 # changes. Merging sessions before the shuffle keeps a crawler's rows from meeting in one task.
@@ -28,7 +28,7 @@ _STATE_OPTIONS = {
 }
 # A job that only reacts to new rows can leave its expired state to the next batch that has some.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-# Spark's watermark starts at 1970 and would drop any earlier row, so event time runs this far ahead.
+# Spark's watermark starts at 1970 and would drop earlier rows, so event time runs this far ahead.
 _EVENT_TIME_SHIFT_S = 2000 * 365 * DAY
 
 _starting = threading.Lock()
@@ -52,7 +52,7 @@ def _default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterato
 class Streams:
     """Where streaming jobs read and write, and how often.
 
-    The collector adds Parquet files to ``<inbox>/<feed>/`` in order of arrival. With an
+    The collector adds Parquet files under ``<inbox>/<feed>/`` in order of arrival. With an
     ``interval`` such as ``"1 minute"`` a job runs until it is stopped; without one it takes what is
     there and ends. Either way it goes on from its checkpoint, which lies in the warehouse.
     ``files_per_batch`` makes it work through a backlog in steps.
@@ -75,7 +75,7 @@ class Streams:
 
     def reader(self) -> DataStreamReader:
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self.spark.readStream.options(**limits)
+        return self.spark.readStream.options(recursiveFileLookup=True, **limits)
 
     def read(self, feed: Feed) -> DataFrame:
         return self.reader().schema(feed.collected_schema).parquet(self.folder(feed.name))
@@ -84,34 +84,38 @@ class Streams:
         """The feed's valid rows that came within a day, repeats included."""
         return valid_rows(self.read(feed), feed).filter(on_time()).select(*feed.columns)
 
-    def append_to(self, spec: TableSpec, rows: DataFrame) -> StreamingQuery:
+    def append_to(
+        self, spec: TableSpec, rows: DataFrame, options: dict[str, str] | None = None
+    ) -> StreamingQuery:
         """Add the rows to a plain Parquet folder through Spark's file sink, each exactly once."""
         sink = rows.select(*spec.columns).writeStream.format("parquet")
-        return self._start(spec.name, sink.option("path", self._path(spec.name)), _STATE_OPTIONS)
+        return self._start(spec.name, sink.option("path", self._path(spec.name)), options or {})
 
     def appended(self, spec: TableSpec) -> DataFrame:
         """The rows that ``append_to`` has written so far."""
         return self.spark.read.schema(spec.schema).parquet(self._path(spec.name))
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]
+    def maintain(
+        self, table: Table, rows: DataFrame, write: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Call ``write`` with each batch's new or updated rows and a run id that a replay repeats.
+        """Keep a table current: ``write`` gets each batch and a run id that a replay repeats.
 
         Reading a batch advances the query's state, if it has any. Such a batch must be read exactly
         once, even in a replay, so ``write`` should start by staging it.
         """
+        name = table.spec.name
+        table.create()
         sink = rows.writeStream.outputMode("update").foreachBatch(
             lambda batch, batch_id: write(batch, f"{name}-{batch_id}")
         )
-        return self._start(name, sink, _STATE_OPTIONS | _NO_EMPTY_BATCHES)
+        return self._start(name, sink, _NO_EMPTY_BATCHES)
 
     def _path(self, name: str) -> str:
         return f"{self.warehouse.root.rstrip('/')}/{name}"
 
-    def _start(self, name: str, sink: DataStreamWriter, options: Mapping[str, str]) -> StreamingQuery:
+    def _start(self, name: str, sink: DataStreamWriter, options: dict[str, str]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _default_options(self.spark, options):
+        with _default_options(self.spark, _STATE_OPTIONS | options):
             return sink.trigger(**trigger).start(checkpointLocation=self._path(f"_streams/{name}"))
 
 

@@ -16,16 +16,13 @@ def raw_rows(archive: str, table: str) -> list[tuple]:
 
 
 def _complete(raw: list[tuple]) -> list[tuple]:
-    rows = (row for row in raw if None not in row[:4])
-    return [(user.upper(), sess.upper(), time, value.upper()) for user, sess, time, value, *_ in rows]
+    rows = (row[:4] for row in raw if None not in row[:4])
+    return [(user.upper(), sess.upper(), time, value.upper()) for user, sess, time, value in rows]
 
 
 def valid(raw: list[tuple], payload: str) -> list[tuple]:
-    return [
-        row
-        for row in _complete(raw)
-        if re.match("U[0-9]", row[0]) and re.match("S[0-9]", row[1]) and re.fullmatch(payload, row[3])
-    ]
+    rows = (row for row in _complete(raw) if re.fullmatch(payload, row[3]))
+    return [row for row in rows if re.match("U[0-9]", row[0]) and re.match("S[0-9]", row[1])]
 
 
 def clean(raw: list[tuple], payload: str) -> list[tuple]:

@@ -58,14 +58,15 @@ def run_sql(statement: str, archive: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    is_time = pa.types.is_timestamp(column.type)
+    return (column.cast(pa.timestamp("s")).cast(pa.int64()) if is_time else column).to_pylist()
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with timestamps as epoch seconds."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = (
-        column.cast(pa.timestamp("s")).cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    )
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*map(_values, table.columns)))
 
 
 def bag(result: DataFrame | pa.Table) -> Counter:
@@ -76,7 +77,7 @@ def bag(result: DataFrame | pa.Table) -> Counter:
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Order doesn't matter, and floats may differ by rounding errors."""
 
-    def split(rows: Iterable[tuple]) -> tuple[list, list[float]]:
+    def split(rows: Iterable[tuple]) -> tuple[Counter, list[float]]:
         keyed = sorted(
             (
                 repr([... if isinstance(value, float) else value for value in row]),
@@ -84,10 +85,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
             )
             for row in rows
         )
-        return [exact for exact, _ in keyed], [value for _, floats in keyed for value in floats]
+        return Counter(exact for exact, _ in keyed), [value for _, some in keyed for value in some]
 
-    (actual_exact, actual_floats), (expected_exact, expected_floats) = split(actual), split(expected)
-    surplus = Counter(actual_exact) - Counter(expected_exact)
-    missing = Counter(expected_exact) - Counter(actual_exact)
-    assert not surplus and not missing, f"surplus: {list(surplus)[:5]}, missing: {list(missing)[:5]}"
-    assert actual_floats == pytest.approx(expected_floats, rel=1e-9, abs=1e-9)
+    (found, found_floats), (wanted, wanted_floats) = split(actual), split(expected)
+    assert list(found - wanted) == [], "surplus rows"
+    assert list(wanted - found) == [], "missing rows"
+    assert found_floats == pytest.approx(wanted_floats, rel=1e-9, abs=1e-9)

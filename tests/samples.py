@@ -66,7 +66,8 @@ def random_events(seed: int, sessions: int) -> tuple[list[tuple], list[tuple]]:
     pages = [f"page{number}" for number in (1, 1, 1, 2, 2, 2, 3, 3, 4, 5, 10)] * 8
     views, purchases = [], []
     for _ in range(sessions):
-        ids = f"u{100 + chance.randrange(sessions // 2)}", f"s{100 + chance.randrange(sessions * 2)}"
+        user, session = chance.randrange(sessions // 2), chance.randrange(sessions * 2)
+        ids = f"u{100 + user}", f"s{100 + session}"
         time = chance.randrange(28) * DAY - chance.choice([1, 100, HOUR, 9 * HOUR])
         for _ in range(chance.randint(1, 9)):
             time += chance.choice(gaps + gaps[:7] * 2)

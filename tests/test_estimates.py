@@ -71,7 +71,8 @@ def test_quantiles_are_within_a_percent_of_their_rank(spark, archive):
 
 def assert_heavy(found: list[tuple], users: list[str]) -> None:
     exact, permille = Counter(users), len(users) / 1000
-    assert {user for user, rows in exact.items() if rows > 2 * permille} <= {row[0] for row in found}
+    heavy = {user for user, rows in exact.items() if rows > 2 * permille}
+    assert heavy <= {user for user, *_ in found}
     for user, estimate, total in found:
         assert total == len(users)
         assert exact[user] >= permille

@@ -32,6 +32,10 @@ def split(views: dict) -> tuple[dict, dict]:
     return training, {session: seen for session, seen in views.items() if session not in training}
 
 
+def events(spark, views: list[tuple], purchases: list[tuple]):
+    return frame(spark, views, VIEWS.schema), frame(spark, purchases, PURCHASES.schema)
+
+
 def walk(session: str, start_s: int, numbers, gap_s: int = 10) -> list[tuple]:
     return [("U1", session, start_s + step * gap_s, f"PAGE{n}") for step, n in enumerate(numbers)]
 
@@ -40,7 +44,9 @@ def walk(session: str, start_s: int, numbers, gap_s: int = 10) -> list[tuple]:
 def test_propensity_ranks_as_well_as_the_buy_rate_of_two_pages(spark, archives, archive):
     views, purchases = brute_force.clean_sessions(archives[archive])
     training, later = split(views)
-    found = {row[:2]: row[2:] for row in tuples(models.purchase_propensity(spark, archives[archive]))}
+    scored = tuples(models.purchase_propensity(spark, archives[archive]))
+    found = {row[:2]: row[2:] for row in scored}
+    assert len(found) == len(scored)
     assert {key: bought for key, (bought, _) in found.items()} == {k: k in purchases for k in later}
 
     def opening(session: tuple, length: int) -> tuple:
@@ -77,7 +83,8 @@ def test_minutes_are_predicted_about_as_well_as_by_medians(spark, archives, arch
         for session, seen in training.items():
             by_length[len(seen)].append(minutes[session])
         overall = [minutes[session] for session in training]
-        baseline = [abs(minutes[s] - median(by_length[len(v)] or overall)) for s, v in later.items()]
+        usual = {key: median(by_length[len(seen)] or overall) for key, seen in later.items()}
+        baseline = [abs(minutes[key] - usual[key]) for key in later]
         assert median(abs(row[2] - row[3]) for row in found) <= 1.5 * median(baseline)
 
 
@@ -105,9 +112,7 @@ def test_propensity_learns_from_earlier_sessions_only(spark):
         views += walk(f"S{number}", CUTOFF_S - (not is_later), [1, 2, third, number % 7 + 1])
         if (third == 3) != is_later:
             purchases.append(("U1", f"S{number}", CUTOFF_S + 99, "A"))
-    scored = predictions.purchase_propensity(
-        frame(spark, views, VIEWS.schema), frame(spark, purchases, PURCHASES.schema), TRAINING_CUTOFF
-    )
+    scored = predictions.purchase_propensity(*events(spark, views, purchases), TRAINING_CUTOFF)
     scores = dict(tuples(scored.select("bought", "score")))
     assert scores[False] > 0.75 and scores[True] < 0.25
 
@@ -119,7 +124,7 @@ def test_minutes_model_learns_from_earlier_sessions_only(spark):
         start_s = CUTOFF_S - (not is_later)
         views += walk(f"S{number}", start_s, [first, 5])
         purchases.append(("U1", f"S{number}", start_s + first * (6000 if is_later else 600), "A"))
-    facts = session_facts(frame(spark, views, VIEWS.schema), frame(spark, purchases, PURCHASES.schema))
+    facts = session_facts(*events(spark, views, purchases))
     predicted = predictions.minutes_to_purchase(facts, TRAINING_CUTOFF)
     assert dict(row[2:] for row in tuples(predicted)) == pytest.approx({100: 10, 200: 20}, rel=0.05)
 

@@ -30,9 +30,8 @@ def largest_share(rows) -> float:
 def test_prefilter_keeps_every_wanted_key_and_few_others(spark):
     rows = spark.range(400_000)
     passed = probably_in(rows, rows.filter("id < 100000"), ["id"])
-    wanted, others = passed.agg(F.expr("count_if(id < 100000)"), F.expr("count_if(id >= 100000)")).first()
-    assert wanted == 100_000
-    assert others < 300
+    assert passed.filter("id < 100000").count() == 100_000
+    assert passed.filter("id >= 100000").count() < 300
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -140,7 +139,7 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_per_batch):
 
 def test_comparison_names_the_change_to_each_identity(spark):
     schema = "id bigint, value string"
-    stored = [(1, "same"), (2, "old"), (3, "gone"), (5, "twice"), (5, "twice"), (6, None), (7, None)]
+    stored = [(1, "same"), (2, "old"), (3, "gone"), *[(5, "twice")] * 2, (6, None), (7, None)]
     fresh = [(1, "same"), (2, "new"), (4, "added"), (5, "twice"), (6, "filled"), (7, None)]
     changes = compare_rows(frame(spark, stored, schema), frame(spark, fresh, schema), ["id"])
     actions = ["unchanged", "updated", "deleted", "inserted", "updated", "updated", "unchanged"]

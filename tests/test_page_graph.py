@@ -26,7 +26,7 @@ def iterated_page_rank(views: dict, damping: float = 0.85) -> list[tuple]:
     names = {page for path in paths for page in path}
     scores = dict.fromkeys(names, 1 / len(names))
     for _ in range(300):
-        jumping = sum(score * (1 - damping if leaving[page] else 1) for page, score in scores.items())
+        jumping = sum(scores[page] * (1 - damping if leaving[page] else 1) for page in names)
         following = dict.fromkeys(names, jumping / len(names))
         for (source, target), weight in moves.items():
             following[target] += damping * scores[source] * weight / leaving[source]

@@ -31,8 +31,7 @@ def plan_of(spark, archives, capsys):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["journey_table", "page_metrics", "page_transitions", "purchase_attribution", "daily_conversion"],
+    "name", ["journey_table", "page_metrics", "purchase_attribution", "daily_conversion", *ORDERED]
 )
 def test_reports_need_no_python_no_cross_join_and_no_single_task(plan_of, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(name))
@@ -46,7 +45,7 @@ def test_copies_collapse_before_the_first_shuffle(plan_of):
 
 def test_views_of_other_sessions_are_dropped_before_cleaning_shuffles(plan_of):
     steps_after_scan = plan_of("avg_time_to_purchase").split("FileScan")[0]
-    assert "LeftSemi" in steps_after_scan.split("partial_min(page")[1]
+    assert "BroadcastHashJoin" in steps_after_scan.split("partial_min(page")[1]
 
 
 def test_scans_read_only_what_they_need(plan_of):

@@ -122,7 +122,8 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
     with Scratch(spark) as other:
         spared = other.stage(spark.range(3), "spared")
         with Scratch(spark) as scratch:
-            staged = Path(scratch.stage(spark.range(3), "rows").inputFiles()[0].removeprefix("file:"))
+            uri = scratch.stage(spark.range(3), "rows").inputFiles()[0]
+            staged = Path(uri.removeprefix("file:"))
             assert staged.exists() and root.resolve() in staged.resolve().parents
         assert not staged.exists()
         assert spared.count() == 3
@@ -132,8 +133,8 @@ def test_a_cluster_gets_no_machine_local_scratch():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
-    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work"}, sparkContext=context)
-    assert shared_root(configured) == "hdfs:///work"
+    options = {"spark.checkpoint.dir": "hdfs:///work"}
+    assert shared_root(SimpleNamespace(conf=options, sparkContext=context)) == "hdfs:///work"
 
 
 # The addresses and credentials are made up for the tests.

@@ -29,7 +29,7 @@ def land(streams: Streams, rows: list[tuple], feed=VIEWS) -> None:
 
 
 def test_a_batch_replayed_after_a_crash_is_neither_lost_nor_doubled(spark, archives, monkeypatch):
-    """Every run but the last seems to have died after writing its last batch and before noting it."""
+    """Each run but the last seems to have died between writing its last batch and noting it."""
     replayed = []
 
     def start_after_crash(streams: Streams, name: str, *arguments):
@@ -93,8 +93,8 @@ def test_a_visit_is_reported_only_when_neither_feed_can_change_it(streams):
         run_to_end(abandoned_visits.start(streams))
         return sorted(tuples(streams.appended(abandoned_visits.ABANDONED_VISITS)))
 
-    land(streams, at(("u1", "s1", 0, "page1"), ("u1", "s1", 1800, "page2"), ("u2", "s2", 0, "page1")))
-    land(streams, at(("u3", "s3", 5 * DAY, "page3")))
+    land(streams, at(("u1", "s1", 0, "page1"), ("u2", "s2", 0, "page1")))
+    land(streams, at(("u1", "s1", 1800, "page2"), ("u3", "s3", 5 * DAY, "page3")))
     assert reported() == []
     land(streams, at(("u2", "s2", 1800, "a", DAY)), PURCHASES)
     abandoned_visits.mark_complete(streams, T0 + 5 * DAY)

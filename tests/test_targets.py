@@ -91,7 +91,8 @@ def test_refresh_reports_the_rows_of_each_chart(row_counts):
 @pytest.mark.usefixtures("row_counts")
 def test_refreshed_charts_hold_the_figures(shop):
     assert stored(shop, dashboard.AVG_TIME_TO_PURCHASE, "*") == [(289.66,)]
-    assert stored(shop, dashboard.PAGE_METRICS, "*")[:2] == [("PAGE05", 1, 1, 0), ("PAGE1", 3, 2, 0)]
+    pages = stored(shop, dashboard.PAGE_METRICS, "*")
+    assert pages[:2] == [("PAGE05", 1, 1, 0), ("PAGE1", 3, 2, 0)]
     journeys = [
         ("PAGE05", "PAGE5PAGE7", 0.0, 3),
         ("PAGE1", "PAGE3", 1.0, 3),
