@@ -1,7 +1,7 @@
 """Small helpers for composing column expressions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def none_null(columns: Iterable[str]) -> Column:
     """True where all the columns have a value. Unlike ``dropna``, it reaches the file scan."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -32,6 +32,15 @@ def least_at_max(value: str, measure: str) -> Column:
     return F.min(F.struct(-F.col(measure), value))[value]
 
 
+def padded(rows: DataFrame, types: Mapping[str, str]) -> list[ColumnOrName]:
+    """The named columns, with a null of the given type for each that the rows lack."""
+    present = rows.columns
+    return [
+        name if name in present else F.expr(f"CAST(NULL AS {kind}) AS `{name}`")
+        for name, kind in types.items()
+    ]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)

@@ -1,10 +1,13 @@
 """The rows of the six target tables, from clean events and the facts of buying sessions."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.clock import minutes
+from shoptrail.functions.columns import padded
 from shoptrail.operators.joins import spread_join
 from shoptrail.operators.prefilter import probably_in
 from shoptrail.operators.sessions import (
@@ -15,7 +18,7 @@ from shoptrail.operators.sessions import (
     session_facts,
     view_purchase_pairs,
 )
-from shoptrail.schemas import SESSION, TARGET_ROWS, TableSpec
+from shoptrail.schemas import PER_SESSION_TARGETS, SESSION, TARGET_ROWS, TARGETS, TableSpec
 from shoptrail.sources.scratch import Scratch
 
 
@@ -87,29 +90,42 @@ def unexplained_purchases(purchases: DataFrame, sessions: DataFrame) -> DataFram
     return purchase_rows(spread_join(purchases, converting, SESSION, "left_anti"))
 
 
-def purchase_targets(
-    views: DataFrame, purchases: DataFrame, sessions: DataFrame
-) -> dict[TableSpec, DataFrame]:
-    """The rows of the five tables that only sessions with a purchase contribute to."""
-    return {
-        schemas.USER_TOTAL_JOURNEY: total_journeys(views, purchases),
-        schemas.USER_JOURNEY_TO_BUY_VISITED: first_touches(sessions),
-        schemas.TIME_SPEND_PER_SES: time_spent(sessions),
-        schemas.USER_TRANSACTIONS: unexplained_purchases(purchases, sessions),
-        schemas.END_TRANSACTIONS: end_transactions(sessions),
-    }
+def target_rows(
+    spec: TableSpec, views: DataFrame, purchases: DataFrame, sessions: DataFrame
+) -> DataFrame:
+    """The rows of one of the six tables. All but ``user_browsing`` need only buyers' views."""
+    match spec:
+        case schemas.USER_BROWSING:
+            return browsing_rows(views)
+        case schemas.USER_TOTAL_JOURNEY:
+            return total_journeys(views, purchases)
+        case schemas.USER_JOURNEY_TO_BUY_VISITED:
+            return first_touches(sessions)
+        case schemas.TIME_SPEND_PER_SES:
+            return time_spent(sessions)
+        case schemas.USER_TRANSACTIONS:
+            return unexplained_purchases(purchases, sessions)
+        case schemas.END_TRANSACTIONS:
+            return end_transactions(sessions)
+    raise ValueError(f"{spec.name} is no target table.")
+
+
+def prepare_targets(
+    views: DataFrame, purchases: DataFrame, scratch: Scratch, specs: Sequence[TableSpec] = TARGETS
+) -> Callable[[TableSpec], DataFrame]:
+    """Stage what the tables share, from stored events. Returns a function that gives their rows."""
+    buyer_views = probably_in(views, purchases, SESSION)
+    if schemas.USER_TOTAL_JOURNEY in specs:
+        buyer_views = scratch.stage(buyer_views, "buyer_views")
+    sessions = session_facts(buyer_views, purchases)
+    if any(spec in PER_SESSION_TARGETS for spec in specs):
+        sessions = scratch.stage(sessions, "sessions")
 
+    def rows_of(spec: TableSpec) -> DataFrame:
+        needed = views if spec == schemas.USER_BROWSING else buyer_views
+        return target_rows(spec, needed, purchases, sessions)
 
-def derive_targets(
-    views: DataFrame, purchases: DataFrame, scratch: Scratch
-) -> dict[TableSpec, DataFrame]:
-    """The rows of all six tables. The events are read repeatedly, so they should be stored."""
-    buyer_views = probably_in(views, purchases, SESSION)
-    sessions = scratch.stage(session_facts(buyer_views, purchases), "sessions")
-    return {
-        schemas.USER_BROWSING: browsing_rows(views),
-        **purchase_targets(buyer_views, purchases, sessions),
-    }
+    return rows_of
 
 
 def in_common_layout(spec: TableSpec, rows: DataFrame, *extra: str) -> DataFrame:
@@ -117,8 +133,4 @@ def in_common_layout(spec: TableSpec, rows: DataFrame, *extra: str) -> DataFrame
     named = rows.withColumn("table_name", F.lit(spec.name)).withColumnsRenamed(
         {"date_diff_min": "minutes", "date_diff_last_page": "minutes"}
     )
-    columns = (
-        F.col(name) if name in named.columns else F.lit(None).cast(kind).alias(name)
-        for name, kind in TARGET_ROWS.types.items()
-    )
-    return named.select(*columns, *extra)
+    return named.select(*padded(named, TARGET_ROWS.types), *extra)

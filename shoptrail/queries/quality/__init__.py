@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import quality
 from shoptrail.functions.columns import union_all
 from shoptrail.operators import constraints
-from shoptrail.operators.targets import derive_targets
+from shoptrail.operators.targets import prepare_targets
 from shoptrail.plans.load import stage_clean_events
 from shoptrail.queries.shop import Shop
 from shoptrail.schemas import (
     FEEDS,
     PURCHASES,
+    TARGETS,
     USER_BROWSING,
     USER_TOTAL_JOURNEY,
     VIEWS,
@@ -64,8 +65,8 @@ def check_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_target_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: for each target table, its rows and its breaches of each constraint."""
     shop, scratch = Shop(spark, data_dir), Scratch(spark)
-    derived = derive_targets(*stage_clean_events(shop.raw_feeds, scratch), scratch)
-    counts = {spec.name: constraints.violation_counts(rows, spec) for spec, rows in derived.items()}
+    rows_of = prepare_targets(*stage_clean_events(shop.raw_feeds, scratch), scratch)
+    counts = {spec.name: constraints.violation_counts(rows_of(spec), spec) for spec in TARGETS}
     return _labelled("table_name", counts)
 
 

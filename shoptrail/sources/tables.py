@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import period_start
-from shoptrail.functions.columns import ColumnOrName, as_column
+from shoptrail.functions.columns import ColumnOrName, as_column, padded
 from shoptrail.schemas import TableSpec
 from shoptrail.sources.filesystem import Folder
 
@@ -103,8 +103,8 @@ class Table:
         """The current rows, optionally only those of some periods or those that one run wrote."""
         if folders := self.folders(periods, run_id):
             return self.spark.read.schema(self.spec.schema).parquet(*folders)
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.spec.types.items())
-        return self.spark.range(1).select(*nulls).limit(0)
+        nothing = self.spark.sql("SELECT 1 WHERE false")
+        return nothing.select(padded(nothing, self.spec.types))
 
     def read_for(self, rows: DataFrame, time: ColumnOrName | None = None) -> DataFrame:
         """The current rows of the periods in which any of the given rows belong."""

@@ -34,7 +34,7 @@ def replay_feeds(
     arrivals = union_all(rows.select("received_s") for rows in raw.values())
     first_s, last_s = arrivals.agg(*(or_zero(end("received_s")) for end in (F.min, F.max))).first()
     span = (last_s - first_s) // deliveries + 1
-    number = F.expr(f"(received_s - {first_s}) div {span}")
+    number = or_zero(F.expr(f"(received_s - {first_s}) div {span}"))
     outbox = OwnFolder(streams.spark, streams.inbox)
 
     def cut(feed: Feed) -> None:

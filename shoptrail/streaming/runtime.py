@@ -13,6 +13,7 @@ from shoptrail.functions.clock import DAY, representable
 from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
 from shoptrail.schemas import Feed, TableSpec
+from shoptrail.session import is_local
 from shoptrail.sources.filesystem import Folder
 from shoptrail.sources.tables import Table, Warehouse
 
@@ -115,7 +116,12 @@ class Streams:
 
     def _start(self, name: str, sink: DataStreamWriter, options: dict[str, str]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _default_options(self.spark, _STATE_OPTIONS | options):
+        options = _STATE_OPTIONS | options
+        if is_local(self.spark):
+            # Each partition of the state costs files in every batch, and they are never merged.
+            cores = self.spark.sparkContext.defaultParallelism
+            options["spark.sql.shuffle.partitions"] = str(cores)
+        with _default_options(self.spark, options):
             return sink.trigger(**trigger).start(checkpointLocation=self._path(f"_streams/{name}"))
 
 

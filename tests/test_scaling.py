@@ -1,12 +1,15 @@
-"""The properties of plans that decide whether they hold up on large data."""
+"""The shape of plans, and the paths through the code that only large data takes."""
 
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.plans.concurrency import for_each
 from shoptrail.queries import all_queries, expected_sql
-from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.helpers import assert_same_rows, run_sql, tuples, write_archive
+from tests.samples import at
 
 QUERIES = all_queries()
 ORDERED = [
@@ -19,6 +22,18 @@ ORDERED = [
     "page_dwell_times",
     "late_arrival_report",
 ]
+PREFILTERED = [
+    *ORDERED[:5],
+    "journey_table",
+    "purchase_session_diagnosis",
+    "purchase_attribution",
+    "check_primary_keys",
+    "check_text_length",
+    "rejected_rows",
+    "shop_checked_load",
+    "shop_incremental_load",
+    "stream_view_purchase_join",
+]
 
 
 @pytest.fixture
@@ -54,9 +69,35 @@ def test_scans_read_only_what_they_need(plan_of):
     assert "received_s" not in plan_of("journey_table")
 
 
-@pytest.mark.usefixtures("every_group_hot")
-def test_slicing_groups_changes_no_result(spark, archives):
-    archive = archives["awkward"]
-    results = for_each(spark, ORDERED, lambda name: tuples(QUERIES[name](spark, archive)))
+def assert_match_sql(spark, archive: str, names: list[str]) -> None:
+    results = for_each(spark, names, lambda name: tuples(QUERIES[name](spark, archive)))
     for name, rows in results.items():
         assert_same_rows(rows, tuples(run_sql(expected_sql(QUERIES[name]), archive)))
+
+
+@pytest.mark.usefixtures("every_group_hot")
+def test_slicing_groups_changes_no_result(spark, archives):
+    assert_match_sql(spark, archives["awkward"], ORDERED)
+
+
+def test_a_prefilter_that_has_filled_up_changes_no_result(spark, archives, monkeypatch):
+    monkeypatch.setattr("shoptrail.operators.prefilter._WORD_NUMBER_BITS", 1)
+    monkeypatch.setattr("shoptrail.operators.prefilter._bit", lambda number: F.lit(1))
+    assert_match_sql(spark, archives["awkward"], PREFILTERED)
+
+
+def test_sequences_of_long_sessions_survive_condensing(spark, tmp_path):
+    chance = random.Random(14)
+    pages = ["page1"] * 60 + ["page2"] * 30 + [f"page{number}" for number in range(3, 11)]
+    gaps = enumerate([1, 600, 5000, 50_000] * 5)
+    times = ((f"s{number}", step * gap) for number, gap in gaps for step in range(200))
+    views = at(*(("u1", session, time, chance.choice(pages)) for session, time in times))
+    archive = write_archive(tmp_path / "archive", page_views=views)
+    assert_match_sql(spark, archive, ["frequent_page_sequences", "page_funnel"])
+
+
+def test_page_sets_over_more_common_pages_than_a_word_has_bits(spark, tmp_path):
+    views = at(*(("u1", f"s{n}", t, f"page1.{n * 2 + t}") for n in range(70) for t in range(3)))
+    purchases = at(*(("u1", f"s{n}", 9, "a") for n in range(0, 70, 3)))
+    archive = write_archive(tmp_path / "archive", page_views=views, purchases=purchases)
+    assert_match_sql(spark, archive, ["page_purchase_rules", "frequent_page_sequences"])
