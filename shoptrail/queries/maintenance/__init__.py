@@ -40,11 +40,12 @@ def append_new_views(spark: SparkSession, data_dir: str) -> DataFrame:
     table, views = _table_and_views(spark, data_dir)
     before = table.read()
     browsing.append_new(table, views, "first")
+    appended = table.read(run_id="first")
     browsing.append_new(table, views, "second")
     frames = {
         "rows_before": before,
         "offered": browsing_rows(views),
-        "appended": table.read(run_id="first"),
+        "appended": appended,
         "rows_after": table.read(),
     }
     skipped = (F.col("offered") - F.col("appended")).alias("skipped")

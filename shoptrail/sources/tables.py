@@ -15,6 +15,7 @@ is ever deleted: a DataFrame keeps showing the table as it was when it was read.
 import json
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import date
@@ -34,6 +35,7 @@ _CENTURY = (date(2000, 1, 1), date(2099, 12, 31))
 UNDATED = "1970-01-01"
 # A run whose rows have all been replaced is forgotten after this many later writes.
 _WRITES_REMEMBERED = 10_000
+_FOLDERS_PER_PERIOD = 200
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,10 @@ class Table:
         ]
 
     def read(self, periods: Collection[str] | None = None, run_id: str | None = None) -> DataFrame:
-        """The current rows, optionally only those of some periods or those that one run wrote."""
+        """The current rows, optionally only those of some periods or those that one run wrote.
+
+        A later write may take a run's rows over, so ask for them before the next one.
+        """
         if folders := self.folders(periods, run_id):
             return self.spark.read.schema(self.spec.schema).parquet(*folders)
         nothing = self.spark.sql("SELECT 1 WHERE false")
@@ -116,6 +121,12 @@ class Table:
             self._commits.publish_text("1.json", "[]")
 
     def append(self, rows: DataFrame, run_id: str | None = None) -> None:
+        """Add the rows, after gathering any period that appends have spread over many folders."""
+        writes = self._writes(self.version())
+        spread = Counter(period for write in writes for period in write.periods)
+        crowded = {period for period, folders in spread.items() if folders >= _FOLDERS_PER_PERIOD}
+        if crowded and run_id not in self.runs():
+            self.replace_periods(crowded, self.read(crowded))
         self._write(rows, run_id, superseded=lambda period: False)
 
     def overwrite(self, rows: DataFrame, run_id: str | None = None) -> None:

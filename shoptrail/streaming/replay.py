@@ -5,6 +5,7 @@ for each and ends after it, so every delivery but the first resumes from the job
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def replay_feeds(
                 outbox.hand_over(f"{feed.name}/delivery={delivery}", streams.folder(feed.name))
             if at_end and delivery == deliveries - 1:
                 at_end(streams, last_s)
-            run_to_end(job(streams))
+            _run(job, streams)
     finally:
         outbox.remove()
 
@@ -60,4 +61,9 @@ def replay_csv_files(
     delivery_of_file = F.pmod(F.xxhash64("file_name"), F.lit(deliveries))
     for delivery in range(deliveries):
         land_csv_files(lines.filter(delivery_of_file == delivery), streams.folder(folder))
-        run_to_end(job(streams))
+        _run(job, streams)
+
+
+def _run(job: Job, streams: Streams) -> None:
+    """A delivery's files are in no order among themselves, so they must form a single batch."""
+    run_to_end(job(replace(streams, interval=None, files_per_batch=None)))

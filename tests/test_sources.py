@@ -94,6 +94,16 @@ def test_a_run_writes_only_once(spark, warehouse):
     assert times_in(table.read(run_id="run 2")) == Counter([T0 + 2])
 
 
+def test_many_appends_are_gathered_and_their_runs_still_known(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shoptrail.sources.tables._FOLDERS_PER_PERIOD", 3)
+    table = warehouse.table(USER_BROWSING)
+    for number in [*range(7), 0, 6]:
+        table.append(views_at(spark, T0 + number), run_id=f"run {number}")
+        assert len(table.folders()) <= 3
+    assert times_in(table.read()) == Counter(range(T0, T0 + 7))
+    assert times_in(table.read(run_id="run 6")) == Counter([T0 + 6])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table = warehouse.table(USER_BROWSING)
     table.append(views_at(spark, T0))
