@@ -1,92 +1,67 @@
-"""Connected components by randomised contraction.
+"""Connected components by randomised contraction, with joins and minima alone.
 
-Each pass gives the nodes pseudo-random priorities and merges every node into the best one that it
-is seen to be connected to. That shrinks any graph, long chains included, by a constant factor, so
-passes grow with the logarithm of its size (Boegeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Tasks follow links across their whole batch of edges, not just one
-step, which saves most of those passes.
+Each pass gives the nodes pseudo-random priorities. A node follows its best neighbour, then that
+neighbour's best, and takes the better of the two as its leader. A star collapses in one pass and a
+chain shrinks by a constant factor, so passes grow with the logarithm of the graph's size
+(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-import math
 from itertools import count
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import spread_join
 from shoptrail.sources.scratch import Scratch, stage
 
-EDGES_PER_BATCH = 250_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For undirected ``one, other`` edges without nulls, each ``node`` and its ``leader``.
 
-def connected_components(edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
-    """For undirected ``one, other`` edges between texts, each ``node`` and its ``leader``.
-
-    Two nodes have the same leader exactly if they are connected.
+    Two nodes have the same leader exactly if they are connected, and the leader is one of them.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.stage(edges, "edges")
+        edges = scratch.stage(edges.select("one", "other"), "edges")
         merges = []
         for seed in count():
-            batches = math.ceil(edges.count() / edges_per_batch)
-            leaders = _leaders(edges, max(batches, 1), seed)
-            if batches <= 1:
-                break
-            merges.append(scratch.stage(leaders, "leaders"))
+            merges.append(scratch.stage(_leaders(edges, seed), "leaders"))
             edges = scratch.stage(_contract(edges, merges[-1]), "edges")
+            if edges.isEmpty():
+                break
+        leaders = merges.pop().drop("degree")
         for earlier in reversed(merges):
-            leaders = _rename(earlier, "leader", scratch.stage(leaders, "leaders"))
+            later = leaders.toDF("leader", "later")
+            leaders = spread_join(earlier, later, ["leader"], "left").select(
+                "node", F.coalesce("later", "leader").alias("leader")
+            )
         return stage(leaders, "components")
 
 
-def _leaders(edges: DataFrame, batches: int, seed: int) -> DataFrame:
-    """Each node's best reachable node in any batch. Batches divide edges, so a hub spans many."""
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader`` for one pass and its ``degree``."""
 
-    def best_reachable(batch: pd.DataFrame) -> pd.DataFrame:
-        ends = pd.DataFrame(
-            {
-                "node": np.concatenate([batch.one, batch.other]),
-                "priority": np.concatenate([batch.one_priority, batch.other_priority]),
-            }
-        )
-        nodes = ends.drop_duplicates("node").sort_values("priority", ignore_index=True)
-        one, other = pd.Index(nodes.node).get_indexer(ends.node).reshape(2, -1)
-        best = np.arange(len(nodes))
-        while (best[one] != best[other]).any():
-            low, high = np.sort([best[one], best[other]], axis=0)
-            np.minimum.at(best, high, low)
-            while (best != best[best]).any():
-                best = best[best]
-        return nodes.assign(priority=nodes.priority.values[best], leader=nodes.node.values[best])
+    def priority(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
 
-    return (
-        edges.select(
-            "one",
-            "other",
-            F.xxhash64("one", F.lit(seed)).alias("one_priority"),
-            F.xxhash64("other", F.lit(seed)).alias("other_priority"),
-            F.pmod(F.xxhash64("one", "other"), F.lit(batches)).alias("batch"),
-        )
-        .groupBy("batch")
-        .applyInPandas(best_reachable, "node string, priority bigint, leader string")
-        .groupBy("node")
-        .agg(F.min(F.struct("priority", "leader")).leader.alias("leader"))
+    ends = edges.selectExpr("stack(2, one, other, other, one) AS (node, near)")
+    best = ends.groupBy("node").agg(
+        F.min_by("near", priority("near")).alias("near"), F.count("*").alias("degree")
+    )
+    # No more nodes can follow a neighbour than it has edges.
+    onward = best.toDF("near", "far", "followers")
+    leader = F.when(priority("far") < priority("near"), F.col("far")).otherwise(F.col("near"))
+    return spread_join(best, onward, ["near"], left_rows="followers").select(
+        "node", leader.alias("leader"), "degree"
     )
-
-
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their leaders, where they have one."""
-    joined = spread_join(rows, leaders.toDF(column, "_leader"), [column], "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges that remain between different leaders."""
-    renamed = _rename(_rename(edges, "one", leaders), "other", leaders)
+    for end in ("one", "other"):
+        led = spread_join(edges, leaders.withColumnRenamed("node", end), [end], left_rows="degree")
+        edges = led.withColumn(end, F.col("leader")).select("one", "other")
     return (
-        renamed.filter(F.col("one") != F.col("other"))
+        edges.filter(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
         .distinct()
     )

@@ -17,26 +17,36 @@ def spread_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_task: int = ROWS_PER_TASK,
+    left_rows: str | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for inner, left, left-semi and left-anti joins.
 
     Adaptive execution sees only input sizes and misses a key whose output explodes. Here one side
     of a heavy key is dealt out over salts and the other repeated for each. A row's salt is a hash
-    of its values, so a retried task sends it to the same place.
+    of its values, so a retried task sends it to the same place. ``salt_by`` limits that hash to some
+    columns of the left side, so that the others can still be pruned.
+
+    Finding the heavy keys reads the inputs once more. To save that where ``right`` has one row per
+    key, name as ``left_rows`` its column that tells about how many left rows have the key.
     """
-    if how == "inner":
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join can't be spread.")
+    if left_rows:
+        counts = right.select(key_hash(keys), F.col(left_rows).alias("_work"))
+        heavy = counts.filter(F.col("_work") > rows_per_task).groupBy("_key")
+        sizes = heavy.agg(F.max("_work").alias("_work"), F.lit(True).alias("_split_left"))
+    elif how == "inner":
         sizes = _products(left, right, keys)
-    elif how in ("left", "left_semi", "left_anti"):
+    else:
         # Repeating left rows would change the result of these joins, so only they are dealt out.
         counts = left.groupBy(key_hash(keys)).agg(F.count("*").alias("_work"))
         sizes = counts.withColumn("_split_left", F.lit(True))
-    else:
-        raise ValueError(f"A {how} join can't be spread.")
     hot = heaviest(sizes, rows_per_task)
     salts = F.ceil(F.least(F.col("_work") / rows_per_task, F.lit(_MAX_SALTS))).cast("int")
 
-    def salted(rows: DataFrame, dealt_out: Column) -> DataFrame:
-        own_salt = F.pmod(F.xxhash64(*rows.columns), salts).cast("int")
+    def salted(rows: DataFrame, dealt_out: Column, hashed: Sequence[str]) -> DataFrame:
+        own_salt = F.pmod(F.xxhash64(*hashed), salts).cast("int")
         row_salts = (
             F.when(F.col("_work").isNull(), F.array(F.lit(0)))
             .when(dealt_out, F.array(own_salt))
@@ -45,8 +55,8 @@ def spread_join(
         return mark(rows, keys, hot).select(*rows.columns, F.explode(row_salts).alias("_salt"))
 
     split_left = F.col("_split_left")
-    joined = salted(left, split_left).join(salted(right, ~split_left), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    left = salted(left, split_left, salt_by or left.columns)
+    return left.join(salted(right, ~split_left, right.columns), [*keys, "_salt"], how).drop("_salt")
 
 
 def _products(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

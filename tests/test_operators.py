@@ -46,6 +46,16 @@ def test_spread_join_equals_the_plain_join(spark, how):
     assert bag(spread) == bag(left.join(right, "key", how))
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_spread_join_divides_a_key_by_the_size_that_the_right_side_states(spark, how):
+    left = spark.range(3000).select(F.expr("if(id < 2900, 0, id)").alias("key"), "id")
+    right = left.filter("id < 2950").groupBy("key").count()
+    spread = spread_join(left, right, ["key"], how, rows_per_task=50, left_rows="count")
+    assert bag(spread) == bag(left.join(right, "key", how))
+    assert largest_share(spread) < 0.3
+
+
 def test_spread_join_refuses_a_join_that_salting_would_change(spark):
     with pytest.raises(ValueError, match="full"):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -123,13 +133,12 @@ def test_percentiles_are_exact_order_statistics(spark):
     }
 
 
-@pytest.mark.parametrize("edges_per_batch", [60, 10_000])
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, edges_per_batch):
-    chain = [f"chain {number}" for number in random.Random(7).sample(range(300), 300)]
+def test_components_of_a_long_chain_a_hub_and_pairs(spark):
+    chain = [f"chain {number}" for number in random.Random(7).sample(range(3000), 3000)]
     spokes = [f"spoke {number}" for number in range(150)]
     pairs = [(f"left {number}", f"right {number}") for number in range(20)]
     edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in spokes), *pairs, *pairs]
-    leaders = connected_components(frame(spark, edges, "one string, other string"), edges_per_batch)
+    leaders = connected_components(frame(spark, edges, "one string, other string"))
     members = defaultdict(list)
     for node, leader in tuples(leaders):
         members[leader].append(node)
