@@ -1,144 +1,129 @@
 """Random walks over an aggregated graph of ``source, target, chance`` moves.
 
 The shop has ten pages, but each accepted spelling is a state of its own, so the graph has no fixed
-size. It is counted first. Up to ``DENSE_STATES`` states it is solved as one small matrix, which
-spares dozens of Spark jobs over a few hundred rows; beyond that the work is distributed.
+size. It is solved with joins and sums, and only single totals are collected.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero, union_all
+from shoptrail.functions.columns import or_zero
 from shoptrail.sources.scratch import Scratch, stage
 
-DENSE_STATES = 1_000
+_MOVE = ["source", "target"]
 
 
-def _states(moves: DataFrame) -> DataFrame:
-    return moves.select(F.explode(F.array("source", "target")).alias("state")).distinct()
-
-
-def _dense_visits(moves: pd.DataFrame, states: pd.Index) -> np.ndarray:
-    """Entry [i, j] is the expected number of visits to state j on a walk from state i."""
-    chances = np.zeros((len(states), len(states)))
-    chances[states.get_indexer(moves.source), states.get_indexer(moves.target)] = moves.chance
-    return np.linalg.inv(np.eye(len(states)) - chances)
-
-
-def _as_frame(spark: SparkSession, states: dict, name: str, values: np.ndarray) -> DataFrame:
-    texts = {column: pa.array(names, pa.string()) for column, names in states.items()}
-    return spark.createDataFrame(pa.table({**texts, name: values}))
+def _summed(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(*_MOVE).agg(F.sum("chance").alias("chance"))
 
 
 def stationary_shares(
-    states: DataFrame, moves: DataFrame, tolerance: float = 1e-12, dense_states: int = DENSE_STATES
+    states: DataFrame, moves: DataFrame, tolerance: float = 1e-10, steps_per_pass: int = 12
 ) -> DataFrame:
     """The long-run ``share`` of time that a walk spends in each ``state``.
 
     The chances leaving a state add up to less than 1; otherwise the walk jumps to any state alike.
+    A pass takes several steps in one job, during which it holds the chance of a jump fixed. That is
+    still a positive linear map with the same fixed point, so passes converge to it.
     """
-    size = states.count()
-    if size <= dense_states:
-        names = pd.Index(states.toPandas().state)
-        visits = _dense_visits(moves.toPandas(), names).sum(axis=0)
-        return _as_frame(states.sparkSession, {"state": names}, "share", visits / visits.sum())
-
     with Scratch(states.sparkSession) as scratch:
-        moves = scratch.stage(moves, "moves")
-        shares = states.select("state", F.lit(1 / size).alias("share"))
-        change = 1.0
-        while change > tolerance:
-            shares = scratch.stage(_walk_one_step(shares, moves, size), "shares")
-            change = shares.agg(F.sum("change")).first()[0]
-        return stage(shares.drop("change"), "shares")
-
-
-def _walk_one_step(shares: DataFrame, moves: DataFrame, size: int) -> DataFrame:
-    inflows = (
-        moves.join(shares.withColumnRenamed("state", "source"), "source")
-        .groupBy(F.col("target").alias("state"))
-        .agg(F.sum(F.col("share") * F.col("chance")).alias("inflow"))
-    )
-    jumps = 1 - inflows.agg(or_zero(F.sum("inflow"))).scalar()
-    share = or_zero("inflow") + jumps / size
-    return shares.join(inflows, "state", "left").select(
-        "state", share.alias("share"), F.abs(share - F.col("share")).alias("change")
-    )
-
-
-def visits_to_source(moves: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+        # With a move to itself, even one of chance 0, no state drops out of a step.
+        loops = states.select("state", "state", F.lit(0.0)).toDF(*_MOVE, "chance")
+        moves = scratch.stage(_summed(moves.unionByName(loops)), "moves")
+        shares = moves.groupBy("source").agg((1 - F.sum("chance")).alias("jump"))
+        shares = shares.withColumns({"share": F.lit(1.0), "before": F.lit(0.0)})
+        while True:
+            size, total, jumping, change = shares.agg(
+                F.count("*"),
+                F.sum("share"),
+                F.sum(F.col("share") * F.col("jump")),
+                F.sum(F.abs(F.col("share") - F.col("before"))),
+            ).first()
+            if not size or change <= tolerance * total:
+                result = shares.select("source", F.col("share") / (total or 1))
+                return stage(result.toDF("state", "share"), "shares")
+            walked = shares
+            for _ in range(steps_per_pass):
+                inflow = F.sum(F.col("share") * F.col("chance")) + jumping / size
+                walked = moves.join(walked, "source").groupBy("target").agg(inflow)
+                walked = walked.toDF("source", "share")
+            before = shares.select("source", "jump", F.col("share").alias("before"))
+            shares = scratch.stage(walked.join(before, "source"), "shares")
+
+
+def visits_to_source(moves: DataFrame) -> DataFrame:
     """For each move, the expected ``visits`` to its source on a walk that starts at its target.
 
     A walk ends with whatever chance its state's moves leave over, and it must end for certain.
     Every state needs a move to itself. To ask about a pair of states, add a move of chance 0.
 
-    A large graph is shrunk by taking out weakly connected states and rerouting their traffic; their
-    visits then follow from those of their neighbours (Takahashi's equations). The result is exact,
-    and rare spellings around a few busy pages go in a pass or two.
+    Pass after pass, the most weakly connected states are taken out and their traffic is rerouted,
+    until none is left. Their visits then follow from those of their neighbours, in reverse order
+    (Takahashi's equations). The result is exact and needs no row for every pair of states: any
+    number of rare spellings go in a pass or two, while pages that all link to each other take a
+    pass each.
     """
-    moves = stage(moves.groupBy("source", "target").agg(F.sum("chance").alias("chance")), "moves")
-    if _states(moves).count() <= dense_states:
-        local = moves.toPandas()
-        names = pd.Index(local.source.unique())
-        visits = _dense_visits(local, names)[
-            names.get_indexer(local.target), names.get_indexer(local.source)
-        ]
-        ends = {"source": local.source, "target": local.target}
-        return _as_frame(moves.sparkSession, ends, "visits", visits)
-
-    removed = stage(_least_connected(moves), "removed")
-    detours = stage(_detours(moves, removed), "detours")
-    untouched = moves.join(removed.toDF("source"), "source", "left_anti").join(
-        removed.toDF("target"), "target", "left_anti"
-    )
-    enter, stay, leave, visits = (F.col(name) for name in ("enter", "stay", "leave", "visits"))
-    bypasses = detours.dropna().select("source", "target", (enter * stay * leave).alias("chance"))
-    solved = visits_to_source(untouched.unionByName(bypasses), dense_states)
-    around = detours.join(solved, ["source", "target"], "left").fillna(0.0)
-
-    def summed(source: str, target: str, term: Column, constant: Column | int = 0) -> DataFrame:
-        grouped = around.groupBy(F.col(source).alias("from"), F.col(target).alias("to"))
-        return grouped.agg(F.sum(term) + constant).toDF("source", "target", "visits").dropna()
-
-    restored = [
-        solved.join(untouched, ["source", "target"], "left_semi"),
-        summed("source", "state", stay * leave * visits),
-        summed("state", "target", visits * enter * stay),
-        summed("state", "state", stay * leave * visits * enter * stay, F.max(stay)),
-    ]
-    return stage(union_all(restored), "visits")
-
-
-def _least_connected(moves: DataFrame) -> DataFrame:
-    """The states with fewer moves than each neighbour, ties by hash. No two are neighbours."""
+    with Scratch(moves.sparkSession) as scratch:
+        asked = moves = scratch.stage(_summed(moves), "moves")
+        passes = []
+        while not moves.isEmpty():
+            passes.append(scratch.stage(_detours(moves), "detours"))
+            moves = scratch.stage(_rerouted(moves, passes[-1]), "moves")
+        visits = moves.withColumnRenamed("chance", "visits")
+        for detours in reversed(passes):
+            known = visits.union(_restored(detours, visits))
+            visits = scratch.stage(known.hint("rebalance"), "visits")
+        return stage(visits.join(asked, _MOVE, "left_semi"), "visits")
+
+
+def _detours(moves: DataFrame) -> DataFrame:
+    """Each way through a ``state`` that goes, with the chances to ``enter`` and to ``leave`` it.
+
+    A state goes if it has fewer moves than each neighbour, ties by hash, so no two neighbours do.
+    ``stay`` is the expected number of visits in a row once it is entered.
+    """
+    links = moves.selectExpr("stack(2, source, target, target, source) AS (state, near)", "chance")
+    degrees = links.groupBy("near").agg(F.count("*").alias("degree"))
+    weakest = F.min(F.struct("degree", F.xxhash64("near"), "near"))["near"]
+    again = F.max(F.when(F.col("state") == F.col("near"), F.col("chance")))
     between = moves.filter(F.col("source") != F.col("target"))
-    links = between.select("source", "target").union(between.select("target", "source"))
-    degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
-    rank = F.struct("degree", F.xxhash64("source"), "source")
-    ranks = degrees.select("source", rank.alias("rank"))
-    outranked = (
-        links.join(ranks, "source")
-        .join(ranks.toDF("target", "neighbour_rank"), "target")
-        .filter(F.col("neighbour_rank") < F.col("rank"))
-        .select(F.col("source").alias("state"))
-        .distinct()
+    return (
+        links.join(degrees, "near")
+        .groupBy("state")
+        .agg(weakest.alias("weakest"), (1 / (1 - again)).alias("stay"))
+        .filter(F.col("state") == F.col("weakest"))
+        .join(between.toDF("source", "state", "enter"), "state", "left")
+        .join(between.toDF("state", "target", "leave"), "state", "left")
     )
-    return _states(moves).join(outranked, "state", "left_anti")
 
 
-def _detours(moves: DataFrame, removed: DataFrame) -> DataFrame:
-    """Each way through a removed state, with the chances to ``enter`` and to ``leave`` it.
+def _rerouted(moves: DataFrame, detours: DataFrame) -> DataFrame:
+    """The moves among the remaining states, with a direct one for each detour."""
+    gone = detours.select("state").distinct()
+    for end in _MOVE:
+        moves = moves.join(gone.toDF(end), end, "left_anti")
+    chance = F.col("enter") * F.col("stay") * F.col("leave")
+    return _summed(moves.unionByName(detours.dropna().select(*_MOVE, chance.alias("chance"))))
 
-    ``stay`` is the expected number of visits in a row once it is entered.
-    """
-    is_loop = F.col("source") == F.col("target")
-    stays = moves.filter(is_loop).select("source", 1 / (1 - F.col("chance"))).toDF("state", "stay")
-    between = moves.filter(~is_loop).select("source", "target", "chance")
+
+def _restored(detours: DataFrame, visits: DataFrame) -> DataFrame:
+    """The visits for the moves of the states that went, from those between their neighbours."""
+    enter, stay, leave, around = (or_zero(name) for name in ("enter", "stay", "leave", "visits"))
+
+    def term(source: str, target: str, value: Column, constant: Column) -> Column:
+        ends = F.col(source).alias("from"), F.col(target).alias("to")
+        return F.struct(*ends, value.alias("value"), constant.alias("constant"))
+
+    terms = F.array(
+        term("source", "state", stay * leave * around, F.lit(0.0)),
+        term("state", "target", around * enter * stay, F.lit(0.0)),
+        term("state", "state", stay * leave * around * enter * stay, stay),
+    )
     return (
-        removed.join(stays, "state")
-        .join(between.toDF("source", "state", "enter"), "state", "left")
-        .join(between.toDF("state", "target", "leave"), "state", "left")
+        detours.join(visits, _MOVE, "left")
+        .select(F.inline(terms))
+        .dropna()
+        .groupBy("from", "to")
+        .agg(F.sum("value") + F.max("constant"))
+        .toDF(*_MOVE, "visits")
     )

@@ -1,17 +1,16 @@
-"""PageRank and removal effects against plain iteration, solved densely and distributed."""
+"""PageRank and removal effects against plain iteration."""
 
 import random
 from collections import Counter
-from functools import partial
 
+import numpy as np
 import pytest
 
 from shoptrail.analytics import page_graph
-from shoptrail.operators import walks
 from shoptrail.queries import pages
 from shoptrail.schemas import PURCHASES, VIEWS
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, tuples
+from tests.helpers import assert_same_rows, frame, tuples, write_archive
 
 
 def count_moves(paths: list[list[str]]) -> tuple[Counter, Counter]:
@@ -42,16 +41,17 @@ def iterated_removal_effects(views: dict, purchases: dict) -> list[tuple]:
             paths.append(["START", *route, "BUY" if bought else "EXIT"])
     moves, leaving = count_moves(paths)
 
-    def chance_to_buy(without: str | None) -> float:
-        chances = Counter()
-        for _ in range(500):
-            earlier, chances = chances, Counter(BUY=1.0)
-            for (source, target), weight in moves.items():
-                chances[source] += (target != without) * earlier[target] * weight / leaving[source]
-        return chances["START"]
-
-    whole = chance_to_buy(None)
-    return [(page, whole, chance_to_buy(page)) for page in leaving if page != "START"]
+    # One column of chances for the whole chain, and one for each page that is removed.
+    removed = np.array(["", *(page for page in leaving if page != "START")])
+    is_open = {target: removed != target for _, target in moves}
+    chances = {}
+    for _ in range(500):
+        earlier, chances = chances, {"BUY": 1.0}
+        for (source, target), weight in moves.items():
+            onward = is_open[target] * earlier.get(target, 0.0) * (weight / leaving[source])
+            chances[source] = chances.get(source, 0.0) + onward
+    whole, *without = chances["START"].tolist()
+    return [(page, whole, chance) for page, chance in zip(removed[1:].tolist(), without)]
 
 
 @pytest.mark.parametrize("archive", ["awkward", "small"])
@@ -74,28 +74,25 @@ def test_without_moves_or_purchases_all_pages_are_alike(spark):
     assert_same_rows(tuples(effects), [("PAGE1", 0.0, 0.0), ("PAGE2", 0.0, 0.0)])
 
 
-def views_with_rare_spellings() -> list[tuple]:
+@pytest.fixture(scope="module")
+def large_graph(tmp_path_factory) -> str:
+    """An archive with over a thousand rare spellings around three pages, and a long chain."""
     chance = random.Random(8)
-    names = ["PAGE1", "PAGE2", "PAGE3"] * 30 + [f"PAGE4.{number}" for number in range(20)]
-    views = [("U1", f"S{n}", t, chance.choice(names)) for n in range(60) for t in range(n % 6 + 1)]
-    return [*views, ("U2", "S0", 0, "PAGE9"), ("U2", "S1", 0, "PAGE7"), ("U2", "S1", 1, "PAGE8")]
-
-
-def test_page_rank_of_a_graph_too_large_for_one_matrix(spark, monkeypatch):
-    distributed = partial(walks.stationary_shares, dense_states=6)
-    monkeypatch.setattr(page_graph, "stationary_shares", distributed)
-    views = views_with_rare_spellings()
-    ranks = page_graph.page_rank(frame(spark, views, VIEWS.schema), damping=0.3)
-    assert_same_rows(tuples(ranks), iterated_page_rank(brute_force.by_session(views), damping=0.3))
-
-
-def test_removal_effect_in_a_graph_too_large_for_one_matrix(spark, monkeypatch):
-    distributed = partial(walks.visits_to_source, dense_states=6)
-    monkeypatch.setattr(page_graph, "visits_to_source", distributed)
-    views = views_with_rare_spellings()
-    purchases = [("U1", f"S{number}", 3, "A") for number in range(0, 60, 5)]
-    effects = page_graph.removal_effect(
-        frame(spark, views, VIEWS.schema), frame(spark, purchases, PURCHASES.schema)
-    )
-    expected = iterated_removal_effects(*map(brute_force.by_session, (views, purchases)))
-    assert_same_rows(tuples(effects), expected)
+    common = ["PAGE1", "PAGE2", "PAGE3"]
+    paths = [[*chance.choices(common, k=2), f"PAGE4.{n}", *common[: n % 3]] for n in range(1100)]
+    paths += [["PAGE1", *(f"PAGE5.{n}" for n in range(120))], ["PAGE9"], ["PAGE7", "PAGE8"]]
+    views = [("U1", f"S{n}", *view, 0) for n, path in enumerate(paths) for view in enumerate(path)]
+    purchases = [("U1", f"S{n}", 3 if n % 7 else 999, "A", 0) for n in range(0, 1100, 5)]
+    purchases += [("U1", "S1100", 999, "A", 0)]
+    folder = tmp_path_factory.mktemp("graph") / "archive"
+    return write_archive(folder, page_views=views, purchases=purchases)
+
+
+def test_page_rank_of_a_large_graph(spark, large_graph):
+    views, _ = brute_force.clean_sessions(large_graph)
+    assert_same_rows(tuples(pages.page_rank(spark, large_graph)), iterated_page_rank(views))
+
+
+def test_removal_effect_in_a_large_graph(spark, large_graph):
+    expected = iterated_removal_effects(*brute_force.clean_sessions(large_graph))
+    assert_same_rows(tuples(pages.page_removal_effect(spark, large_graph)), expected)
