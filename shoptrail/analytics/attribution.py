@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, minutes, slot, slots_of_next_day
+from shoptrail.functions.clock import (
+    DAY,
+    minutes,
+    seconds_between,
+    slot,
+    slot_start,
+    slots_of_next_day,
+)
 from shoptrail.functions.rules import within_a_day
 from shoptrail.operators.joins import spread_join
 from shoptrail.operators.running import latest_few, over_earlier_rows
@@ -21,7 +28,7 @@ def page_before_purchase(views: DataFrame, purchases: DataFrame) -> DataFrame:
         *SESSION,
         *purchase_columns(),
         *view_columns("view.epoch_s", "view.page"),
-        minutes(F.col("epoch_s") - F.col("view.epoch_s")).alias("minutes"),
+        minutes(seconds_between("view.epoch_s", "epoch_s")).alias("minutes"),
     )
 
 
@@ -58,14 +65,16 @@ def purchase_attribution(views: DataFrame, purchases: DataFrame) -> DataFrame:
     weekly_views = views.withColumn("week", F.explode(slots_of_next_day("epoch_s", _WEEK))).join(
         weekly_purchases.select(*group).distinct(), [*SESSION, "week"]
     )
-    by_time = Window.partitionBy(*group).orderBy("epoch_s")
+    into_week = seconds_between(slot_start("week", _WEEK), "epoch_s")
+    by_time = Window.partitionBy(*group).orderBy("into_week")
 
     def until(seconds_later: int, aggregate: Column) -> Column:
         return aggregate.over(by_time.rangeBetween(Window.unboundedPreceding, seconds_later))
 
     is_view = F.col("is_view")
     views_so_far, purchases_so_far = F.count_if(is_view), F.count_if(~is_view)
-    events = timeline(weekly_views, weekly_purchases).withColumns(
+    events = timeline(weekly_views, weekly_purchases).withColumn("into_week", into_week)
+    events = events.withColumns(
         {
             "touches": until(-1, views_so_far) - until(-DAY, views_so_far),
             "page_before": until(-1, F.last("page", ignorenulls=True)),
@@ -110,7 +119,7 @@ def match_across_sessions(views: DataFrame, purchases: DataFrame) -> DataFrame:
         F.min("session_id").alias("session_id"), F.min_by("page", "session_id").alias("page")
     )
     matches = with_view_before(purchases.select(*moment).distinct(), candidates, ["user_id"])
-    recent = matches.filter(within_a_day(F.col("epoch_s") - F.col("view.epoch_s")))
+    recent = matches.filter(within_a_day(seconds_between("view.epoch_s", "epoch_s")))
     return purchases.join(recent, moment, "left").select(
         *SESSION,
         *purchase_columns(),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import whole_minutes
 from shoptrail.functions.rules import page_number
-from shoptrail.operators.sessions import completes_journey
+from shoptrail.operators.sessions import completes_journey, seconds_from_first_view
 from shoptrail.operators.targets import first_touches
 from shoptrail.schemas import SESSION
 
@@ -46,8 +46,7 @@ def avg_time_to_purchase(time_spent: DataFrame) -> DataFrame:
     return time_spent.agg(F.round(F.avg("date_diff_min"), 2).alias("time_spend_minutes"))
 
 
-def _outline_columns() -> list[Column | str]:
-    elapsed = F.unix_seconds("transaction_timestamp") - F.unix_seconds("browse_timestamp")
+def _outline_columns(elapsed: Column) -> list[Column | str]:
     return [
         "user_id",
         F.col("session_id").alias("sess"),
@@ -68,7 +67,8 @@ def journey_outlines(sessions: DataFrame) -> DataFrame:
     """
     end_page = F.when(completes_journey(), F.col("last_page")).alias("end_page")
     steps = (F.col("views") * F.col("purchases")).alias("steps")
-    return first_touches(sessions, end_page, steps).select(*_outline_columns())
+    outlines = first_touches(sessions, end_page, steps, seconds_from_first_view().alias("elapsed"))
+    return outlines.select(*_outline_columns(F.col("elapsed")))
 
 
 def stored_journey_outlines(
@@ -77,10 +77,11 @@ def stored_journey_outlines(
     """``journey_outlines`` from three stored target tables."""
     end_pages = end_transactions.select(*SESSION, F.col("page").alias("end_page"))
     steps = total_journeys.groupBy(*SESSION).agg(F.count("*").alias("steps"))
+    elapsed = F.unix_seconds("transaction_timestamp") - F.unix_seconds("browse_timestamp")
     return (
         first_touches.join(end_pages, list(SESSION), "left")
         .join(steps, list(SESSION), "left")
-        .select(*_outline_columns())
+        .select(*_outline_columns(elapsed))
     )
 
 

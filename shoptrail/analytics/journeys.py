@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import MINUTE, minute_field, minutes, utc_date, whole_minutes
+from shoptrail.functions.clock import (
+    MINUTE,
+    minute_field,
+    minutes,
+    seconds_between,
+    to_timestamp,
+    utc_date,
+    whole_minutes,
+)
 from shoptrail.functions.columns import or_zero
 from shoptrail.operators.running import latest, over_earlier_rows, total
 from shoptrail.operators.sessions import (
@@ -34,11 +42,11 @@ def session_summary(views: DataFrame, purchases: DataFrame) -> DataFrame:
     return browsed.join(purchase_facts(purchases), list(SESSION), "full").select(
         *SESSION,
         *(or_zero(name).alias(name) for name in ("views", "distinct_pages", "purchases")),
-        F.timestamp_seconds("first_s").alias("first_time"),
+        to_timestamp("first_s").alias("first_time"),
         "first_page",
-        F.timestamp_seconds("last_s").alias("last_time"),
+        to_timestamp("last_s").alias("last_time"),
         "last_page",
-        F.timestamp_seconds("purchase_s").alias("first_purchase_time"),
+        to_timestamp("purchase_s").alias("first_purchase_time"),
     )
 
 
@@ -72,11 +80,11 @@ def step_order(views: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     return view_purchase_pairs(stage(numbered, "numbered_views"), purchases).select(
         *SESSION,
-        F.timestamp_seconds("purchase_s").alias("transaction_timestamp"),
+        to_timestamp("purchase_s").alias("transaction_timestamp"),
         *view_columns(),
         (or_zero("earlier_views") + 1).cast("int").alias("b_order"),
-        F.timestamp_seconds("previous_s").alias("previous_timestamp"),
-        minute_field(F.col("epoch_s") - F.col("previous_s")).alias("gap_minute_field"),
+        to_timestamp("previous_s").alias("previous_timestamp"),
+        minute_field(seconds_between("previous_s", "epoch_s")).alias("gap_minute_field"),
     )
 
 

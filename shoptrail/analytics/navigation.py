@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import day_number
+from shoptrail.functions.clock import DAY, seconds_between, slot
 from shoptrail.functions.columns import or_zero, union_all
 from shoptrail.operators.quantiles import histogram, percentiles
 from shoptrail.operators.sessions import session_facts, with_previous_view
@@ -88,7 +88,7 @@ def funnel(
             F.lit(step).alias("step_name"),
             F.count(time).alias("sessions"),
             F.try_divide(F.count(time), F.count(previous)).alias("share_of_previous"),
-            F.avg(time - reached[0]).alias("avg_seconds"),
+            F.avg(seconds_between(reached[0], time)).alias("avg_seconds"),
         )
         for position, (step, time, previous) in enumerate(
             zip(steps, reached, [F.lit(None), *reached])
@@ -116,7 +116,7 @@ def _times_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     times = (F.collect_list(F.when(F.col("page") == step, F.col("epoch_s"))) for step in steps)
     progress = F.array(*(progress_from(position) for position in range(len(steps) + 1)))
     days = (
-        events.groupBy(*SESSION, day_number("epoch_s").alias("day"))
+        events.groupBy(*SESSION, slot("epoch_s", DAY).alias("day"))
         .agg(F.array(*times).alias("times"))
         .select(*SESSION, F.struct("day", progress.alias("progress")).alias("day"))
     )

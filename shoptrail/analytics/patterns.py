@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, day_number
+from shoptrail.functions.clock import DAY, slot
 from shoptrail.functions.columns import ColumnOrName, or_zero, union_all
 from shoptrail.operators.sessions import purchase_facts
 from shoptrail.schemas import SESSION
@@ -144,7 +144,7 @@ def _page_orders(views: DataFrame) -> DataFrame:
     # With the second in its upper half and the page in its lower, a view sorts as a plain number.
     view = F.shiftleft(F.pmod("epoch_s", F.lit(DAY)), 32) + F.col("page")
     pages = F.transform(F.sort_array(F.collect_list(view)), lambda n: (n % 2**32).cast("int"))
-    days = views.groupBy(*SESSION, day_number("epoch_s").alias("day")).agg(pages.alias("pages"))
+    days = views.groupBy(*SESSION, slot("epoch_s", DAY).alias("day")).agg(pages.alias("pages"))
     return (
         days.withColumn("pages", _condensed(F.col("pages")))
         .groupBy(*SESSION)

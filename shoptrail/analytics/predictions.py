@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, MINUTE, minutes
+from shoptrail.functions.clock import DAY, MINUTE, minutes, to_timestamp
 from shoptrail.functions.columns import least_at_max, or_zero
 from shoptrail.functions.rules import page_number
 from shoptrail.operators.running import earliest, latest, latest_few, over_earlier_rows
@@ -138,7 +138,7 @@ def _moves_in_context(views: DataFrame, cutoff: datetime) -> DataFrame:
     )
     return history.filter(F.col("pages").isNotNull()).select(
         *SESSION,
-        F.timestamp_seconds("previous_s").alias("browse_timestamp"),
+        to_timestamp("previous_s").alias("browse_timestamp"),
         F.coalesce(F.get("pages", 1), F.lit("")).alias("page_before"),
         F.get("pages", 0).alias("page"),
         F.col("page").alias("next_page"),

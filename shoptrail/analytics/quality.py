@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, HOUR, representable, utc_date
+from shoptrail.functions.clock import DAY, HOUR, seconds_between, to_timestamp, utc_date
 from shoptrail.functions.columns import none_null, or_zero, union_all
 from shoptrail.functions.rules import page_number, valid_page, valid_session, valid_user
 from shoptrail.operators.cleaning import clean_for, identified, survivors, upper_case
@@ -136,11 +136,10 @@ def csv_file_faults(lines: DataFrame, feed: Feed) -> DataFrame:
 def arrival_delays(arrivals: DataFrame) -> DataFrame:
     """From raw ``feed, epoch_s, received_s`` rows: how late they came, per feed and day."""
     keys = ["feed", "received_date"]
-    received_s = representable("received_s")
     delays = arrivals.select(
         "feed",
-        utc_date(received_s).alias("received_date"),
-        F.when(F.col("epoch_s").isNotNull(), received_s - representable("epoch_s")).alias("delay"),
+        utc_date("received_s").alias("received_date"),
+        seconds_between("epoch_s", "received_s").alias("delay"),
     )
     frequencies = histogram(delays, keys, "delay")
     delay = F.col("delay")
@@ -176,5 +175,5 @@ def repeat_buyers(purchases: DataFrame) -> DataFrame:
 def repeated_journey_keys(views: DataFrame, buyers: DataFrame) -> DataFrame:
     """The keys that ``repeat_buyers`` repeat in ``user_total_journey``, without building it."""
     return spread_join(views.drop("page"), buyers, SESSION).select(
-        *SESSION, F.timestamp_seconds("epoch_s").alias("browse_timestamp"), "copies"
+        *SESSION, to_timestamp("epoch_s").alias("browse_timestamp"), "copies"
     )

@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, HOUR, day_number, slot
+from shoptrail.functions.clock import (
+    DAY,
+    HOUR,
+    day_number,
+    seconds_between,
+    shifted,
+    slot,
+    slot_start,
+    to_timestamp,
+)
 from shoptrail.functions.columns import least_at_max, or_zero
 from shoptrail.schemas import SESSION
 from shoptrail.sources.scratch import stage
@@ -17,8 +26,8 @@ def concurrent_sessions(views: DataFrame) -> DataFrame:
     """
     spans = (
         views.groupBy(*SESSION)
-        .agg(F.min("epoch_s").alias("opens_s"), (F.max("epoch_s") + 1).alias("closed_s"))
-        .filter(F.col("closed_s") - F.col("opens_s") <= DAY)
+        .agg(F.min("epoch_s").alias("opens_s"), shifted(F.max("epoch_s"), 1).alias("closed_s"))
+        .filter(seconds_between("opens_s", "closed_s") <= DAY)
     )
 
     def change(second: Column, opened: int, started: int) -> Column:
@@ -27,7 +36,7 @@ def concurrent_sessions(views: DataFrame) -> DataFrame:
         )
 
     opens_s, closed_s = F.col("opens_s"), F.col("closed_s")
-    midnight = slot(closed_s, DAY) * DAY
+    midnight = slot_start(slot(closed_s, DAY), DAY)
     changes = F.array(
         change(opens_s, 1, 1),
         change(F.when(midnight > opens_s, midnight), 1, 0),
@@ -43,11 +52,11 @@ def concurrent_sessions(views: DataFrame) -> DataFrame:
     )
     return (
         seconds.filter(F.col("started") > 0)
-        .groupBy(F.timestamp_seconds(slot("second", HOUR) * HOUR).alias("hour_start"))
+        .groupBy(to_timestamp(slot_start(slot("second", HOUR), HOUR)).alias("hour_start"))
         .agg(
             F.sum("started").alias("started"),
             F.max("open").alias("peak_open"),
-            F.timestamp_seconds(least_at_max("second", "open")).alias("peak_time"),
+            to_timestamp(least_at_max("second", "open")).alias("peak_time"),
         )
     )
 

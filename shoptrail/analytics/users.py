@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, MINUTE, period_start, slot
+from shoptrail.functions.clock import DAY, MINUTE, period_start, seconds_between, slot, to_timestamp
 from shoptrail.functions.columns import least_at_max
 from shoptrail.functions.rules import VISIT_GAP_S
 from shoptrail.operators.components import connected_components
@@ -32,7 +32,7 @@ def user_profiles(views: DataFrame, purchases: DataFrame) -> DataFrame:
         F.sum("views").alias("views"),
         F.sum("purchases").alias("purchases"),
         F.avg(F.when(converts(), seconds_from_first_view())).alias("seconds_to_purchase"),
-        (F.max("last_purchase_s") - F.min("purchase_s")).alias("buying_span_s"),
+        seconds_between(F.min("purchase_s"), F.max("last_purchase_s")).alias("buying_span_s"),
     )
     top_pages = (
         views.groupBy("user_id", "page")
@@ -89,18 +89,19 @@ def visits_by_gap(views: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     pieces = stage(pieces, "visit_pieces")
     span = [F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s")]
     in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause_s = seconds_between(F.lag("end_s").over(in_order), "start_s")
     slots = (
         pieces.groupBy("user_id", "slot")
         .agg(*span)
-        .withColumn("after_pause", F.col("start_s") - F.lag("end_s").over(in_order) > gap_s)
+        .withColumn("after_pause", pause_s > gap_s)
         .select("user_id", "slot", (F.count_if("after_pause").over(in_order) + 1).alias("visit_no"))
     )
     return (
         spread_join(pieces, stage(slots, "visit_slots"), ["user_id", "slot"])
         .groupBy("user_id", F.col("visit_no").cast("int").alias("visit_no"))
         .agg(
-            F.timestamp_seconds(F.min("start_s")).alias("start_time"),
-            F.timestamp_seconds(F.max("end_s")).alias("end_time"),
+            to_timestamp(F.min("start_s")).alias("start_time"),
+            to_timestamp(F.max("end_s")).alias("end_time"),
             F.sum("views").alias("views"),
             F.count_distinct("session_id").alias("session_ids"),
         )
@@ -119,8 +120,8 @@ def shared_session_ids(views: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("users"),
             F.sum("own_views").alias("views"),
-            F.timestamp_seconds(F.min("first_s")).alias("first_time"),
-            F.timestamp_seconds(F.max("last_s")).alias("last_time"),
+            to_timestamp(F.min("first_s")).alias("first_time"),
+            to_timestamp(F.max("last_s")).alias("last_time"),
             least_at_max("user_id", "own_views").alias("top_user_id"),
         )
         .filter(F.col("users") > 1)
@@ -140,7 +141,7 @@ def linked_user_groups(views: DataFrame) -> DataFrame:
         .filter(F.col("users") > 1)
     )
     links = (
-        spread_join(sessions, stage(shared, "shared_ids"), ["session_id"])
+        spread_join(sessions, stage(shared, "shared_ids"), ["session_id"], left_rows="users")
         .select("one", F.col("user_id").alias("other"))
         .filter(F.col("one") != F.col("other"))
         .distinct()
@@ -152,7 +153,7 @@ def linked_user_groups(views: DataFrame) -> DataFrame:
     return (
         sessions.select("user_id")
         .distinct()
-        .join(spread_join(members, groups, ["leader"]), "user_id", "left")
+        .join(spread_join(members, groups, ["leader"], left_rows="group_size"), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("group_id", "user_id").alias("group_id"),

@@ -1,7 +1,8 @@
 """Time arithmetic on epoch seconds.
 
 Jobs compute on whole seconds and convert to timestamps and dates only for output, so no result
-depends on the session's time zone.
+depends on the session's time zone. A broken clock may send any 64-bit number. Keys, order and
+durations use it as it is; only a value that its type can't hold stops at that type's end.
 """
 
 from pyspark.sql import Column
@@ -13,31 +14,63 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_MIN_LONG, _MAX_LONG = -(2**63), 2**63 - 1
 # The last second that a timestamp, a 64-bit count of microseconds, can hold.
-_LAST_EPOCH_S = (2**63 - 1) // 1_000_000
+_LAST_EPOCH_S = _MAX_LONG // 1_000_000
 # 1970-01-01 was a Thursday, three days after a Monday.
 _EPOCH_WEEKDAY = 3
 
 
-def representable(epoch_s: ColumnOrName) -> Column:
-    """Saturate a non-null time at the ends of the timestamp range, so arithmetic can't overflow."""
-    return F.greatest(F.least(epoch_s, F.lit(_LAST_EPOCH_S)), F.lit(-_LAST_EPOCH_S))
+def fits_timestamp(epoch_s: ColumnOrName) -> Column:
+    return as_column(epoch_s).between(-_LAST_EPOCH_S, _LAST_EPOCH_S)
+
+
+def _on_calendar(epoch_s: ColumnOrName) -> Column:
+    nearest = F.greatest(F.least(epoch_s, F.lit(_LAST_EPOCH_S)), F.lit(-_LAST_EPOCH_S))
+    return F.when(as_column(epoch_s).isNotNull(), nearest)
+
+
+def to_timestamp(epoch_s: ColumnOrName) -> Column:
+    """For output. A time over 292,000 years away shows as the first or last timestamp."""
+    return F.timestamp_seconds(_on_calendar(epoch_s))
+
+
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """``later - earlier``; exact unless even that exceeds 64 bits."""
+    earlier, later = as_column(earlier), as_column(later)
+    beyond = F.when(later > earlier, _MAX_LONG).when(later < earlier, _MIN_LONG)
+    return F.coalesce(F.try_subtract(later, earlier), beyond)
+
+
+def shifted(epoch_s: ColumnOrName, seconds: int) -> Column:
+    """A time that isn't null, so many seconds later; exact unless that exceeds 64 bits."""
+    beyond = _MAX_LONG if seconds > 0 else _MIN_LONG
+    return F.coalesce(F.try_add(epoch_s, F.lit(seconds)), F.lit(beyond))
+
+
+def _quotient(value: ColumnOrName, divisor: int) -> Column:
+    """Integer division toward zero, which unlike ``/`` stays exact beyond 2^53."""
+    return F.call_function("div", value, F.lit(divisor))
 
 
 def slot(seconds: ColumnOrName, width: int) -> Column:
     """The number of the ``width``-second interval that holds a time; negative before 1970."""
-    return F.floor(as_column(seconds) / width)
+    return _quotient(seconds, width) - (as_column(seconds) % width < 0).cast("long")
+
+
+def slot_start(number: ColumnOrName, width: int) -> Column:
+    """The first second of a slot that isn't null."""
+    return F.coalesce(F.try_multiply(number, F.lit(width)), F.lit(_MIN_LONG))
 
 
 def slots_of_next_day(epoch_s: ColumnOrName, width: int) -> Column:
     """An array of the slots that hold any of the 86,399 seconds after a time."""
-    time = as_column(epoch_s)
-    return F.sequence(slot(time + 1, width), slot(time + DAY - 1, width))
+    return F.sequence(slot(shifted(epoch_s, 1), width), slot(shifted(epoch_s, DAY - 1), width))
 
 
 def day_number(epoch_s: ColumnOrName) -> Column:
-    """UTC days since 1970."""
-    return slot(epoch_s, DAY).cast("int")
+    """The UTC date of ``to_timestamp``, in days since 1970."""
+    return F.floor(_on_calendar(epoch_s) / DAY).cast("int")
 
 
 def period_start(epoch_s: ColumnOrName, days: int) -> Column:
@@ -58,7 +91,7 @@ def minutes(seconds: ColumnOrName) -> Column:
 
 def whole_minutes(seconds: ColumnOrName) -> Column:
     """A duration in minutes with the seconds cut off, toward zero."""
-    return (as_column(seconds) / MINUTE).cast("long")
+    return _quotient(seconds, MINUTE)
 
 
 def minute_field(seconds: ColumnOrName) -> Column:

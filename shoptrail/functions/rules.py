@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, MINUTE
+from shoptrail.functions.clock import DAY, MINUTE, seconds_between
 from shoptrail.functions.columns import ColumnOrName, as_column
 
 # The shop's ten pages and two purchase types.
@@ -55,5 +55,4 @@ def within_a_day(seconds: ColumnOrName) -> Column:
 
 def on_time() -> Column:
     """The row reached the collector no earlier than it happened and at most a day later."""
-    epoch_s = F.col("epoch_s")
-    return F.col("received_s").between(epoch_s, epoch_s + DAY)
+    return seconds_between("epoch_s", "received_s").between(0, DAY)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import representable
 from shoptrail.functions.columns import none_null
 from shoptrail.functions.rules import valid_session, valid_user
 from shoptrail.operators.prefilter import probably_in
@@ -29,7 +28,7 @@ def identified(raw: DataFrame, feed: Feed) -> DataFrame:
     keeps their rows out of its shuffle.
     """
     sound = none_null(feed.columns) & valid_user("user_id") & valid_session("session_id")
-    return upper_case(raw.filter(sound), feed).withColumn("epoch_s", representable("epoch_s"))
+    return upper_case(raw.filter(sound), feed)
 
 
 def survivors(rows: DataFrame, feed: Feed) -> DataFrame:

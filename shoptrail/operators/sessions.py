@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.columns import ColumnOrName, union_all
 from shoptrail.functions.rules import within_a_day
 from shoptrail.operators.joins import spread_join
@@ -59,11 +60,11 @@ def session_facts(views: DataFrame, purchases: DataFrame, how: str = "inner") ->
 
 
 def seconds_from_first_view() -> Column:
-    return F.col("purchase_s") - F.col("first_s")
+    return seconds_between("first_s", "purchase_s")
 
 
 def seconds_from_last_view() -> Column:
-    return F.col("purchase_s") - F.col("last_s")
+    return seconds_between("last_s", "purchase_s")
 
 
 def converts() -> Column:
@@ -86,7 +87,7 @@ def with_previous_view(views: DataFrame) -> DataFrame:
     linked = over_earlier_rows(
         views, SESSION, ["epoch_s"], previous_page=latest("page"), previous_s=latest("epoch_s")
     )
-    return linked.withColumn("gap_s", F.col("epoch_s") - F.col("previous_s")).drop("previous_s")
+    return linked.withColumn("gap_s", seconds_between("previous_s", "epoch_s")).drop("previous_s")
 
 
 def timeline(views: DataFrame, purchases: DataFrame) -> DataFrame:

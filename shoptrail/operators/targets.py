@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.functions.clock import minutes
+from shoptrail.functions.clock import minutes, to_timestamp
 from shoptrail.functions.columns import padded
 from shoptrail.operators.joins import spread_join
 from shoptrail.operators.prefilter import probably_in
@@ -24,13 +24,13 @@ from shoptrail.sources.scratch import Scratch
 
 def view_columns(epoch_s: str = "epoch_s", page: str = "page") -> list[Column]:
     """A view's time and page under the names that the tables give them."""
-    return [F.timestamp_seconds(epoch_s).alias("browse_timestamp"), F.col(page).alias("page")]
+    return [to_timestamp(epoch_s).alias("browse_timestamp"), F.col(page).alias("page")]
 
 
 def purchase_columns(epoch_s: str = "epoch_s") -> list[Column]:
     """A purchase's time and type under the names that the tables give them."""
     return [
-        F.timestamp_seconds(epoch_s).alias("transaction_timestamp"),
+        to_timestamp(epoch_s).alias("transaction_timestamp"),
         F.col("txn_type").alias("transaction"),
     ]
 

@@ -8,8 +8,8 @@ back; ``mark_complete`` releases it.
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.clock import DAY, MINUTE, representable
-from shoptrail.functions.columns import least_at_max, union_all
+from shoptrail.functions.clock import DAY, MINUTE, to_timestamp
+from shoptrail.functions.columns import least_at_max, or_zero, union_all
 from shoptrail.functions.rules import VISIT_GAP_S
 from shoptrail.schemas import FEEDS, SESSION, TableSpec
 from shoptrail.streaming.runtime import Streams, with_event_time
@@ -31,7 +31,7 @@ _COMPACT_STATE = {
 def start(streams: Streams) -> list[StreamingQuery]:
     marks = streams.spark.readStream.schema("epoch_s bigint").parquet(streams.folder(_MARKS_FOLDER))
     # Like the feeds' times these can't be null, so the state's schema is the same in every batch.
-    marks = marks.withColumn("epoch_s", representable("epoch_s"))
+    marks = marks.withColumn("epoch_s", or_zero("epoch_s"))
     # Each feed has its own watermark and the slower one rules, so neither can outrun the other.
     events = union_all(
         with_event_time(union_all([streams.read_on_time(feed), marks])) for feed in FEEDS
@@ -41,8 +41,8 @@ def start(streams: Streams) -> list[StreamingQuery]:
     abandoned = (
         events.groupBy(*SESSION, visit)
         .agg(
-            F.timestamp_seconds(F.min("epoch_s")).alias("start_time"),
-            F.timestamp_seconds(F.max("epoch_s")).alias("end_time"),
+            to_timestamp(F.min("epoch_s")).alias("start_time"),
+            to_timestamp(F.max("epoch_s")).alias("end_time"),
             least_at_max("page", "epoch_s").alias("last_page"),
             F.size(F.collect_set("page")).cast("long").alias("distinct_pages"),
             F.count("txn_type").alias("purchases"),

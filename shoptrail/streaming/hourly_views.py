@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.clock import HOUR, slot
+from shoptrail.functions.clock import HOUR, slot, slot_start, to_timestamp
 from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
 from shoptrail.plans.merging import accumulate
@@ -30,7 +30,7 @@ def start(streams: Streams) -> list[StreamingQuery]:
     table = streams.warehouse.table(HOURLY_VIEWS)
 
     def add_up(batch: DataFrame, run_id: str) -> None:
-        hour_start = F.timestamp_seconds(slot("epoch_s", HOUR) * HOUR).alias("hour_start")
+        hour_start = to_timestamp(slot_start(slot("epoch_s", HOUR), HOUR)).alias("hour_start")
         counts = batch.groupBy(hour_start, "page").agg(F.count("*").alias("views"))
         with Scratch(streams.spark) as scratch:
             accumulate(table, scratch.stage(counts, "hours"), run_id, views=F.sum("views"))

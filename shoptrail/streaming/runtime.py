@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from shoptrail.functions.clock import DAY, representable
+from shoptrail.functions.clock import DAY, shifted, to_timestamp
+from shoptrail.functions.columns import or_zero
 from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
 from shoptrail.schemas import Feed, TableSpec
@@ -83,7 +84,9 @@ class Streams:
 
     def read_on_time(self, feed: Feed) -> DataFrame:
         """The feed's valid rows that came within a day, repeats included."""
-        return valid_rows(self.read(feed), feed).filter(on_time()).select(*feed.columns)
+        rows = valid_rows(self.read(feed), feed).filter(on_time()).select(*feed.columns)
+        # A time that can't be null keeps the state's schema the same in batches without rows.
+        return rows.withColumn("epoch_s", or_zero("epoch_s"))
 
     def append_to(
         self, spec: TableSpec, rows: DataFrame, options: dict[str, str] | None = None
@@ -135,8 +138,8 @@ def with_event_time(rows: DataFrame) -> DataFrame:
     No such row lies ahead of its arrival or more than a day behind it. As long as files land in
     order of arrival the watermark therefore drops none, and no broken clock can advance it.
     """
-    shifted = F.timestamp_seconds(representable(F.col("epoch_s") + _EVENT_TIME_SHIFT_S))
-    return rows.withColumn("event_time", shifted).withWatermark("event_time", f"{DAY + 1} seconds")
+    ahead = to_timestamp(shifted("epoch_s", _EVENT_TIME_SHIFT_S))
+    return rows.withColumn("event_time", ahead).withWatermark("event_time", f"{DAY + 1} seconds")
 
 
 def sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
