@@ -1,11 +1,12 @@
 """The data behind the dashboard's charts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import whole_minutes
+from shoptrail.functions.columns import union_all
 from shoptrail.functions.rules import page_number
-from shoptrail.operators.sessions import completes_journey, seconds_from_first_view
+from shoptrail.operators.sessions import completes_journey, purchase_facts, seconds_from_first_view
 from shoptrail.operators.targets import first_touches
 from shoptrail.schemas import SESSION
 
@@ -35,10 +36,33 @@ def page_transactions(end_transactions: DataFrame) -> DataFrame:
     return in_page_order(_distinct_per_page(end_transactions, "session_id", "transactions"))
 
 
-def page_metrics(visited: DataFrame, popularity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The three page figures side by side, 0 where a page is missing from one."""
-    joined = visited.join(popularity, "page_num", "full").join(transactions, "page_num", "full")
-    return in_page_order(joined.fillna(0))
+def page_metrics(browsing: DataFrame, end_transactions: DataFrame) -> DataFrame:
+    """The three page figures side by side, in no order, from one aggregation."""
+    endings = end_transactions.select("page", F.col("session_id").alias("buying_id"))
+    return _metrics(union_all([browsing.select("page", *SESSION), endings]))
+
+
+def page_metrics_of_events(views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """``page_metrics`` in page order, from one pass over the clean views.
+
+    The window over a session sees one row for each of its pages, however many views it has.
+    """
+    is_last = F.col("last_s") == F.max("last_s").over(Window.partitionBy(*SESSION))
+    pages = (
+        views.groupBy(*SESSION, "page")
+        .agg(F.max("epoch_s").alias("last_s"))
+        .join(purchase_facts(purchases), list(SESSION), "left")
+        .withColumn("buying_id", F.when(is_last & completes_journey(), F.col("session_id")))
+    )
+    return in_page_order(_metrics(pages))
+
+
+def _metrics(rows: DataFrame) -> DataFrame:
+    figures = {"user_id": "visited", "session_id": "popularity", "buying_id": "transactions"}
+    ids = rows.unpivot("page", list(figures), "kind", "id").dropna().distinct()
+    return ids.groupBy(F.col("page").alias("page_num")).agg(
+        *(F.count_if(F.col("kind") == kind).alias(name) for kind, name in figures.items())
+    )
 
 
 def avg_time_to_purchase(time_spent: DataFrame) -> DataFrame:

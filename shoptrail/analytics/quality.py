@@ -164,6 +164,7 @@ def arrival_delays(arrivals: DataFrame) -> DataFrame:
 def overlong_clean_values(raw: DataFrame, feed: Feed) -> DataFrame:
     """The ``overlong_values`` of a feed's clean events. Only keys with long text need cleaning."""
     suspects = identified(raw, feed).filter(any_too_long(feed.text_columns))
+    suspects = stage(suspects.select(*EVENT_KEY).distinct(), "suspects")
     return overlong_values(clean_for(suspects, raw, feed, EVENT_KEY), feed.text_columns)
 
 

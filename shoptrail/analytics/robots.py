@@ -7,6 +7,7 @@ that comparison; otherwise a crawler with a third of all views would define what
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import DAY
 from shoptrail.functions.columns import or_zero
 from shoptrail.functions.rules import page_number
 from shoptrail.operators.joins import spread_join
@@ -14,9 +15,9 @@ from shoptrail.operators.sessions import with_previous_view
 from shoptrail.schemas import SESSION
 from shoptrail.sources.scratch import stage
 
-_TRAITS = ("length", "speed", "regularity", "odd_order")
-# Traits are logarithms. Differences of under 10% never count as a full standard deviation.
-_LEAST_DEVIATION = 0.1
+# Each trait is a logarithm. Where nearly all sessions agree, a difference below the one given here
+# still doesn't count as a full standard deviation: 10% for most, and half as many days again.
+_LEAST_DEVIATIONS = {"length": 0.1, "days": 0.4, "speed": 0.1, "regularity": 0.1, "odd_order": 0.1}
 # With this many moves, half of a session's pace and page order is put down to chance.
 _DOUBTFUL_MOVES = 10
 # The combined deviation that scores 0.5, and how much more it takes if the session buys.
@@ -27,23 +28,42 @@ _BUYER_ALLOWANCE = 1.5
 def robot_scores(views: DataFrame, purchases: DataFrame) -> DataFrame:
     """Score every session with a view from 0 (like a person) to 1 (like a robot).
 
-    Four columns give, in standard deviations, how far the session lies above the usual one:
-    ``length_z`` for its views, ``speed_z`` for short gaps between them, ``regularity_z`` for even
-    gaps, and ``odd_order_z`` for moves that few sessions make. ``robot_score`` rises with those
-    above zero, and ``is_robot`` is set from 0.5.
+    Five columns give, in standard deviations, how far the session lies above the usual one:
+    ``length_z`` for its views, ``days_z`` for the days on which it is active, ``speed_z`` for short
+    gaps between views, ``regularity_z`` for even gaps, and ``odd_order_z`` for moves that few
+    sessions make. ``robot_score`` rises with those above zero, and also with a pace far below the
+    usual, such as a polite crawler's. ``is_robot`` is set from 0.5.
     """
-    sessions = stage(_session_traits(views), "session_traits")
+    return _scores(_steps(views), purchases)
+
+
+def without_robots(views: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The views of the sessions that ``robot_scores`` takes for people."""
+    steps = _steps(views)
+    robots = stage(_scores(steps, purchases).filter("is_robot").select(*SESSION, "views"), "robots")
+    return spread_join(steps.select(views.columns), robots, SESSION, "left_anti", left_rows="views")
+
+
+def _steps(views: DataFrame) -> DataFrame:
+    return stage(with_previous_view(views), "steps")
+
+
+def _scores(steps: DataFrame, purchases: DataFrame) -> DataFrame:
+    sessions = stage(_session_traits(steps), "session_traits")
     usual = sessions.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _TRAITS)
+        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _LEAST_DEVIATIONS)
     ).first()
     moves = F.col("views") - 1
 
     def deviation(trait: str) -> Column:
         mean, spread = (value or 0.0 for value in usual[trait])
-        certainty = 1 if trait == "length" else moves / (moves + _DOUBTFUL_MOVES)
-        return or_zero((F.col(trait) - mean) / max(spread, _LEAST_DEVIATION) * certainty)
+        certainty = 1 if trait in ("length", "days") else moves / (moves + _DOUBTFUL_MOVES)
+        return or_zero((F.col(trait) - mean) / max(spread, _LEAST_DEVIATIONS[trait]) * certainty)
+
+    def suspicion(trait: str) -> Column:
+        return F.greatest(deviation(trait), -deviation(trait) if trait == "speed" else F.lit(0))
 
-    combined = F.sqrt(sum(F.greatest(deviation(trait), F.lit(0)) ** 2 for trait in _TRAITS))
+    combined = F.sqrt(sum(suspicion(trait) ** 2 for trait in _LEAST_DEVIATIONS))
     allowance = F.when(F.col("purchases") > 0, _BUYER_ALLOWANCE).otherwise(0)
     score = 1 / (1 + F.exp(_ROBOT_DEVIATION + allowance - combined))
     bought = purchases.groupBy(*SESSION).agg(F.count("*").alias("purchases"))
@@ -52,21 +72,21 @@ def robot_scores(views: DataFrame, purchases: DataFrame) -> DataFrame:
         "views",
         or_zero("purchases").alias("purchases"),
         F.exp(-F.col("speed")).alias("typical_gap_s"),
-        *(deviation(trait).alias(f"{trait}_z") for trait in _TRAITS),
+        *(deviation(trait).alias(f"{trait}_z") for trait in _LEAST_DEVIATIONS),
         score.alias("robot_score"),
         (score >= 0.5).alias("is_robot"),
     )
 
 
-def _session_traits(views: DataFrame) -> DataFrame:
+def _session_traits(steps: DataFrame) -> DataFrame:
     """Per session, its views and each trait on a scale on which robots lie high."""
-    steps = with_previous_view(views).select(
+    steps = steps.select(
         *SESSION,
         page_number("previous_page").alias("source"),
         page_number("page").alias("target"),
         F.log("gap_s").alias("log_gap"),
+        (F.col("gap_s") > F.pmod("epoch_s", F.lit(DAY))).alias("passes_midnight"),
     )
-    steps = stage(steps, "steps")
     # Pages count by their number here, so there are at most a hundred moves to broadcast.
     takers = F.approx_count_distinct(F.xxhash64(*SESSION)).alias("takers")
     share = F.col("takers") / F.sum("takers").over(Window.partitionBy("source"))
@@ -82,13 +102,9 @@ def _session_traits(views: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("views"),
             F.log(F.count("*")).alias("length"),
+            F.log(F.count_if("passes_midnight") + 1).alias("days"),
             (-F.avg("log_gap")).alias("speed"),
-            (-F.log(F.stddev("log_gap") + _LEAST_DEVIATION)).alias("regularity"),
+            (-F.log(F.stddev("log_gap") + _LEAST_DEVIATIONS["regularity"])).alias("regularity"),
             F.avg("surprise").alias("odd_order"),
         )
     )
-
-
-def without_robots(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """The views or purchases of the sessions that ``robot_scores`` takes for people."""
-    return spread_join(events, scores.filter("is_robot").select(*SESSION), SESSION, "left_anti")

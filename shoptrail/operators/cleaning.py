@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import none_null
 from shoptrail.functions.rules import valid_session, valid_user
-from shoptrail.operators.prefilter import probably_in
 from shoptrail.schemas import EVENT_KEY, SESSION, Feed
 
 
@@ -53,11 +52,12 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
 def clean_for(
     wanted: DataFrame, raw: DataFrame, feed: Feed, keys: Sequence[str] = SESSION
 ) -> DataFrame:
-    """All clean events of the wanted sessions and a few others, for a job that joins the two.
+    """The clean events with the wanted keys, which may be any part of the event key.
 
-    Most other rows are dropped as they are read. ``keys`` may be any part of the event key.
+    If the keys are staged and few, Spark drops all other rows as they are read.
     """
-    return accepted(survivors(probably_in(identified(raw, feed), wanted, keys), feed), feed)
+    rows = identified(raw, feed).join(wanted, list(keys), "left_semi")
+    return accepted(survivors(rows, feed), feed)
 
 
 def valid_rows(raw: DataFrame, feed: Feed) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rows of the six target tables, from clean events and the facts of buying sessions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from shoptrail import schemas
 from shoptrail.functions.clock import minutes, to_timestamp
 from shoptrail.functions.columns import padded
 from shoptrail.operators.joins import spread_join
-from shoptrail.operators.prefilter import probably_in
 from shoptrail.operators.sessions import (
     completes_journey,
     converts,
@@ -18,7 +17,7 @@ from shoptrail.operators.sessions import (
     session_facts,
     view_purchase_pairs,
 )
-from shoptrail.schemas import PER_SESSION_TARGETS, SESSION, TARGET_ROWS, TARGETS, TableSpec
+from shoptrail.schemas import SESSION, TARGET_ROWS, TableSpec
 from shoptrail.sources.scratch import Scratch
 
 
@@ -111,21 +110,11 @@ def target_rows(
 
 
 def prepare_targets(
-    views: DataFrame, purchases: DataFrame, scratch: Scratch, specs: Sequence[TableSpec] = TARGETS
+    views: DataFrame, purchases: DataFrame, scratch: Scratch
 ) -> Callable[[TableSpec], DataFrame]:
     """Stage what the tables share, from stored events. Returns a function that gives their rows."""
-    buyer_views = probably_in(views, purchases, SESSION)
-    if schemas.USER_TOTAL_JOURNEY in specs:
-        buyer_views = scratch.stage(buyer_views, "buyer_views")
-    sessions = session_facts(buyer_views, purchases)
-    if any(spec in PER_SESSION_TARGETS for spec in specs):
-        sessions = scratch.stage(sessions, "sessions")
-
-    def rows_of(spec: TableSpec) -> DataFrame:
-        needed = views if spec == schemas.USER_BROWSING else buyer_views
-        return target_rows(spec, needed, purchases, sessions)
-
-    return rows_of
+    sessions = scratch.stage(session_facts(views, purchases), "sessions")
+    return lambda spec: target_rows(spec, views, purchases, sessions)
 
 
 def in_common_layout(spec: TableSpec, rows: DataFrame, *extra: str) -> DataFrame:

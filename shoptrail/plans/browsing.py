@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
+from shoptrail.functions.columns import none_null, union_all
 from shoptrail.operators.changes import compare_rows
-from shoptrail.operators.constraints import enforce
+from shoptrail.operators.constraints import enforce, repeated_keys
 from shoptrail.operators.targets import browsing_rows
 from shoptrail.plans.concurrency import together
-from shoptrail.plans.merging import apply_changes
+from shoptrail.plans.merging import apply_changes, join_stored
 from shoptrail.schemas import USER_BROWSING, TableSpec, time_first
 from shoptrail.sources.scratch import Scratch, stage
 from shoptrail.sources.tables import UNDATED, Table, Warehouse
@@ -33,15 +34,22 @@ def append_new(table: Table, views: DataFrame, run_id: str | None = None) -> Non
 
 
 def upsert(table: Table, views: DataFrame) -> DataFrame:
-    """Make each view the only row with its key. Returns each key with its ``outcome``.
+    """Make each view the only row with its key. Returns the table with each row's ``outcome``.
 
     Only the views' own days are read, and only those in which a stored row changes are rewritten.
     """
     compared = compare_rows(table.read_for(views, "epoch_s"), browsing_rows(views), table.spec.key)
     compared = stage(compared.filter(F.col("action") != "deleted"), "compared_views")
     apply_changes(table, compared, table.spec.key)
+
+    key, rows = table.spec.key, table.read()
     outcome = F.when(F.col("action") == "inserted", "inserted").otherwise("replaced")
-    return compared.select(*table.spec.key, outcome.alias("outcome"))
+    # No key with an outcome is repeated any more, so these are still one row per key.
+    repeated = repeated_keys(rows, key).withColumnRenamed("copies", "stored_copies")
+    outcomes = union_all([compared.select(*key, outcome.alias("outcome")), repeated])
+    judged = join_stored(rows.filter(none_null(key)), outcomes, key, "left")
+    judged = union_all([judged, rows.filter(~none_null(key))])
+    return judged.select(*table.spec.columns, "outcome").fillna({"outcome": "kept"})
 
 
 def reload_days(table: Table, views: DataFrame) -> DataFrame:
@@ -51,11 +59,11 @@ def reload_days(table: Table, views: DataFrame) -> DataFrame:
     """
     days = views.groupBy(utc_date("epoch_s").alias("view_date")).agg(F.min("epoch_s").alias("time"))
     days = stage(days, "reloaded_days")
-    periods = table.periods_in(days, "time")
+    periods = table.parts_in(days, "time")
     spared = table.read(periods & {UNDATED}).join(
         days, utc_date("browse_timestamp") == F.col("view_date"), "left_anti"
     )
-    table.replace_periods(periods, spared.unionByName(browsing_rows(views)))
+    table.replace_parts(periods, spared.unionByName(browsing_rows(views)))
     return days.select("view_date")
 
 

@@ -38,11 +38,7 @@ def refresh(source: Warehouse | Database, output: Warehouse) -> dict[str, int]:
     """Rewrite the data of every chart from the source's tables. Returns each one's row count."""
 
     def publish(results: dict[TableSpec, DataFrame]) -> dict[TableSpec, int]:
-        def write(spec: TableSpec) -> int:
-            output.table(spec).overwrite(results[spec])
-            return output.read(spec).count()
-
-        return for_each(output.spark, results, write)
+        return for_each(output.spark, results, lambda one: output.table(one).overwrite(results[one]))
 
     browsing = source.read(schemas.USER_BROWSING)
     ends = source.read(schemas.END_TRANSACTIONS)
@@ -54,17 +50,17 @@ def refresh(source: Warehouse | Database, output: Warehouse) -> dict[str, int]:
     time_spent = source.read(schemas.TIME_SPEND_PER_SES)
     counts = publish(
         {
-            PAGE_VISITED: charts.page_visited(browsing),
-            PAGE_POPULARITY: charts.page_popularity(browsing),
-            PAGE_TRANSACTIONS: charts.page_transactions(ends),
+            PAGE_METRICS: charts.page_metrics(browsing, ends),
             AVG_TIME_TO_PURCHASE: charts.avg_time_to_purchase(time_spent),
-            JOURNEY_TABLE: charts.journey_table(outlines),
+            JOURNEY_TABLE: charts.completed(outlines),
         }
     )
-    per_page = map(output.read, (PAGE_VISITED, PAGE_POPULARITY, PAGE_TRANSACTIONS))
+    metrics = output.read(PAGE_METRICS)
     counts |= publish(
         {
-            PAGE_METRICS: charts.page_metrics(*per_page),
+            PAGE_VISITED: metrics.filter(F.col("visited") > 0),
+            PAGE_POPULARITY: metrics.filter(F.col("popularity") > 0),
+            PAGE_TRANSACTIONS: metrics.filter(F.col("transactions") > 0),
             START_END_SUMMARY: charts.start_end_summary(output.read(JOURNEY_TABLE)),
         }
     )
@@ -73,6 +69,14 @@ def refresh(source: Warehouse | Database, output: Warehouse) -> dict[str, int]:
     return {spec.name: rows for spec, rows in counts.items()}
 
 
+def read_chart(output: Warehouse, spec: TableSpec) -> DataFrame:
+    """A chart's stored rows, which are in no order, in the one in which they are drawn."""
+    rows = output.read(spec)
+    if spec == JOURNEY_TABLE:
+        return charts.journey_table(rows)
+    return charts.in_page_order(rows) if "page_num" in spec.columns else rows
+
+
 def overview(output: Warehouse) -> DataFrame:
     """The refreshed charts in one table: per page its figures, its journeys and the mean time."""
     journeys = (

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.analytics import charts
 from shoptrail.operators import targets
 from shoptrail.plans import dashboard
-from shoptrail.plans.load import load_delivery
+from shoptrail.plans.load import rebuild
 from shoptrail.queries.shop import Shop
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the target tables, refresh all chart data from them, and return it per page."""
     shop = Shop(spark, data_dir)
-    load_delivery(shop.warehouse, shop.raw_feeds, "archive")
+    rebuild(shop.warehouse, shop.raw_feeds)
     dashboard.refresh(source=shop.warehouse, output=shop.warehouse)
     return dashboard.overview(shop.warehouse)
 
@@ -34,8 +34,8 @@ def page_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three page figures side by side, for the grouped bar chart."""
-    figures = (page_visited, page_popularity, page_transactions)
-    return charts.page_metrics(*(figure(spark, data_dir) for figure in figures))
+    shop = Shop(spark, data_dir)
+    return charts.page_metrics_of_events(shop.views, shop.purchases)
 
 
 def avg_time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,26 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import attribution, journeys
+from shoptrail.operators.cleaning import clean_for
 from shoptrail.queries.shop import Shop
+from shoptrail.schemas import VIEWS
 from shoptrail.sources.scratch import stage
 
 
 def purchase_session_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each buying session does or doesn't pass the time rules."""
     shop = Shop(spark, data_dir)
-    return journeys.purchase_session_diagnosis(shop.buyer_views, shop.purchases)
+    return journeys.purchase_session_diagnosis(shop.views, shop.purchases)
 
 
 def journey_step_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views of each purchase's journey, numbered, with the gap to the view before."""
     shop = Shop(spark, data_dir)
-    return journeys.step_order(shop.buyer_views, shop.purchases)
+    return journeys.step_order(shop.views, shop.purchases)
 
 
 def session_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of each buying session and the mean minute field of their gaps."""
     shop = Shop(spark, data_dir)
-    return journeys.session_steps(shop.buyer_views, shop.purchases)
+    return journeys.session_steps(shop.views, shop.purchases)
 
 
 def daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,24 +46,24 @@ def time_to_purchase_distribution(spark: SparkSession, data_dir: str) -> DataFra
 def purchase_page_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page seen last before each purchase."""
     shop = Shop(spark, data_dir)
-    return attribution.page_before_purchase(shop.buyer_views, shop.purchases)
+    return attribution.page_before_purchase(shop.views, shop.purchases)
 
 
 def top_purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most common three-page approaches to each type of purchase."""
     shop = Shop(spark, data_dir)
-    return attribution.top_purchase_paths(shop.buyer_views, shop.purchases)
+    return attribution.top_purchase_paths(shop.views, shop.purchases)
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases credited to pages by first touch, last touch and equal shares."""
     shop = Shop(spark, data_dir)
-    return attribution.purchase_attribution(shop.buyer_views, shop.purchases)
+    return attribution.purchase_attribution(shop.views, shop.purchases)
 
 
 def orphan_purchase_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases in sessions without views, traced to their user's browsing in another session."""
     shop = Shop(spark, data_dir)
-    orphans = stage(attribution.orphan_purchases(shop.buyer_views, shop.purchases), "orphans")
-    views = stage(shop.views_for(orphans, ["user_id"]), "views")
+    orphans = stage(attribution.orphan_purchases(shop.views, shop.purchases), "orphans")
+    views = stage(clean_for(orphans, shop.raw(VIEWS), VIEWS, ["user_id"]), "views")
     return attribution.match_across_sessions(views, orphans)

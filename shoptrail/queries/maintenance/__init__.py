@@ -12,7 +12,7 @@ from shoptrail.operators.targets import browsing_rows
 from shoptrail.plans import browsing
 from shoptrail.plans.concurrency import together
 from shoptrail.queries.shop import Shop
-from shoptrail.schemas import USER_BROWSING, time_first
+from shoptrail.schemas import USER_BROWSING
 from shoptrail.sources.scratch import stage
 from shoptrail.sources.tables import Table
 
@@ -58,8 +58,7 @@ def upsert_user_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
     table, views = _table_and_views(spark, data_dir)
     outcomes = browsing.upsert(table, views)
     browsing.upsert(table, views)
-    rows = table.read().join(outcomes, time_first(table.spec.key), "left")
-    return rows.select(*table.spec.columns, "outcome").fillna({"outcome": "kept"})
+    return outcomes
 
 
 def reload_browsing_days(spark: SparkSession, data_dir: str) -> DataFrame:

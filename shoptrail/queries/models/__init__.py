@@ -5,10 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import charts, predictions, robots, segments
-from shoptrail.operators.sessions import session_facts
-from shoptrail.operators.targets import end_transactions
 from shoptrail.queries.shop import Shop
-from shoptrail.sources.scratch import stage
 
 # Sessions that start before this train the models, and the others are scored.
 TRAINING_CUTOFF = datetime(2025, 5, 12, tzinfo=timezone.utc)
@@ -44,11 +41,5 @@ def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_metrics_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's three page figures over the sessions that don't score as robots."""
     shop = Shop(spark, data_dir)
-    events = [stage(shop.views, "views"), stage(shop.purchases, "purchases")]
-    scores = robots.robot_scores(*events)
-    views, purchases = (stage(robots.without_robots(rows, scores), "people") for rows in events)
-    return charts.page_metrics(
-        charts.page_visited(views),
-        charts.page_popularity(views),
-        charts.page_transactions(end_transactions(session_facts(views, purchases))),
-    )
+    people = robots.without_robots(shop.views, shop.purchases)
+    return charts.page_metrics_of_events(people, shop.purchases)

@@ -49,7 +49,7 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     buyers = quality.repeat_buyers(shop.purchases)
     repeats = {
         _STORED: constraints.repeated_keys(shop.stored_browsing(), USER_BROWSING.key),
-        USER_TOTAL_JOURNEY.name: quality.repeated_journey_keys(shop.views_for(buyers), buyers),
+        USER_TOTAL_JOURNEY.name: quality.repeated_journey_keys(shop.views, buyers),
     }
     return _labelled("table_name", repeats)
 

@@ -43,7 +43,7 @@ def stream_user_browsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_journey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps-to-purchase table, revised as late rows arrive."""
-    return _replayed(Shop(spark, data_dir), journeys.start, *FEEDS).read(journeys.LIVE_JOURNEYS)
+    return journeys.read(_replayed(Shop(spark, data_dir), journeys.start, *FEEDS))
 
 
 def stream_page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,10 @@ def stream_hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_view_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases linked to their session's views of the day before, across both streams."""
-    warehouse = _replayed(Shop(spark, data_dir), purchase_links.start, *FEEDS)
-    return warehouse.read(purchase_links.PURCHASE_LINKS)
+    shop = Shop(spark, data_dir)
+    streams = _streams(shop)
+    replay_feeds(streams, shop.raw_feeds, purchase_links.start)
+    return streams.appended(purchase_links.PURCHASE_LINKS)
 
 
 def stream_abandoned_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ class TableSpec:
     """A stored table with flat columns.
 
     ``key`` is its declared primary key. Where rows can share that key, ``tie_breakers`` tell them
-    apart. A table with a ``time_column`` is stored in periods of ``period_days`` UTC days.
+    apart. A table with a ``time_column`` is stored in periods of ``period_days`` UTC days, and one
+    with ``session_buckets`` in so many buckets by a hash of the session.
     """
 
     name: str
@@ -70,6 +71,7 @@ class TableSpec:
     tie_breakers: tuple[str, ...] = ()
     time_column: str | None = None
     period_days: int = 1
+    session_buckets: int = 0
 
     @property
     def types(self) -> dict[str, str]:

@@ -51,9 +51,9 @@ class OwnFolder(Folder):
         self.path = f"{parent.rstrip('/')}/shoptrail-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
-    def hand_over(self, name: str, parent: str) -> None:
-        """Move a subfolder, if there is one, into another folder under a new random name."""
-        target = self._hadoop_path(parent, uuid.uuid4().hex)
+    def hand_over(self, name: str, parent: str, new_name: str | None = None) -> None:
+        """Move a subfolder, if there is one, into another folder; by default under a random name."""
+        target = self._hadoop_path(parent, new_name or uuid.uuid4().hex)
         if self.has(name) and not self._fs.rename(self._hadoop_path(self._path, name), target):
             raise OSError(f"Couldn't move {self.path}/{name} to {parent}.")
 

@@ -1,10 +1,10 @@
-"""Stored tables: Parquet folders divided by time, plus a note of which folders are current.
+"""Stored tables: Parquet folders divided into parts, plus a note of which folders are current.
 
 Overwriting in place can't serve a merge that reads the table it writes, can't empty a day, and
 leaves half a table if the job stops. So every write goes to a new folder, and a small commit file
 then makes it current::
 
-    user_browsing/write-3f9c.../period=2025-03-03/part-....parquet
+    user_browsing/write-3f9c.../part=2025-03-03/part-....parquet
     user_browsing/_commits/2.json
 
 A write may name the run that it belongs to. Repeating it under that name does nothing, which makes
@@ -15,63 +15,87 @@ is ever deleted: a DataFrame keeps showing the table as it was when it was read.
 import json
 import uuid
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import period_start
 from shoptrail.functions.columns import ColumnOrName, as_column, padded
-from shoptrail.schemas import TableSpec
+from shoptrail.schemas import SESSION, TableSpec
 from shoptrail.sources.filesystem import Folder
 
-_PERIOD = "period"
+_PART = "part"
 # Rows with no time, or one outside this century, share a single period. Broken clocks therefore
-# can't multiply folders, and a list of periods never exceeds 36,526 entries.
-_CENTURY = (date(2000, 1, 1), date(2099, 12, 31))
+# can't multiply folders, and a list of periods never exceeds 36,527 entries. Both days are Mondays.
+CENTURY = (date(2000, 1, 3), date(2100, 1, 4))
 UNDATED = "1970-01-01"
-# A run whose rows have all been replaced is forgotten after this many later writes.
-_WRITES_REMEMBERED = 10_000
-_FOLDERS_PER_PERIOD = 200
+# The ids of a stream's batches start with this. Spark replays only a stream's last batch, so an
+# earlier one needs no entry once its rows have been replaced.
+BATCH_PREFIX = "batch:"
 
 
 @dataclass(frozen=True)
 class _Write:
-    """One written folder and those of its periods that are still current."""
+    """One written folder, the rows that it got, and those of its parts that are still current."""
 
     folder: str
     run_id: str | None
-    periods: list[str]
+    rows: int
+    parts: list[str]
+
+    @property
+    def is_batch(self) -> bool:
+        return (self.run_id or "").startswith(BATCH_PREFIX)
 
 
 class Table:
-    """One table under ``root``. A period is named by its first date, such as ``2025-03-03``."""
+    """One table under ``root``. Every method that writes returns the number of rows written.
+
+    A part is a period, named by its first date such as ``2025-03-03``, or the number of a bucket.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{root.rstrip('/')}/{spec.name}"
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._is_divided = bool(spec.time_column or spec.session_buckets)
 
-    def period_of(self, time: ColumnOrName | None = None) -> Column:
-        """The period of a timestamp or of epoch seconds; by default of the table's time column."""
+    def part_of(self, time: ColumnOrName | None = None) -> Column:
+        """A row's part. For a period, another timestamp or epoch seconds may be named."""
+        if self.spec.session_buckets:
+            return F.pmod(F.xxhash64(*SESSION), F.lit(self.spec.session_buckets))
         undated = F.lit(date.fromisoformat(UNDATED))
         if not self.spec.time_column:
             return undated
         seconds = as_column(self.spec.time_column if time is None else time).cast("long")
         start = F.date_from_unix_date(period_start(seconds, self.spec.period_days))
-        return F.when(start.between(*_CENTURY), start).otherwise(undated)
+        return F.when((start >= CENTURY[0]) & (start < CENTURY[1]), start).otherwise(undated)
 
-    def periods_in(self, rows: DataFrame, time: ColumnOrName | None = None) -> set[str]:
-        """The stored periods in which any of the rows belong."""
-        stored = {period for write in self._writes(self.version()) for period in write.periods}
-        if not stored:
+    def parts(self) -> set[str]:
+        return {part for write in self._writes(self.version()) for part in write.parts}
+
+    def parts_in(self, rows: DataFrame, time: ColumnOrName | None = None) -> set[str]:
+        """The stored parts in which any of the rows belong."""
+        if not (stored := self.parts()):
             return stored
-        touched = rows.select(self.period_of(time)).distinct().collect()
-        return stored.intersection(str(period) for (period,) in touched)
+        touched = rows.select(self.part_of(time)).distinct().collect()
+        return stored.intersection(str(part) for (part,) in touched)
+
+    def parts_changed_since(self, version: int) -> set[str]:
+        then, now = (
+            {(write.folder, part) for write in self._writes(number) for part in write.parts}
+            for number in (version, self.version())
+        )
+        return {part for _, part in then ^ now}
+
+    def scattered_parts(self) -> set[str]:
+        """The parts whose rows lie in more than one folder."""
+        parts = sorted(part for write in self._writes(self.version()) for part in write.parts)
+        return {part for part, following in zip(parts, parts[1:]) if part == following}
 
     def version(self) -> int:
         """The number of commits, found by bisection because a stream leaves too many to list."""
@@ -85,90 +109,82 @@ class Table:
         return bisect_left(range(1, beyond), True, key=is_missing)
 
     def runs(self) -> set[str]:
-        """The ids of the runs that have written to the table."""
+        """The ids of the runs that have written to the table and could be repeated."""
         return {write.run_id for write in self._writes(self.version()) if write.run_id}
 
-    def folders(
-        self, periods: Collection[str] | None = None, run_id: str | None = None
-    ) -> list[str]:
+    def folders(self, parts: Collection[str] | None = None, run_id: str | None = None) -> list[str]:
         """The folders with current rows, which any Parquet reader can take."""
-        divided = bool(self.spec.time_column)
         return [
-            f"{self.path}/{write.folder}" + (f"/{_PERIOD}={period}" if divided else "")
+            f"{self.path}/{write.folder}" + (f"/{_PART}={part}" if self._is_divided else "")
             for write in self._writes(self.version())
             if run_id in (None, write.run_id)
-            for period in write.periods
-            if periods is None or period in periods
+            for part in write.parts
+            if parts is None or part in parts
         ]
 
-    def read(self, periods: Collection[str] | None = None, run_id: str | None = None) -> DataFrame:
-        """The current rows, optionally only those of some periods or those that one run wrote.
+    def read(self, parts: Collection[str] | None = None, run_id: str | None = None) -> DataFrame:
+        """The current rows, optionally only those of some parts or those that one run wrote.
 
-        A later write may take a run's rows over, so ask for them before the next one.
+        Replacing a part takes its rows over from the runs that wrote them.
         """
-        if folders := self.folders(periods, run_id):
+        if folders := self.folders(parts, run_id):
             return self.spark.read.schema(self.spec.schema).parquet(*folders)
         nothing = self.spark.sql("SELECT 1 WHERE false")
         return nothing.select(padded(nothing, self.spec.types))
 
     def read_for(self, rows: DataFrame, time: ColumnOrName | None = None) -> DataFrame:
-        """The current rows of the periods in which any of the given rows belong."""
-        return self.read(self.periods_in(rows, time))
+        """The current rows of the parts in which any of the given rows belong."""
+        return self.read(self.parts_in(rows, time))
 
     def create(self) -> None:
         """Make it an empty table, unless it exists."""
         if not self.version():
             self._commits.publish_text("1.json", "[]")
 
-    def append(self, rows: DataFrame, run_id: str | None = None) -> None:
-        """Add the rows, after gathering any period that appends have spread over many folders."""
-        writes = self._writes(self.version())
-        spread = Counter(period for write in writes for period in write.periods)
-        crowded = {period for period, folders in spread.items() if folders >= _FOLDERS_PER_PERIOD}
-        if crowded and run_id not in self.runs():
-            self.replace_periods(crowded, self.read(crowded))
-        self._write(rows, run_id, superseded=lambda period: False)
+    def append(self, rows: DataFrame, run_id: str | None = None) -> int:
+        return self._write(rows, run_id, superseded=lambda part: False)
 
-    def overwrite(self, rows: DataFrame, run_id: str | None = None) -> None:
-        self._write(rows, run_id, superseded=lambda period: True)
+    def overwrite(self, rows: DataFrame, run_id: str | None = None) -> int:
+        return self._write(rows, run_id, superseded=lambda part: True)
 
-    def replace_periods(
-        self, periods: Collection[str], rows: DataFrame, run_id: str | None = None
-    ) -> None:
-        """Drop the given periods and add the rows, whatever their period, in one step."""
-        self._write(rows, run_id, superseded=lambda period: period in periods)
+    def replace_parts(
+        self, parts: Collection[str], rows: DataFrame, run_id: str | None = None
+    ) -> int:
+        """Drop the given parts and add the rows, whatever their part, in one step."""
+        return self._write(rows, run_id, superseded=lambda part: part in parts)
 
     def _writes(self, version: int) -> list[_Write]:
         listed = json.loads(self._commits.read_text(f"{version}.json")) if version else []
         return [_Write(**write) for write in listed]
 
-    def _write(
-        self, rows: DataFrame, run_id: str | None, superseded: Callable[[str], bool]
-    ) -> None:
+    def _write(self, rows: DataFrame, run_id: str | None, superseded: Callable[[str], bool]) -> int:
         version = self.version()
         earlier = self._writes(version)
-        if run_id and any(write.run_id == run_id for write in earlier):
-            return
-        writes = [
-            replace(write, periods=[period for period in write.periods if not superseded(period)])
+        for write in earlier:
+            if run_id and write.run_id == run_id:
+                return write.rows
+        new = self._write_files(rows.select(*self.spec.columns), run_id)
+        writes = (
+            replace(write, parts=[part for part in write.parts if not superseded(part)])
             for write in earlier
-        ]
-        writes.append(self._write_files(rows.select(*self.spec.columns), run_id))
-        old, recent = writes[:-_WRITES_REMEMBERED], writes[-_WRITES_REMEMBERED:]
-        listed = [write for write in old if write.periods] + recent
-        self._commits.publish_text(f"{version + 1}.json", json.dumps(list(map(asdict, listed))))
+        )
+        needed = [w for w in writes if w.parts or w.run_id and not (w.is_batch and new.is_batch)]
+        self._commits.publish_text(f"{version + 1}.json", json.dumps([*map(asdict, needed + [new])]))
+        return new.rows
 
     def _write_files(self, rows: DataFrame, run_id: str | None) -> _Write:
-        """Rebalancing gives a small period one file and splits a huge one over many tasks."""
+        """Rebalancing gives a small part one file and splits a huge one over many tasks."""
         folder = f"write-{uuid.uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        if not self.spec.time_column:
-            rows.write.parquet(path)
-            return _Write(folder, run_id, [UNDATED])
-        dated = rows.withColumn(_PERIOD, self.period_of()).hint("rebalance", _PERIOD)
-        dated.write.partitionBy(_PERIOD).parquet(path)
+        path, written = f"{self.path}/{folder}", Observation()
+        if self._is_divided:
+            rows = rows.withColumn(_PART, self.part_of()).hint("rebalance", _PART)
+        rows = rows.observe(written, F.count("*").alias("rows"))
+        if self.spec.session_buckets:
+            rows = rows.sortWithinPartitions(_PART, *SESSION)
+        rows.write.parquet(path, partitionBy=_PART if self._is_divided else None)
         names = (name.partition("=") for name in Folder(self.spark, path).names())
-        return _Write(folder, run_id, [value for column, _, value in names if column == _PERIOD])
+        parts = [value for column, _, value in names if column == _PART]
+        return _Write(folder, run_id, written.get["rows"], parts if self._is_divided else [UNDATED])
 
 
 @dataclass(frozen=True)
@@ -181,9 +197,9 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, parts: Collection[str] | None = None) -> DataFrame:
         """A table's current rows. One that was never written is an error, not an empty table."""
         table = self.table(spec)
         if not table.version():
             raise FileNotFoundError(f"There is no table at {table.path}.")
-        return table.read()
+        return table.read(parts)

@@ -1,40 +1,49 @@
 """The clean browsing table, kept current however late a row comes.
 
-No watermark could ever release a key, so the table is its own state: a batch is folded into the
-days that it touches. A key whose least page is invalid stays in the files to go on displacing
-greater pages, and ``read`` hides it.
+No watermark could ever release a key, and a minimum and a count need no state anyway. A batch
+appends its own least page and copies for each key, so it costs only as much as its rows. ``read``
+folds what batches said about one key, and ``compact`` does so for good. A key whose least page is
+invalid stays in the files to go on displacing greater pages, and ``read`` hides it.
 """
 
-from dataclasses import replace
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.rules import valid_page
-from shoptrail.operators.cleaning import identified
-from shoptrail.operators.targets import browsing_rows
-from shoptrail.plans.merging import accumulate
-from shoptrail.schemas import USER_BROWSING, VIEWS
+from shoptrail.operators.cleaning import identified, survivors
+from shoptrail.operators.targets import view_columns
+from shoptrail.plans import merging
+from shoptrail.schemas import EVENT_KEY, SESSION, VIEWS, TableSpec
 from shoptrail.sources.tables import Warehouse
 from shoptrail.streaming.runtime import Streams
 
-LIVE_BROWSING = replace(
-    USER_BROWSING, name="live_user_browsing", schema=f"{USER_BROWSING.schema}, copies bigint"
+LIVE_BROWSING = TableSpec(
+    "live_user_browsing", f"{VIEWS.schema}, copies bigint", time_column="epoch_s"
 )
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
     table = streams.warehouse.table(LIVE_BROWSING)
 
-    def fold_in(batch: DataFrame, run_id: str) -> None:
-        counted = batch.withColumn("copies", F.lit(1))
-        accumulate(table, counted, run_id, page=F.min("page"), copies=F.sum("copies"))
+    def append(batch: DataFrame, run_id: str) -> None:
+        table.append(survivors(batch, VIEWS), run_id)
 
-    rows = browsing_rows(identified(streams.read(VIEWS), VIEWS))
-    return [streams.maintain(table, rows, fold_in)]
+    return [streams.maintain(table, identified(streams.read(VIEWS), VIEWS), append)]
 
 
-def read(warehouse: Warehouse) -> DataFrame:
-    """The clean views so far, each with the number of raw ``copies`` of its key."""
-    return warehouse.read(LIVE_BROWSING).filter(valid_page("page"))
+def read(warehouse: Warehouse, days: Collection[str] | None = None) -> DataFrame:
+    """The clean views so far, or those of some days, each with the raw ``copies`` of its key."""
+    views = _fold(warehouse.read(LIVE_BROWSING, days)).filter(valid_page("page"))
+    return views.select(*SESSION, *view_columns(), "copies")
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Fold the days that several batches wrote to. Run it while the job is stopped."""
+    merging.compact(warehouse.table(LIVE_BROWSING), _fold)
+
+
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*EVENT_KEY).agg(F.min("page").alias("page"), F.sum("copies").alias("copies"))

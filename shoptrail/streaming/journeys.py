@@ -1,42 +1,130 @@
 """The steps-to-purchase table, revised whenever a row arrives, however late.
 
-Each batch is a delivery to a history of its own, so only the buying sessions that it touches are
-worked out again.
+Two queries keep keyed state, so a batch costs only as much as the sessions in it. The first holds
+the distinct events of each session and day, which splits a crawler, and sums up every day that
+changes. The second holds each session's latest sums and appends a new revision of its journey;
+a revision without an end page deletes it. ``read`` shows the last ones, and ``compact`` drops the rest.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrail.analytics.charts import completed, journey_outlines
+from shoptrail.functions.clock import DAY, slot
 from shoptrail.functions.columns import union_all
 from shoptrail.operators.cleaning import identified
+from shoptrail.operators.sessions import combine_view_facts
+from shoptrail.plans import merging
 from shoptrail.plans.dashboard import JOURNEY_TABLE
-from shoptrail.plans.history import History
-from shoptrail.plans.merging import replace_rows
-from shoptrail.schemas import FEEDS
+from shoptrail.schemas import FEEDS, PURCHASES, SESSION, VIEWS, Feed
 from shoptrail.sources.scratch import Scratch
 from shoptrail.sources.tables import Warehouse
 from shoptrail.streaming.runtime import Streams
 
 LIVE_JOURNEYS = replace(
-    JOURNEY_TABLE, name="live_journey_table", time_column="end_time", period_days=7
+    JOURNEY_TABLE, name="live_journey_table", schema=f"{JOURNEY_TABLE.schema}, revision bigint"
+)
+_DAY_FACTS = (
+    "views bigint, first_s bigint, first_page string, last_s bigint, last_page string, "
+    "purchases bigint, purchase_s bigint, txn_type string"
 )
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
     table = streams.warehouse.table(LIVE_JOURNEYS)
-    history = History(Warehouse(streams.spark, f"{table.path}_history"))
 
     def revise(batch: DataFrame, run_id: str) -> None:
-        # A row lacks the other feed's payload, so the null rule sorts the two feeds apart.
-        history.record({feed: identified(batch, feed) for feed in FEEDS}, run_id)
-        new = {feed: history.recorded(feed, run_id) for feed in FEEDS}
         with Scratch(streams.spark) as scratch:
-            revision = history.revise(new, scratch)
-            fresh = completed(journey_outlines(revision.sessions))
-            replace_rows(table, revision.stored_for_buyers(table), fresh, table.spec.key, run_id)
+            days = scratch.stage(batch, "days").withColumn("facts", F.from_json("facts", _DAY_FACTS))
+            sessions = combine_view_facts(
+                days.select(*SESSION, "facts.*"),
+                F.sum("purchases").alias("purchases"),
+                F.min("purchase_s").alias("purchase_s"),
+                F.min_by("txn_type", "purchase_s").alias("txn_type"),
+            )
+            revision = F.lit(table.version()).cast("long")
+            table.append(journey_outlines(sessions).withColumn("revision", revision), run_id)
+
+    events = union_all(identified(streams.read(feed), feed) for feed in FEEDS)
+    summing, changed_days = streams.relay("journey_days", _summed_days(events))
+    buyers_days = changed_days.groupBy(*SESSION).applyInPandasWithState(
+        _remember_days,
+        "user_id string, session_id string, facts string",
+        "days array<bigint>, facts array<string>, has_bought boolean",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return [summing, streams.maintain(table, buyers_days, revise)]
+
+
+def read(warehouse: Warehouse) -> DataFrame:
+    """The completed journeys so far."""
+    return _current(warehouse.read(LIVE_JOURNEYS)).select(*JOURNEY_TABLE.columns)
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Drop superseded revisions and deleted journeys. Run it while the job is stopped."""
+    merging.compact(warehouse.table(LIVE_JOURNEYS), _current)
+
+
+def _current(revisions: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*LIVE_JOURNEYS.columns), "revision").alias("last")
+    return completed(revisions.groupBy(*LIVE_JOURNEYS.key).agg(last).select("last.*"))
+
+
+def _summed_days(events: DataFrame) -> DataFrame:
+    """Per session and ``day``, its ``facts`` and whether it ``has_bought``, validly or not.
+
+    The facts are JSON, since pandas would round a 64-bit time that stands beside nulls.
+    """
+
+    def sent(feed: Feed) -> Column:
+        event = F.when(F.col(feed.payload).isNotNull(), F.struct("epoch_s", feed.payload))
+        return F.sort_array(F.collect_set(event)).alias(feed.name)
+
+    def cleaned(feed: Feed) -> Column:
+        def stays(event: Column, place: Column) -> Column:
+            is_least = ~event["epoch_s"].eqNullSafe(F.get(feed.name, place - 1)["epoch_s"])
+            return is_least & feed.accepts(event[feed.payload])
+
+        return F.filter(feed.name, stays)
+
+    first, last, purchase = (
+        F.try_element_at(name, F.lit(end)) for name, end in (("seen", 1), ("seen", -1), ("paid", 1))
+    )
+    facts = F.struct(
+        *(F.size("seen"), first["epoch_s"], first["page"], last["epoch_s"], last["page"]),
+        *(F.size("paid"), purchase["epoch_s"], purchase["txn_type"]),
+    )
+    return (
+        events.groupBy(*SESSION, slot("epoch_s", DAY).alias("day"))
+        .agg(*map(sent, FEEDS))
+        .withColumns({"seen": cleaned(VIEWS), "paid": cleaned(PURCHASES)})
+        .select(
+            *SESSION,
+            "day",
+            F.to_json(facts.cast(f"struct<{_DAY_FACTS}>")).alias("facts"),
+            (F.size(PURCHASES.name) > 0).alias("has_bought"),
+        )
+    )
+
 
-    rows = union_all(streams.read(feed).select(*feed.columns) for feed in FEEDS)
-    return [streams.maintain(table, rows, revise)]
+def _remember_days(
+    session: tuple[str, str], changes: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Replace a session's changed days, and give all its days if it ever sent a purchase."""
+    days, facts, has_bought = state.getOption or ([], [], False)
+    latest = dict(zip(days, facts))
+    rows = (row for some in changes for row in zip(some.batch, some.day, some.facts, some.has_bought))
+    for _, day, own_facts, bought in sorted(rows):
+        latest[day] = own_facts
+        has_bought |= bought
+    state.update((list(latest), list(latest.values()), has_bought))
+    if has_bought:
+        yield pd.DataFrame([(*session, one) for one in latest.values()], columns=[*SESSION, "facts"])

@@ -1,71 +1,46 @@
 """Purchases linked to their session's views of the day before, whichever arrives first.
 
-The events seen so far are kept in a table by day, and a batch reads only the days within reach of
-its own. Spark's stream-stream join would need ``dropDuplicates`` ahead of it, which sends all
-copies of a row to one task, and it can't split a crawler's state. Here copies collapse before the
-shuffle and the join is spread.
+One query passes on each distinct event once; its aggregation collapses copies before the shuffle.
+A second joins the two feeds in Spark's join state, on session and hour, so a crawler's views spread
+over tasks. Watermarks release the state of both.
 """
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.functions.clock import DAY, slot, slots_of_next_day
+from shoptrail.functions.clock import DAY, HOUR, seconds_between, shifted, slot
 from shoptrail.functions.columns import union_all
 from shoptrail.functions.rules import within_a_day
-from shoptrail.operators.joins import spread_join
-from shoptrail.operators.prefilter import probably_in
 from shoptrail.operators.targets import purchase_columns, view_columns
-from shoptrail.schemas import FEEDS, SESSION, USER_TOTAL_JOURNEY, VIEWS, TableSpec
-from shoptrail.sources.scratch import Scratch
-from shoptrail.sources.tables import Table
-from shoptrail.streaming.runtime import Streams
+from shoptrail.schemas import FEEDS, PURCHASES, SESSION, USER_TOTAL_JOURNEY, VIEWS, TableSpec
+from shoptrail.streaming.runtime import Streams, sightings, with_event_time
 
 PURCHASE_LINKS = TableSpec("purchase_links", USER_TOTAL_JOURNEY.schema)
-_SEEN = TableSpec("purchase_link_events", f"{VIEWS.schema}, txn_type string", time_column="epoch_s")
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
-    links, seen = streams.warehouse.table(PURCHASE_LINKS), streams.warehouse.table(_SEEN)
-
-    def link(batch: DataFrame, run_id: str) -> None:
-        with Scratch(streams.spark) as scratch:
-            batch = scratch.stage(batch, "batch")
-            links.append(_new_links(scratch.stage(_within_reach(batch, seen), "events")), run_id)
-            # Links go first: a batch replayed between the two writes still finds its events new.
-            seen.append(batch, run_id)
-
-    rows = union_all(streams.read_on_time(feed) for feed in FEEDS)
-    return [streams.maintain(links, rows, link)]
-
-
-def _within_reach(batch: DataFrame, seen: Table) -> DataFrame:
-    """The distinct events of buying sessions in and around a batch, and whether each ``is_new``."""
-    reach = F.array(*(F.col("epoch_s") + shift for shift in (-DAY, 0, DAY)))
-    earlier = seen.read_for(batch.select(F.explode(reach).alias("epoch_s")))
-    events = union_all([batch.withColumn("is_new", F.lit(True)), earlier]).fillna(False)
-    return (
-        probably_in(events, events.filter(F.col("txn_type").isNotNull()), SESSION)
-        .groupBy(*_SEEN.columns)
-        .agg(F.every("is_new").alias("is_new"))
+    columns = [*VIEWS.columns, PURCHASES.payload]
+    events = union_all(with_event_time(streams.read_on_time(feed)) for feed in FEEDS)
+    unseen = sightings(events, ["event_time", *columns]).filter("is_new").select(*columns)
+    deduplicating, distinct = streams.relay("purchase_link_events", unseen)
+    views, purchases = (
+        with_event_time(distinct.select(*feed.columns).filter(F.col(feed.payload).isNotNull()))
+        for feed in (VIEWS, PURCHASES)
     )
 
-
-def _new_links(events: DataFrame) -> DataFrame:
-    """The links among the events that at least one new event takes part in."""
-    views = events.filter(F.col("page").isNotNull()).select(
-        *VIEWS.columns, "is_new", F.explode(slots_of_next_day("epoch_s", DAY)).alias("day")
+    # The few purchases wait in every hour that they reach back to, so each view is held only once.
+    hours_before = F.sequence(*(slot(shifted("epoch_s", -back), HOUR) for back in (DAY - 1, 1)))
+    purchases = purchases.withColumn("hour", F.explode(hours_before)).withColumnsRenamed(
+        {"epoch_s": "purchase_s", "event_time": "purchase_time"}
     )
-    purchases = events.filter(F.col("txn_type").isNotNull()).select(
-        *SESSION,
-        slot("epoch_s", DAY).alias("day"),
-        F.col("epoch_s").alias("purchase_s"),
-        "txn_type",
-        F.col("is_new").alias("is_new_purchase"),
+    # The bounds on the watermarked times are what tells Spark when a row can go.
+    in_reach = F.expr(
+        f"purchase_time >= event_time AND purchase_time <= event_time + INTERVAL {DAY} SECONDS"
     )
-    return (
-        spread_join(views, purchases, [*SESSION, "day"])
-        .filter(within_a_day(F.col("purchase_s") - F.col("epoch_s")))
-        .filter(F.col("is_new") | F.col("is_new_purchase"))
+    links = (
+        views.withColumn("hour", slot("epoch_s", HOUR))
+        .join(purchases, [*SESSION, "hour"])
+        .filter(in_reach & within_a_day(seconds_between("epoch_s", "purchase_s")))
         .select(*SESSION, *view_columns(), *purchase_columns("purchase_s"))
     )
+    return [deduplicating, streams.append_to(PURCHASE_LINKS, links)]

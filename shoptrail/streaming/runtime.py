@@ -15,8 +15,8 @@ from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
 from shoptrail.schemas import Feed, TableSpec
 from shoptrail.session import is_local
-from shoptrail.sources.filesystem import Folder
-from shoptrail.sources.tables import Table, Warehouse
+from shoptrail.sources.filesystem import Folder, OwnFolder
+from shoptrail.sources.tables import BATCH_PREFIX, Table, Warehouse
 
 # Used unless the session has its own. RocksDB keeps state off the heap and saves only a batch's
 # changes. Merging sessions before the shuffle keeps a crawler's rows from meeting in one task.
@@ -110,10 +110,40 @@ class Streams:
         name = table.spec.name
         table.create()
         sink = rows.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: write(batch, f"{name}-{batch_id}")
+            lambda batch, batch_id: write(batch, f"{BATCH_PREFIX}{batch_id}")
         )
         return self._start(name, sink, _NO_EMPTY_BATCHES)
 
+    def relay(self, name: str, changes: DataFrame) -> tuple[StreamingQuery, DataFrame]:
+        """Run an aggregation as a query of its own; return it and the stream of its changed rows.
+
+        Spark allows no further stateful step behind an aggregation that reports changes at once. So
+        each batch, numbered in the column ``batch``, is moved whole into a folder that another query
+        can read. Without an ``interval``, this waits until all that is there has been handed on.
+        """
+        folder = self._path(f"_streams/{name}_batches")
+        batches = Folder(self.spark, folder)
+        batches.create()
+
+        def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+            return rows.withColumn("batch", F.lit(batch_id).cast("long"))
+
+        def hand_on(batch: DataFrame, batch_id: int) -> None:
+            outbox = OwnFolder(self.spark, self._path("_streams"))
+            try:
+                numbered(batch, batch_id).write.parquet(f"{outbox.path}/rows")
+                if not batches.has(str(batch_id)):
+                    outbox.hand_over("rows", folder, str(batch_id))
+            finally:
+                outbox.remove()
+
+        sink = changes.writeStream.outputMode("update").foreachBatch(hand_on)
+        query = self._start(name, sink, _NO_EMPTY_BATCHES)
+        if not self.interval:
+            run_to_end([query])
+        reader = self.spark.readStream.schema(numbered(changes, 0).schema)
+        return query, reader.parquet(folder, recursiveFileLookup=True)
+
     def _path(self, name: str) -> str:
         return f"{self.warehouse.root.rstrip('/')}/{name}"
 

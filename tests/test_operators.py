@@ -15,7 +15,6 @@ from shoptrail.operators.constraints import enforce, violation_counts
 from shoptrail.operators.copies import surplus_rows
 from shoptrail.operators.joins import spread_join
 from shoptrail.operators.numbering import sort_and_number
-from shoptrail.operators.prefilter import probably_in
 from shoptrail.operators.quantiles import histogram, percentiles
 from shoptrail.schemas import USER_BROWSING
 from shoptrail.sources.scratch import Scratch

@@ -79,7 +79,7 @@ def test_replacing_periods_can_empty_one_and_leaves_earlier_readers_alone(spark,
     table = warehouse.table(USER_BROWSING)
     table.append(views_at(spark, T0, T0 + DAY, T0 + 2 * DAY))
     before = table.read()
-    table.replace_periods({"2025-05-05", "2025-05-06"}, views_at(spark, T0 + 1))
+    table.replace_parts({"2025-05-05", "2025-05-06"}, views_at(spark, T0 + 1))
     assert times_in(table.read()) == Counter([T0 + 1, T0 + 2 * DAY])
     assert times_in(before) == Counter([T0, T0 + DAY, T0 + 2 * DAY])
 
