@@ -84,7 +84,8 @@ class BytePairCodec:
         starts, ids = np.empty((0, 1), np.int64), np.empty((0, _MAX_BYTES_IN_STEP), np.int64)
         for size in range(_MAX_BYTES_IN_STEP, 1, -1):
             columns, joining = np.arange(size), offsets[:-1][sizes == size, None]
-            starts, ids = np.vstack([starts, joining]), np.vstack([ids, byte_ids[joining + columns]])
+            starts = np.vstack([starts, joining])
+            ids = np.vstack([ids, byte_ids[joining + columns]])
             ranks = self._pair_ranks(ids[:, :-1], ids[:, 1:])
             best = ranks.argmin(axis=1, keepdims=True)
             rank = np.take_along_axis(ranks, best, axis=1)

@@ -134,6 +134,7 @@ def format_conversations(
     section = F.floor(F.col("turn") / section_turns) if section_turns else F.lit(0).cast("long")
     keys = ["conv_id", "section"]
     own = Window.partitionBy(*keys)
+    by_turn = own.orderBy(F.asc_nulls_last("turn"), "role", "body")
     body = F.transform("parts", lambda one: visitor.visit(one))
     turns = messages.select(
         "conv_id",
@@ -141,7 +142,7 @@ def format_conversations(
         "turn",
         or_empty("role").alias("role"),
         F.coalesce(body, F.array()).alias("body"),
-    ).withColumn("number", F.row_number().over(own.orderBy(F.asc_nulls_last("turn"), "role", "body")))
+    ).withColumn("number", F.row_number().over(by_turn))
 
     opening = _segment("opening", F.concat(F.lit(START), escape("role"), F.lit(MESSAGE)))
     framed = F.concat(F.array(opening), "body", F.array(_segment("closing", F.lit(END))))

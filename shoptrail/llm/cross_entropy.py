@@ -34,6 +34,7 @@ _NORMAL_FORM = bytes(
 ).lower()
 _COUNTS = np.dtype([("gram", "<u8"), ("background", "<u4"), ("target", "<u4")])
 _TOTALS = np.dtype([("background", "<u8"), ("target", "<u8")])
+_MESSAGE = "block long, bucket long, data binary"
 
 
 def cross_entropy_difference(
@@ -49,10 +50,10 @@ def cross_entropy_difference(
     Losses are in bits per token, and ``score`` is their difference: the lower, the more like the
     target. Each row is scored without its own counts, though with those of its copies.
 
-    Tokens are the lower-cased words and an end mark, so a null or empty text has one. Words that the
-    target has only once, or less than once in 2^20, count as one unknown word. Each order is smoothed
-    towards the next lower with ``prior_weight`` pseudo-counts. Without a target all scores are 0.
-    Null ids and repeated rows pass through; other columns are left out.
+    Tokens are the lower-cased words and an end mark, so a null or empty text has one. Words that
+    the target has only once, or less than once in 2^20, count as one unknown word. Each order is
+    smoothed towards the next lower with ``prior_weight`` pseudo-counts. Without a target all scores
+    are 0. Null ids and repeated rows pass through; other columns are left out.
     """
     if not 1 <= order <= 64 // _ID_BITS or prior_weight <= 0:
         raise ValueError("The order must be 1, 2 or 3 and the prior weight positive.")
@@ -69,14 +70,15 @@ def cross_entropy_difference(
             or_zero(F.sum(size)), or_zero(F.sum(F.when(F.col("in_target"), size)))
         ).first()
         blocks = math.ceil(background_size / block_tokens) or 1
-        models = _Models(order, prior_weight, len(vocabulary) + 2, background_size, target_size, blocks)
+        n_ids = _FIRST_WORD - 1 + len(vocabulary)
+        models = _Models(order, prior_weight, n_ids, background_size, target_size, blocks)
 
         block = F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(blocks))
         by_block = encoded.withColumn("block", block).groupBy("block")
         answers = (
-            by_block.applyInArrow(lambda own: models.count(own), "block long, bucket long, data binary")
+            by_block.applyInArrow(lambda own: models.count(own), _MESSAGE)
             .groupBy("bucket")
-            .applyInArrow(_add_up, "block long, bucket long, data binary")
+            .applyInArrow(_add_up, _MESSAGE)
         )
         losses = by_block.cogroup(steps.stage(answers, "totals").groupBy("block")).applyInArrow(
             lambda own, totals: models.score(own, totals),
@@ -88,7 +90,8 @@ def cross_entropy_difference(
 
 
 def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = word_hashes([text.translate(_NORMAL_FORM) for text in batch["text"].to_pylist()])
+    texts = [text.translate(_NORMAL_FORM) for text in batch["text"].to_pylist()]
+    words, offsets = word_hashes(texts)
     return words.view(np.int64), offsets
 
 
@@ -132,8 +135,8 @@ def _add_up(bucket: pa.Table) -> pa.Table:
 class _Block:
     """Some documents' n-grams.
 
-    ``grams`` are the distinct ones of all orders, sorted by ``buckets``. ``places[n - 1]`` tells for
-    each token which of them is the n-gram that ends in it.
+    ``grams`` are the distinct ones of all orders, sorted by ``buckets``. ``places[n - 1]`` tells
+    for each token which of them is the n-gram that ends in it.
     """
 
     def __init__(self, documents: pa.Table, order: int, buckets: int):

@@ -50,8 +50,8 @@ def apply_edits(counted: DataFrame, edits: DataFrame, codec: BytePairCodec) -> D
     An edit has ``doc_id, sequence, start, length, replacement``. A document's edits apply in order
     of ``sequence``, nulls first and ties by their other values, each to the text as the last left
     it; a repeated edit applies again. Positions count code points from 0 and are clipped to the
-    text. A null start appends, a null length inserts and a null replacement deletes. An edit applies
-    to every row with its id, and to none if that is null or unknown.
+    text. A null start appends, a null length inserts and a null replacement deletes. An edit
+    applies to every row with its id, and to none if that is null or unknown.
     """
 
     def follow(batch: pa.RecordBatch) -> dict:
@@ -161,7 +161,8 @@ class _Draft:
         """Rebuild the sums with empty leaves in between, which needs no encoding."""
         leaves = np.array([self.chars, self.tokens])[:, len(self.chars) // 2 :]
         used = max(at, len(np.trim_zeros(leaves[0], "b")))
-        self.chars, self.tokens = _tree_over(np.insert(leaves[:, :used], [at] * number, 0, 1)).tolist()
+        leaves = np.insert(leaves[:, :used], [at] * number, 0, axis=1)
+        self.chars, self.tokens = _tree_over(leaves).tolist()
         self.stale = {
             leaf + number * (leaf >= at): run for leaf, run in self.stale.items() if leaf < used
         }

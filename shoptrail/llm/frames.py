@@ -21,7 +21,7 @@ def carry(documents: DataFrame, *needed: str) -> DataFrame:
 
 
 def restore(rows: DataFrame, documents: DataFrame, **results: Column) -> DataFrame:
-    """Undo ``carry``: the columns of the documents, with the results replacing or following them."""
+    """Undo ``carry``: the documents' columns, with the results replacing or following them."""
     carried = rows.schema[CARRIED].dataType.names
     columns = {
         name.lower(): (F.col(CARRIED)[name] if name in carried else _quoted(name)).alias(name)

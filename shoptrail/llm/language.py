@@ -5,10 +5,9 @@ fitted by stochastic gradient descent on a bounded sample and applied to every w
 """
 
 import sys
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,7 @@ def _letters() -> np.ndarray:
 
 
 def subwords(text: str) -> Subwords:
-    """Hash all runs of two to four lower-cased letters, with one space for any gap between words."""
+    """Hash all runs of two to four lower-cased letters, with one space between words."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
     is_letter = _letters().take(codes)
     codes = np.where(is_letter, codes, 0x20).compress(is_letter | np.append(True, is_letter[:-1]))
@@ -115,8 +114,9 @@ def fit_language_model(
 
     visits = np.concatenate([random.permutation(np.flatnonzero(~is_held)) for _ in range(epochs)])
     for step, example in enumerate(visits):
-        _descend(model, examples[example], classes[example], learning_rate * (1 - step / len(visits)))
-    return _calibrated(model, [examples[held] for held in np.flatnonzero(is_held)], classes[is_held])
+        rate = learning_rate * (1 - step / len(visits))
+        _descend(model, examples[example], classes[example], rate)
+    return _calibrated(model, list(compress(examples, is_held)), classes[is_held])
 
 
 def _sample(labelled: DataFrame, max_examples: int, seed: int) -> tuple[list[str], list[Subwords]]:
@@ -158,7 +158,7 @@ def _descend(model: LanguageModel, features: Subwords, language: int, rate: floa
     model.weights[:] -= rate / (1 + average @ average) * np.outer(average, error)
 
 
-def _calibrated(model: LanguageModel, held: Sequence[Subwords], classes: np.ndarray):
+def _calibrated(model: LanguageModel, held: list[Subwords], classes: np.ndarray) -> LanguageModel:
     """The model with the temperature under which the held-back examples are likeliest.
 
     As in Platt scaling, one imagined error keeps a faultless sample from implying certainty.
@@ -174,7 +174,8 @@ def _calibrated(model: LanguageModel, held: Sequence[Subwords], classes: np.ndar
         return -(truth * np.log(candidate.chances(logits, evidence) + 1e-300)).sum()
 
     grid = product(np.geomspace(1 / 16, 16, 33), np.geomspace(8, 512, 7))
-    return min((replace(model, sharpness=one, half_evidence=other) for one, other in grid), key=loss)
+    candidates = (replace(model, sharpness=one, half_evidence=other) for one, other in grid)
+    return min(candidates, key=loss)
 
 
 def identify_languages(

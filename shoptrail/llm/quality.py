@@ -1,4 +1,4 @@
-"""Quality rules on lines that a host repeats across its documents, with built-in functions alone."""
+"""Quality rules on lines that a host repeats across documents, with built-in functions alone."""
 
 from dataclasses import dataclass
 
@@ -30,9 +30,10 @@ _SYMBOLS = r"[#*$%&|<>]"
 class LineLimits:
     """When a line is boilerplate, and when its loss depletes a document.
 
-    A line goes if more than ``max_documents`` of a host's documents have it. On a small host it also
-    goes if more than ``max_percent`` of them have it, provided these are at least ``min_documents``.
-    A document is depleted if it keeps fewer than ``min_words`` words or under ``min_kept_percent``.
+    A line goes if more than ``max_documents`` of a host's documents have it. On a small host it
+    also goes if more than ``max_percent`` of them have it, provided these are at least
+    ``min_documents``. A document is depleted if it keeps fewer than ``min_words`` words or under
+    ``min_kept_percent``.
     """
 
     max_documents: int = 10
@@ -107,9 +108,9 @@ def _losses(rows: DataFrame, limits: LineLimits, steps: Steps) -> DataFrame:
 def text_measures(text: ColumnOrName) -> Column:
     """A struct of what a text shows on its own; all 0 for a null one.
 
-    ``n_words`` are separated by ASCII white space and hold ``word_chars`` code points. ``n_symbols``
-    counts markup signs, ``n_dup_lines`` the lines with a word that equal an earlier one, and
-    ``n_repeat_words`` the words in any run of three that occurs more than once.
+    ``n_words`` are separated by ASCII white space and hold ``word_chars`` code points.
+    ``n_symbols`` counts markup signs, ``n_dup_lines`` the lines with a word that equal an earlier
+    one, and ``n_repeat_words`` the words in any run of three that occurs more than once.
     """
     lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
 

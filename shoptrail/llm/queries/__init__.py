@@ -1,4 +1,4 @@
-"""Ready-made runs of the text operators over a folder of Parquet tables, with digests to audit them.
+"""Ready-made runs of the text operators over a folder of Parquet tables, with digests for audits.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and
 ``labels`` (doc_id, quality). Where SQL can state a result, ``<name>.sql`` does so for DuckDB.
@@ -137,7 +137,7 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in 13-word windows of the benchmark, and of which items."""
+    """Each document's words in 13-word windows of the benchmark, and the items they come from."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return mark_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",

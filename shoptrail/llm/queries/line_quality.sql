@@ -25,7 +25,8 @@ WITH texts AS (
     SELECT *, letters <> '' AND (pages > 10 OR pages >= 4 AND 100 * pages > 30 * host_pages) AS goes
     FROM counted_lines
 ), line_totals AS (
-    SELECT doc_id, count(*) FILTER (size > 0) - count(DISTINCT line) FILTER (size > 0) AS n_dup_lines,
+    SELECT doc_id,
+        count(*) FILTER (size > 0) - count(DISTINCT line) FILTER (size > 0) AS n_dup_lines,
         count(*) FILTER (goes) AS n_lines_removed,
         coalesce(sum(size) FILTER (goes), 0)::BIGINT AS n_words_removed
     FROM judged_lines GROUP BY doc_id

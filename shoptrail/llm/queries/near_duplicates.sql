@@ -10,7 +10,8 @@ WITH RECURSIVE texts AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY count(*) OVER ahead = 5 OR place = 1
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), shared AS (
     SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL

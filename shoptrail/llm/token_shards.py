@@ -139,7 +139,7 @@ class TokenShards:
         return per_shard.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token_id: int) -> DataFrame:
-        """Every ``position`` of a token, with the ``doc_id`` and the ``offset`` in that document."""
+        """Every ``position`` of a token, with the ``doc_id`` and the ``offset`` in it."""
 
         def read(shard: _Shard) -> Iterator[dict]:
             ranks = np.arange(shard.matrix.count(np.array([token_id]))[0])

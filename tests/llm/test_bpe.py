@@ -27,7 +27,8 @@ def test_stitched_chunks_equal_whole_texts_and_decode(
     draw = random.Random(0)
     noise = ["".join(draw.choices(TRICKY, k=draw.randint(1, 300))) for _ in range(200)]
     texts = [*ODD_TEXTS, *noise, prose(9_000, 0)]
-    encoded = bpe.encode(documents(spark, list(enumerate(texts))), codec, chunk_chars, overlap_chars)
+    rows = documents(spark, list(enumerate(texts)))
+    encoded = bpe.encode(rows, codec, chunk_chars, overlap_chars)
     found = encoded.select("doc_id", "token_ids", bpe.decode("token_ids", codec))
     assert sorted(tuples(found)) == [
         (number, tiktoken_ids(text), (text or "").encode()) for number, text in enumerate(texts)

@@ -37,7 +37,8 @@ def test_typed_parts_become_ordered_placeholders_with_attachments(spark):
     ]
     data = row.formatted.encode()
     assert all(data[one.start :].startswith(f"<|{one.kind}|>".encode()) for one in row.attachments)
-    assert [data[start:stop].decode() for start, stop in row.loss_spans] == ["Voilà: ", "&lt;|image|>"]
+    trained = [data[start:stop].decode() for start, stop in row.loss_spans]
+    assert trained == ["Voilà: ", "&lt;|image|>"]
     assert (row.n_turns, row.attachment_tokens) == (2, 3915)
 
 
@@ -48,13 +49,16 @@ def test_no_text_can_forge_a_control_string_and_all_read_back(spark):
     def noise() -> str:
         return "".join(draw.choices(atoms, k=draw.randint(0, 5)))
 
-    turns = [(draw.choice(["assistant", noise()]), [noise(), noise(), noise()]) for _ in range(3000)]
+    roles = [draw.choice(["assistant", noise()]) for _ in range(3000)]
+    turns = [(role, [noise(), noise(), noise()]) for role in roles]
     turns += [("assistant", [*ODD_TEXTS[1:], prose(50_000, 0)])]
     rows = [(1, turn, role, list(map(text, parts))) for turn, (role, parts) in enumerate(turns)]
     messages = spark.createDataFrame(rows, MESSAGES).repartition(3)
     [(formatted, read, loss)] = tuples(
         chat.format_conversations(messages, section_turns=None).select(
-            "formatted", chat.read_turns("formatted"), chat.read_loss_text("formatted", "loss_spans")
+            "formatted",
+            chat.read_turns("formatted"),
+            chat.read_loss_text("formatted", "loss_spans"),
         )
     )
     assert read == [{"role": role, "text": "".join(parts)} for role, parts in turns]

@@ -13,7 +13,7 @@ from tests.llm.samples import ODD_TEXTS, documents, with_clashing_columns
 
 def scores(rows: list[tuple], order: int, prior: float) -> list[tuple]:
     """Both models are counted anew from all other rows, for each row."""
-    texts = [re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()) for _, text, _ in rows]
+    texts = [re.findall(rb"[a-z0-9\x80-\xff]+", (row[1] or "").encode().lower()) for row in rows]
     targets = [number for number, row in enumerate(rows) if row[2] == 1]
     counts = Counter(word for number in targets for word in texts[number])
     known = {word for word, count in counts.items() if count > 1}
@@ -35,7 +35,8 @@ def scores(rows: list[tuple], order: int, prior: float) -> list[tuple]:
         for token in grams(texts[scored]):
             chance = 1 / (len(known) + 2)
             for gram in token:
-                chance = (scale * seen[gram] + prior * chance) / (scale * contexts[gram[:-1]] + prior)
+                chance = scale * seen[gram] + prior * chance
+                chance /= scale * contexts[gram[:-1]] + prior
             bits -= math.log2(chance)
         return bits / len(texts[scored])
 
@@ -43,7 +44,8 @@ def scores(rows: list[tuple], order: int, prior: float) -> list[tuple]:
     for number, (doc_id, _, label) in enumerate(rows):
         target = loss(number, targets, 1)
         background = loss(number, list(range(len(rows))), target_size / sum(map(len, texts)))
-        result.append((doc_id, label == 1, len(texts[number]), target, background, target - background))
+        losses = target, background, target - background
+        result.append((doc_id, label == 1, len(texts[number]), *losses))
     return result
 
 
@@ -52,7 +54,8 @@ def test_losses_equal_brute_force_with_odd_and_repeated_rows(spark, order):
     draw = random.Random(0)
     words = ["the", "The,", "of", "é", "cat", "dog", "9", *(f"rare{number}" for number in range(9))]
     sizes = [*(draw.randint(1, 40) for _ in range(30)), 20_000]
-    texts = [" ".join(draw.choices(words, [40] * 7 + [1] * 9, k=size)) for size in sizes] + ODD_TEXTS
+    texts = [" ".join(draw.choices(words, [40] * 7 + [1] * 9, k=size)) for size in sizes]
+    texts += ODD_TEXTS
     rows = [(number, text, [None, 1, 0, 1][number % 4]) for number, text in enumerate(texts)]
     rows += [rows[1], (None, "the cat", 1)]
     given = with_clashing_columns(documents(spark, rows, ", label bigint"), "score", "in_target")

@@ -1,6 +1,7 @@
 """The ready-made text queries on the sample tables, and on empty ones."""
 
 import hashlib
+import re
 import zlib
 from pathlib import Path
 
@@ -53,7 +54,8 @@ def test_query_matches_its_sql(spark, archives, query):
             database.read_parquet(f"{archives['medium']}/{name}.parquet").create_view(name)
         expected = database.sql(queries.expected_sql(query)).to_arrow_table()
     actual = query(spark, archives["medium"]).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
 
 
@@ -108,8 +110,7 @@ def test_built_in_operators_run_no_python(spark, archives, monkeypatch, query):
         Scratch, "stage", lambda own, rows, label: plans.append(rows) or stage(own, rows, label)
     )
     plans.append(query(spark, archives["small"]))
-    text = "".join(map(plan_of, plans))
-    assert not any(word in text for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(map(plan_of, plans)))
 
 
 @pytest.mark.parametrize(

@@ -71,7 +71,7 @@ def test_threshold_long_texts_and_a_passage_that_thousands_share(spark):
         (4, " ".join(source[250:270]).upper()),
         (5, " ".join(source[:30_000] + ["edit"] + source[30_001:])),
         (6, "again " * 1000),
-        *((number, f"{prose(3, number)} {common} {prose(3, -number)}") for number in range(9, 3000)),
+        *((n, f"{prose(3, n)} {common} {prose(3, -n)}") for n in range(9, 3000)),
     ]
     assert_like_brute_force(spark, rows, 20, max_broadcast_bytes=0)
 

@@ -27,7 +27,9 @@ def library_ids(definition: bytes, texts: list[str | None], literal: bool = Fals
 
 
 @settings(deadline=None, max_examples=40)
-@given(st.sampled_from([0, 1, 63, 512, 513, 3000]), st.sampled_from([1, 5, 256, 70_000]), st.randoms())
+@given(
+    st.sampled_from([0, 1, 63, 512, 513, 3000]), st.sampled_from([1, 5, 256, 70_000]), st.randoms()
+)
 def test_matrix_answers_like_the_plain_sequence(length, vocabulary, draw):
     ids = np.random.default_rng(draw.getrandbits(32)).zipf(1.3, length) % vocabulary
     matrix = WaveletMatrix(WaveletMatrix.serialise(ids), length)
