@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     sized = [name for name in docs.columns if name == "n_chars"]
     cleaned = remove_repeated_spans(carry(docs, "doc_id", "text", *sized))
     sizes = {name: F.when(was_cut, F.length("text")).otherwise(F.col(name)) for name in sized}
-    return restore(cleaned.filter(~was_cut | F.col("text").rlike(f"[^{WHITE_SPACE}]")), docs, **sizes)
+    has_words = F.col("text").rlike(f"[^{WHITE_SPACE}]")
+    return restore(cleaned.filter(~was_cut | has_words), docs, **sizes)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
