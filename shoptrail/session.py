@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from shoptrail.settings import ObjectStoreSettings, configure_object_store
+from shoptrail.settings import ObjectStoreSettings
 
 # Results don't depend on any of these, so the library also works in a session built elsewhere.
 _OPTIONS = {
@@ -20,11 +20,15 @@ _OPTIONS = {
 def build_session(
     app_name: str = "shoptrail", options: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Master, memory and parallelism come from ``spark-submit`` or from ``options``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_OPTIONS, **(options or {})})
-    spark = builder.getOrCreate()
-    configure_object_store(spark, ObjectStoreSettings.from_environment())
-    return spark
+    """Master, memory and parallelism come from ``spark-submit`` or from ``options``.
+
+    The object store is set before the context starts, so that its checkpoint folder can lie there.
+    """
+    store = ObjectStoreSettings.from_environment()
+    hadoop = store.hadoop_options() if store else {}
+    given = _OPTIONS | {f"spark.hadoop.{name}": value for name, value in hadoop.items()}
+    builder = SparkSession.builder.appName(app_name).config(map={**given, **(options or {})})
+    return builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -45,17 +45,28 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder with a new random name, the only kind that the library ever removes."""
+    """A folder with a new random name, which the library may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent.rstrip('/')}/shoptrail-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
 
     def hand_over(self, name: str, parent: str, new_name: str | None = None) -> None:
-        """Move a subfolder, if there is one, into another folder; by default under a random name."""
+        """Move a subfolder, if there is one, into another folder under a given or random name."""
         target = self._hadoop_path(parent, new_name or uuid.uuid4().hex)
         if self.has(name) and not self._fs.rename(self._hadoop_path(self._path, name), target):
             raise OSError(f"Couldn't move {self.path}/{name} to {parent}.")
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+class CheckpointFolder(Folder):
+    """The new folder that Spark made for a checkpoint which the library has just taken."""
+
+    def __init__(self, saved: DataFrame):
+        path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        super().__init__(saved.sparkSession, path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

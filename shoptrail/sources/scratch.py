@@ -15,9 +15,10 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.session import is_local
-from shoptrail.sources.filesystem import OwnFolder
+from shoptrail.sources.filesystem import CheckpointFolder, OwnFolder
 
 _open_scratches: set["Scratch"] = set()
+_checkpoints: list[CheckpointFolder] = []
 
 
 @cache
@@ -79,6 +80,8 @@ def release_scratch() -> None:
     """Remove all that this process staged, as its exit does. Results built on it become invalid."""
     for scratch in list(_open_scratches):
         scratch.close()
+    while _checkpoints:
+        _checkpoints.pop().remove()
 
 
 @atexit.register
@@ -93,4 +96,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_root(rows.sparkSession))
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    _checkpoints.append(CheckpointFolder(saved))
+    return saved

@@ -1,5 +1,8 @@
 """CSV files, stored tables, scratch space and settings."""
 
+import os
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,13 +12,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY
+from shoptrail.plans.merging import compact
 from shoptrail.plans.publish import export_table
 from shoptrail.schemas import USER_BROWSING, VIEWS
 from shoptrail.settings import DatabaseSettings, ObjectStoreSettings, configure_object_store
 from shoptrail.sources.csv_files import land_csv_files, read_feed_csv
 from shoptrail.sources.filesystem import Folder
-from shoptrail.sources.scratch import Scratch, shared_root
-from shoptrail.sources.tables import UNDATED
+from shoptrail.sources.scratch import Scratch, checkpoint, release_scratch, shared_root
+from shoptrail.sources.tables import BATCH_PREFIX, UNDATED
 from tests.helpers import CSV_LINES, bag, frame, tuples
 from tests.samples import T0
 
@@ -94,14 +98,24 @@ def test_a_run_writes_only_once(spark, warehouse):
     assert times_in(table.read(run_id="run 2")) == Counter([T0 + 2])
 
 
-def test_many_appends_are_gathered_and_their_runs_still_known(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("shoptrail.sources.tables._FOLDERS_PER_PERIOD", 3)
+def test_compacting_gathers_scattered_days_and_their_runs_stay_known(spark, warehouse):
     table = warehouse.table(USER_BROWSING)
-    for number in [*range(7), 0, 6]:
-        table.append(views_at(spark, T0 + number), run_id=f"run {number}")
-        assert len(table.folders()) <= 3
-    assert times_in(table.read()) == Counter(range(T0, T0 + 7))
-    assert times_in(table.read(run_id="run 6")) == Counter([T0 + 6])
+    table.append(views_at(spark, T0 - 1))
+    for number in range(3):
+        assert table.append(views_at(spark, T0 + number), run_id=f"run {number}") == 1
+    lone, *_ = table.folders()
+    compact(table)
+    assert table.append(views_at(spark, T0), run_id="run 0") == 1
+    assert len(table.folders()) == 2 and lone in table.folders()
+    assert times_in(table.read()) == Counter(range(T0 - 1, T0 + 3))
+    assert table.parts_changed_since(1) == {"2025-05-05"}
+
+
+def test_a_stream_leaves_only_its_last_batch_among_the_runs(spark, warehouse):
+    table = warehouse.table(USER_BROWSING)
+    for run_id in ("a load", f"{BATCH_PREFIX}0", f"{BATCH_PREFIX}1", None):
+        table.overwrite(views_at(spark, T0), run_id)
+    assert table.runs() == {"a load", f"{BATCH_PREFIX}1"}
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -139,6 +153,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
         assert spared.count() == 3
 
 
+def test_checkpoints_are_released_with_the_scratch_space(spark):
+    release_scratch()
+    assert checkpoint(spark.range(3)).count() == 3
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    taken = set(folder.iterdir())
+    release_scratch()
+    assert len(taken - set(folder.iterdir())) == 1
+
+
 def test_a_cluster_gets_no_machine_local_scratch():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -158,13 +181,32 @@ ENVIRONMENT = {
 }
 
 
-def test_object_store_settings_reach_the_file_systems(spark):
-    session = spark.newSession()
-    configure_object_store(session, ObjectStoreSettings.from_environment(ENVIRONMENT))
-    hadoop = session._jsparkSession.sessionState().newHadoopConf()
-    assert hadoop.get("fs.s3a.endpoint") == "https://store.example"
-    assert hadoop.get("fs.s3a.secret.key") == "made-up-secret"
-    assert hadoop.get("fs.s3a.path.style.access") == "true"
+def test_object_store_settings_reach_a_running_context(spark):
+    settings = ObjectStoreSettings.from_environment(ENVIRONMENT)
+    configure_object_store(spark, settings)
+    of_context = spark.sparkContext._jsc.hadoopConfiguration()
+    for hadoop in (of_context, spark._jsparkSession.sessionState().newHadoopConf()):
+        assert hadoop.get("fs.s3a.endpoint") == "https://store.example"
+        assert hadoop.get("fs.s3a.secret.key") == "made-up-secret"
+        assert hadoop.get("fs.s3a.path.style.access") == "true"
+    for name in settings.hadoop_options():
+        of_context.unset(name)
+
+
+def test_a_new_context_starts_with_the_object_store_settings():
+    script = (
+        "from shoptrail.session import build_session\n"
+        "context = build_session().sparkContext\n"
+        "print(context.getConf().get('spark.hadoop.fs.s3a.endpoint'))\n"
+        "print(context._jsc.hadoopConfiguration().get('fs.s3a.access.key'))"
+    )
+    printed = subprocess.check_output(
+        [sys.executable, "-c", script],
+        cwd=Path(__file__).parents[1],
+        env=os.environ | ENVIRONMENT,
+        timeout=300,
+    )
+    assert printed.split()[-2:] == [b"https://store.example", b"made-up-key"]
 
 
 def test_database_settings_become_jdbc_options():
