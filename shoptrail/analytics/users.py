@@ -1,13 +1,24 @@
 """Users across their sessions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import DAY, MINUTE, period_start, seconds_between, slot, to_timestamp
-from shoptrail.functions.columns import least_at_max
+from shoptrail.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    period_start,
+    seconds_between,
+    slot,
+    to_timestamp,
+)
+from shoptrail.functions.columns import least_at_max, or_zero, union_all
 from shoptrail.functions.rules import VISIT_GAP_S
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import spread_join
+from shoptrail.operators.running import over_earlier_rows, total
 from shoptrail.operators.sessions import converts, seconds_from_first_view, timeline
 from shoptrail.schemas import SESSION
 from shoptrail.sources.scratch import stage
@@ -160,3 +171,34 @@ def linked_user_groups(views: DataFrame) -> DataFrame:
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def first_purchase_survival(views: DataFrame, purchases: DataFrame, until: datetime) -> DataFrame:
+    """The Kaplan-Meier curve of the whole hours from a user's first view to a later purchase.
+
+    Users who haven't bought by the end of observation count as at risk until then.
+    """
+    end_s = int(until.timestamp())
+    views, purchases = (rows.filter(F.col("epoch_s") < end_s) for rows in (views, purchases))
+    starts = stage(views.groupBy("user_id").agg(F.min("epoch_s").alias("first_s")), "first_views")
+    later = spread_join(purchases.select("user_id", "epoch_s"), starts, ["user_id"], "left")
+    stop_s = F.coalesce("purchase_s", F.lit(end_s))
+    durations = (
+        union_all([starts, later.filter(F.col("epoch_s") > F.col("first_s"))])
+        .groupBy("user_id", "first_s")
+        .agg(F.min("epoch_s").alias("purchase_s"))
+        .groupBy(slot(seconds_between("first_s", stop_s), HOUR).alias("hours"))
+        .agg(F.count("*").alias("users"), F.count("purchase_s").alias("buyers"))
+    )
+    durations = stage(durations.withColumn("everyone", F.lit(True)), "durations")
+    users, buyers, at_risk = F.col("users"), F.col("buyers"), F.col("at_risk")
+    risks = over_earlier_rows(durations, ["everyone"], ["hours"], gone=total(users))
+    risks = risks.withColumn("at_risk", durations.agg(F.sum(users)).scalar() - or_zero("gone"))
+    # Only the longest duration can have no survivor, so no later row needs its logarithm.
+    surviving = F.when(buyers < at_risk, F.log1p(-buyers / at_risk))
+    risks = stage(risks, "risks")
+    curve = over_earlier_rows(risks, ["everyone"], ["hours"], before=total(surviving))
+    share = F.coalesce(1 - F.exp(or_zero("before") + surviving), F.lit(1.0))
+    return curve.select(
+        "hours", at_risk, buyers, (users - buyers).alias("censored"), share.alias("bought_share")
+    )

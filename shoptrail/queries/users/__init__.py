@@ -1,10 +1,14 @@
 """The users: profiles, visits, return rates and shared ids."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import users
 from shoptrail.queries.shop import Shop
 
+OBSERVED_UNTIL = datetime(2025, 6, 2, tzinfo=timezone.utc)
+
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's activity, favourite page, time to purchase and time between purchases."""
@@ -30,3 +34,9 @@ def shared_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of user ids that shared session ids connect, directly or over chains."""
     return users.linked_user_groups(Shop(spark, data_dir).views)
+
+
+def first_purchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users take from their first visit to a purchase, counting those yet to buy."""
+    shop = Shop(spark, data_dir)
+    return users.first_purchase_survival(shop.views, shop.purchases, OBSERVED_UNTIL)
