@@ -4,11 +4,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.analytics import charts, predictions, robots, segments
+from shoptrail.analytics import charts, forecast, predictions, robots, segments
 from shoptrail.queries.shop import Shop
 
 # Sessions that start before this train the models, and the others are scored.
 TRAINING_CUTOFF = datetime(2025, 5, 12, tzinfo=timezone.utc)
+FORECAST_FROM = datetime(2025, 5, 26, tzinfo=timezone.utc)
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,11 @@ def next_page_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.next_page(Shop(spark, data_dir).views, TRAINING_CUTOFF)
 
 
+def page_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's hourly views in the last week, beside a forecast from the weeks before."""
+    return forecast.hourly_forecast(Shop(spark, data_dir).views, FORECAST_FROM)
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of users, by the mix of pages that they view."""
     return segments.user_segments(Shop(spark, data_dir).views)

@@ -9,11 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shoptrail.analytics import predictions, robots, segments
-from shoptrail.functions.clock import DAY
+from shoptrail.analytics import forecast, predictions, robots, segments
+from shoptrail.functions.clock import DAY, HOUR
 from shoptrail.operators.sessions import session_facts
-from shoptrail.queries import models
-from shoptrail.queries.models import TRAINING_CUTOFF
+from shoptrail.queries import dashboard, models
+from shoptrail.queries.models import FORECAST_FROM, TRAINING_CUTOFF
 from shoptrail.schemas import PURCHASES, VIEWS
 from tests import brute_force
 from tests.helpers import frame, tuples, write_archive
@@ -218,3 +218,44 @@ def test_page_figures_leave_the_robots_out(spark, tmp_path):
     people = Counter(page for _, page in {(user, page) for user, *_, page in views if user != "U1"})
     found = tuples(models.page_metrics_without_robots(spark, archive))
     assert sorted(found) == sorted((page, users, users, 0) for page, users in people.items())
+
+
+@pytest.mark.parametrize("archive", ["small", "medium"])
+def test_the_sample_crawler_is_flagged_and_hardly_anyone_else(spark, archives, archive):
+    scores = models.robot_session_scores(spark, archives[archive]).collect()
+    flagged = {(row.user_id, row.session_id) for row in scores if row.is_robot}
+    assert ("U0", "S0") in flagged and len(flagged) <= 0.003 * len(scores)
+    with_robots = tuples(dashboard.page_metrics(spark, archives[archive]))
+    assert tuples(models.page_metrics_without_robots(spark, archives[archive])) != with_robots
+
+
+FORECAST_S = int(FORECAST_FROM.timestamp())
+
+
+@pytest.mark.parametrize("archive", ["small", "medium"])
+def test_the_forecast_beats_the_mean_of_four_weeks(spark, archives, archive):
+    views, _ = brute_force.clean_sessions(archives[archive])
+    counts = Counter(
+        (int(re.search("[0-9]+", page)[0]), time // HOUR * HOUR)
+        for session in views.values()
+        for time, page in session
+    )
+    rows = sorted(tuples(models.page_traffic_forecast(spark, archives[archive])))
+    cells = [(page, FORECAST_S + hour * HOUR) for page in range(1, 11) for hour in range(168)]
+    assert [row[:3] for row in rows] == [(*cell, counts[cell]) for cell in cells]
+    plain = [mean(counts[page, time - 7 * DAY * n] for n in range(1, 5)) for page, time in cells]
+    plain_error = mean(abs(guess - counts[cell]) for guess, cell in zip(plain, cells))
+    assert mean(abs(guess - true) for *_, true, guess in rows) <= plain_error
+
+
+def test_a_weekly_pattern_is_forecast_exactly_and_later_views_play_no_part(spark):
+    weekly = [(5 * HOUR, "PAGE1"), (5 * HOUR + 1, "PAGE01"), (3 * DAY, "PAGE7")]
+    mondays = [FORECAST_S - 7 * DAY * weeks for weeks in range(1, 7)]
+    views = [("U1", "S1", monday + time, page) for monday in mondays for time, page in weekly]
+    views += [("U1", "S1", FORECAST_S + second, "PAGE2") for second in range(50)]
+    rows = tuples(forecast.hourly_forecast(frame(spark, views, VIEWS.schema), FORECAST_FROM))
+    assert sorted(row for row in rows if row[2] or row[3]) == [
+        (1, FORECAST_S + 5 * HOUR, 0, 2.0),
+        (2, FORECAST_S, 50, 0.0),
+        (7, FORECAST_S + 3 * DAY, 0, 1.0),
+    ]
