@@ -3,22 +3,25 @@
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
+from collections import Counter
 from collections.abc import Callable, Sequence
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.cleaning import clean
 from shoptrail.operators.constraints import violation_counts
-from shoptrail.plans import browsing, dashboard, load, publish
+from shoptrail.plans import browsing, dashboard, load, merging, publish, retention
+from shoptrail.plans.history import History
 from shoptrail.queries import all_queries
-from shoptrail.schemas import PURCHASES, TARGETS, USER_BROWSING, VIEWS, Feed
+from shoptrail.schemas import PURCHASES, TARGETS, USER_BROWSING, VIEWS, Feed, TableSpec
 from shoptrail.session import build_session
 from shoptrail.settings import DatabaseSettings
 from shoptrail.sources.csv_files import read_feed_csv
 from shoptrail.sources.database import Database
 from shoptrail.sources.scratch import release_scratch, stage
 from shoptrail.sources.tables import Table, Warehouse
-from shoptrail.streaming.jobs import JOBS
+from shoptrail.streaming.jobs import COMPACTIONS, JOBS
 from shoptrail.streaming.runtime import Streams, run_to_end
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -55,15 +58,32 @@ def _browsing_table(spark: SparkSession, args: Namespace) -> Table:
     return warehouse.table(USER_BROWSING)
 
 
+def _report(name: str, counts: Counter[str]) -> None:
+    actions = (f"{counts[action]} {action}" for action in ("inserted", "updated", "deleted"))
+    print(f"{name}: {', '.join(actions)}")
+
+
+def _sync_tables(warehouse: Warehouse, database: Database, specs: Sequence[TableSpec]) -> None:
+    for spec, changes in publish.sync_tables(warehouse, database, specs).items():
+        counts = Counter(dict(changes.groupBy("action").count().collect()))
+        _report(f"database table {database.table_name(spec)}", counts)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a delivery into the six target tables. Safe to repeat after a stop."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, database = Warehouse(spark, args.warehouse), args.sync and _database(spark)
     changes = load.load_delivery(warehouse, _raw_feeds(spark, args), args.delivery)
     for spec, counts in changes.items():
-        actions = (f"{counts[action]} {action}" for action in ("inserted", "updated", "deleted"))
-        print(f"{spec.name}: {', '.join(actions)}")
+        _report(spec.name, counts)
     if not changes:
         print(f"Delivery {args.delivery} is loaded already.")
+    if database:
+        _sync_tables(warehouse, database, TARGETS)
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> None:
+    """Write the six target tables anew from all events, keeping no history."""
+    load.rebuild(Warehouse(spark, args.warehouse), _raw_feeds(spark, args))
 
 
 def _load_checked(spark: SparkSession, args: Namespace) -> None:
@@ -95,6 +115,30 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
         print(f"{database.table_name(spec)}: {added} rows added")
 
 
+def _sync(spark: SparkSession, args: Namespace) -> None:
+    """Pass the inserts, updates and deletes since the last sync on to the database."""
+    specs = [_TARGETS[name] for name in args.tables]
+    _sync_tables(Warehouse(spark, args.warehouse), _database(spark), specs)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the sessions that ended before a date into another warehouse."""
+    live, archive = Warehouse(spark, args.warehouse), Warehouse(spark, args.into)
+    before = datetime.combine(args.before, time(), timezone.utc)
+    for spec, rows in retention.archive_sessions(live, archive, before).items():
+        print(f"{spec.name}: {rows} rows moved")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold what deliveries and streams have appended. Run it while neither is running."""
+    warehouse = Warehouse(spark, args.warehouse)
+    History(warehouse).compact()
+    for spec in TARGETS:
+        merging.compact(warehouse.table(spec))
+    for compact in COMPACTIONS:
+        compact(warehouse)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write target tables as sorted CSV files, each to a new folder under the output."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -154,9 +198,12 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("load", _load, views, purchases, warehouse).add_argument(
+    loading = add("load", _load, views, purchases, warehouse)
+    loading.add_argument(
         "--delivery", required=True, help="a name for these files; each name is loaded only once"
     )
+    loading.add_argument("--sync", action="store_true", help="then bring the database up to date")
+    add("rebuild", _rebuild, views, purchases, warehouse)
     add("load-checked", _load_checked, views, purchases, warehouse)
     add("check", _check, warehouse, tables)
     add("dashboard", _dashboard, warehouse).add_argument(
@@ -165,6 +212,11 @@ def _parser() -> ArgumentParser:
     add("publish", _publish, warehouse, tables).add_argument(
         "--replace", action="store_true", help="replace the tables' rows instead of adding to them"
     )
+    add("sync", _sync, warehouse, tables)
+    archiving = add("archive", _archive, warehouse)
+    archiving.add_argument("--before", required=True, type=date.fromisoformat, help="a UTC date")
+    archiving.add_argument("--into", required=True, help="the folder of the archived tables")
+    add("compact", _compact, warehouse)
     add("export", _export, warehouse, tables).add_argument("--output", required=True)
     add("adopt-browsing", _adopt_browsing, warehouse).add_argument("--source", required=True)
     add("update-browsing", _update_browsing, views, warehouse).add_argument(

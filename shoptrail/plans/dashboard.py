@@ -38,7 +38,10 @@ def refresh(source: Warehouse | Database, output: Warehouse) -> dict[str, int]:
     """Rewrite the data of every chart from the source's tables. Returns each one's row count."""
 
     def publish(results: dict[TableSpec, DataFrame]) -> dict[TableSpec, int]:
-        return for_each(output.spark, results, lambda one: output.table(one).overwrite(results[one]))
+        def write(spec: TableSpec) -> int:
+            return output.table(spec).overwrite(results[spec])
+
+        return for_each(output.spark, results, write)
 
     browsing = source.read(schemas.USER_BROWSING)
     ends = source.read(schemas.END_TRANSACTIONS)

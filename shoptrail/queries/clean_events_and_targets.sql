@@ -105,6 +105,15 @@ target_rows AS (
         SELECT 'end_transactions' AS table_name, *, round(seconds / 60, 2) AS minutes FROM endings
     )
 ),
+constrained_rows AS (
+    SELECT * FROM target_rows
+    WHERE greatest(length(user_id), length(session_id), length(page)) <= 50
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name, user_id, session_id,
+            coalesce(browse_timestamp, transaction_timestamp)
+        ORDER BY transaction_timestamp
+    ) = 1
+),
 csv_lines AS (
     SELECT *, trim(line_text) = '' AS blank
     FROM (

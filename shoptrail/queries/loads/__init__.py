@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import utc_date
 from shoptrail.functions.columns import union_all
 from shoptrail.operators import targets
-from shoptrail.plans import load, publish
+from shoptrail.plans import load, publish, retention
 from shoptrail.plans.concurrency import for_each
 from shoptrail.queries.shop import Shop
 from shoptrail.schemas import (
@@ -19,13 +19,16 @@ from shoptrail.schemas import (
     SESSION,
     TARGETS,
     USER_TOTAL_JOURNEY,
+    Feed,
 )
 from shoptrail.settings import DatabaseSettings, ObjectStoreSettings, configure_object_store
 from shoptrail.sources.csv_files import read_csv_feeds
 from shoptrail.sources.database import Database, embedded_database
 from shoptrail.sources.scratch import scratch_path
+from shoptrail.sources.tables import Warehouse
 
 SECOND_DELIVERY_FROM = datetime(2025, 5, 26, tzinfo=timezone.utc)
+RETAINED_FROM = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
 
 def _for_every_table(counts: DataFrame) -> DataFrame:
@@ -35,13 +38,28 @@ def _for_every_table(counts: DataFrame) -> DataFrame:
     return tables.join(counts, "table_name", "left").fillna(0)
 
 
+def _database(spark: SparkSession) -> Database:
+    return Database(spark, DatabaseSettings.from_environment() or embedded_database(spark))
+
+
+def _loaded_from_csv(shop: Shop) -> Warehouse:
+    configure_object_store(shop.spark, ObjectStoreSettings.from_environment())
+    paths = for_each(shop.spark, FEEDS, shop.land_csv)
+    load.load_delivery(shop.warehouse, read_csv_feeds(shop.spark, paths), delivery="archive")
+    return shop.warehouse
+
+
+def _two_deliveries(shop: Shop) -> list[dict[Feed, DataFrame]]:
+    is_second = F.col("received_s") >= int(SECOND_DELIVERY_FROM.timestamp())
+    return [
+        {feed: rows.filter(part) for feed, rows in shop.raw_feeds.items()}
+        for part in (~is_second, is_second)
+    ]
+
+
 def shop_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds' CSV files as ``shoptrail load`` does, and return the six tables' rows."""
-    configure_object_store(spark, ObjectStoreSettings.from_environment())
-    shop = Shop(spark, data_dir)
-    paths = for_each(spark, FEEDS, shop.land_csv)
-    load.load_delivery(shop.warehouse, read_csv_feeds(spark, paths), delivery="archive")
-    return load.read_targets(shop.warehouse)
+    return load.read_targets(_loaded_from_csv(Shop(spark, data_dir)))
 
 
 def shop_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +97,7 @@ def shop_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a first delivery, merge a second one twice, and count the changes to each table."""
     shop = Shop(spark, data_dir)
-    is_second = F.col("received_s") >= int(SECOND_DELIVERY_FROM.timestamp())
-    first, second = (
-        {feed: rows.filter(part) for feed, rows in shop.raw_feeds.items()}
-        for part in (~is_second, is_second)
-    )
+    first, second = _two_deliveries(shop)
     load.load_delivery(shop.warehouse, first, "first")
     changes = load.load_delivery(shop.warehouse, second, "second")
     load.load_delivery(shop.warehouse, second, "second")
@@ -110,7 +124,55 @@ def export_journeys_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish ``end_transactions`` to the configured or else an embedded database; read it back."""
     shop = Shop(spark, data_dir)
-    database = Database(spark, DatabaseSettings.from_environment() or embedded_database(spark))
+    database = _database(spark)
     rows = targets.end_transactions(shop.sessions)
     publish.publish_table(END_TRANSACTIONS, rows, database, shop.warehouse)
     return database.read(END_TRANSACTIONS)
+
+
+def shop_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from the CSV files to six database tables as ``shoptrail load --sync`` does; read them."""
+    database = _database(spark)
+    publish.sync_tables(_loaded_from_csv(Shop(spark, data_dir)), database)
+    return load.read_targets(database)
+
+
+def shop_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass two deliveries on to the database, the second twice, and list the rows it changed."""
+    shop, database = Shop(spark, data_dir), _database(spark)
+    first, second = _two_deliveries(shop)
+
+    def deliver(name: str, raw: dict[Feed, DataFrame]) -> DataFrame:
+        load.load_delivery(shop.warehouse, raw, name)
+        changes = publish.sync_tables(shop.warehouse, database)
+        return union_all(targets.in_common_layout(*table, "action") for table in changes.items())
+
+    deliver("first", first)
+    changes = deliver("second", second).union(deliver("second", second))
+    names = {"inserted": "insert", "updated": "update", "deleted": "delete"}
+    changes = changes.replace(names, subset="action").withColumnRenamed("action", "change_type")
+    return changes.select("table_name", "change_type", *changes.columns[1:-1])
+
+
+def shop_archive_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the sessions that ended before April into an archive, twice, and sum up both tiers."""
+    shop = Shop(spark, data_dir)
+    tiers = {"live": shop.warehouse, "archive": Warehouse(spark, scratch_path(spark, "archive"))}
+    load.rebuild(shop.warehouse, shop.raw_feeds)
+    for _ in range(2):
+        retention.archive_sessions(**tiers, before=RETAINED_FROM)
+
+    time = F.unix_seconds(F.coalesce("browse_timestamp", "transaction_timestamp"))
+    ends = F.struct(F.min(time).alias("first_epoch_s"), F.max(time).alias("last_epoch_s"))
+
+    def summary(tier: str) -> DataFrame:
+        tables = load.read_targets(tiers[tier]).groupBy("table_name")
+        counts = tables.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(*SESSION).alias("sessions"),
+            ends.alias("ends"),
+        )
+        figures = F.lit(tier).alias("tier"), "row_count", "sessions", "ends.*"
+        return _for_every_table(counts).select("table_name", *figures)
+
+    return union_all(map(summary, tiers))

@@ -20,3 +20,5 @@ JOBS: dict[str, Job] = {
     "purchase-links": purchase_links.start,
     "abandoned-visits": abandoned_visits.start,
 }
+# What folds the tables of the jobs that only append.
+COMPACTIONS = (browsing.compact, journeys.compact)

@@ -1,7 +1,7 @@
 """Building test input and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.plans.load import load_delivery
 from shoptrail.schemas import PURCHASES, USER_BROWSING, VIEWS
 
 CSV_LINES = "file_name string, line_no bigint, line_text string"
@@ -42,6 +43,15 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def feeds(spark, views: list[tuple], purchases: list[tuple]) -> dict:
+    given = {VIEWS: views, PURCHASES: purchases}
+    return {feed: frame(spark, rows, feed.schema) for feed, rows in given.items()}
+
+
+def deliver(warehouse, name: str, views: list[tuple], purchases: list[tuple]):
+    return load_delivery(warehouse, feeds(warehouse.spark, views, purchases), name)
+
+
 def write_archive(folder: Path, **tables: list[tuple]) -> str:
     """An archive with the given tables; the others are empty."""
     folder.mkdir()
@@ -58,6 +68,22 @@ def run_sql(statement: str, archive: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def executed_plans(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The description of each step in the final plans of all that a job executes."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_execution()
+    job()
+    numbers = range(before + 1, last_execution() + 1)
+    graphs = (store.planGraph(number) for number in numbers if store.execution(number).isDefined())
+    return [node.desc() for graph in graphs for node in as_list(graph.allNodes())]
+
+
 def _values(column: pa.ChunkedArray) -> list:
     is_time = pa.types.is_timestamp(column.type)
     return (column.cast(pa.timestamp("s")).cast(pa.int64()) if is_time else column).to_pylist()

@@ -2,34 +2,38 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 import pytest
 
 from shoptrail.functions.clock import DAY
 from shoptrail.plans import browsing
-from shoptrail.plans.load import load_checked, load_delivery, read_targets
+from shoptrail.plans.history import PURCHASE_HISTORY, SESSION_DAYS, VIEW_HISTORY, History
+from shoptrail.plans.load import load_checked, read_targets, rebuild
+from shoptrail.plans.retention import archive_sessions
 from shoptrail.queries import with_definitions
-from shoptrail.schemas import PURCHASES, TARGETS, USER_BROWSING, USER_TOTAL_JOURNEY, VIEWS
-from shoptrail.sources.tables import Table
-from tests.helpers import assert_same_rows, bag, frame, run_sql, tuples, write_archive
+from shoptrail.schemas import SESSION, TARGETS, USER_BROWSING, USER_TOTAL_JOURNEY, VIEWS
+from shoptrail.sources.tables import Table, Warehouse
+from tests.helpers import (
+    assert_same_rows,
+    bag,
+    deliver,
+    feeds,
+    frame,
+    run_sql,
+    tuples,
+    write_archive,
+)
 from tests.samples import T0, at, random_events
 
 
-def deliver(warehouse, name: str, views: list[tuple], purchases: list[tuple]):
-    raw = {
-        feed: frame(warehouse.spark, rows, feed.schema)
-        for feed, rows in ((VIEWS, views), (PURCHASES, purchases))
-    }
-    return load_delivery(warehouse, raw, name)
-
-
 @contextmanager
-def stopping_at(table_name: str):
-    """Expect the load to stop where it would write the named table."""
+def stopping_at(table_name: str, warehouse: Warehouse):
+    """Expect the job to stop where it would write the named table."""
     write_files = Table._write_files
 
     def write_or_stop(table, *arguments):
-        if table.spec.name == table_name:
+        if table.path == f"{warehouse.root}/{table_name}":
             raise ConnectionError(table_name)
         return write_files(table, *arguments)
 
@@ -52,7 +56,7 @@ def test_deliveries_add_up_to_one_full_load(warehouse, tmp_path, steps):
     for number, stop in steps:
         delivery = f"part {number}", views[number::3], purchases[number::3]
         if stop:
-            with stopping_at(stop):
+            with stopping_at(stop, warehouse):
                 deliver(warehouse, *delivery)
         else:
             deliver(warehouse, *delivery)
@@ -81,6 +85,58 @@ def test_a_late_row_rewrites_only_its_own_day(warehouse):
         assert [path[-10:] for path in folders - set(table.folders())] == ["2025-05-06"]
 
 
+def test_a_one_session_delivery_reads_few_of_the_stored_files(warehouse, tmp_path, monkeypatch):
+    views, purchases = random_events(seed=15, sessions=300)
+    views += at(("u1", "s1", 0, "page1"))
+    purchases += at(("u1", "s1", 90, "a"))
+    deliver(warehouse, "first", views, purchases)
+    specs = (*TARGETS, VIEW_HISTORY, PURCHASE_HISTORY, SESSION_DAYS)
+    stored = {spec: set(warehouse.read(spec).inputFiles()) for spec in specs}
+
+    def noting_files(table, *arguments, **named):
+        rows = read(table, *arguments, **named)
+        files_read.update(rows.inputFiles())
+        return rows
+
+    read, files_read, late = Table.read, set(), at(("u1", "s1", 60, "page2"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", noting_files)
+        deliver(warehouse, "late", late, [])
+    assert all(len(files & files_read) <= 1 < len(files) for files in stored.values())
+    assert sum(map(len, stored.values())) > 100
+
+    History(warehouse).compact()
+    days = warehouse.read(SESSION_DAYS)
+    assert days.count() == days.select(*SESSION, "day_s").distinct().count()
+    last = at(("u1", "s1", 30, "b"))
+    deliver(warehouse, "last", [], last)
+    archive = write_archive(tmp_path / "all", page_views=views + late, purchases=purchases + last)
+    expected = run_sql(with_definitions("SELECT * FROM target_rows"), archive)
+    assert_same_rows(tuples(read_targets(warehouse)), tuples(expected))
+
+
+def test_times_that_no_timestamp_holds_stay_in_the_history(warehouse):
+    views = [("U1", "S1", T0 * 10**6 + step, "PAGE1") for step in range(3)]
+    deliver(warehouse, "first", views[:2], [])
+    deliver(warehouse, "second", views[2:], [])
+    assert warehouse.read(USER_BROWSING).isEmpty()
+    assert sorted(tuples(warehouse.read(VIEW_HISTORY))) == views
+
+
+def test_archiving_that_stops_halfway_loses_and_doubles_nothing(spark, warehouse, tmp_path):
+    views, purchases = random_events(seed=16, sessions=60)
+    rebuild(warehouse, feeds(spark, views, purchases))
+    whole, archive = bag(read_targets(warehouse)), Warehouse(spark, str(tmp_path / "archived"))
+    before = datetime.fromtimestamp(T0 + 14 * DAY, timezone.utc)
+    with stopping_at("user_total_journey", warehouse):
+        archive_sessions(warehouse, archive, before)
+    archive_sessions(warehouse, archive, before)
+    assert set(archive_sessions(warehouse, archive, before).values()) == {0}
+    live, archived = bag(read_targets(warehouse)), bag(read_targets(archive))
+    assert live and archived and live + archived == whole
+    assert not {row[1:3] for row in live} & {row[1:3] for row in archived}
+
+
 def test_a_delivery_refuses_tables_that_have_no_history(warehouse):
     table = warehouse.table(USER_BROWSING)
     table.append(table.read(), "some other job")
