@@ -24,8 +24,8 @@ def spread_join(
 
     Adaptive execution sees only input sizes and misses a key whose output explodes. Here one side
     of a heavy key is dealt out over salts and the other repeated for each. A row's salt is a hash
-    of its values, so a retried task sends it to the same place. ``salt_by`` limits that hash to some
-    columns of the left side, so that the others can still be pruned.
+    of its values, so a retried task sends it to the same place. ``salt_by`` limits that hash to
+    some columns of the left side, so that the others can still be pruned.
 
     Finding the heavy keys reads the inputs once more. To save that where ``right`` has one row per
     key, name as ``left_rows`` its column that tells about how many left rows have the key.

@@ -169,7 +169,8 @@ class Table:
             for write in earlier
         )
         needed = [w for w in writes if w.parts or w.run_id and not (w.is_batch and new.is_batch)]
-        self._commits.publish_text(f"{version + 1}.json", json.dumps([*map(asdict, needed + [new])]))
+        listed = [asdict(write) for write in (*needed, new)]
+        self._commits.publish_text(f"{version + 1}.json", json.dumps(listed))
         return new.rows
 
     def _write_files(self, rows: DataFrame, run_id: str | None) -> _Write:

@@ -46,4 +46,6 @@ def compact(warehouse: Warehouse) -> None:
 
 
 def _fold(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*EVENT_KEY).agg(F.min("page").alias("page"), F.sum("copies").alias("copies"))
+    return rows.groupBy(*EVENT_KEY).agg(
+        F.min("page").alias("page"), F.sum("copies").alias("copies")
+    )

@@ -3,11 +3,13 @@
 Two queries keep keyed state, so a batch costs only as much as the sessions in it. The first holds
 the distinct events of each session and day, which splits a crawler, and sums up every day that
 changes. The second holds each session's latest sums and appends a new revision of its journey;
-a revision without an end page deletes it. ``read`` shows the last ones, and ``compact`` drops the rest.
+a revision without an end page deletes it. ``read`` shows the last ones, and ``compact`` drops the
+rest.
 """
 
 from collections.abc import Iterator
 from dataclasses import replace
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,9 +43,9 @@ def start(streams: Streams) -> list[StreamingQuery]:
 
     def revise(batch: DataFrame, run_id: str) -> None:
         with Scratch(streams.spark) as scratch:
-            days = scratch.stage(batch, "days").withColumn("facts", F.from_json("facts", _DAY_FACTS))
+            days = batch.withColumn("facts", F.from_json("facts", _DAY_FACTS))
             sessions = combine_view_facts(
-                days.select(*SESSION, "facts.*"),
+                scratch.stage(days, "days").select(*SESSION, "facts.*"),
                 F.sum("purchases").alias("purchases"),
                 F.min("purchase_s").alias("purchase_s"),
                 F.min_by("txn_type", "purchase_s").alias("txn_type"),
@@ -121,10 +123,10 @@ def _remember_days(
     """Replace a session's changed days, and give all its days if it ever sent a purchase."""
     days, facts, has_bought = state.getOption or ([], [], False)
     latest = dict(zip(days, facts))
-    rows = (row for some in changes for row in zip(some.batch, some.day, some.facts, some.has_bought))
-    for _, day, own_facts, bought in sorted(rows):
+    rows = (zip(some["batch"], some["day"], some["facts"], some["has_bought"]) for some in changes)
+    for _, day, own_facts, bought in sorted(chain.from_iterable(rows)):
         latest[day] = own_facts
         has_bought |= bought
     state.update((list(latest), list(latest.values()), has_bought))
     if has_bought:
-        yield pd.DataFrame([(*session, one) for one in latest.values()], columns=[*SESSION, "facts"])
+        yield pd.DataFrame({**dict(zip(SESSION, session)), "facts": list(latest.values())})

@@ -118,8 +118,9 @@ class Streams:
         """Run an aggregation as a query of its own; return it and the stream of its changed rows.
 
         Spark allows no further stateful step behind an aggregation that reports changes at once. So
-        each batch, numbered in the column ``batch``, is moved whole into a folder that another query
-        can read. Without an ``interval``, this waits until all that is there has been handed on.
+        each batch, numbered in the column ``batch``, is moved whole into a folder that another
+        query can read. Without an ``interval``, this waits until all that is there has been handed
+        on.
         """
         folder = self._path(f"_streams/{name}_batches")
         batches = Folder(self.spark, folder)

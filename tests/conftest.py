@@ -31,11 +31,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def archives(tmp_path_factory) -> dict[str, str]:
-    """Archive folders by name: two of the shared data sets and two that the tests build."""
+    """Archive folders by name: three of the shared data sets and two that the tests build."""
     shared, folder = Path(os.environ["TEST_DATA_DIR"]), tmp_path_factory.mktemp("archives")
     return {
         "small": str(shared / "sf0.001"),
         "medium": str(shared / "sf0.01"),
+        "odd": str(shared / "odd"),
         "awkward": write_archive(folder / "awkward", **samples.awkward_tables()),
         "empty": write_archive(folder / "empty"),
     }

@@ -13,7 +13,9 @@ MICROSECONDS = T0 * 10**6
 TIMES = [MICROSECONDS, 10**15, -(10**15), 2**62 + 1, 2**63 - 121, -(2**63)]
 # Each session sees two pages a second apart, the first of them twice, and buys after two minutes.
 STEPS = [(0, "page1"), (0, "page1"), (1, "page2")]
-VIEWS = [(f"u{n}", "s1", time + step, page, T0) for n, time in enumerate(TIMES) for step, page in STEPS]
+VIEWS = [
+    (f"u{n}", "s1", time + step, page, T0) for n, time in enumerate(TIMES) for step, page in STEPS
+]
 PURCHASES = [(f"u{n}", "s1", time + 120, "a", T0) for n, time in enumerate(TIMES)]
 
 

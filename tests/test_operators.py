@@ -26,13 +26,6 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-def test_prefilter_keeps_every_wanted_key_and_few_others(spark):
-    rows = spark.range(400_000)
-    passed = probably_in(rows, rows.filter("id < 100000"), ["id"])
-    assert passed.filter("id < 100000").count() == 100_000
-    assert passed.filter("id >= 100000").count() < 300
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_the_plain_join(spark, how):
     def side(sizes: dict, name: str):

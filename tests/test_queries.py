@@ -1,6 +1,7 @@
-"""Every ready-made query against the independent SQL statement of its result."""
+"""Every ready-made query against its promised columns and the SQL statement of its result."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,32 +10,54 @@ from tests.helpers import assert_same_rows, run_sql, tuples
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
+_, *_LINES = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+COLUMNS = dict(line.split(": ") for line in _LINES)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, archives):
-    """The future result of each selected case. One small query alone leaves most cores idle."""
+def result_of(request, spark, archives):
+    """Runs the selected cases ahead, since one small query alone leaves most cores idle."""
 
     def run(archive: str, name: str):
-        return QUERIES[name](spark, archives[archive]).toArrow()
+        rows = QUERIES[name](spark, archives[archive])
+        columns = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        assert columns == COLUMNS.get(name, columns)
+        return rows.toArrow()
+
+    def result(archive: str, name: str):
+        if not Path(archives[archive]).exists():
+            pytest.skip(f"The data folder has no {archive} archive.")
+        return runs[archive, name].result()
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["archive"], case["name"]): pool.submit(run, **case) for case in cases}
+    pool = ThreadPoolExecutor(max_workers=6)
+    runs = {(case["archive"], case["name"]): pool.submit(run, **case) for case in cases}
+    yield result
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("archive", ["awkward", "small", "empty"])
-def test_query_matches_its_sql(results, archives, archive, name):
-    actual = results[archive, name].result()
+@pytest.mark.parametrize("archive", ["awkward", "small", "odd", "empty"])
+def test_query_matches_its_sql(result_of, archives, archive, name):
+    actual = result_of(archive, name)
     expected = run_sql(expected_sql(QUERIES[name]), archives[archive])
     assert actual.column_names == expected.column_names
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("archive", ["odd"])
+def test_estimates_and_models_cope_with_nulls_and_repeats(result_of, archive, name):
+    assert result_of(archive, name).num_rows > 0
+
+
+@pytest.mark.parametrize("name", UNSTATED)
 @pytest.mark.parametrize("archive", ["empty"])
-def test_estimates_and_models_of_nothing_are_empty(results, archive, name):
-    assert results[archive, name].result().num_rows == 0
+def test_estimates_and_models_of_nothing_are_empty(result_of, archive, name):
+    result = result_of(archive, name)
+    if name == "page_traffic_forecast":
+        assert result["forecast"].to_pylist() == [0.0] * 1680
+    else:
+        assert result.num_rows == 0

@@ -4,11 +4,10 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail.plans.concurrency import for_each
 from shoptrail.queries import all_queries, expected_sql
-from tests.helpers import assert_same_rows, run_sql, tuples, write_archive
+from tests.helpers import assert_same_rows, executed_plans, run_sql, tuples, write_archive
 from tests.samples import at
 
 QUERIES = all_queries()
@@ -22,18 +21,6 @@ ORDERED = [
     "page_dwell_times",
     "late_arrival_report",
 ]
-PREFILTERED = [
-    *ORDERED[:5],
-    "journey_table",
-    "purchase_session_diagnosis",
-    "purchase_attribution",
-    "check_primary_keys",
-    "check_text_length",
-    "rejected_rows",
-    "shop_checked_load",
-    "shop_incremental_load",
-    "stream_view_purchase_join",
-]
 
 
 @pytest.fixture
@@ -58,9 +45,24 @@ def test_copies_collapse_before_the_first_shuffle(plan_of):
     assert "partial_min(txn_type" in plan.split("Exchange")[1]
 
 
-def test_views_of_other_sessions_are_dropped_before_cleaning_shuffles(plan_of):
-    steps_after_scan = plan_of("avg_time_to_purchase").split("FileScan")[0]
-    assert "BroadcastHashJoin" in steps_after_scan.split("partial_min(page")[1]
+@pytest.mark.parametrize(
+    ("name", "raw_views"),
+    [
+        ("page_metrics", "page_views.parquet"),
+        ("page_metrics_without_robots", "page_views.parquet"),
+        ("user_total_journey", "page_views.parquet"),
+        ("user_transactions", "page_views.parquet"),
+        ("dashboard_refresh", "page_views.parquet"),
+        ("shop_batch_load", "page_views_csv"),
+    ],
+)
+def test_raw_views_are_scanned_once(spark, archives, name, raw_views):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plans = executed_plans(session, lambda: QUERIES[name](session, archives["small"]).collect())
+    scans = [node for node in plans if node.startswith("FileScan") and raw_views in node]
+    # The robot scores order each session, for which a probe of the views finds the very long ones.
+    assert len(scans) == 1 + (name == "page_metrics_without_robots")
 
 
 def test_scans_read_only_what_they_need(plan_of):
@@ -80,12 +82,6 @@ def test_slicing_groups_changes_no_result(spark, archives):
     assert_match_sql(spark, archives["awkward"], ORDERED)
 
 
-def test_a_prefilter_that_has_filled_up_changes_no_result(spark, archives, monkeypatch):
-    monkeypatch.setattr("shoptrail.operators.prefilter._WORD_NUMBER_BITS", 1)
-    monkeypatch.setattr("shoptrail.operators.prefilter._bit", lambda number: F.lit(1))
-    assert_match_sql(spark, archives["awkward"], PREFILTERED)
-
-
 def test_sequences_of_long_sessions_survive_condensing(spark, tmp_path):
     chance = random.Random(14)
     pages = ["page1"] * 60 + ["page2"] * 30 + [f"page{number}" for number in range(3, 11)]

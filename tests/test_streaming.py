@@ -10,7 +10,16 @@ from shoptrail.functions.clock import DAY, HOUR
 from shoptrail.plans.concurrency import for_each
 from shoptrail.queries import all_queries, expected_sql
 from shoptrail.schemas import PURCHASES, VIEWS
-from shoptrail.streaming import abandoned_visits, browsing, csv_ingest, hourly_views, page_totals
+from shoptrail.sources.tables import BATCH_PREFIX
+from shoptrail.streaming import (
+    abandoned_visits,
+    browsing,
+    csv_ingest,
+    hourly_views,
+    journeys,
+    page_totals,
+    purchase_links,
+)
 from shoptrail.streaming.runtime import Streams, run_to_end
 from tests.helpers import assert_same_rows, bag, frame, run_sql, tuples
 from tests.samples import T0, at
@@ -64,12 +73,69 @@ def test_late_rows_replace_and_remove_stored_views_while_the_job_runs(streams):
         query.stop()
 
 
+def test_a_late_view_rewrites_no_stored_day_until_compaction(streams):
+    table = streams.warehouse.table(browsing.LIVE_BROWSING)
+    land(streams, at(*(("u1", "s1", time, "page5") for time in (0, 1, DAY))))
+    run_to_end(browsing.start(streams))
+    folders = set(table.folders())
+    land(streams, at(("u1", "s1", 0, "page4", 40 * DAY)))
+    run_to_end(browsing.start(streams))
+    assert folders < set(table.folders())
+    assert table.read(run_id=f"{BATCH_PREFIX}1").count() == 1
+
+    expected = [(T0, "PAGE4", 2), (T0 + 1, "PAGE5", 1), (T0 + DAY, "PAGE5", 1)]
+    for stored_rows in (4, 3):
+        assert table.read().count() == stored_rows
+        assert sorted(row[2:] for row in tuples(browsing.read(streams.warehouse))) == expected
+        browsing.compact(streams.warehouse)
+
+
+def test_a_journey_is_inserted_updated_and_deleted_from_its_own_state_alone(streams):
+    def after(feed, *rows) -> list[tuple]:
+        land(streams, at(*rows), feed)
+        queries = journeys.start(streams)
+        run_to_end(queries)
+        updated = [query.lastProgress.stateOperators[0].numRowsUpdated for query in queries]
+        assert max(updated) <= len(rows)
+        return [row[4:] for row in tuples(journeys.read(streams.warehouse))]
+
+    others = [(f"u{number}", "s2", 0, "page1") for number in range(50)]
+    assert after(VIEWS, ("u1", "s1", -60, "page1"), ("u1", "s1", 0, "page3"), *others) == []
+    assert after(PURCHASES, ("u1", "s1", 60, "b")) == [("PAGE1", "PAGE3", 2.0, 2)]
+    assert after(VIEWS, ("u1", "s1", 0, "basket", 40 * DAY)) == [("PAGE1", "PAGE1", 2.0, 1)]
+    journeys.compact(streams.warehouse)
+    assert streams.warehouse.read(journeys.LIVE_JOURNEYS).count() == 1
+    assert after(PURCHASES, ("u1", "s1", 60, "ab", 41 * DAY)) == []
+
+
+def test_links_form_once_spread_a_crawler_and_release_their_state(streams):
+    def run():
+        queries = purchase_links.start(streams)
+        run_to_end(queries)
+        return [batch.stateOperators[0] for batch in queries[-1].recentProgress]
+
+    crawled = at(*(("u0", "s0", time, "page1") for time in range(0, DAY, 600)))
+    land(streams, crawled)
+    land(streams, at(("u0", "s0", DAY, "a")), PURCHASES)
+    run()
+    links = streams.appended(purchase_links.PURCHASE_LINKS)
+    per_task = [rows for _, rows in tuples(links.groupBy("_metadata.file_name").count())]
+    assert sum(per_task) == len(crawled) - 1 and max(per_task) < len(crawled) * 0.7
+
+    land(streams, [*crawled, *at(("u1", "s1", 5 * DAY, "page1"))])
+    land(streams, at(("u0", "s0", DAY, "a", 9), ("u2", "s2", 5 * DAY, "a")), PURCHASES)
+    states = run()
+    assert {state.operatorName for state in states} == {"symmetricHashJoin"}
+    assert sum(state.numRowsRemoved for state in states) > len(crawled)
+    assert bag(streams.appended(purchase_links.PURCHASE_LINKS)) == bag(links)
+
+
 def test_totals_count_an_id_once_over_the_batches_of_a_backlog(streams):
     for session in ("s1", "s2", "s1"):
         land(streams, at(("u1", session, 0, "page1"), ("U1", session, 0, "page1")))
     run_to_end(page_totals.start(replace(streams, files_per_batch=1)))
     table = streams.warehouse.table(page_totals.PAGE_TOTALS)
-    assert len(table.runs()) == 3
+    assert table.runs() == {f"{BATCH_PREFIX}2"}
     assert tuples(table.read()) == [("PAGE1", 1, 2, 6)]
 
 
