@@ -12,8 +12,8 @@ from shoptrail.sources.scratch import stage
 
 _WEEK_HOURS = 7 * 24
 _CELL = ["page_number", "hour"]
-# The shares of the smooth forecast in the blend that are tried.
-_BLENDS = [step / 10 for step in range(11)]
+# The blends that are tried: the smooth forecast's share, and whether to give a median count.
+_BLENDS = [(step / 10, as_median) for step in range(11) for as_median in (False, True)]
 
 
 def hourly_forecast(
@@ -37,19 +37,21 @@ def hourly_forecast(
         true = F.col("views")[week]
         return F.struct(mean.alias("mean"), smooth.alias("smooth"), true.alias("true"))
 
-    def blended(week: Column, share: float) -> Column:
-        return (1 - share) * week["mean"] + share * week["smooth"]
+    def blended(week: Column, share: float, as_median: bool) -> Column:
+        """A median has the least absolute error; a Poisson count's is about its mean plus 1/3."""
+        expected = (1 - share) * week["mean"] + share * week["smooth"]
+        return F.floor(expected + 1 / 3).cast("double") if as_median else expected
 
     grid = counts.select(*_CELL, F.array(*map(forecasts, range(history_weeks, weeks + 1))))
     grid = stage(grid.toDF(*_CELL, "weeks"), "forecasts")
     *trials, coming = (F.col("weeks")[number] for number in range(trial_weeks + 1))
-    misses = (sum(F.abs(blended(one, share) - one["true"]) for one in trials) for share in _BLENDS)
+    misses = (sum(F.abs(blended(one, *how) - one["true"]) for one in trials) for how in _BLENDS)
     errors = grid.agg(*map(F.sum, misses)).first()
     return grid.select(
         "page_number",
         to_timestamp(start_s + F.col("hour") * HOUR).alias("hour_start"),
         coming["true"].alias("views"),
-        blended(coming, min(zip(errors, _BLENDS))[1]).alias("forecast"),
+        blended(coming, *min(zip(errors, _BLENDS))[1]).alias("forecast"),
     )
 
 
