@@ -1,6 +1,8 @@
 """The Spark session of the command-line jobs."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +36,14 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where this process did.
+
+    Workers on other machines need it installed or sent with ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[1])
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])

@@ -25,6 +25,7 @@ from shoptrail.operators.sessions import combine_view_facts
 from shoptrail.plans import merging
 from shoptrail.plans.dashboard import JOURNEY_TABLE
 from shoptrail.schemas import FEEDS, PURCHASES, SESSION, VIEWS, Feed
+from shoptrail.session import share_package
 from shoptrail.sources.scratch import Scratch
 from shoptrail.sources.tables import Warehouse
 from shoptrail.streaming.runtime import Streams
@@ -39,6 +40,7 @@ _DAY_FACTS = (
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
+    share_package(streams.spark)
     table = streams.warehouse.table(LIVE_JOURNEYS)
 
     def revise(batch: DataFrame, run_id: str) -> None:
