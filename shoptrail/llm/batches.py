@@ -6,14 +6,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import share_package
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Lower the session's size of Arrow batches, unless one was chosen. No result depends on it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Share the package, and lower the session's size of Arrow batches unless one was chosen.
 
-    Text grows some thirtyfold as NumPy arrays, which is too much for Spark's default.
+    Text grows some thirtyfold as NumPy arrays, which is too much for Spark's default size.
     """
+    share_package(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "3m")
 
@@ -22,7 +25,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
     """Apply a function from a batch of a few megabytes to the result's columns by name."""
-    limit_batches(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(function(batch)) for batch in batches if batch.num_rows)

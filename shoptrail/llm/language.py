@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import flat, limit_batches, map_batches
+from shoptrail.llm.batches import flat, map_batches, prepare_workers
 from shoptrail.llm.expressions import valid_text
 from shoptrail.llm.frames import carry, restore
 
@@ -187,7 +187,7 @@ def identify_languages(
     under a model without languages; ties go to the alphabetically first language. A document is
     rejected if it scores below ``min_score``, as mixed texts and unknown scripts tend to.
     """
-    limit_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<language: string, score: double>")

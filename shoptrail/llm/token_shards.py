@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import as_blobs, limit_batches, offsets_of
+from shoptrail.llm.batches import as_blobs, offsets_of, prepare_workers
 from shoptrail.llm.expressions import valid_text
 from shoptrail.llm.json_tokenizer import JsonTokenizer
 from shoptrail.llm.wavelet import WaveletMatrix
@@ -60,7 +60,7 @@ def write_token_shards(
             )
             written += len(ids)
 
-    limit_batches(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     text = valid_text("text").cast("binary").alias("text")
     (
         documents.select(F.col("doc_id").cast("long"), text)
@@ -99,7 +99,7 @@ class TokenShards:
     """A folder of shards. A position counts the ids of all documents, end ids included, from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
-        limit_batches(spark)
+        prepare_workers(spark)
         self._shards = spark.read.schema(_SHARD).parquet(path)
         # One row for each task that wrote, and no plane is read for it.
         runs = dict(sorted(self._shards.groupBy("run").sum("n_tokens").collect()))
