@@ -1,9 +1,12 @@
 """Telling robots from people by how they browse.
 
-There are no labels, so a session is compared with all the others. Every session weighs the same in
-that comparison; otherwise a crawler with a third of all views would define what is normal.
+Without labels, a session is compared with all the others. Every session weighs the same in that
+comparison; otherwise a crawler with a third of all views would define what is normal. Where robots
+are too many to stand out, a classifier learns the same traits from reviewed sessions.
 """
 
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +47,41 @@ def without_robots(views: DataFrame, purchases: DataFrame) -> DataFrame:
     return spread_join(steps.select(views.columns), robots, SESSION, "left_anti", left_rows="views")
 
 
+def classify_sessions(views: DataFrame, reviews: DataFrame, hold_out_one_in: int = 4) -> DataFrame:
+    """Each session's ``robot_chance``, from a random forest over its length, pace and page order.
+
+    ``reviews`` give sessions a ``verdict`` of robot or person, in any case. The majority is the
+    session's ``reviewed_as``; ties and other verdicts decide nothing. A fixed share of the sessions
+    is ``held_out`` of training, to measure the forest on. With nothing to learn, all chances are 0.
+    """
+    vote = F.when(F.lower("verdict") == "robot", 1).when(F.lower("verdict") == "person", -1)
+    ids = (F.upper(name).alias(name) for name in SESSION)
+    votes = reviews.groupBy(*ids).agg(F.sum(vote).alias("votes"))
+    sessions = _session_traits(_steps(views)).join(votes, list(SESSION), "left")
+    sessions = stage(sessions, "reviewed_sessions").withColumns(
+        {
+            "held_out": F.pmod(F.xxhash64(*SESSION), F.lit(hold_out_one_in)) == 0,
+            "label": F.when(F.col("votes") > 0, 1.0).when(F.col("votes") < 0, 0.0),
+            "features": array_to_vector(F.array(*map(or_zero, _LEAST_DEVIATIONS))),
+        }
+    )
+    training = sessions.filter(~F.col("held_out") & F.col("label").isNotNull())
+    chance = F.lit(0.0)
+    if not training.filter(F.col("label") == 1).isEmpty():
+        forest = RandomForestClassifier(numTrees=30, maxDepth=8, minInstancesPerNode=3, seed=0)
+        sessions = forest.fit(training).transform(sessions)
+        chance = vector_to_array(F.col("probability"))[1]
+    verdict = F.when(F.col("label") == 1, "robot").when(F.col("label") == 0, "person")
+    return sessions.select(
+        *SESSION,
+        "views",
+        verdict.alias("reviewed_as"),
+        "held_out",
+        chance.alias("robot_chance"),
+        (chance >= 0.5).alias("is_robot"),
+    )
+
+
 def _steps(views: DataFrame) -> DataFrame:
     return stage(with_previous_view(views), "steps")
 

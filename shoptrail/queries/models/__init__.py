@@ -5,7 +5,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.analytics import charts, forecast, predictions, robots, segments
+from shoptrail.operators.cleaning import clean
 from shoptrail.queries.shop import Shop
+from shoptrail.schemas import VIEWS
 
 # Sessions that start before this train the models, and the others are scored.
 TRAINING_CUTOFF = datetime(2025, 5, 12, tzinfo=timezone.utc)
@@ -44,6 +46,12 @@ def robot_session_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return robots.robot_scores(shop.views, shop.purchases)
 
 
+def robot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's chance of being a robot's on the storefront that has reviews to learn from."""
+    shop = Shop(spark, data_dir)
+    return robots.classify_sessions(clean(shop.reviewed_views(), VIEWS), shop.session_reviews())
+
+
 def page_metrics_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's three page figures over the sessions that don't score as robots."""
     shop = Shop(spark, data_dir)

@@ -27,5 +27,13 @@ class Archive:
         """The browsing table as earlier loads left it, with no constraint enforced."""
         return self._read("stored_browsing", USER_BROWSING.schema)
 
+    def reviewed_views(self) -> DataFrame:
+        """The raw views of the storefront whose sessions have been reviewed."""
+        return self._read("reviewed_views", VIEWS.collected_schema)
+
+    def session_reviews(self) -> DataFrame:
+        """Verdicts on whether sessions of that storefront are a person's or a robot's."""
+        return self._read("session_reviews", "user_id string, session_id string, verdict string")
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -20,6 +20,8 @@ _ARCHIVE = {
     "view_csv_lines": CSV_LINES,
     "purchase_csv_lines": CSV_LINES,
     "stored_browsing": USER_BROWSING.schema,
+    "reviewed_views": VIEWS.collected_schema,
+    "session_reviews": "user_id string, session_id string, verdict string",
 }
 _TYPES = {
     "string": pa.string(),

@@ -229,6 +229,25 @@ def test_the_sample_crawler_is_flagged_and_hardly_anyone_else(spark, archives, a
     assert tuples(models.page_metrics_without_robots(spark, archives[archive])) != with_robots
 
 
+def test_the_classifier_agrees_with_held_out_reviews(spark, archives):
+    found = models.robot_classifier(spark, archives["medium"])
+    rows = found.filter("held_out AND reviewed_as IS NOT NULL").collect()
+    truth = [row.reviewed_as == "robot" for row in rows]
+    assert len(rows) > 300 and area_under_roc(truth, [row.robot_chance for row in rows]) > 0.9
+    assert mean(row.is_robot == is_robot for row, is_robot in zip(rows, truth)) > 0.92
+
+
+def test_only_a_majority_of_clear_verdicts_labels_a_session(spark):
+    verdicts = {"s1": ["Person", "unsure", None], "s2": ["person", "ROBOT"], None: ["robot"]}
+    reviews = [("u1", session, one) for session, own in verdicts.items() for one in own]
+    found = robots.classify_sessions(
+        frame(spark, [("U1", f"S{number}", 0, "PAGE1") for number in range(1, 5)], VIEWS.schema),
+        frame(spark, reviews, "user_id string, session_id string, verdict string"),
+    )
+    labels = tuples(found.orderBy("session_id").select("reviewed_as", "robot_chance"))
+    assert labels == [("person", 0.0), *[(None, 0.0)] * 3]
+
+
 FORECAST_S = int(FORECAST_FROM.timestamp())
 
 
