@@ -5,6 +5,8 @@ the tables. All but the last return the columns that they were given. Every resu
 cluster's shared folder before the next stage reads it, so a lost executor repeats no earlier stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shoptrail.llm.jaccard import drop_near_duplicates
 from shoptrail.llm.language import fit_language_model, identify_languages
 from shoptrail.llm.queries import multilingual_codec, read_table
 from shoptrail.llm.substrings import remove_repeated_spans
+from shoptrail.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier = Steps(spark)
             docs = earlier.stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
