@@ -5,7 +5,6 @@ import os
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,20 +13,22 @@ from tokenizers import Tokenizer
 
 from shoptrail.llm.batches import as_blobs, as_lists, flat, offsets_of
 
-_PIECES_PER_CALL = 4096
-_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
-_IS_PUNCTUATION = np.isin(np.arange(256), list(b",.;:!?"))
+_PIECES_PER_CALL = 1024
+# A worker remembers the ids of distinct pieces with this many bytes in all.
+_REMEMBERED_BYTES = 12 * 2**20
 
 
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
     """For each byte and the end, whether byte-level pre-tokenising must start a new piece there.
 
-    That is so at a space or line feed after visible ASCII, and at punctuation after a letter.
+    That is so at a space or line feed after visible ASCII, and at a comma or stop after a letter.
     """
-    is_visible = (data > 0x20) & (data < 0x7F)
+    before, at = data[:-1], data[1:]
+    after_visible = (before > 0x20) & (before < 0x7F)
+    after_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = is_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
-    starts[1:-1] |= _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
+    starts[1:-1] = after_visible & ((at == ord(" ")) | (at == ord("\n")))
+    starts[1:-1] |= after_letter & ((at == ord(",")) | (at == ord(".")))
     return starts
 
 
@@ -35,7 +36,7 @@ class JsonTokenizer:
     """The tokenizer in a ``tokenizer.json``. Nothing is added to a text, cut from it or padded.
 
     As in the library, a special token's string inside a text gives that token, unless
-    ``specials_are_text``. For plain byte-level BPE, each distinct word of a batch is encoded once.
+    ``specials_are_text``. For plain byte-level BPE, only words not met before go to the library.
     """
 
     def __init__(self, definition: bytes, specials_are_text: bool = False):
@@ -45,6 +46,8 @@ class JsonTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
+        self._known = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
 
     def __reduce__(self):
         return _shared_tokenizer, self._arguments
@@ -61,12 +64,24 @@ class JsonTokenizer:
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         coded = as_blobs(data, starts).dictionary_encode()
-        ids, offsets = flat(self._encode_distinct(coded.dictionary).take(coded.indices))
+        ids, offsets = flat(self._recall(coded.dictionary).take(coded.indices))
         return ids, offsets[np.searchsorted(starts, text_starts)]
 
-    def _encode_distinct(self, pieces: pa.BinaryArray) -> pa.ListArray:
+    def _recall(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of distinct pieces. Those met first are the commonest, so they stay known."""
+        asked_as = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = pieces.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_new(new)])
+        if self._known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
+    def _encode_new(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """Many pieces go through in one call; the tokens' sizes tell where each one's ids start."""
-        words = pieces.cast(pa.string()).to_pylist()
+        words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = (words[at : at + _PIECES_PER_CALL] for at in range(0, len(words), _PIECES_PER_CALL))
         ids = np.fromiter(chain.from_iterable(self._ids(some, True) for some in calls), np.int32)
         piece_starts = offsets_of(pc.binary_length(pieces).to_numpy())
