@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName
 
-# What separates words, as the inside of a character class.
-WHITE_SPACE = r"\x20\x09-\x0D"
+# What separates words, as the inside of a character class. Java looks single characters up in a
+# table but tries ranges one after another, which is several times slower.
+WHITE_SPACE = r"\x20\x09\x0A\x0B\x0C\x0D"
 # The same where signs separate too: all of ASCII but its letters and digits.
-NOT_ALPHANUMERIC = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+NOT_ALPHANUMERIC = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
