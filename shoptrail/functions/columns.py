@@ -28,8 +28,9 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def least_at_max(value: str, measure: str) -> Column:
-    """The aggregate ``max_by`` of an integer, but repeatable: ties go to the least value."""
-    return F.min(F.struct(F.bitwise_not(measure), value))[value]
+    """The aggregate ``max_by``, but repeatable: ties go to the least value."""
+    # Unlike a plain negation, this can't overflow.
+    return F.min(F.struct(-1 - F.col(measure), value))[value]
 
 
 def padded(rows: DataFrame, types: Mapping[str, str]) -> list[ColumnOrName]:
