@@ -45,6 +45,11 @@ def identity() -> list[Column]:
     return [ordering_id(), F.xxhash64("text").alias("variant")]
 
 
+def fits_broadcast(rows: DataFrame, row_bytes: int) -> bool:
+    """Count rows of a fixed width, to see whether they are few enough to broadcast."""
+    return rows.count() * row_bytes <= MAX_BROADCAST_BYTES
+
+
 class Steps(Scratch):
     """Scratch space for a job of several large shuffles, which keeps only one on disk at a time.
 

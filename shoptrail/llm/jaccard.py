@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import or_zero
 from shoptrail.llm.batches import as_lists, map_batches, offsets_of, run_starts
 from shoptrail.llm.expressions import WHITE_SPACE, or_empty, utf8
-from shoptrail.llm.frames import CARRIED, Steps, carry, keep, ordering_id, restore
+from shoptrail.llm.frames import CARRIED, Steps, carry, fits_broadcast, keep, ordering_id, restore
 from shoptrail.llm.hashing import range_of, window_hashes, word_hashes
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.joins import spread_join
 
 # A tile counts this many shingles on top for each text, which also bounds its number of texts.
 _TEXT_WEIGHT = 256
+# What a text's key takes in a broadcast hash table.
+_KEY_BYTES = 96
 
 
 @dataclass(frozen=True)
@@ -117,23 +119,28 @@ def _text_key() -> Column:
     return F.substring(F.unhex(F.sha2(utf8("text"), 256)), 1, 16)
 
 
+def _distinct_texts(keyed: DataFrame) -> DataFrame:
+    """Copies of a text collapse before the shuffle."""
+    return keyed.groupBy("key").agg(
+        F.any_value("text").alias("text"),
+        F.min("doc_id").cast("long").alias("doc_id"),
+        F.count("*").alias("copies"),
+    )
+
+
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text with words: its ``key``, ``size``, ``copies`` and component."""
-    texts = (
-        documents.groupBy(utf8("text").alias("text"))
-        .agg(F.min("doc_id").cast("long").alias("doc_id"), F.count("*").alias("copies"))
-        .withColumn("key", _text_key())
-    )
+    keyed = documents.select(_text_key().alias("key"), "doc_id", utf8("text").alias("text"))
     with Steps(documents.sparkSession) as steps:
         sketches = map_batches(
-            texts,
+            _distinct_texts(keyed),
             partial(_sketch, similarity=similarity),
             "key binary, doc_id long, copies long, size long, reach long, blocks array<long>",
         )
         numbered = {"sketch": F.monotonically_increasing_id(), "n_blocks": F.size("blocks")}
         sketches = steps.stage(sketches.withColumns(numbered), "sketches")
         neighbours = steps.stage(_neighbours(sketches, steps), "neighbours")
-        leaders = connected_components(_links(neighbours, texts, similarity, steps))
+        leaders = connected_components(_links(neighbours, keyed, similarity, steps))
         members = (
             sketches.select("key", "doc_id", "copies", "size")
             .distinct()
@@ -211,7 +218,7 @@ def _neighbours(sketches: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _links(
-    neighbours: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps
+    neighbours: DataFrame, keyed: DataFrame, similarity: Similarity, steps: Steps
 ) -> DataFrame:
     """Edges that connect exactly what verified links connect.
 
@@ -239,7 +246,7 @@ def _links(
 
     placed = divided(neighbours, "tile", "tiles")
     seats = placed.select("pivot", "tile", F.explode(F.array("key", "pivot")).alias("key"))
-    candidates = steps.stage(texts.select("key", "text").join(seats, "key", "semi"), "candidates")
+    candidates = steps.stage(_texts_of(seats.select("key").distinct(), keyed), "candidates")
     seats = seats.distinct().withColumns({"root": F.col("key"), "probes": F.lit(True)})
     roots = steps.stage(settled(seats, "pivot", "tile"), "roots")
 
@@ -258,6 +265,15 @@ def _links(
     return links.select(F.col("key").alias("one"), F.col("root").alias("other")).distinct()
 
 
+def _texts_of(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The ``text`` of each wanted ``key``. Few keys pick their texts as those are read."""
+    if fits_broadcast(wanted, _KEY_BYTES):
+        texts = _distinct_texts(keyed.join(F.broadcast(wanted), "key", "left_semi"))
+    else:
+        texts = _distinct_texts(keyed).join(wanted, "key", "left_semi")
+    return texts.select("key", "text")
+
+
 def parity_sketches(sets: Sequence[np.ndarray], width: int) -> np.ndarray:
     """For each set a row of ``width`` 64-bit words, in which each shingle has flipped one bit."""
     sketches = np.zeros((len(sets), width), np.uint64)
@@ -268,7 +284,7 @@ def parity_sketches(sets: Sequence[np.ndarray], width: int) -> np.ndarray:
 
 
 def _connect(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Merge the ``root`` of each text that ``probes`` with those of all texts that it links with."""
+    """Merge the ``root`` of each text that ``probes`` with those of the texts it links with."""
     # With the pivot in front, it probes first and stays the root of all that it is connected to.
     tile = tile.take(pc.sort_indices(pc.not_equal(tile["root"], tile["pivot"])))
     sets = similarity.shingle_sets(tile["text"].to_pylist())

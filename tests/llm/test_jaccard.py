@@ -70,7 +70,9 @@ def test_sets_at_the_threshold_share_a_block_at_every_size():
         )
 
 
-def test_threshold_chains_short_long_and_odd_texts(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**26])
+def test_threshold_chains_short_long_and_odd_texts(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("shoptrail.llm.frames.MAX_BROADCAST_BYTES", max_broadcast_bytes)
     words, long = prose(400, 0).split(), prose(40_000, 1)
     at_and_below = [words[:84], words[:104], words[200:284], words[200:305]]
     chain = [prose(300, 2).split()[start : start + 100] for start in range(0, 200, 8)]
