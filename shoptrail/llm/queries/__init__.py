@@ -15,6 +15,7 @@ from shoptrail.llm.cross_entropy import cross_entropy_difference
 from shoptrail.llm.decontamination import mark_contamination
 from shoptrail.llm.edit_counts import apply_edits, count_tokens
 from shoptrail.llm.expressions import words_of
+from shoptrail.llm.frames import fits_broadcast
 from shoptrail.llm.jaccard import similarity_components
 from shoptrail.llm.json_tokenizer import JsonTokenizer
 from shoptrail.llm.language import fit_language_model, identify_languages
@@ -132,6 +133,8 @@ def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document resembles those labelled as good rather than the whole corpus."""
     good = read_table(spark, data_dir, "labels").filter(F.col("quality") == 1).select("doc_id")
     good = stage(good.distinct().withColumn("is_good", F.lit(True)), "good-documents")
+    if fits_broadcast(good, row_bytes=48):
+        good = F.broadcast(good)
     documents = _documents(spark, data_dir).join(good, "doc_id", "left")
     return cross_entropy_difference(documents, F.col("is_good"))
 
