@@ -40,7 +40,7 @@ from shoptrail.llm.frames import (
     keep,
     restore,
 )
-from shoptrail.llm.hashing import range_of, window_hashes, word_hashes
+from shoptrail.llm.hashing import mix, range_of, window_hashes, word_hashes
 from shoptrail.llm.suffix_automaton import SuffixAutomaton
 from shoptrail.operators.joins import spread_join
 
@@ -69,9 +69,10 @@ def remove_repeated_spans(
     smaller ``doc_id``, or earlier in the same text. Windows are judged on the input. Words are
     separated by ASCII white space and compared unchanged; spans count words from 0.
 
-    Null texts stay null, texts with fewer words stay whole, and null ids come last. Rows equal in id
-    and text are one document and are not held against each other. If different texts share an id,
-    a window that both hold counts as earlier in exactly one. The other arguments only divide work.
+    Null texts stay null, texts with fewer words stay whole, and null ids come last. Rows equal in
+    id and text are one document and are not held against each other. If different texts share an
+    id, a window that both hold counts as earlier in exactly one. The other arguments only divide
+    work.
     """
     if min_words < 1:
         raise ValueError("A window needs at least one word.")
@@ -118,19 +119,34 @@ def _routes(rows: DataFrame, min_words: int, passage_words: int) -> DataFrame:
         return {"bucket": bucket, "prints": pack(firsts, sizes), "routes": pack(routes, shares)}
 
     def route(bucket: pa.Table) -> pa.Table:
+        """Many buckets find the same route, once for each window, so routes are dealt out anew."""
         _, across = _first_holders(unpack(bucket["prints"], _FINGERPRINT)[0])
         routes = np.concatenate([across, unpack(bucket["routes"], _ROUTE)[0]])
+        passage = mix(routes["doc"].astype(np.uint64)) + routes["part"].astype(np.uint64)
+        onward = range_of(mix(passage), buckets)
+        numbers, sizes = np.unique(onward, return_counts=True)
+        routes = routes.take(np.argsort(onward, kind="stable"))
+        return pa.table({"bucket": numbers, "routes": pack(routes, sizes)})
+
+    def spell_out(bucket: pa.Table) -> pa.Table:
+        routes = _distinct(unpack(bucket["routes"], _ROUTE)[0])
         return pa.table({name: routes[name].copy() for name in _ROUTE.names})
 
     texts = rows.select("doc", utf8("text").alias("text"))
     return (
         map_batches(texts, fingerprint, "bucket long, prints binary, routes binary")
         .groupBy("bucket")
-        .applyInArrow(route, "doc long, part int, to_doc long, to_part int")
-        .distinct()
+        .applyInArrow(route, "bucket long, routes binary")
+        .groupBy("bucket")
+        .applyInArrow(spell_out, "doc long, part int, to_doc long, to_part int")
     )
 
 
+def _distinct(routes: np.ndarray) -> np.ndarray:
+    routes = routes.take(np.lexsort([routes[name] for name in reversed(_ROUTE.names)]))
+    return routes.take(run_starts(routes))
+
+
 def _first_holders(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The earliest fingerprint of each hash, by hash, and the routes to it from the others."""
     prints = prints.take(np.argsort(prints["hash"]))
@@ -143,12 +159,11 @@ def _first_holders(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.repeat(starts[copies > 1], copies[copies > 1])
     later, first = prints.take(shared[shared != first]), prints.take(first[shared != first])
     ends = [later["doc"], later["part"], first["doc"], first["part"]]
-    routes = np.rec.fromarrays(ends, _ROUTE).take(np.lexsort(ends[::-1]))
-    return prints.take(starts), routes.take(run_starts(routes))
+    return prints.take(starts), _distinct(np.rec.fromarrays(ends, _ROUTE))
 
 
 def _passages(rows: DataFrame, routes: DataFrame, min_words: int, passage_words: int) -> DataFrame:
-    """The passages at either end of a route, each with all words of the windows that start in it."""
+    """The passages at either end of a route, each with the whole windows that start in it."""
     ends = "stack(2, doc, part, false, to_doc, to_part, true) AS (doc, part, is_reference)"
     wanted = (
         routes.selectExpr(ends)
