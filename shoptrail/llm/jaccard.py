@@ -48,7 +48,7 @@ class Similarity:
 
     shingle_words: int = 5
     percent: int = 80
-    tile_shingles: int = 400_000
+    tile_shingles: int = 100_000
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 50 < self.percent <= 100:
