@@ -8,14 +8,15 @@ can then differ. By the pigeonhole principle, two similar texts therefore share
 
 Texts that meet in a block are never paired in a join. They gather around a pivot, in tiles of
 bounded size. A tile compares sketches, verifies the shingle sets, skips pairs that are already
-connected and emits one link per text. No link that connects anything is lost. Shingles are
-compared by 64-bit hashes.
+connected and emits one link per text. No link that connects anything is lost, and
+``similar_pairs`` lists them all. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero
+from shoptrail.functions.columns import or_zero, union_all
 from shoptrail.llm.batches import as_lists, map_batches, offsets_of, run_starts
 from shoptrail.llm.expressions import WHITE_SPACE, or_empty, utf8
 from shoptrail.llm.frames import CARRIED, Steps, carry, fits_broadcast, keep, ordering_id, restore
@@ -35,6 +36,7 @@ from shoptrail.operators.joins import spread_join
 _TEXT_WEIGHT = 256
 # What a text's key takes in a broadcast hash table.
 _KEY_BYTES = 96
+_PAIR = ("one_id", "other_id", "jaccard")
 
 
 @dataclass(frozen=True)
@@ -115,10 +117,45 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return restore(kept, documents)
 
 
+class SimilarPairs(NamedTuple):
+    """``pairs`` has ``one_id <= other_id`` and their ``jaccard`` for all linked distinct texts.
+
+    A text stands under the smallest id of its copies, which ``members`` gives as ``text_id`` for
+    the ``doc_id`` of every row with a word.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
+    """Every link. Exact copies add none, but n near copies of one text can make n^2 / 2.
+
+    Null and blank texts are left out. A text whose rows all lack an id stands under null.
+    """
+    keyed = _keyed(documents)
+    with Steps(documents.sparkSession) as steps:
+        sketches = _sketches(keyed, similarity, steps)
+        texts = keep(sketches.select("key", "doc_id", "copies").distinct(), "texts")
+        pairs = _Tiling(_neighbours(sketches, steps), keyed, similarity, steps).all_pairs()
+        for end in ("one", "other"):
+            ids = texts.select("key", "doc_id").toDF(end, f"{end}_id")
+            pairs = spread_join(steps.stage(pairs, "pairs"), ids, [end], "left")
+        ends = F.array_sort(F.array("one_id", "other_id"))
+        pairs = keep(pairs.select(ends[0], ends[1], "jaccard").toDF(*_PAIR), "similar-pairs")
+    texts = texts.withColumnRenamed("doc_id", "text_id")
+    members = spread_join(keyed.drop("text"), texts, ["key"], left_rows="copies")
+    return SimilarPairs(pairs, members.select("doc_id", "text_id"))
+
+
 def _text_key() -> Column:
     return F.substring(F.unhex(F.sha2(utf8("text"), 256)), 1, 16)
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(_text_key().alias("key"), "doc_id", utf8("text").alias("text"))
+
+
 def _distinct_texts(keyed: DataFrame) -> DataFrame:
     """Copies of a text collapse before the shuffle."""
     return keyed.groupBy("key").agg(
@@ -130,17 +167,11 @@ def _distinct_texts(keyed: DataFrame) -> DataFrame:
 
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per distinct text with words: its ``key``, ``size``, ``copies`` and component."""
-    keyed = documents.select(_text_key().alias("key"), "doc_id", utf8("text").alias("text"))
+    keyed = _keyed(documents)
     with Steps(documents.sparkSession) as steps:
-        sketches = map_batches(
-            _distinct_texts(keyed),
-            partial(_sketch, similarity=similarity),
-            "key binary, doc_id long, copies long, size long, reach long, blocks array<long>",
-        )
-        numbered = {"sketch": F.monotonically_increasing_id(), "n_blocks": F.size("blocks")}
-        sketches = steps.stage(sketches.withColumns(numbered), "sketches")
-        neighbours = steps.stage(_neighbours(sketches, steps), "neighbours")
-        leaders = connected_components(_links(neighbours, keyed, similarity, steps))
+        sketches = _sketches(keyed, similarity, steps)
+        tiling = _Tiling(_neighbours(sketches, steps), keyed, similarity, steps)
+        leaders = connected_components(tiling.spanning_links())
         members = (
             sketches.select("key", "doc_id", "copies", "size")
             .distinct()
@@ -158,6 +189,16 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return keep(classes.drop("doc_id", "leader", "n_texts"), "classes")
 
 
+def _sketches(keyed: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    sketches = map_batches(
+        _distinct_texts(keyed),
+        partial(_sketch, similarity=similarity),
+        "key binary, doc_id long, copies long, size long, reach long, blocks array<long>",
+    )
+    numbered = {"sketch": F.monotonically_increasing_id(), "n_blocks": F.size("blocks")}
+    return steps.stage(sketches.withColumns(numbered), "sketches")
+
+
 def _sketch(texts: pa.RecordBatch, similarity: Similarity) -> dict:
     """A row for each text and band, with the blocks of the sketch that aren't empty.
 
@@ -209,60 +250,66 @@ def _neighbours(sketches: DataFrame, steps: Steps) -> DataFrame:
         F.min(F.struct("private", "key"))["key"].alias("pivot"), F.count("*").alias("members")
     )
     pivots = steps.stage(pivots.filter(F.col("members") > 1), "pivots")
-    return (
-        spread_join(probes, pivots, ["block"], left_rows="members")
-        .filter(F.col("key") != F.col("pivot"))
-        .select("pivot", "key", "size")
-        .distinct()
-    )
-
-
-def _links(
-    neighbours: DataFrame, keyed: DataFrame, similarity: Similarity, steps: Steps
-) -> DataFrame:
-    """Edges that connect exactly what verified links connect.
-
-    First every tile is settled together with its pivot. Where a pivot has several tiles, the strays
-    that it isn't connected to then visit the others, in parties of bounded size.
-    """
-
-    def divided(rows: DataFrame, part: str, parts: str) -> DataFrame:
-        weight = F.sum(F.col("size") + _TEXT_WEIGHT) / similarity.tile_shingles
+    met = spread_join(probes, pivots, ["block"], left_rows="members").select("pivot", "key", "size")
+    return steps.stage(met.filter(F.col("key") != F.col("pivot")).distinct(), "neighbours")
+
+
+def _each_of(number: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+
+class _Tiling:
+    """Each pivot's neighbours, dealt into tiles of bounded size that all seat the pivot too."""
+
+    def __init__(self, neighbours: DataFrame, keyed: DataFrame, rule: Similarity, steps: Steps):
+        self._rule, self._steps = rule, steps
+        self._placed = self._divided(neighbours, "tile", "tiles")
+        seated = F.explode(F.array("key", "pivot")).alias("key")
+        self._seats = self._placed.select("pivot", "tile", "tiles", seated).distinct()
+        self._texts = steps.stage(_texts_of(self._seats.select("key").distinct(), keyed), "texts")
+
+    def spanning_links(self) -> DataFrame:
+        """Edges ``one, other`` that connect exactly what all links connect.
+
+        First every tile is settled on its own. Where a pivot has several tiles, the strays that it
+        isn't connected to then visit all of them, in parties of bounded size.
+        """
+        steps, schema = self._steps, "pivot binary, key binary, root binary"
+        seats = self._seats.withColumns({"root": F.col("key"), "probes": F.lit(True)})
+        roots = steps.stage(self._in_tiles(seats, ["tile"], _connect, schema), "roots")
+
+        crowded = self._placed.filter(F.col("tiles") > 1).join(roots, ["pivot", "key"])
+        strays = steps.stage(crowded.filter(F.col("root") != F.col("pivot")), "strays")
+        if not strays.isEmpty():
+            strays, seat = self._divided(strays, "party", "parties"), ("pivot", "key", "root")
+            visitors = strays.select(*seat, "party", _each_of("tiles").alias("tile"))
+            hosts = spread_join(crowded, strays.select("pivot", "parties").distinct(), ["pivot"])
+            hosts = hosts.select(*seat, "tile", _each_of("parties").alias("party"))
+            visits = union_all([visitors.withColumn("probes", F.lit(True)), hosts]).fillna(False)
+            visits = steps.stage(visits, "visits")
+            roots = roots.union(self._in_tiles(visits, ["tile", "party"], _connect, schema))
+        links = roots.filter(F.col("key") != F.col("root"))
+        return links.select(F.col("key").alias("one"), F.col("root").alias("other")).distinct()
+
+    def all_pairs(self) -> DataFrame:
+        """``one, other, jaccard`` for every link, from a meeting of each two tiles of a pivot."""
+        meetings = self._seats.withColumn("guest", _each_of("tiles"))
+        meetings = meetings.withColumn("meeting", F.array_sort(F.array("tile", "guest")))
+        schema = "one binary, other binary, jaccard double"
+        return self._in_tiles(meetings, ["meeting"], _pair, schema).distinct()
+
+    def _divided(self, rows: DataFrame, part: str, parts: str) -> DataFrame:
+        """Add the number of ``parts`` that a pivot's rows need, and each row's ``part``."""
+        weight = F.sum(F.col("size") + _TEXT_WEIGHT) / self._rule.tile_shingles
         sizes = rows.groupBy("pivot").agg(F.ceil(weight).alias(parts), F.count("*").alias("rows"))
         sized = spread_join(rows, sizes, ["pivot"], left_rows="rows").drop("rows")
-        return steps.stage(sized.withColumn(part, F.pmod(F.xxhash64("key"), F.col(parts))), parts)
-
-    def settled(seats: DataFrame, *tile: str) -> DataFrame:
-        return (
-            spread_join(seats, candidates, ["key"], "left")
-            .groupBy(*tile)
-            .applyInArrow(
-                lambda table: _connect(table, similarity), "pivot binary, key binary, root binary"
-            )
-        )
+        dealt = sized.withColumn(part, F.pmod(F.xxhash64("key"), F.col(parts)))
+        return self._steps.stage(dealt, parts)
 
-    def each_of(number: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
-
-    placed = divided(neighbours, "tile", "tiles")
-    seats = placed.select("pivot", "tile", F.explode(F.array("key", "pivot")).alias("key"))
-    candidates = steps.stage(_texts_of(seats.select("key").distinct(), keyed), "candidates")
-    seats = seats.distinct().withColumns({"root": F.col("key"), "probes": F.lit(True)})
-    roots = steps.stage(settled(seats, "pivot", "tile"), "roots")
-
-    crowded = placed.filter(F.col("tiles") > 1).join(roots, ["pivot", "key"])
-    strays = steps.stage(crowded.filter(F.col("root") != F.col("pivot")), "strays")
-    if not strays.isEmpty():
-        strays = divided(strays, "party", "parties")
-        visitors = strays.select("pivot", "key", "root", "party", each_of("tiles").alias("tile"))
-        hosts = spread_join(crowded, strays.select("pivot", "parties").distinct(), ["pivot"])
-        hosts = hosts.select("pivot", "key", "root", "tile", each_of("parties").alias("party"))
-        seats = visitors.withColumn("probes", F.lit(True)).unionByName(
-            hosts.withColumn("probes", F.lit(False))
-        )
-        roots = roots.union(settled(steps.stage(seats, "visits"), "pivot", "tile", "party"))
-    links = roots.filter(F.col("key") != F.col("root"))
-    return links.select(F.col("key").alias("one"), F.col("root").alias("other")).distinct()
+    def _in_tiles(self, seats: DataFrame, tile: list[str], job: Callable, schema: str) -> DataFrame:
+        rule = self._rule
+        tiles = spread_join(seats, self._texts, ["key"], "left").groupBy("pivot", *tile)
+        return tiles.applyInArrow(lambda table: job(table, rule), schema)
 
 
 def _texts_of(wanted: DataFrame, keyed: DataFrame) -> DataFrame:
@@ -283,23 +330,51 @@ def parity_sketches(sets: Sequence[np.ndarray], width: int) -> np.ndarray:
     return sketches
 
 
-def _connect(tile: pa.Table, similarity: Similarity) -> pa.Table:
+class _Comparison:
+    """The shingle sets and sketches of a tile's texts."""
+
+    def __init__(self, tile: pa.Table, rule: Similarity):
+        self._rule = rule
+        self._sets = rule.shingle_sets(tile["text"].to_pylist())
+        self._sizes = np.array([len(own) for own in self._sets])
+        self._sketches = parity_sketches(self._sets, int(self._sizes.mean()) // 8 + 1)
+
+    def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that neither their sketches nor their sizes rule out."""
+        differing = np.bitwise_count(self._sketches[others] ^ self._sketches[one])
+        size, sizes = self._sizes[one], self._sizes[others]
+        at_least = np.maximum(differing.sum(axis=1, dtype=np.int64), abs(sizes - size))
+        return others[self._rule.allows(at_least, sizes + size)]
+
+    def verified(self, one: int, other: int) -> float:
+        """The Jaccard similarity of two texts if they link, and 0 if not."""
+        difference = len(np.setxor1d(self._sets[one], self._sets[other], assume_unique=True))
+        both = self._sizes[one] + self._sizes[other]
+        return self._rule.allows(difference, both) * (both - difference) / (both + difference)
+
+
+def _connect(tile: pa.Table, rule: Similarity) -> pa.Table:
     """Merge the ``root`` of each text that ``probes`` with those of the texts it links with."""
     # With the pivot in front, it probes first and stays the root of all that it is connected to.
     tile = tile.take(pc.sort_indices(pc.not_equal(tile["root"], tile["pivot"])))
-    sets = similarity.shingle_sets(tile["text"].to_pylist())
-    sizes = np.array([len(own) for own in sets])
-    sketches = parity_sketches(sets, int(sizes.mean()) // 8 + 1)
+    comparison = _Comparison(tile, rule)
     group = pc.index_in(tile["root"], tile["root"]).to_numpy().copy()
     for one in np.flatnonzero(tile["probes"].to_numpy()):
-        others = np.flatnonzero(group != group[one])
-        hamming = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        at_least = np.maximum(hamming, abs(sizes[others] - sizes[one]))
-        for other in others[similarity.allows(at_least, sizes[others] + sizes[one])]:
-            if group[other] == group[one]:
-                continue
-            difference = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
-            if similarity.allows(difference, sizes[one] + sizes[other]):
+        for other in comparison.candidates(one, np.flatnonzero(group != group[one])):
+            if group[other] != group[one] and comparison.verified(one, other):
                 low, high = sorted((group[one], group[other]))
                 group[group == high] = low
     return tile.select(["pivot", "key"]).append_column("root", tile["root"].take(group))
+
+
+def _pair(tile: pa.Table, rule: Similarity) -> pa.Table:
+    tile = tile.group_by(["key", "text"]).aggregate([]).sort_by("key")
+    comparison, keys = _Comparison(tile, rule), tile["key"].to_pylist()
+    pairs = [
+        {"one": keys[one], "other": keys[other], "jaccard": jaccard}
+        for one in range(len(keys))
+        for other in comparison.candidates(one, np.arange(one + 1, len(keys)))
+        if (jaccard := comparison.verified(one, other))
+    ]
+    types = {"one": pa.binary(), "other": pa.binary(), "jaccard": pa.float64()}
+    return pa.Table.from_pylist(pairs, pa.schema(types))

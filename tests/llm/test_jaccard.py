@@ -14,6 +14,7 @@ from shoptrail.llm.jaccard import (
     _sketch,
     drop_near_duplicates,
     parity_sketches,
+    similar_pairs,
     similarity_components,
 )
 from tests.helpers import bag, tuples
@@ -26,25 +27,29 @@ from tests.llm.samples import (
 )
 
 
-def components(rows: list[tuple], similarity: Similarity) -> list[tuple]:
+def assert_like_brute_force(spark, texts: list[str | None], similarity: Similarity) -> None:
     def shingles(text: str | None) -> set:
         words, width = (text or "").encode().lower().split(), similarity.shingle_words
         starts = range(max(len(words) - width + 1, bool(words)))
         return {tuple(words[start : start + width]) for start in starts}
 
+    rows = sorted(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
     sets = {doc_id: shingles(text) for doc_id, text in rows}
-    groups = {doc_id: {doc_id} for doc_id in sets}
+    groups, links = {doc_id: {doc_id} for doc_id in sets}, []
     for (one, own), (other, theirs) in combinations(sets.items(), 2):
         if own and 100 * len(own & theirs) >= similarity.percent * len(own | theirs):
+            links.append((one, other, len(own & theirs) / len(own | theirs)))
             united = groups[one] | groups[other]
             groups |= dict.fromkeys(united, united)
-    return sorted((one, len(sets[one]), min(group), len(group)) for one, group in groups.items())
-
-
-def assert_like_brute_force(spark, texts: list[str | None], similarity: Similarity) -> None:
-    rows = list(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
-    result = similarity_components(documents(spark, rows), similarity).drop("text")
-    assert sorted(tuples(result)) == components(rows, similarity)
+    found = similarity_components(documents(spark, rows), similarity).drop("text")
+    assert sorted(tuples(found)) == [
+        (one, len(sets[one]), min(group), len(group)) for one, group in groups.items()
+    ]
+
+    firsts = {text: doc_id for doc_id, text in reversed(rows)}
+    pairs, members = similar_pairs(documents(spark, rows), similarity)
+    assert sorted(tuples(pairs)) == [link for link in links if {*link[:2]} <= {*firsts.values()}]
+    assert sorted(tuples(members)) == [(one, firsts[text]) for one, text in rows if sets[one]]
 
 
 @given(st.sets(st.integers(0, 300)), st.sets(st.integers(0, 300)), st.integers(1, 5))
