@@ -31,7 +31,7 @@ def hourly_forecast(
     def forecasts(week: int) -> Column:
         """The windows span the fixed grid of ten pages by 168 hours."""
         mean = sum(F.col("views")[week - back - 1] for back in range(history_weeks)) / history_weeks
-        smooth = whole = F.sum(mean).over(Window.partitionBy(F.size("views")))
+        smooth = whole = counts.agg(F.sum(mean)).scalar()
         for factor in (F.col("page_number"), slot("hour", 24), F.col("hour") % 24):
             smooth *= or_zero(F.try_divide(F.sum(mean).over(Window.partitionBy(factor)), whole))
         true = F.col("views")[week]
