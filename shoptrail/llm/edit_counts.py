@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import or_zero
 from shoptrail.llm.batches import map_batches, offsets_of
 from shoptrail.llm.byte_pairs import LOOKAHEAD, BytePairCodec, pre_token_at, pre_tokens
-from shoptrail.llm.expressions import or_empty, valid_text
+from shoptrail.llm.expressions import valid_text
 
 COUNTED = "doc_id long, text string, tree binary, n_tokens long"
 # Pre-tokens in a new leaf. A leaf that edits grow to twice as many is split.
@@ -76,7 +76,7 @@ def apply_edits(counted: DataFrame, edits: DataFrame, codec: BytePairCodec) -> D
         "sequence",
         F.coalesce(F.col("start").cast("long"), F.lit(2**31)).alias("start"),
         or_zero(F.col("length").cast("long")).alias("length"),
-        valid_text(or_empty("replacement")).alias("replacement"),
+        valid_text("replacement").alias("replacement"),
     )
     logs = edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     rows = counted.select("doc_id", "text", "tree", "n_tokens").join(logs, "doc_id", "left")

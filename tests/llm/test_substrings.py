@@ -53,7 +53,8 @@ def test_matching_statistics_are_the_longest_suffixes_before_the_limit(reference
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**26])
-def test_dense_repeats_across_tiny_passages_and_shards(spark, max_broadcast_bytes):
+def test_dense_repeats_across_tiny_passages_and_shards(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("shoptrail.llm.substrings._TEXT_BYTES_PER_BUCKET", 500)
     draw = random.Random(1)
     texts = [" ".join(draw.choices("abcd", k=draw.randint(0, 90))) for _ in range(60)]
     rows = list(zip(draw.sample(range(-100, 100), 68), texts + ODD_TEXTS))
