@@ -21,11 +21,15 @@ _REMEMBERED_BYTES = 12 * 2**20
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
     """For each byte and the end, whether byte-level pre-tokenising must start a new piece there.
 
-    That is so at a space or line feed after visible ASCII, and at a comma or stop after a letter.
+    That is so at a space or line feed after any other character, and at a comma or stop after a
+    letter. Only characters that one or two bytes plainly show to be such are used.
     """
     before, at = data[:-1], data[1:]
     after_visible = (before > 0x20) & (before < 0x7F)
     after_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+    # U+00C0 to U+07FF hold no white space, and U+00C0 to U+00FF only letters and two signs.
+    after_visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    after_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | 0x20 != 0xB7)
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = after_visible & ((at == ord(" ")) | (at == ord("\n")))
     starts[1:-1] |= after_letter & ((at == ord(",")) | (at == ord(".")))

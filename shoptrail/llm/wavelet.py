@@ -5,12 +5,16 @@ the ids that had a 0 in front of those that had a 1. See Claude, Navarro and Ord
 matrix", 2015.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from shoptrail.llm.batches import offsets_of
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# The positions of this many ids fit a processor's cache.
+_STRETCH = 2**16
 
 
 def _ones_below(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -18,6 +22,13 @@ def _ones_below(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return np.bitwise_count(words & ((np.uint64(1) << bits.astype(np.uint64)) - np.uint64(1)))
 
 
+def _in_moved_order(bits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The positions of the zeros and then of the ones, as a stretch's start and places in it."""
+    for wanted in (~bits, bits):
+        for start in range(0, len(bits) + 1, _STRETCH):
+            yield start, np.flatnonzero(wanted[start : start + _STRETCH])
+
+
 class _Plane:
     """Bits with one running count for each block of 512, which gives rank and select."""
 
@@ -75,7 +86,7 @@ class WaveletMatrix:
         for shift, plane in zip(reversed(range(len(planes))), planes):
             bits = ids & (1 << shift) != 0
             plane[: (len(ids) + 7) // 8] = np.packbits(bits, bitorder="little")
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            ids = np.concatenate([ids[start:].take(at) for start, at in _in_moved_order(bits)])
         return planes.tobytes()
 
     def ids(self) -> np.ndarray:
@@ -84,8 +95,9 @@ class WaveletMatrix:
         for shift, plane in enumerate(reversed(self._planes)):
             bits = np.unpackbits(plane.words.view(np.uint8), count=self.length, bitorder="little")
             moved, ids = ids, np.empty_like(ids)
-            ids[np.flatnonzero(bits == 0)] = moved[: plane.zeros]
-            ids[np.flatnonzero(bits.view(bool))] = moved[plane.zeros :] | (1 << shift)
+            moved[plane.zeros :] |= 1 << shift
+            for start, at in _in_moved_order(bits.view(bool)):
+                ids[start:][at], moved = moved[: len(at)], moved[len(at) :]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:

@@ -44,7 +44,7 @@ def test_matrix_answers_like_the_plain_sequence(length, vocabulary, draw):
 @pytest.mark.parametrize("literal", [False, True])
 def test_batches_equal_the_library_on_whole_texts(name, literal):
     draw, definition = random.Random(0), vocabulary_file(name)
-    alphabet = "aelrst'''   \n\t19!.,é世🙂 "
+    alphabet = "aelrst'''   \n\t19!.,é×÷ж世🙂 "
     texts = [*ODD_TEXTS[1:], *("".join(draw.choices(alphabet, k=size)) for size in range(400))]
     ids, offsets = JsonTokenizer(definition, literal).encode([text.encode() for text in texts])
     found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
