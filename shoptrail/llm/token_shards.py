@@ -7,12 +7,12 @@ half a shard nor one twice, on any file system that Spark can write.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import as_blobs, offsets_of, prepare_workers
@@ -119,14 +119,16 @@ class TokenShards:
         return self._ask(read, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each ``position`` that exists."""
+        """The ``token_id`` at each ``position`` that exists. Runs without one aren't read."""
         wanted = np.unique(np.array(positions, np.int64))
+        earlier = np.searchsorted(wanted, list(self._run_starts.values()))
+        runs = list(compress(self._run_starts, np.diff(earlier, append=len(wanted))))
 
         def read(shard: _Shard) -> Iterator[dict]:
             own = wanted[(wanted >= shard.start) & (wanted < shard.start + shard.matrix.length)]
             yield {"position": own, "token_id": shard.matrix.access(own - shard.start)}
 
-        return self._ask(read, "position long, token_id long")
+        return self._ask(read, "position long, token_id long", F.col("run").isin(runs))
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """Each ``token_id`` with its number of ``occurrences``, which may be 0."""
@@ -154,7 +156,9 @@ class TokenShards:
 
         return self._ask(read, "position long, doc_id long, offset long")
 
-    def _ask(self, read: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+    def _ask(
+        self, read: Callable[[_Shard], Iterator[dict]], schema: str, where: Column | str = "true"
+    ) -> DataFrame:
         run_starts = self._run_starts
 
         def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,4 +172,4 @@ class TokenShards:
                     )
                     yield from map(pa.record_batch, read(shard))
 
-        return self._shards.mapInArrow(each, schema)
+        return self._shards.filter(where).mapInArrow(each, schema)
