@@ -5,28 +5,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import union_all
 from shoptrail.operators.joins import spread_join
 from shoptrail.plans.concurrency import for_each
-from shoptrail.plans.load import require_no_deliveries
-from shoptrail.schemas import (
-    SESSION,
-    TARGETS,
-    USER_BROWSING,
-    USER_TOTAL_JOURNEY,
-    USER_TRANSACTIONS,
-    TableSpec,
-)
+from shoptrail.plans.load import read_targets, require_no_deliveries
+from shoptrail.schemas import SESSION, TARGETS, TableSpec
 from shoptrail.sources.scratch import Scratch
 from shoptrail.sources.tables import UNDATED, Warehouse
 
-# Between them, these columns hold the time of every view and every purchase.
-_EVENT_TIMES = {
-    USER_BROWSING: "browse_timestamp",
-    USER_TOTAL_JOURNEY: "transaction_timestamp",
-    USER_TRANSACTIONS: "transaction_timestamp",
-}
-
 
 def archive_sessions(live: Warehouse, archive: Warehouse, before: datetime) -> dict[TableSpec, int]:
     """Move the sessions whose views and purchases all lie before a time. Returns the rows moved.
@@ -42,8 +27,8 @@ def archive_sessions(live: Warehouse, archive: Warehouse, before: datetime) -> d
         def move(spec: TableSpec) -> int:
             table, archived = live.table(spec), archive.table(spec)
             old = table.read({part for part in table.parts() if part <= last_day} | {UNDATED})
-            marked = spread_join(old, expired, SESSION, "left", left_rows="events")
-            marked, goes = scratch.stage(marked, spec.name), F.col("events").isNotNull()
+            marked = spread_join(old, expired, SESSION, "left", left_rows="rows")
+            marked, goes = scratch.stage(marked, spec.name), F.col("rows").isNotNull()
             archived.create()
             if not (periods := table.parts_in(marked.filter(goes))):
                 return 0
@@ -57,11 +42,8 @@ def archive_sessions(live: Warehouse, archive: Warehouse, before: datetime) -> d
 
 
 def _expired_sessions(live: Warehouse, before: datetime) -> DataFrame:
-    events = union_all(
-        live.read(spec).select(*SESSION, F.col(column).alias("time"))
-        for spec, column in _EVENT_TIMES.items()
-    )
-    sessions = events.groupBy(*SESSION).agg(
-        F.max("time").alias("last"), F.count("*").alias("events")
-    )
+    """All six tables are asked, because a stopped run may have left a session in any of them."""
+    latest = F.greatest("browse_timestamp", "transaction_timestamp")
+    sessions = read_targets(live).groupBy(*SESSION)
+    sessions = sessions.agg(F.max(latest).alias("last"), F.count("*").alias("rows"))
     return sessions.filter(F.col("last") < before).drop("last")

@@ -128,7 +128,7 @@ def test_archiving_that_stops_halfway_loses_and_doubles_nothing(spark, warehouse
     rebuild(warehouse, feeds(spark, views, purchases))
     whole, archive = bag(read_targets(warehouse)), Warehouse(spark, str(tmp_path / "archived"))
     before = datetime.fromtimestamp(T0 + 14 * DAY, timezone.utc)
-    with stopping_at("user_total_journey", warehouse):
+    with stopping_at("time_spend_per_ses", warehouse):
         archive_sessions(warehouse, archive, before)
     archive_sessions(warehouse, archive, before)
     assert set(archive_sessions(warehouse, archive, before).values()) == {0}
