@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options for a folder whose readers learn in another way that it is complete.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder that need not exist yet."""

@@ -15,7 +15,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.session import is_local
-from shoptrail.sources.filesystem import CheckpointFolder, OwnFolder
+from shoptrail.sources.filesystem import UNMARKED, CheckpointFolder, OwnFolder
 
 _open_scratches: set["Scratch"] = set()
 _checkpoints: list[CheckpointFolder] = []
@@ -62,7 +62,7 @@ class Scratch:
     def stage(self, rows: DataFrame, label: str) -> DataFrame:
         """Compute the rows now and return them as read from shared storage."""
         path = self.new_path(label)
-        rows.write.parquet(path)
+        rows.write.options(**UNMARKED).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import period_start
 from shoptrail.functions.columns import ColumnOrName, as_column, padded
 from shoptrail.schemas import SESSION, TableSpec
-from shoptrail.sources.filesystem import Folder
+from shoptrail.sources.filesystem import UNMARKED, Folder
 
 _PART = "part"
 # Rows with no time, or one outside this century, share a single period. Broken clocks therefore
@@ -182,7 +182,8 @@ class Table:
         rows = rows.observe(written, F.count("*").alias("rows"))
         if self.spec.session_buckets:
             rows = rows.sortWithinPartitions(_PART, *SESSION)
-        rows.write.parquet(path, partitionBy=_PART if self._is_divided else None)
+        writer = rows.write.options(**UNMARKED)
+        writer.parquet(path, partitionBy=_PART if self._is_divided else None)
         names = (name.partition("=") for name in Folder(self.spark, path).names())
         parts = [value for column, _, value in names if column == _PART]
         return _Write(folder, run_id, written.get["rows"], parts if self._is_divided else [UNDATED])
