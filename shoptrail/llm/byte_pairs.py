@@ -48,11 +48,6 @@ class BytePairCodec:
 
     def __init__(self, rank_file: bytes):
         self._rank_file = rank_file
-        lines = map(bytes.split, rank_file.splitlines())
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        by_rank = {rank: token for token, rank in self._ranks.items()}
-        self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-        self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)])
 
     def __reduce__(self):
         return _shared_codec, (self._rank_file,)
@@ -101,6 +96,20 @@ class BytePairCodec:
         pairs, ranks = self._pairs
         return ranks[pairs.get_indexer((left << 32 | right).ravel())].reshape(left.shape)
 
+    @cached_property
+    def _ranks(self) -> dict[bytes, int]:
+        lines = map(bytes.split, self._rank_file.splitlines())
+        return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+    @cached_property
+    def _tokens(self) -> pa.BinaryArray:
+        by_rank = {rank: token for token, rank in self._ranks.items()}
+        return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
+
+    @cached_property
+    def _byte_ids(self) -> np.ndarray:
+        return np.array([self._ranks[bytes([byte])] for byte in range(256)])
+
     @cached_property
     def _pairs(self) -> tuple[pd.Index, np.ndarray]:
         """Every two tokens that spell a third, and its rank. The last rank answers for the rest."""

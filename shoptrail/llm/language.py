@@ -4,17 +4,20 @@ The model is that of Joulin et al., "Bag of tricks for efficient text classifica
 fitted by stochastic gradient descent on a bounded sample and applied to every whole text.
 """
 
+import pickle
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import compress, pairwise, product
+from itertools import compress, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import flat, map_batches, prepare_workers
+from shoptrail.llm.batches import prepare_workers
 from shoptrail.llm.expressions import valid_text
 from shoptrail.llm.frames import carry, restore
 
@@ -27,8 +30,12 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # One example of each language in so many is held back from the descent, for calibration.
 _CALIBRATE_ON_ONE_IN = 5
 
-# The distinct buckets of a text's subwords, and how many subwords fell into each.
-Subwords = tuple[np.ndarray, np.ndarray]
+
+class Subwords(NamedTuple):
+    """The distinct buckets of a text's subwords, and how many subwords fell into each."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
 
 
 @cache
@@ -46,7 +53,7 @@ def subwords(text: str) -> Subwords:
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ codes[last:]) * _MULTIPLIER
         buckets.append(hashes >> (32 - _BUCKET_BITS))
     buckets, counts = np.unique(np.concatenate(buckets), return_counts=True)
-    return buckets.astype(np.int32), counts.astype(np.float32)
+    return Subwords(buckets.astype(np.uint16), counts.astype(np.float32))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -77,10 +84,10 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         features = subwords(text)
-        if not len(features[0]) or not self.languages:
+        if not len(features.buckets) or not self.languages:
             return UNDETERMINED, 0.0
         logits = (self.average(features) @ self.weights).astype(np.float64)
-        chances = self.chances(logits, float(features[1].sum()))
+        chances = self.chances(logits, float(features.counts.sum()))
         return self.languages[chances.argmax()], float(chances.max())
 
 
@@ -94,11 +101,35 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, using at most ``max_examples`` distinct whole texts.
 
-    They are drawn by a hash of the text, about equally from each language, and reach the submitting
-    machine as counts of at most 2^16 buckets each. Rows without a label or a letter are ignored; if
+    They are drawn by a hash of the text, about equally from each language. One task fits the model,
+    holding at most 2^16 counts for each text. Rows without a label or a letter are ignored; if
     there are no others, the model knows no language.
     """
-    labels, examples = _sample(labelled, max_examples, seed)
+
+    def learn(labels: list[str], examples: list[Subwords]) -> LanguageModel:
+        return _fitted(labels, examples, dimensions, epochs, learning_rate, seed)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        drawn = {(row["draw"], row["lang"]): subwords(row["text"]) for row in rows}
+        usable = sorted(key for key, features in drawn.items() if len(features.buckets))
+        labels, examples = [language for _, language in usable], [drawn[key] for key in usable]
+        yield pa.record_batch({"model": [pickle.dumps(learn(labels, examples))]})
+
+    prepare_workers(labelled.sparkSession)
+    fitted = _sample(labelled, max_examples, seed).mapInArrow(fit, "model binary").collect()
+    # Spark doesn't call the function for a sample without rows.
+    return pickle.loads(fitted[0].model) if fitted else learn([], [])
+
+
+def _fitted(
+    labels: list[str],
+    examples: list[Subwords],
+    dimensions: int,
+    epochs: int,
+    learning_rate: float,
+    seed: int,
+) -> LanguageModel:
     languages, classes = np.unique(np.array(labels, object), return_inverse=True)
     random = np.random.default_rng(seed)
     # Embeddings start at zero, so subwords that training never saw speak for no language.
@@ -119,32 +150,17 @@ def fit_language_model(
     return _calibrated(model, list(compress(examples, is_held)), classes[is_held])
 
 
-def _sample(labelled: DataFrame, max_examples: int, seed: int) -> tuple[list[str], list[Subwords]]:
+def _sample(labelled: DataFrame, max_examples: int, seed: int) -> DataFrame:
+    """``lang``, ``text`` and the ``draw`` that orders them, in one partition."""
     rows = labelled.select(F.col("lang").cast("string"), "text").dropna()
     sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_examples)
-    if not sizes:
-        return [], []
-    rates = [max_examples / len(sizes) / size for _, size in sizes]
-    rate = F.map_from_arrays(F.lit([language for language, _ in sizes]), F.lit(rates))[rows.lang]
-    draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**53)) / 2**53 / rate
+    languages = F.lit([language for language, _ in sizes]).cast("array<string>")
+    rates = F.lit([max_examples / len(sizes) / size for _, size in sizes]).cast("array<double>")
+    uniform = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(2**53)) / 2**53
+    drawn = rows.withColumn("draw", uniform / F.map_from_arrays(languages, rates)[rows.lang])
     # Twice the expected share passes the filter, so that the limit is what sets the sample's size.
-    drawn = rows.withColumn("draw", draw).filter(F.col("draw") < 2).distinct()
-    drawn = drawn.orderBy("draw", "lang").limit(max_examples).withColumn("text", valid_text("text"))
-
-    def describe(batch: pa.RecordBatch) -> dict:
-        buckets, counts = zip(*map(subwords, batch["text"].to_pylist()))
-        return {"draw": batch["draw"], "lang": batch["lang"], "buckets": buckets, "counts": counts}
-
-    schema = "draw double, lang string, buckets array<int>, counts array<float>"
-    examples = []
-    for batch in map_batches(drawn, describe, schema).toArrow().to_batches():
-        (buckets, offsets), (counts, _) = flat(batch["buckets"]), flat(batch["counts"])
-        keys = zip(batch["draw"].to_pylist(), batch["lang"].to_pylist())
-        for key, (start, stop) in zip(keys, pairwise(offsets)):
-            if stop > start:
-                examples.append((key, (buckets[start:stop], counts[start:stop])))
-    examples.sort(key=lambda example: example[0])
-    return [language for (_, language), _ in examples], [features for _, features in examples]
+    drawn = drawn.filter(F.col("draw") < 2).distinct().orderBy("draw", "lang").limit(max_examples)
+    return drawn.withColumn("text", valid_text("text")).coalesce(1)
 
 
 def _descend(model: LanguageModel, features: Subwords, language: int, rate: float) -> None:
