@@ -24,16 +24,26 @@ _CHUNK = "doc_id long, variant long, start long, text string"
 
 
 def encode(
-    documents: DataFrame, codec: BytePairCodec, chunk_chars: int = 16_384, overlap_chars: int = 256
+    documents: DataFrame,
+    codec: BytePairCodec,
+    chunk_chars: int = 16_384,
+    overlap_chars: int = 256,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row, the same as from one scan of the whole text.
 
     Null and empty texts have no tokens, strings of special tokens are ordinary text, and malformed
     UTF-8 is read as U+FFFD. Null ids and repeated rows pass through; other columns are left out.
+    ``with_decoded`` adds the ids' ``decoded`` bytes without the second worker that ``decode``
+    takes.
     """
     if chunk_chars < 1 or overlap_chars < LOOKAHEAD:
         raise ValueError(f"Chunks need a character, and an overlap of at least {LOOKAHEAD}.")
 
+    def result(doc_ids: pa.Array, ids: pa.ListArray) -> dict:
+        decoded = {"decoded": codec.decode(ids)} if with_decoded else {}
+        return {"doc_id": doc_ids, "token_ids": ids, **decoded}
+
     def encoded(texts: Iterable[list[str]]) -> pa.ListArray:
         pieces, ends = [], [0]
         for own in texts:
@@ -43,8 +53,7 @@ def encode(
         return as_lists(ids, offsets[ends])
 
     def encode_whole(batch: pa.RecordBatch) -> dict:
-        ids = encoded(map(pre_tokens, batch["text"].to_pylist()))
-        return {"doc_id": batch["doc_id"], "token_ids": ids}
+        return result(batch["doc_id"], encoded(map(pre_tokens, batch["text"].to_pylist())))
 
     def cut(batch: pa.RecordBatch) -> dict:
         chunks = [
@@ -64,7 +73,7 @@ def encode(
     def encode_stitched(batch: pa.RecordBatch) -> dict:
         ids = encoded(_stitch(chunks.values) for chunks in batch["chunks"])
         rows = np.repeat(np.arange(len(ids)), batch["copies"].to_numpy())
-        return {"doc_id": batch["doc_id"].take(rows), "token_ids": ids.take(rows)}
+        return result(batch["doc_id"].take(rows), ids.take(rows))
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     is_long = F.length("text") > chunk_chars + overlap_chars
@@ -78,8 +87,9 @@ def encode(
             F.count_if(F.col("start") == 0).alias("copies"),
         )
     )
-    whole = map_batches(texts.filter(~is_long), encode_whole, _ENCODED)
-    return whole.union(map_batches(scanned, encode_stitched, _ENCODED))
+    schema = f"{_ENCODED}, decoded binary" if with_decoded else _ENCODED
+    whole = map_batches(texts.filter(~is_long), encode_whole, schema)
+    return whole.union(map_batches(scanned, encode_stitched, schema))
 
 
 def _piece_sizes(text: str) -> np.ndarray:

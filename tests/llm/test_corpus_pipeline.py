@@ -1,3 +1,5 @@
+import hashlib
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -46,10 +48,11 @@ def test_each_stage_takes_its_own_decision_and_keeps_the_columns(spark, corpus):
 
 
 def test_run_encodes_what_the_stages_kept(spark, corpus, tiktoken_ids):
-    assert dict(tuples(corpus_pipeline.run(spark, corpus).select("doc_id", "token_ids"))) == {
-        1: tiktoken_ids(f"{prose(200, 11)} {PASSAGE}"),
-        3: tiktoken_ids(prose(200, 13)),
-        None: tiktoken_ids(prose(20_000, 18)),
+    kept = {1: f"{prose(200, 11)} {PASSAGE}", 3: prose(200, 13), None: prose(20_000, 18)}
+    rows = corpus_pipeline.run(spark, corpus).collect()
+    assert {row.doc_id: (row.token_ids, row.decoded_sha256) for row in rows} == {
+        doc_id: (tiktoken_ids(text), hashlib.sha256(text.encode()).hexdigest())
+        for doc_id, text in kept.items()
     }
 
 
