@@ -55,12 +55,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens`` and a digest of the bytes that the ids decode to."""
-    codec = multilingual_codec()
-    return bpe.encode(docs, codec).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(bpe.decode("token_ids", codec), 256),
-        }
+    return bpe.encode(docs, multilingual_codec(), with_decoded=True).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
