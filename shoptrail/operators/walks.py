@@ -17,6 +17,12 @@ def _summed(moves: DataFrame) -> DataFrame:
     return moves.groupBy(*_MOVE).agg(F.sum("chance").alias("chance"))
 
 
+def _with_loops(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """With a move to itself, even one of chance 0, no state drops out of a join."""
+    loops = states.select("state", "state", F.lit(0.0)).toDF(*_MOVE, "chance")
+    return _summed(moves.unionByName(loops))
+
+
 def stationary_shares(
     states: DataFrame, moves: DataFrame, tolerance: float = 1e-10, steps_per_pass: int = 12
 ) -> DataFrame:
@@ -27,9 +33,7 @@ def stationary_shares(
     still a positive linear map with the same fixed point, so passes converge to it.
     """
     with Scratch(states.sparkSession) as scratch:
-        # With a move to itself, even one of chance 0, no state drops out of a step.
-        loops = states.select("state", "state", F.lit(0.0)).toDF(*_MOVE, "chance")
-        moves = scratch.stage(_summed(moves.unionByName(loops)), "moves")
+        moves = scratch.stage(_with_loops(moves, states), "moves")
         shares = moves.groupBy("source").agg((1 - F.sum("chance")).alias("jump"))
         shares = shares.withColumns({"share": F.lit(1.0), "before": F.lit(0.0)})
         while True:
@@ -55,7 +59,7 @@ def visits_to_source(moves: DataFrame) -> DataFrame:
     """For each move, the expected ``visits`` to its source on a walk that starts at its target.
 
     A walk ends with whatever chance its state's moves leave over, and it must end for certain.
-    Every state needs a move to itself. To ask about a pair of states, add a move of chance 0.
+    To ask about a pair of states, add a move of chance 0; each state gets one to itself anyway.
 
     Pass after pass, the most weakly connected states are taken out and their traffic is rerouted,
     until none is left. Their visits then follow from those of their neighbours, in reverse order
@@ -64,7 +68,8 @@ def visits_to_source(moves: DataFrame) -> DataFrame:
     pass each.
     """
     with Scratch(moves.sparkSession) as scratch:
-        asked = moves = scratch.stage(_summed(moves), "moves")
+        states = moves.select(F.explode(F.array(*_MOVE)).alias("state"))
+        asked = moves = scratch.stage(_with_loops(moves, states), "moves")
         passes = []
         while not moves.isEmpty():
             passes.append(scratch.stage(_detours(moves), "detours"))
