@@ -5,8 +5,8 @@ comparison; otherwise a crawler with a third of all views would define what is n
 are too many to stand out, a classifier learns the same traits from reviewed sessions.
 """
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,10 +67,12 @@ def classify_sessions(views: DataFrame, reviews: DataFrame, hold_out_one_in: int
     )
     training = sessions.filter(~F.col("held_out") & F.col("label").isNotNull())
     chance = F.lit(0.0)
-    if not training.filter(F.col("label") == 1).isEmpty():
-        forest = RandomForestClassifier(numTrees=30, maxDepth=8, minInstancesPerNode=3, seed=0)
+    if not training.isEmpty():
+        # On labels of 0 and 1 this predicts the chance. A classifier's model holds on to the
+        # session, which Spark can't send to tasks once anything in it has been observed.
+        forest = RandomForestRegressor(numTrees=30, maxDepth=8, minInstancesPerNode=3, seed=0)
         sessions = forest.fit(training).transform(sessions)
-        chance = vector_to_array(F.col("probability"))[1]
+        chance = F.col("prediction")
     verdict = F.when(F.col("label") == 1, "robot").when(F.col("label") == 0, "person")
     return sessions.select(
         *SESSION,
