@@ -169,7 +169,9 @@ def with_event_time(rows: DataFrame) -> DataFrame:
     No such row lies ahead of its arrival or more than a day behind it. As long as files land in
     order of arrival the watermark therefore drops none, and no broken clock can advance it.
     """
-    ahead = to_timestamp(shifted("epoch_s", _EVENT_TIME_SHIFT_S))
+    # The fallback is never used, but tells Spark the same about nulls in batches without rows.
+    never = F.timestamp_seconds(F.lit(0))
+    ahead = F.coalesce(to_timestamp(shifted("epoch_s", _EVENT_TIME_SHIFT_S)), never)
     return rows.withColumn("event_time", ahead).withWatermark("event_time", f"{DAY + 1} seconds")
 
 
