@@ -45,9 +45,10 @@ def identity() -> list[Column]:
     return [ordering_id(), F.xxhash64("text").alias("variant")]
 
 
-def fits_broadcast(rows: DataFrame, row_bytes: int) -> bool:
-    """Count rows of a fixed width, to see whether they are few enough to broadcast."""
-    return rows.count() * row_bytes <= MAX_BROADCAST_BYTES
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int, limit: int | None = None) -> bool:
+    """Add up what the rows would take in a hash table, to see whether they may be broadcast."""
+    size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return size <= (MAX_BROADCAST_BYTES if limit is None else limit)
 
 
 class Steps(Scratch):

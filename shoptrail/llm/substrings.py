@@ -36,6 +36,7 @@ from shoptrail.llm.frames import (
     MAX_BROADCAST_BYTES,
     Steps,
     carry,
+    fits_broadcast,
     identity,
     keep,
     restore,
@@ -79,7 +80,8 @@ def remove_repeated_spans(
     rows = carry(documents, "doc_id", "text").select("*", *identity())
     with Steps(documents.sparkSession) as steps:
         routes = steps.stage(_routes(rows, min_words, passage_words), "routes")
-        passages = steps.stage(_passages(rows, routes, min_words, passage_words), "passages")
+        wanted = _beside_texts(steps.stage(_wanted(routes), "wanted"), max_broadcast_bytes)
+        passages = steps.stage(_passages(rows, wanted, min_words, passage_words), "passages")
         visits = _visits(routes, passages, shard_passages, max_broadcast_bytes)
         matches = map_batches(
             visits,
@@ -91,7 +93,7 @@ def remove_repeated_spans(
         spans = keep(spans.withColumn("spans", merge_spans(F.col("spans"))), "repeated-spans")
     removed = or_no_spans("spans")
     return restore(
-        rows.join(spans, IDENTITY, "left"),
+        rows.join(_beside_texts(spans, max_broadcast_bytes), IDENTITY, "left"),
         documents,
         text=cut_words(F.col("text"), removed),
         removed_spans=removed,
@@ -99,6 +101,12 @@ def remove_repeated_spans(
     )
 
 
+def _beside_texts(lists: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Broadcast rows that end in a list of small structs if they fit, so no text is shuffled."""
+    row_bytes = 96 + 32 * F.size(lists.columns[-1]).cast("long")
+    return F.broadcast(lists) if fits_broadcast(lists, row_bytes, max_broadcast_bytes) else lists
+
+
 def _routes(rows: DataFrame, min_words: int, passage_words: int) -> DataFrame:
     """For each repeated fingerprint in a passage, a route to a passage that has it earlier."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -162,10 +170,10 @@ def _first_holders(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return prints.take(starts), _distinct(np.rec.fromarrays(ends, _ROUTE))
 
 
-def _passages(rows: DataFrame, routes: DataFrame, min_words: int, passage_words: int) -> DataFrame:
-    """The passages at either end of a route, each with the whole windows that start in it."""
+def _wanted(routes: DataFrame) -> DataFrame:
+    """For each ``doc``, its parts at either end of a route and whether each ``is_reference``."""
     ends = "stack(2, doc, part, false, to_doc, to_part, true) AS (doc, part, is_reference)"
-    wanted = (
+    return (
         routes.selectExpr(ends)
         .groupBy(*_PASSAGE)
         .agg(F.max("is_reference").alias("is_reference"))
@@ -173,6 +181,10 @@ def _passages(rows: DataFrame, routes: DataFrame, min_words: int, passage_words:
         .agg(F.collect_list(F.struct("part", "is_reference")).alias("wanted"))
     )
 
+
+def _passages(rows: DataFrame, wanted: DataFrame, min_words: int, passage_words: int) -> DataFrame:
+    """The wanted passages, each with the whole windows that start in it."""
+
     def passage(words: Column, one: Column) -> Column:
         own = F.slice(words, one["part"] * passage_words + 1, passage_words + min_words - 1)
         text = F.array_join(own, " ").cast("binary")
