@@ -3,15 +3,16 @@
 import base64
 import heapq
 import os
+import re
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 
 from shoptrail.llm.batches import as_lists, flat, offsets_of
 
@@ -20,7 +21,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The pattern never looks behind, and at fewer characters than this beyond the end of a pre-token.
 LOOKAHEAD = 4
 
-_SPLITTER = regex.compile(SPLIT_PATTERN)
+_UNICODE_PLANES = 17
 _NO_MERGE = 2**31 - 1
 # Longer pre-tokens are merged one at a time with a heap, which avoids quadratic work.
 _MAX_BYTES_IN_STEP = 48
@@ -36,11 +37,42 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
 
 def pre_tokens(text: str) -> list[str]:
     """The pieces that are encoded separately. Together they are the text."""
-    return _SPLITTER.findall(text, concurrent=False)
+    is_narrow = len(text.encode("utf-16-le")) == 2 * len(text)
+    return _splitter(1 if is_narrow else _UNICODE_PLANES).findall(text)
 
 
 def pre_token_at(text: str, position: int) -> str:
-    return _SPLITTER.match(text, position).group()
+    return _splitter(_UNICODE_PLANES).match(text, position).group()
+
+
+@cache
+def _splitter(planes: int) -> re.Pattern:
+    """The split pattern for the first planes of Unicode, with its classes spelled out.
+
+    Each Unicode version adds letters, so the classes are tiktoken's own. Those of the first plane
+    become lookup tables, while later ranges are tried one by one.
+    """
+    characters = np.arange(planes << 16, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    letter, number, space = (_ranges(name, characters) for name in (r"\p{L}", r"\p{N}", r"\s"))
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"[^{space}{letter}{number}]",
+        r"\p{L}": f"[{letter}]",
+        r"\p{N}": f"[{number}]",
+        r"\s": f"[{space}]",
+        r"\S": f"[^{space}]",
+    }
+    names = "|".join(map(re.escape, classes))
+    return re.compile(re.sub(names, lambda name: classes[name.group()], SPLIT_PATTERN))
+
+
+def _ranges(name: str, characters: str) -> str:
+    """Those of the ascending characters that tiktoken counts in a class, as ``A-Za-z`` does."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    # An encoding skips whatever its pattern doesn't match.
+    sieve = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+    codes = np.fromiter(map(ord, bytes(sieve.encode_ordinary(characters)).decode()), np.int64)
+    runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
 
 
 class BytePairCodec:

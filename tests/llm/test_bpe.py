@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shoptrail.llm import bpe
-from shoptrail.llm.byte_pairs import pre_tokens
+from shoptrail.llm.byte_pairs import pre_token_at, pre_tokens
 from tests.helpers import tuples
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -20,6 +20,22 @@ def test_merges_equal_tiktoken(codec, tiktoken_ids, text):
     assert codec.encode(pre_tokens(text))[0].tolist() == tiktoken_ids(text)
 
 
+def test_every_character_splits_as_in_tiktoken(codec, tiktoken_ids):
+    """After a letter or digit "'s" is one token, while a sign takes the apostrophe along."""
+    codes = [*range(0xD800), *range(0xE000, 0x40000)]
+    for first in range(0, len(codes), 4096):
+        text = "".join(f"{chr(code)}'s " for code in codes[first : first + 4096])
+        assert codec.encode(pre_tokens(text))[0].tolist() == tiktoken_ids(text)
+
+
+@settings(deadline=None)
+@given(st.text(TRICKY + "\u088f\U00011de0\U000323b0", min_size=1, max_size=30))
+def test_letters_and_digits_of_a_recent_unicode(codec, tiktoken_ids, text):
+    pieces = pre_tokens(text)
+    assert codec.encode(pieces)[0].tolist() == tiktoken_ids(text)
+    assert pre_token_at(text, 0) == pieces[0]
+
+
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(16_384, 256), (23, 12), (5, 4)])
 def test_stitched_chunks_equal_whole_texts_and_decode(
     spark, codec, tiktoken_ids, chunk_chars, overlap_chars
