@@ -17,6 +17,9 @@ from shoptrail.functions.columns import least_at_max, or_zero
 from shoptrail.schemas import SESSION
 from shoptrail.sources.scratch import stage
 
+# The grid of pages and days is filled in this many strips of days.
+_CALENDAR_STRIPS = 64
+
 
 def concurrent_sessions(views: DataFrame) -> DataFrame:
     """Per hour, the sessions started and the most that were open at once when one started.
@@ -71,12 +74,12 @@ def traffic_anomalies(views: DataFrame, days: int = 14, deviations: int = 3) ->
         views.groupBy("page", day_number("epoch_s").alias("day")).agg(F.count("*").alias("views")),
         "daily_views",
     )
-    calendar = counts.agg(F.collect_set("day")).scalar()
+    calendar = counts.select("day", F.pmod("day", F.lit(_CALENDAR_STRIPS)).alias("strip"))
     series = (
         counts.select("page")
         .distinct()
-        .withColumn("calendar", calendar)
-        .select("page", F.explode("calendar").alias("day"))
+        .withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(_CALENDAR_STRIPS - 1))))
+        .join(calendar.distinct(), "strip")
         .join(counts, ["page", "day"], "left")
         .fillna(0)
     )
