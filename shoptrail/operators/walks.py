@@ -11,6 +11,8 @@ from shoptrail.functions.columns import or_zero
 from shoptrail.sources.scratch import Scratch, stage
 
 _MOVE = ["source", "target"]
+# Walks that go on with no more than this chance add nothing that a double could show.
+_NEGLIGIBLE = 1e-16
 
 
 def _summed(moves: DataFrame) -> DataFrame:
@@ -61,26 +63,51 @@ def visits_to_source(moves: DataFrame) -> DataFrame:
     A walk ends with whatever chance its state's moves leave over, and it must end for certain.
     To ask about a pair of states, add a move of chance 0; each state gets one to itself anyway.
 
-    Pass after pass, the most weakly connected states are taken out and their traffic is rerouted,
-    until none is left. Their visits then follow from those of their neighbours, in reverse order
-    (Takahashi's equations). The result is exact and needs no row for every pair of states: any
-    number of rare spellings go in a pass or two, while pages that all link to each other take a
-    pass each.
+    Pass after pass, the most weakly connected states are taken out and their traffic is rerouted;
+    any number of rare spellings go in a pass or two. That leaves a core in which most states link
+    to each other, and whose walks are summed by doubling their length. The visits of the other
+    states then follow from those of their neighbours, in reverse order (Takahashi's equations).
+    Outside the core, no row is needed for every pair of states.
     """
     with Scratch(moves.sparkSession) as scratch:
         states = moves.select(F.explode(F.array(*_MOVE)).alias("state"))
         asked = moves = scratch.stage(_with_loops(moves, states), "moves")
         passes = []
-        while not moves.isEmpty():
+        while not _is_core(moves):
             passes.append(scratch.stage(_detours(moves), "detours"))
             moves = scratch.stage(_rerouted(moves, passes[-1]), "moves")
-        visits = moves.withColumnRenamed("chance", "visits")
+        visits = _visits_in_core(moves, scratch)
         for detours in reversed(passes):
             known = visits.union(_restored(detours, visits))
             visits = scratch.stage(known.hint("rebalance"), "visits")
         return stage(visits.join(asked, _MOVE, "left_semi"), "visits")
 
 
+def _is_core(moves: DataFrame) -> bool:
+    """Whether half of all pairs of states have a move, so that longer walks add few rows."""
+    states, pairs = moves.agg(F.count_if(F.col("source") == F.col("target")), F.count("*")).first()
+    return 2 * pairs >= states**2
+
+
+def _visits_in_core(moves: DataFrame, scratch: Scratch) -> DataFrame:
+    """A row holds the ``chance`` to be at its target after n steps, and the ``visits`` before.
+
+    Each pass doubles n, so the passes grow with the logarithm of the walks' length.
+    """
+    walks = moves.withColumn("visits", (F.col("source") == F.col("target")).cast("double"))
+    for _ in range(64):
+        if walks.filter(F.col("chance") > _NEGLIGIBLE).isEmpty():
+            back = walks.select("target", "source", "visits").toDF(*_MOVE, "visits")
+            return moves.join(back, _MOVE, "left").select(*_MOVE, or_zero("visits").alias("visits"))
+        halfway = walks.select(*_MOVE, "chance").toDF("source", "via", "reach")
+        onward = halfway.join(walks.withColumnRenamed("source", "via"), "via").select(
+            *_MOVE, *((F.col("reach") * F.col(name)).alias(name) for name in ("chance", "visits"))
+        )
+        both = onward.unionByName(walks.withColumn("chance", F.lit(0.0))).groupBy(*_MOVE)
+        walks = scratch.stage(both.sum("chance", "visits").toDF(*onward.columns), "walks")
+    raise ValueError("Some walks never end.")
+
+
 def _detours(moves: DataFrame) -> DataFrame:
     """Each way through a ``state`` that goes, with the chances to ``enter`` and to ``leave`` it.
 

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 
 from shoptrail.analytics import page_graph
+from shoptrail.operators.walks import visits_to_source
 from shoptrail.queries import pages
 from shoptrail.schemas import PURCHASES, VIEWS
+from shoptrail.sources.scratch import Scratch
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, tuples, write_archive
 
@@ -74,6 +76,22 @@ def test_without_moves_or_purchases_all_pages_are_alike(spark):
     assert_same_rows(tuples(effects), [("PAGE1", 0.0, 0.0), ("PAGE2", 0.0, 0.0)])
 
 
+def test_a_fully_linked_core_takes_far_fewer_passes_than_it_has_states(spark, monkeypatch):
+    chances = np.random.default_rng(0).dirichlet(np.ones(60), 60) * 0.9
+    rows = [(*move, float(chance)) for move, chance in np.ndenumerate(chances)]
+    expected = np.linalg.inv(np.eye(60) - chances).T
+
+    def noting_labels(scratch, staged, label):
+        labels.append(label)
+        return stage(scratch, staged, label)
+
+    stage, labels = Scratch.stage, []
+    monkeypatch.setattr(Scratch, "stage", noting_labels)
+    found = visits_to_source(frame(spark, rows, "source bigint, target bigint, chance double"))
+    assert_same_rows(tuples(found), [(*move, float(n)) for move, n in np.ndenumerate(expected)])
+    assert len(labels) < 15
+
+
 @pytest.fixture(scope="module")
 def large_graph(tmp_path_factory) -> str:
     """An archive with over a thousand rare spellings around three pages, and a long chain."""
