@@ -7,6 +7,9 @@ background counts are scaled to the target's size, so that no sample of the corp
 The counts are never in one place. Each block of documents sends its distinct n-grams with their
 counts to hash buckets, which add them up and answer with the totals. A very common n-gram so costs
 one record per block, however many documents have it.
+
+Nor is the vocabulary in one place. Its commonest words are broadcast and get short ids, which keeps
+the shuffles small. Each block asks the hash buckets which of its other words belong to it too.
 """
 
 import math
@@ -26,12 +29,17 @@ from shoptrail.llm.hashing import mix, range_of, word_hashes
 
 _ID_BITS = 21
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-# A word of the vocabulary makes up this share of the target at least, which bounds their number.
-_MIN_SHARE = 2.0**-20
+# The vocabulary is every word that the target has so many times.
+_MIN_COUNT = 2
+# So many of its words get a short id at most. This changes the cost, not the scores.
+_BROADCAST_WORDS = 2**20
+# Marks a key that is a hash. Three short ids side by side leave this bit free.
+_HASHED = np.uint64(1 << 63)
 # Lower-cases A to Z and turns all other ASCII but a-z and 0-9 into spaces.
 _NORMAL_FORM = bytes(
     byte if byte > 127 or chr(byte).isalnum() else 0x20 for byte in range(256)
 ).lower()
+_ID, _WORD = np.dtype("<u4"), np.dtype("<i8")
 _COUNTS = np.dtype([("gram", "<u8"), ("background", "<u4"), ("target", "<u4")])
 _TOTALS = np.dtype([("background", "<u8"), ("target", "<u8")])
 _MESSAGE = "block long, bucket long, data binary"
@@ -51,7 +59,7 @@ def cross_entropy_difference(
     target. Each row is scored without its own counts, though with those of its copies.
 
     Tokens are the lower-cased words and an end mark, so a null or empty text has one. Words that
-    the target has only once, or less than once in 2^20, count as one unknown word. Each order is
+    the target has less than twice count as one unknown word, however large it is. Each order is
     smoothed towards the next lower with ``prior_weight`` pseudo-counts. Without a target all scores
     are 0. Null ids and repeated rows pass through; other columns are left out.
     """
@@ -64,24 +72,30 @@ def cross_entropy_difference(
     )
     with Steps(documents.sparkSession) as steps:
         vocabulary = _vocabulary(rows.filter("in_target"), steps)
-        encoded = steps.stage(_encode(rows, vocabulary), "word-ids")
+        n_words, occurrences = vocabulary.agg(F.count("*"), or_zero(F.sum("count"))).first()
+        common = vocabulary.filter(F.col("count") >= occurrences / _BROADCAST_WORDS)
+        encoded = steps.stage(_encode(rows, common), "word-ids")
         size = F.expr("octet_length(tokens) div 4")
         background_size, target_size = encoded.agg(
             or_zero(F.sum(size)), or_zero(F.sum(F.when(F.col("in_target"), size)))
         ).first()
         blocks = math.ceil(background_size / block_tokens) or 1
-        n_ids = _FIRST_WORD - 1 + len(vocabulary)
+        n_ids = _FIRST_WORD - 1 + n_words
         models = _Models(order, prior_weight, n_ids, background_size, target_size, blocks)
 
-        block = F.pmod(F.xxhash64("doc_id", "tokens"), F.lit(blocks))
-        by_block = encoded.withColumn("block", block).groupBy("block")
-        answers = (
-            by_block.applyInArrow(lambda own: models.count(own), _MESSAGE)
+        block = F.pmod(F.xxhash64("doc_id", "tokens", "rare"), F.lit(blocks))
+        encoded = encoded.withColumn("block", block)
+        known = steps.stage(_look_up(encoded, vocabulary, blocks), "known-words")
+        by_block = encoded.groupBy("block")
+        totals = (
+            by_block.cogroup(known.groupBy("block"))
+            .applyInArrow(lambda own, words: models.count(own, words), _MESSAGE)
             .groupBy("bucket")
             .applyInArrow(_add_up, _MESSAGE)
         )
-        losses = by_block.cogroup(steps.stage(answers, "totals").groupBy("block")).applyInArrow(
-            lambda own, totals: models.score(own, totals),
+        answers = steps.stage(totals, "totals").unionByName(known, allowMissingColumns=True)
+        losses = by_block.cogroup(answers.groupBy("block")).applyInArrow(
+            lambda own, answered: models.score(own, answered),
             "doc_id long, in_target boolean, n_tokens long, target_loss double, "
             "background_loss double",
         )
@@ -95,31 +109,80 @@ def _words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return words.view(np.int64), offsets
 
 
-def _vocabulary(target: DataFrame, steps: Steps) -> np.ndarray:
-    """The hashes of the shared vocabulary, commonest first; there are 2^20 at most."""
+def _vocabulary(target: DataFrame, steps: Steps) -> DataFrame:
+    """The shared vocabulary: each ``word`` as its hash, with its ``count`` in the target."""
 
     def count(batch: pa.RecordBatch) -> dict:
         return dict(zip(("word", "count"), np.unique(_words(batch)[0], return_counts=True)))
 
     counts = map_batches(target, count, "word long, count long").groupBy("word")
-    counts = steps.stage(counts.agg(F.sum("count").alias("count")), "word-counts")
-    least = max(2, counts.agg(or_zero(F.sum("count"))).first()[0] * _MIN_SHARE)
-    common = counts.filter(F.col("count") >= least).toArrow()
-    return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    counts = counts.agg(F.sum("count").alias("count"))
+    return steps.stage(counts.filter(F.col("count") >= _MIN_COUNT), "vocabulary")
 
 
-def _encode(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
+def _encode(rows: DataFrame, common: DataFrame) -> DataFrame:
+    """``tokens`` has the common words' ids, and ``rare`` the hash of each word left unknown."""
+    by_count = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    shared = rows.sparkSession.sparkContext.broadcast(pd.Index(by_count["word"].to_numpy()))
 
     def encode(batch: pa.RecordBatch) -> dict:
         words, offsets = _words(batch)
         places = shared.value.get_indexer(words)
-        ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype("<u4")
+        is_rare = places < 0
+        ids = np.where(is_rare, _UNKNOWN, places + _FIRST_WORD).astype(_ID)
         ids = np.insert(ids, offsets[1:], _BOUNDARY)
-        tokens = as_blobs(ids, 4 * (offsets + np.arange(len(offsets))))
-        return {"doc_id": batch["doc_id"], "in_target": batch["in_target"], "tokens": tokens}
+        return {
+            "doc_id": batch["doc_id"],
+            "in_target": batch["in_target"],
+            "tokens": pack(ids, np.diff(offsets) + 1),
+            "rare": as_blobs(words[is_rare], _WORD.itemsize * offsets_of(is_rare)[offsets]),
+        }
+
+    return map_batches(rows, encode, "doc_id long, in_target boolean, tokens binary, rare binary")
+
+
+def _rare_words(documents: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(documents["rare"].to_pylist()), _WORD)
+
+
+def _look_up(encoded: DataFrame, vocabulary: DataFrame, buckets: int) -> DataFrame:
+    """Rows of a ``block`` and some of its rare words that are ``known`` to the vocabulary."""
+
+    def ask(documents: pa.Table) -> pa.Table:
+        words = pd.unique(_rare_words(documents))
+        words = words[np.argsort(words % buckets)]
+        bucket, sizes = np.unique(words % buckets, return_counts=True)
+        sender = np.full(len(bucket), documents["block"][0].as_py())
+        return pa.table({"block": sender, "bucket": bucket, "data": pack(words, sizes)})
+
+    def answer(questions: pa.Table, own: pa.Table) -> pa.Table:
+        words, sizes = unpack(questions["data"], _WORD)
+        is_known = pd.Index(words).isin(own["word"].to_numpy())
+        sizes = np.diff(offsets_of(is_known)[offsets_of(sizes)])
+        answers = pa.table({"block": questions["block"], "known": pack(words[is_known], sizes)})
+        return answers.filter(sizes > 0)
+
+    asking = encoded.filter(F.octet_length("rare") > 0).select("block", "rare")
+    questions = asking.groupBy("block").applyInArrow(ask, _MESSAGE).groupBy("bucket")
+    words = vocabulary.select("word", F.pmod("word", F.lit(buckets)).alias("bucket"))
+    by_bucket = questions.cogroup(words.groupBy("bucket"))
+    return by_bucket.applyInArrow(answer, "block long, known binary")
+
+
+def _word_keys(ids: np.ndarray, rare: np.ndarray, answers: pa.Table) -> np.ndarray:
+    """Each token's short id, or its marked hash if it is a rare word of the vocabulary."""
+    keys = ids.astype(np.uint64)
+    is_known = pd.Index(rare).isin(unpack(answers["known"].drop_null(), _WORD)[0])
+    keys[keys == _UNKNOWN] = np.where(is_known, rare.view(np.uint64) | _HASHED, _UNKNOWN)
+    return keys
+
 
-    return map_batches(rows, encode, "doc_id long, in_target boolean, tokens binary")
+def _extend(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams one word longer: short ids side by side, or else a marked hash."""
+    keys = contexts << _ID_BITS | words
+    hashed = np.flatnonzero((contexts | words) >= _HASHED)
+    keys[hashed] = mix(mix(contexts[hashed]) + words[hashed]) | _HASHED
+    return keys
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
@@ -139,15 +202,14 @@ class _Block:
     for each token which of them is the n-gram that ends in it.
     """
 
-    def __init__(self, documents: pa.Table, order: int, buckets: int):
-        blobs = documents["tokens"].to_pylist()
-        self.sizes = np.fromiter(map(len, blobs), np.int64) // 4
+    def __init__(self, documents: pa.Table, answers: pa.Table, order: int, buckets: int):
+        ids, self.sizes = unpack(documents["tokens"], _ID)
         self.offsets = offsets_of(self.sizes)
         self.in_target = np.repeat(documents["in_target"].to_numpy(), self.sizes)
-        grams, opening = [np.frombuffer(b"".join(blobs), "<u4").astype(np.uint64)], 0
+        grams, opening = [_word_keys(ids, _rare_words(documents), answers)], 0
         for _ in range(1, order):
             opening = opening << _ID_BITS | _BOUNDARY
-            grams.append(self.previous(grams[-1], opening) << _ID_BITS | grams[0])
+            grams.append(_extend(self.previous(grams[-1], opening), grams[0]))
         places, distinct = pd.factorize(np.concatenate(grams), sort=True)
         bucket = range_of(mix(distinct), buckets)
         by_bucket = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
@@ -180,8 +242,8 @@ class _Models:
     target_size: int
     buckets: int
 
-    def count(self, documents: pa.Table) -> pa.Table:
-        block = _Block(documents, self.order, self.buckets)
+    def count(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(documents, answers, self.order, self.buckets)
         counts = np.empty(len(block.grams), _COUNTS)
         counts["gram"] = block.grams
         counts["background"] = np.bincount(block.places.ravel())
@@ -192,8 +254,8 @@ class _Models:
         return pa.table({"block": sender, "bucket": bucket, "data": pack(counts, sizes)})
 
     def score(self, documents: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(documents, self.order, self.buckets)
-        totals, _ = unpack(answers.sort_by("bucket")["data"], _TOTALS)
+        block = _Block(documents, answers, self.order, self.buckets)
+        totals, _ = unpack(answers.sort_by("bucket")["data"].drop_null(), _TOTALS)
         own_counts = [block.own_counts(places) for places in block.places]
 
         def loss(counts: np.ndarray, size: int, is_counted: np.ndarray | bool) -> np.ndarray:

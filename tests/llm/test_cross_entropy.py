@@ -63,6 +63,33 @@ def test_losses_equal_brute_force_with_odd_and_repeated_rows(spark, order):
     assert_same_rows(tuples(found), scores(rows, order, 5.0))
 
 
+def test_a_word_seen_twice_stays_known_in_a_target_of_millions(spark):
+    rows = [(number, "a " * 100_000, 1) for number in range(22)]
+    rows += [(22, "twice twice once", 1), (23, "twice", 0), (24, "never", 0)]
+    given = documents(spark, rows, ", label bigint")
+    found = cross_entropy_difference(given, F.col("label") == 1, order=1, prior_weight=4.0)
+
+    def loss(seen: int) -> float:
+        """Of one word and the end mark; each of the four kinds of token gets one pseudo-count."""
+        return sum(-math.log2((count + 1) / (2_200_026 + 4)) for count in (seen, 23)) / 2
+
+    found = found.filter(~F.col("in_target")).select("doc_id", "target_loss")
+    assert_same_rows(tuples(found), [(23, loss(2)), (24, loss(1))])
+
+
+@pytest.mark.parametrize("order, broadcast_words", [(2, 1), (3, 20)])
+def test_words_that_are_not_broadcast_score_the_same(spark, monkeypatch, order, broadcast_words):
+    monkeypatch.setattr("shoptrail.llm.cross_entropy._BROADCAST_WORDS", broadcast_words)
+    draw, ranks = random.Random(2), range(1, 200)
+    words, weights = [f"w{rank}" for rank in ranks], [1 / rank for rank in ranks]
+    texts = [" ".join(draw.choices(words, weights, k=draw.randint(1, 60))) for _ in range(50)]
+    rows = [(number, text, number % 2) for number, text in enumerate(texts + ODD_TEXTS)]
+    rows += [rows[1], (None, texts[3], 0)]
+    given = documents(spark, rows, ", label bigint")
+    found = cross_entropy_difference(given, F.col("label") == 1, order, 5.0, block_tokens=25)
+    assert_same_rows(tuples(found), scores(rows, order, 5.0))
+
+
 def test_unlabelled_text_in_the_target_word_order_scores_lowest(spark):
     draw = random.Random(1)
 
