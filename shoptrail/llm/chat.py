@@ -25,6 +25,7 @@ PART_FIELDS = {
     "pages": "int",
 }
 START, MESSAGE, END = "<|start|>", "<|message|>", "<|end|>"
+SECTION_TURNS = 4096
 
 # What no text may spell: the opening of this template's markers, and other common templates' own.
 _CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]")
@@ -112,11 +113,16 @@ def _units(size: Column) -> Column:
     return F.when((size > 0) & (size < 2**31), F.ceil(size)).otherwise(1)
 
 
+def section_of(turn: ColumnOrName, section_turns: int | None = SECTION_TURNS) -> Column:
+    """The section in which ``format_conversations`` puts a turn."""
+    return F.floor(as_column(turn) / section_turns) if section_turns else F.lit(0).cast("long")
+
+
 def format_conversations(
     messages: DataFrame,
     visitor: PartVisitor = PartVisitor(),
     trained_role: str = "assistant",
-    section_turns: int | None = 4096,
+    section_turns: int | None = SECTION_TURNS,
 ) -> DataFrame:
     """Format messages with ``conv_id, turn, role, parts``; other columns are left out.
 
@@ -131,14 +137,13 @@ def format_conversations(
     Null turns come last, and equal ones in order of role and content; a repeated row is a turn
     again. Null roles, texts and lists of parts are empty. Null ids form one conversation.
     """
-    section = F.floor(F.col("turn") / section_turns) if section_turns else F.lit(0).cast("long")
     keys = ["conv_id", "section"]
     own = Window.partitionBy(*keys)
     by_turn = own.orderBy(F.asc_nulls_last("turn"), "role", "body")
     body = F.transform("parts", lambda one: visitor.visit(one))
     turns = messages.select(
         "conv_id",
-        section.alias("section"),
+        section_of("turn", section_turns).alias("section"),
         "turn",
         or_empty("role").alias("role"),
         F.coalesce(body, F.array()).alias("body"),

@@ -51,23 +51,49 @@ def _sha256(value: Column | str) -> Column:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain ``conv_id, turn, role, text`` rows, and digest what can be read back.
 
-    A digest runs through a conversation from end to end, so none is cut into sections.
+    Sections are formatted and read back on their own. A digest runs through a conversation from end
+    to end, so where one has several sections, their two digested strings are then joined in order.
     """
     parts = F.array(chat.part("text", text="text")).alias("parts")
     messages = conversations.select("conv_id", "turn", "role", parts)
-    read = chat.format_conversations(messages, section_turns=None).withColumns(
-        {
-            "turns": chat.read_turns("formatted"),
-            "loss": chat.read_loss_text("formatted", "loss_spans"),
-        }
+    divided, is_listed = _divided_ids(messages), F.col("conv_id").eqNullSafe(F.col("divided_id"))
+    whole = _read_back(messages.join(divided, is_listed, "left_anti")).drop("section")
+    sections = _read_back(messages.join(divided, is_listed, "left_semi"))
+
+    def end_to_end(name: str) -> Column:
+        # Null turns make up the null section, which comes last.
+        pieces = F.collect_list(F.struct(F.isnull("section"), "section", name))
+        return F.array_join(F.sort_array(pieces)[name], "").alias(name)
+
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    joined = sections.groupBy("conv_id").agg(end_to_end("lines"), end_to_end("loss"), *sums)
+    return whole.unionByName(joined).select(
+        "conv_id",
+        "n_turns",
+        _sha256("lines").alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        _sha256("loss").alias("loss_sha256"),
+        "formatted_chars",
     )
+
+
+def _divided_ids(messages: DataFrame) -> DataFrame:
+    """The conversations of several sections, which alone need their text shuffled again."""
+    sections = messages.select(F.col("conv_id").alias("divided_id"), chat.section_of("turn"))
+    counts = sections.distinct().groupBy("divided_id").count()
+    ids = stage(counts.filter(F.col("count") > 1).drop("count"), "divided-conversations")
+    return F.broadcast(ids) if fits_broadcast(ids, row_bytes=48) else ids
+
+
+def _read_back(messages: DataFrame) -> DataFrame:
+    read = chat.format_conversations(messages).withColumn("turns", chat.read_turns("formatted"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return read.select(
         "conv_id",
+        "section",
+        F.array_join(lines, "").alias("lines"),
+        chat.read_loss_text("formatted", "loss_spans").alias("loss"),
         F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        _sha256("loss").alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
 

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm import queries
+from shoptrail.llm import chat, queries
 from shoptrail.llm.byte_pairs import vocabulary_file
 from shoptrail.sources.scratch import Scratch
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.samples import plan_of
 
 TABLES = ("documents", "benchmark", "labels", "conversations")
@@ -87,6 +87,29 @@ def test_chat_digests_equal_those_of_the_input(spark, archives):
         assert digests == [len(turns), sha256(lines.encode()), len(loss), sha256(loss.encode())]
 
 
+def test_a_long_chat_is_formatted_in_sections_and_digested_whole(spark, monkeypatch):
+    results, format_conversations = [], chat.format_conversations
+
+    def recorded(*args, **options):
+        results.append(format_conversations(*args, **options))
+        return results[-1]
+
+    monkeypatch.setattr(chat, "format_conversations", recorded)
+    rows, expected = [], []
+    for conv_id, numbers in {7: [*range(-2, 9000), 50_000, None], None: [0, None], 8: [0]}.items():
+        # The turns are made up for the test.
+        turns = [(("user", "assistant")[place % 2], f"é {place}") for place in range(len(numbers))]
+        rows += [(conv_id, number, *turn) for number, turn in zip(numbers, turns)]
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        chars = sum(len(f"<|start|>{role}<|message|>{text}<|end|>") for role, text in turns)
+        digests = sha256(lines.encode()), len(loss), sha256(loss.encode())
+        expected.append((conv_id, len(turns), *digests, chars))
+    given = frame(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    assert_same_rows(tuples(queries.chat_digests(given.repartition(3))), expected)
+    assert max(size for some in results for (size,) in tuples(some.select("n_turns"))) == 4096
+
+
 def test_held_out_languages_are_predicted_and_accepted(spark, archives):
     truth = queries.read_table(spark, archives["medium"], "documents")
     held = queries.language_predictions(spark, archives["medium"]).filter("held_out")
