@@ -130,6 +130,26 @@ def test_links_form_once_spread_a_crawler_and_release_their_state(streams):
     assert bag(streams.appended(purchase_links.PURCHASE_LINKS)) == bag(links)
 
 
+def test_views_stay_out_of_the_join_state_until_a_purchase_reaches_them(streams):
+    def rows_put_in_state() -> int:
+        queries = purchase_links.start(streams)
+        run_to_end(queries)
+        batches = (batch for query in queries for batch in query.recentProgress)
+        return sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+
+    idle = [(f"u{number}", "s2", 2 * DAY + 500, "page1") for number in range(100)]
+    land(streams, at(("u1", "s1", 598, "page1"), ("u1", "s1", 599, "page2"), *idle))
+    land(streams, at(("u3", "s3", 2 * DAY + 500, "b")), PURCHASES)
+    assert rows_put_in_state() <= 2
+    land(streams, at(("u1", "s1", DAY + 598, "a", DAY)), PURCHASES)
+    land(streams, at(("u3", "s3", DAY + 598, "page3", DAY)))
+    assert rows_put_in_state() <= 6
+    assert sorted(tuples(streams.appended(purchase_links.PURCHASE_LINKS))) == [
+        ("U1", "S1", T0 + 599, "PAGE2", T0 + DAY + 598, "A"),
+        ("U3", "S3", T0 + DAY + 598, "PAGE3", T0 + 2 * DAY + 500, "B"),
+    ]
+
+
 def test_totals_count_an_id_once_over_the_batches_of_a_backlog(streams):
     for session in ("s1", "s2", "s1"):
         land(streams, at(("u1", session, 0, "page1"), ("U1", session, 0, "page1")))
