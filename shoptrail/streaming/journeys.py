@@ -1,33 +1,28 @@
 """The steps-to-purchase table, revised whenever a row arrives, however late.
 
-Two queries keep keyed state, so a batch costs only as much as the sessions in it. The first holds
-the distinct events of each session and day, which splits a crawler, and sums up every day that
-changes. The second holds each session's latest sums and appends a new revision of its journey;
-a revision without an end page deletes it. ``read`` shows the last ones, and ``compact`` drops the
-rest.
+Keyed state holds the distinct events of each session and day, which splits a crawler, and sums up
+every day that changes. Those sums are appended to a table. For each buying session in a batch, its
+latest sums then give a new revision of its journey; a revision without an end page deletes it.
+``read`` shows the last ones, and ``compact`` drops the rest.
 """
 
-from collections.abc import Iterator
 from dataclasses import replace
-from itertools import chain
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptrail.analytics.charts import completed, journey_outlines
 from shoptrail.functions.clock import DAY, slot
 from shoptrail.functions.columns import union_all
 from shoptrail.operators.cleaning import identified
 from shoptrail.operators.sessions import combine_view_facts
+from shoptrail.operators.sieve import sift
 from shoptrail.plans import merging
 from shoptrail.plans.dashboard import JOURNEY_TABLE
-from shoptrail.schemas import FEEDS, PURCHASES, SESSION, VIEWS, Feed
-from shoptrail.session import share_package
+from shoptrail.schemas import FEEDS, PURCHASES, SESSION, VIEWS, Feed, TableSpec
 from shoptrail.sources.scratch import Scratch
-from shoptrail.sources.tables import Warehouse
+from shoptrail.sources.tables import Table, Warehouse
 from shoptrail.streaming.runtime import Streams
 
 LIVE_JOURNEYS = replace(
@@ -37,34 +32,34 @@ _DAY_FACTS = (
     "views bigint, first_s bigint, first_page string, last_s bigint, last_page string, "
     "purchases bigint, purchase_s bigint, txn_type string"
 )
+JOURNEY_DAYS = TableSpec(
+    "live_journey_days",
+    f"user_id string, session_id string, day bigint, {_DAY_FACTS}, "
+    "has_bought boolean, revision bigint",
+    key=(*SESSION, "day"),
+    session_buckets=32,
+)
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
-    share_package(streams.spark)
-    table = streams.warehouse.table(LIVE_JOURNEYS)
+    table, sums = map(streams.warehouse.table, (LIVE_JOURNEYS, JOURNEY_DAYS))
 
     def revise(batch: DataFrame, run_id: str) -> None:
         with Scratch(streams.spark) as scratch:
-            days = batch.withColumn("facts", F.from_json("facts", _DAY_FACTS))
+            changed = scratch.stage(batch, "days")
+            _append_revision(sums, changed, run_id)
+            days = sums.read_for(changed)
+            buyers = _of_sessions(days.filter("has_bought").select(*SESSION), changed)
             sessions = combine_view_facts(
-                scratch.stage(days, "days").select(*SESSION, "facts.*"),
+                _latest(_of_sessions(days, scratch.stage(buyers, "buyers")), JOURNEY_DAYS),
                 F.sum("purchases").alias("purchases"),
                 F.min("purchase_s").alias("purchase_s"),
                 F.min_by("txn_type", "purchase_s").alias("txn_type"),
             )
-            revision = F.lit(table.version()).cast("long")
-            table.append(journey_outlines(sessions).withColumn("revision", revision), run_id)
+            _append_revision(table, journey_outlines(sessions), run_id)
 
     events = union_all(identified(streams.read(feed), feed) for feed in FEEDS)
-    summing, changed_days = streams.relay("journey_days", _summed_days(events))
-    buyers_days = changed_days.groupBy(*SESSION).applyInPandasWithState(
-        _remember_days,
-        "user_id string, session_id string, facts string",
-        "days array<bigint>, facts array<string>, has_bought boolean",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    return [summing, streams.maintain(table, buyers_days, revise)]
+    return [streams.maintain(table, _summed_days(events), revise)]
 
 
 def read(warehouse: Warehouse) -> DataFrame:
@@ -75,18 +70,29 @@ def read(warehouse: Warehouse) -> DataFrame:
 def compact(warehouse: Warehouse) -> None:
     """Drop superseded revisions and deleted journeys. Run it while the job is stopped."""
     merging.compact(warehouse.table(LIVE_JOURNEYS), _current)
+    merging.compact(warehouse.table(JOURNEY_DAYS), lambda days: _latest(days, JOURNEY_DAYS))
+
+
+def _append_revision(table: Table, rows: DataFrame, run_id: str) -> None:
+    table.append(rows.withColumn("revision", F.lit(table.version()).cast("long")), run_id)
+
+
+def _latest(revisions: DataFrame, spec: TableSpec) -> DataFrame:
+    values = F.struct(*(name for name in spec.columns if name not in spec.key))
+    last = F.max_by(values, "revision").alias("last")
+    return revisions.groupBy(*spec.key).agg(last).select(*spec.key, "last.*")
 
 
 def _current(revisions: DataFrame) -> DataFrame:
-    last = F.max_by(F.struct(*LIVE_JOURNEYS.columns), "revision").alias("last")
-    return completed(revisions.groupBy(*LIVE_JOURNEYS.key).agg(last).select("last.*"))
+    return completed(_latest(revisions, LIVE_JOURNEYS))
 
 
-def _summed_days(events: DataFrame) -> DataFrame:
-    """Per session and ``day``, its ``facts`` and whether it ``has_bought``, validly or not.
+def _of_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
+    return sift(rows, sessions, SESSION).join(sessions, list(SESSION), "left_semi")
+
 
-    The facts are JSON, since pandas would round a 64-bit time that stands beside nulls.
-    """
+def _summed_days(events: DataFrame) -> DataFrame:
+    """Per session and ``day``, its facts and whether it ``has_bought``, validly or not."""
 
     def sent(feed: Feed) -> Column:
         event = F.when(F.col(feed.payload).isNotNull(), F.struct("epoch_s", feed.payload))
@@ -113,22 +119,8 @@ def _summed_days(events: DataFrame) -> DataFrame:
         .select(
             *SESSION,
             "day",
-            F.to_json(facts.cast(f"struct<{_DAY_FACTS}>")).alias("facts"),
+            facts.cast(f"struct<{_DAY_FACTS}>").alias("facts"),
             (F.size(PURCHASES.name) > 0).alias("has_bought"),
         )
+        .select(*SESSION, "day", "facts.*", "has_bought")
     )
-
-
-def _remember_days(
-    session: tuple[str, str], changes: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Replace a session's changed days, and give all its days if it ever sent a purchase."""
-    days, facts, has_bought = state.getOption or ([], [], False)
-    latest = dict(zip(days, facts))
-    rows = (zip(some["batch"], some["day"], some["facts"], some["has_bought"]) for some in changes)
-    for _, day, own_facts, bought in sorted(chain.from_iterable(rows)):
-        latest[day] = own_facts
-        has_bought |= bought
-    state.update((list(latest), list(latest.values()), has_bought))
-    if has_bought:
-        yield pd.DataFrame({**dict(zip(SESSION, session)), "facts": list(latest.values())})

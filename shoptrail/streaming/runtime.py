@@ -108,12 +108,14 @@ class Streams:
         Reading a batch advances the query's state, if it has any. Such a batch must be read exactly
         once, even in a replay, so ``write`` should start by staging it.
         """
-        name = table.spec.name
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            with small_splits(self.spark):
+                write(batch, f"{BATCH_PREFIX}{batch_id}")
+
         table.create()
-        sink = rows.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: write(batch, f"{BATCH_PREFIX}{batch_id}")
-        )
-        return self._start(name, sink, _NO_EMPTY_BATCHES)
+        sink = rows.writeStream.outputMode("update").foreachBatch(write_batch)
+        return self._start(table.spec.name, sink, _NO_EMPTY_BATCHES)
 
     def relay(
         self,

@@ -108,6 +108,23 @@ def test_a_journey_is_inserted_updated_and_deleted_from_its_own_state_alone(stre
     assert after(PURCHASES, ("u1", "s1", 60, "ab", 41 * DAY)) == []
 
 
+def test_a_journey_over_several_days_and_batches_needs_no_python_call_per_session(streams):
+    for feed, rows in [
+        (VIEWS, at(("u1", "s1", 0, "page1"), ("u1", "s1", DAY, "page2"))),
+        (PURCHASES, at(("u1", "s1", 3 * DAY + 60, "a"))),
+        (VIEWS, at(("u1", "s1", 0, "basket", 9 * DAY), ("u1", "s1", 3 * DAY, "page3", 6 * DAY))),
+    ]:
+        journeys.compact(streams.warehouse)
+        land(streams, rows, feed)
+        queries = journeys.start(streams)
+        run_to_end(queries)
+        states = [state for query in queries for state in query.lastProgress.stateOperators]
+        assert [state.operatorName for state in states] == ["stateStoreSave"]
+    assert tuples(journeys.read(streams.warehouse)) == [
+        ("U1", "S1", T0 + DAY, T0 + 3 * DAY + 60, "PAGE2", "PAGE3", 2881.0, 2)
+    ]
+
+
 def test_links_form_once_spread_a_crawler_and_release_their_state(streams):
     def run():
         queries = purchase_links.start(streams)
