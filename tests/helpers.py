@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shoptrail.plans.load import load_delivery
 from shoptrail.schemas import PURCHASES, USER_BROWSING, VIEWS
@@ -86,6 +86,35 @@ def executed_plans(spark: SparkSession, job: Callable[[], object]) -> list[str]:
     return [node.desc() for graph in graphs for node in as_list(graph.allNodes())]
 
 
+def largest_shuffles(job: Callable[[], object]) -> Counter:
+    """The most rows in one shuffle behind each table that a job writes or label that it stages."""
+
+    def most_rows(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return most_rows(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return most_rows(node.plan())
+        counts = [most_rows(children.apply(number)) for number in range(children.size())]
+        if kind == "ShuffleExchangeExec":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        return max(counts, default=0)
+
+    def count_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        label = Path(path).name.rpartition("-")[0]
+        name = Path(path).parent.name if label == "write" else label
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        largest[name] = max(largest[name], most_rows(plan))
+        write(writer, path, **options)
+
+    largest, write = Counter(), DataFrameWriter.parquet
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", count_and_write)
+        job()
+    return largest
+
+
 def _values(column: pa.ChunkedArray) -> list:
     is_time = pa.types.is_timestamp(column.type)
     return (column.cast(pa.timestamp("s")).cast(pa.int64()) if is_time else column).to_pylist()

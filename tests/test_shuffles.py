@@ -2,9 +2,15 @@
 
 import pytest
 
+from shoptrail.operators.cleaning import identified, survivors, survivors_by_session
 from shoptrail.operators.sieve import split_by
+from shoptrail.plans.merging import replace_rows
+from shoptrail.schemas import USER_BROWSING, VIEWS
 from shoptrail.session import small_splits
-from tests.helpers import tuples
+from tests.helpers import bag, frame, largest_shuffles, tuples
+from tests.samples import T0, random_events
+
+LONG_SESSIONS = [(f"U{user}", "S1", T0 + time, "PAGE2") for user in range(4) for time in range(100)]
 
 
 @pytest.mark.parametrize(("words", "most_passing"), [(2**20, 210), (2, 2000)])
@@ -27,3 +33,17 @@ def test_small_splits_end_with_their_last_user_and_yield_to_the_session(spark):
     with small_splits(session):
         assert session.conf.get(option) == "1g"
     assert session.conf.get(option) == "1g"
+
+
+def test_packing_sessions_leaves_the_same_survivors(spark):
+    rows = identified(frame(spark, random_events(seed=17, sessions=80)[0], VIEWS.schema), VIEWS)
+    assert bag(survivors_by_session(rows, VIEWS)) == bag(survivors(rows, VIEWS).drop("copies"))
+
+
+def test_a_merge_carries_the_other_rows_of_a_day_over_without_a_shuffle(spark, warehouse):
+    table, changed = warehouse.table(USER_BROWSING), [("U0", "S1", T0, "PAGE1")]
+    table.append(frame(spark, LONG_SESSIONS, USER_BROWSING.schema))
+    sides = [frame(spark, rows, USER_BROWSING.schema) for rows in (LONG_SESSIONS[:1], changed)]
+    shuffled = largest_shuffles(lambda: replace_rows(table, *sides, USER_BROWSING.key, "late"))
+    assert 0 < shuffled["user_browsing"] < 10
+    assert sorted(tuples(table.read())) == changed + LONG_SESSIONS[1:]
