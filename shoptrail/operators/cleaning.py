@@ -74,6 +74,11 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     return accepted(survivors(identified(raw, feed), feed), feed)
 
 
+def clean_by_session(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of ``clean`` as ``survivors_by_session`` lays them out."""
+    return accepted(survivors_by_session(identified(raw, feed), feed), feed)
+
+
 def clean_for(
     wanted: DataFrame, raw: DataFrame, feed: Feed, keys: Sequence[str] = SESSION
 ) -> DataFrame:

@@ -6,17 +6,20 @@ views are read twice, so they should be staged.
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.functions.columns import none_null, union_all
 from shoptrail.operators.changes import compare_rows
-from shoptrail.operators.constraints import enforce, repeated_keys
+from shoptrail.operators.cleaning import session_hours
+from shoptrail.operators.constraints import enforce
+from shoptrail.operators.sieve import sift, split_by
 from shoptrail.operators.targets import browsing_rows
 from shoptrail.plans.concurrency import together
 from shoptrail.plans.merging import apply_changes, join_stored
-from shoptrail.schemas import USER_BROWSING, TableSpec, time_first
+from shoptrail.schemas import SESSION, USER_BROWSING, TableSpec, time_first
+from shoptrail.session import small_splits
 from shoptrail.sources.scratch import Scratch, stage
 from shoptrail.sources.tables import UNDATED, Table, Warehouse
 
@@ -26,6 +29,39 @@ REPAIRED_BROWSING = replace(
 BROWSING_QUARANTINE = TableSpec("browsing_quarantine", f"{USER_BROWSING.schema}, reason string")
 
 
+def _matched_keys(stored: DataFrame, views: DataFrame) -> DataFrame:
+    """One row per null-free key: whether it ``is_offered`` with that ``page``, and ``is_held``.
+
+    If it ``is_settled`` the view is known to be its only stored row. ``rows`` is at least the
+    number of its stored rows. The sides meet in packs of an hour, which halves the shuffle.
+    """
+    time = USER_BROWSING.time_column
+    sides = {False: stored.filter(none_null(USER_BROWSING.key)), True: browsing_rows(views)}
+    both = union_all(rows.withColumn("is_offered", F.lit(flag)) for flag, rows in sides.items())
+
+    def judged(event: Column, place: Column) -> Column:
+        def shares_key(step: int) -> Column:
+            return F.get("events", place + step)[time].eqNullSafe(event[time])
+
+        # Within a key, the stored rows sort ahead of the view.
+        before, is_offered = F.get("events", place - 1), event["is_offered"]
+        is_alone = ~shares_key(-2) & (F.col("rows") == F.size("events"))
+        is_spare = F.when(is_offered, shares_key(-1) & before["is_offered"])
+        return F.struct(
+            event.alias("event"),
+            (~is_offered | shares_key(-1)).alias("is_held"),
+            (shares_key(-1) & is_alone & before.page.eqNullSafe(event.page)).alias("is_settled"),
+            is_spare.otherwise(shares_key(1)).alias("is_spare"),
+        )
+
+    return (
+        session_hours(both, time, "is_offered", "page")
+        .select(*SESSION, "rows", F.inline(F.transform("events", judged)))
+        .filter(~F.col("is_spare"))
+        .select(*SESSION, "event.*", "is_held", "is_settled", "rows")
+    )
+
+
 def append_new(table: Table, views: DataFrame, run_id: str | None = None) -> None:
     """Append the views whose key the table lacks. Only the views' own days are read."""
     key = time_first(table.spec.key)
@@ -38,17 +74,26 @@ def upsert(table: Table, views: DataFrame) -> DataFrame:
 
     Only the views' own days are read, and only those in which a stored row changes are rewritten.
     """
-    compared = compare_rows(table.read_for(views, "epoch_s"), browsing_rows(views), table.spec.key)
-    compared = stage(compared.filter(F.col("action") != "deleted"), "compared_views")
-    apply_changes(table, compared, table.spec.key)
-
-    key, rows = table.spec.key, table.read()
-    outcome = F.when(F.col("action") == "inserted", "inserted").otherwise("replaced")
-    # No key with an outcome is repeated any more, so these are still one row per key.
-    repeated = repeated_keys(rows, key).withColumnRenamed("copies", "stored_copies")
-    outcomes = union_all([compared.select(*key, outcome.alias("outcome")), repeated])
-    judged = join_stored(rows.filter(none_null(key)), outcomes, key, "left")
-    judged = union_all([judged, rows.filter(~none_null(key))])
+    key, periods = table.spec.key, table.parts_in(views, "epoch_s")
+    stored, spared = table.read(periods), table.parts() - periods
+    with Scratch(table.spark) as scratch, small_splits(table.spark):
+        matched = stage(_matched_keys(stored, views), "matched_views", dense=True)
+        held = matched.filter("is_held")
+        unsettled = held.filter(F.col("is_offered") & ~F.col("is_settled")).select(stored.columns)
+        compared = compare_rows(sift(stored, unsettled, key), unsettled, key)
+        updates = scratch.stage(compared.filter(F.col("action") == "updated"), "updates")
+        inserts = matched.filter(~F.col("is_held")).select(
+            *key, F.struct("page").alias("new"), F.lit("inserted").alias("action")
+        )
+        apply_changes(table, union_all([updates, inserts]), key)
+
+    rows = table.read(table.parts() - spared)
+    outcome = F.when(F.col("is_offered"), "replaced").otherwise("kept").alias("outcome")
+    copies = F.when(~F.col("is_offered"), F.col("rows")).alias("stored_copies")
+    known, unknown = split_by(rows.filter(none_null(key)), held, SESSION)
+    judged = join_stored(known, held.select(*key, outcome, copies), key, "left")
+    judged = union_all([judged, unknown]).fillna({"outcome": "inserted"})
+    judged = union_all([judged, rows.filter(~none_null(key)), table.read(spared)])
     return judged.select(*table.spec.columns, "outcome").fillna({"outcome": "kept"})
 
 

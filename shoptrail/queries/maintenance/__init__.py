@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import utc_date
 from shoptrail.functions.columns import union_all
+from shoptrail.operators.cleaning import clean_by_session
 from shoptrail.operators.targets import browsing_rows
 from shoptrail.plans import browsing
 from shoptrail.plans.concurrency import together
 from shoptrail.queries.shop import Shop
-from shoptrail.schemas import USER_BROWSING
+from shoptrail.schemas import USER_BROWSING, VIEWS
+from shoptrail.session import small_splits
 from shoptrail.sources.scratch import stage
 from shoptrail.sources.tables import Table
 
@@ -20,8 +22,11 @@ from shoptrail.sources.tables import Table
 def _table_and_views(spark: SparkSession, data_dir: str) -> tuple[Table, DataFrame]:
     shop = Shop(spark, data_dir)
     table = shop.warehouse.table(USER_BROWSING)
-    stored, views = shop.stored_browsing(), shop.views
-    _, staged = together(spark, lambda: table.append(stored), lambda: stage(views, "views"))
+    stored, views = shop.stored_browsing(), clean_by_session(shop.raw(VIEWS), VIEWS)
+    with small_splits(spark):
+        _, staged = together(
+            spark, lambda: table.append(stored), lambda: stage(views, "views", dense=True)
+        )
     return table, staged
 
 

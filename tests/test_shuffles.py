@@ -1,9 +1,13 @@
 """How many rows the loads send through shuffles, and the helpers that keep them few."""
 
+from collections import Counter
+
 import pytest
 
+from shoptrail.functions.clock import DAY
 from shoptrail.operators.cleaning import identified, survivors, survivors_by_session
 from shoptrail.operators.sieve import split_by
+from shoptrail.plans import browsing
 from shoptrail.plans.merging import replace_rows
 from shoptrail.schemas import USER_BROWSING, VIEWS
 from shoptrail.session import small_splits
@@ -47,3 +51,16 @@ def test_a_merge_carries_the_other_rows_of_a_day_over_without_a_shuffle(spark, w
     shuffled = largest_shuffles(lambda: replace_rows(table, *sides, USER_BROWSING.key, "late"))
     assert 0 < shuffled["user_browsing"] < 10
     assert sorted(tuples(table.read())) == changed + LONG_SESSIONS[1:]
+
+
+def test_a_repeated_upsert_shuffles_sessions_and_rewrites_nothing(spark, warehouse):
+    table, views = warehouse.table(USER_BROWSING), frame(spark, LONG_SESSIONS, VIEWS.schema)
+    kept = [("U0", "S1", T0 + 500, None)] * 2 + [("U0", "S1", T0 - DAY, "PAGE1")]
+    replaced = [LONG_SESSIONS[number] for number in (0, 100, 200, 300)]
+    stored = [*kept, replaced[0], *replaced[:3], ("U1", "S1", T0, "PAGE1"), ("U3", "S1", T0, None)]
+    table.append(frame(spark, stored, USER_BROWSING.schema))
+    expected = [(*row, "replaced" if row in replaced else "inserted") for row in LONG_SESSIONS]
+    assert bag(browsing.upsert(table, views)) == Counter(expected + [(*r, "kept") for r in kept])
+    folders = table.folders()
+    assert 0 < max(largest_shuffles(lambda: browsing.upsert(table, views)).values()) <= 210
+    assert table.folders() == folders
