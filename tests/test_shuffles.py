@@ -8,10 +8,11 @@ from shoptrail.functions.clock import DAY
 from shoptrail.operators.cleaning import identified, survivors, survivors_by_session
 from shoptrail.operators.sieve import split_by
 from shoptrail.plans import browsing
+from shoptrail.plans.load import load_delivery, read_targets
 from shoptrail.plans.merging import replace_rows
-from shoptrail.schemas import USER_BROWSING, VIEWS
+from shoptrail.schemas import TARGETS, USER_BROWSING, VIEWS
 from shoptrail.session import small_splits
-from tests.helpers import bag, frame, largest_shuffles, tuples
+from tests.helpers import bag, feeds, frame, largest_shuffles, tuples
 from tests.samples import T0, random_events
 
 LONG_SESSIONS = [(f"U{user}", "S1", T0 + time, "PAGE2") for user in range(4) for time in range(100)]
@@ -64,3 +65,12 @@ def test_a_repeated_upsert_shuffles_sessions_and_rewrites_nothing(spark, warehou
     folders = table.folders()
     assert 0 < max(largest_shuffles(lambda: browsing.upsert(table, views)).values()) <= 210
     assert table.folders() == folders
+
+
+def test_a_restarted_load_cleans_and_sums_up_nothing_again(spark, warehouse):
+    raw = feeds(spark, LONG_SESSIONS, [("U1", "S1", T0 + 200, "A"), ("U9", "S1", T0, "A")])
+    load_delivery(warehouse, raw, "first", TARGETS[:2])
+    written = largest_shuffles(lambda: load_delivery(warehouse, raw, "first"))
+    assert set(written) == {"sessions", *(spec.name for spec in TARGETS[2:])}
+    sizes = dict(tuples(read_targets(warehouse).groupBy("table_name").count()))
+    assert [sizes[spec.name] for spec in TARGETS] == [400, 100, 1, 1, 1, 1]
