@@ -5,12 +5,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import union_all
 from shoptrail.operators.joins import spread_join
+from shoptrail.operators.sieve import sift
 from shoptrail.plans.concurrency import for_each
 from shoptrail.plans.load import read_targets, require_no_deliveries
 from shoptrail.schemas import SESSION, TARGETS, TableSpec
+from shoptrail.session import small_splits
 from shoptrail.sources.scratch import Scratch
-from shoptrail.sources.tables import UNDATED, Warehouse
+from shoptrail.sources.tables import UNDATED, Table, Warehouse
 
 
 def archive_sessions(live: Warehouse, archive: Warehouse, before: datetime) -> dict[TableSpec, int]:
@@ -20,15 +23,14 @@ def archive_sessions(live: Warehouse, archive: Warehouse, before: datetime) -> d
     table once, so after a stop the same call finishes the move without doubling any.
     """
     require_no_deliveries(live)
-    last_day = str(before.astimezone(timezone.utc).date())
-    with Scratch(live.spark) as scratch:
+    with Scratch(live.spark) as scratch, small_splits(live.spark):
         expired = scratch.stage(_expired_sessions(live, before), "expired")
 
         def move(spec: TableSpec) -> int:
             table, archived = live.table(spec), archive.table(spec)
-            old = table.read({part for part in table.parts() if part <= last_day} | {UNDATED})
+            old = _early_rows(table, before)
             marked = spread_join(old, expired, SESSION, "left", left_rows="rows")
-            marked, goes = scratch.stage(marked, spec.name), F.col("rows").isNotNull()
+            marked, goes = scratch.stage(marked, spec.name, dense=True), F.col("rows").isNotNull()
             archived.create()
             if not (periods := table.parts_in(marked.filter(goes))):
                 return 0
@@ -41,9 +43,16 @@ def archive_sessions(live: Warehouse, archive: Warehouse, before: datetime) -> d
         return for_each(live.spark, TARGETS, move)
 
 
+def _early_rows(table: Table, before: datetime) -> DataFrame:
+    """The rows of the periods in which an expired session can have any."""
+    last_day = str(before.astimezone(timezone.utc).date())
+    return table.read({part for part in table.parts() if part <= last_day} | {UNDATED})
+
+
 def _expired_sessions(live: Warehouse, before: datetime) -> DataFrame:
     """All six tables are asked, because a stopped run may have left a session in any of them."""
     latest = F.greatest("browse_timestamp", "transaction_timestamp")
-    sessions = read_targets(live).groupBy(*SESSION)
+    early = union_all(_early_rows(live.table(spec), before).select(*SESSION) for spec in TARGETS)
+    sessions = sift(read_targets(live), early, SESSION).groupBy(*SESSION)
     sessions = sessions.agg(F.max(latest).alias("last"), F.count("*").alias("rows"))
     return sessions.filter(F.col("last") < before).drop("last")

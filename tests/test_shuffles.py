@@ -1,6 +1,7 @@
 """How many rows the loads send through shuffles, and the helpers that keep them few."""
 
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 
@@ -8,14 +9,17 @@ from shoptrail.functions.clock import DAY
 from shoptrail.operators.cleaning import identified, survivors, survivors_by_session
 from shoptrail.operators.sieve import split_by
 from shoptrail.plans import browsing
-from shoptrail.plans.load import load_delivery, read_targets
+from shoptrail.plans.load import load_delivery, read_targets, rebuild
 from shoptrail.plans.merging import replace_rows
+from shoptrail.plans.retention import archive_sessions
 from shoptrail.schemas import TARGETS, USER_BROWSING, VIEWS
 from shoptrail.session import small_splits
+from shoptrail.sources.tables import Warehouse
 from tests.helpers import bag, feeds, frame, largest_shuffles, tuples
 from tests.samples import T0, random_events
 
 LONG_SESSIONS = [(f"U{user}", "S1", T0 + time, "PAGE2") for user in range(4) for time in range(100)]
+SHORT_SESSIONS = [(f"U{user}", "S2", T0, "PAGE2") for user in range(400)]
 
 
 @pytest.mark.parametrize(("words", "most_passing"), [(2**20, 210), (2, 2000)])
@@ -74,3 +78,12 @@ def test_a_restarted_load_cleans_and_sums_up_nothing_again(spark, warehouse):
     assert set(written) == {"sessions", *(spec.name for spec in TARGETS[2:])}
     sizes = dict(tuples(read_targets(warehouse).groupBy("table_name").count()))
     assert [sizes[spec.name] for spec in TARGETS] == [400, 100, 1, 1, 1, 1]
+
+
+def test_archiving_shuffles_no_session_that_began_after_the_date(spark, warehouse, tmp_path):
+    old = [("U1", "S1", T0 - 30 * DAY, "PAGE1"), ("U1", "S2", T0 - 30 * DAY, "PAGE1")]
+    rebuild(warehouse, feeds(spark, SHORT_SESSIONS + old, []))
+    archive = Warehouse(spark, str(tmp_path / "archived"))
+    before = datetime.fromtimestamp(T0 - 14 * DAY, timezone.utc)
+    assert 0 < largest_shuffles(lambda: archive_sessions(warehouse, archive, before))["expired"] < 9
+    assert tuples(archive.read(USER_BROWSING)) == old[:1]
