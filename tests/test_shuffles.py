@@ -7,6 +7,7 @@ import pytest
 
 from shoptrail.functions.clock import DAY
 from shoptrail.operators.cleaning import identified, survivors, survivors_by_session
+from shoptrail.operators.constraints import enforce
 from shoptrail.operators.sieve import split_by
 from shoptrail.plans import browsing
 from shoptrail.plans.load import load_delivery, read_targets, rebuild
@@ -14,6 +15,7 @@ from shoptrail.plans.merging import replace_rows
 from shoptrail.plans.retention import archive_sessions
 from shoptrail.schemas import TARGETS, USER_BROWSING, VIEWS
 from shoptrail.session import small_splits
+from shoptrail.sources.scratch import Scratch
 from shoptrail.sources.tables import Warehouse
 from tests.helpers import bag, feeds, frame, largest_shuffles, tuples
 from tests.samples import T0, random_events
@@ -87,3 +89,14 @@ def test_archiving_shuffles_no_session_that_began_after_the_date(spark, warehous
     before = datetime.fromtimestamp(T0 - 14 * DAY, timezone.utc)
     assert 0 < largest_shuffles(lambda: archive_sessions(warehouse, archive, before))["expired"] < 9
     assert tuples(archive.read(USER_BROWSING)) == old[:1]
+
+
+def test_one_repeated_key_sends_no_other_rows_through_the_deduplication(spark):
+    loser, checked = ("U0", "S1", T0, "PAGE3"), []
+    rows = frame(spark, [loser, *LONG_SESSIONS], USER_BROWSING.schema)
+    with Scratch(spark) as scratch:
+        shuffled = largest_shuffles(lambda: checked.extend(enforce(rows, USER_BROWSING, scratch)))
+        kept, set_aside = map(tuples, checked)
+    assert 0 < shuffled["user_browsing"] < 10
+    assert sorted(kept) == [(*row, 1 + (row[:3] == loser[:3])) for row in LONG_SESSIONS]
+    assert set_aside == [(*loser, "duplicate_key")]
