@@ -18,7 +18,7 @@ from shoptrail.operators.sieve import sift, split_by
 from shoptrail.operators.targets import browsing_rows
 from shoptrail.plans.concurrency import together
 from shoptrail.plans.merging import apply_changes, join_stored
-from shoptrail.schemas import SESSION, USER_BROWSING, TableSpec, time_first
+from shoptrail.schemas import SESSION, USER_BROWSING, TableSpec
 from shoptrail.session import small_splits
 from shoptrail.sources.scratch import Scratch, stage
 from shoptrail.sources.tables import UNDATED, Table, Warehouse
@@ -64,9 +64,9 @@ def _matched_keys(stored: DataFrame, views: DataFrame) -> DataFrame:
 
 def append_new(table: Table, views: DataFrame, run_id: str | None = None) -> None:
     """Append the views whose key the table lacks. Only the views' own days are read."""
-    key = time_first(table.spec.key)
-    held = table.read_for(views, "epoch_s").select(key).distinct()
-    table.append(browsing_rows(views).join(held, key, "left_anti"), run_id)
+    keys = table.read_for(views, "epoch_s").select(*table.spec.key)
+    with small_splits(table.spark):
+        table.append(_matched_keys(keys, views).filter(~F.col("is_held")), run_id)
 
 
 def upsert(table: Table, views: DataFrame) -> DataFrame:

@@ -100,3 +100,10 @@ def test_one_repeated_key_sends_no_other_rows_through_the_deduplication(spark):
     assert 0 < shuffled["user_browsing"] < 10
     assert sorted(kept) == [(*row, 1 + (row[:3] == loser[:3])) for row in LONG_SESSIONS]
     assert set_aside == [(*loser, "duplicate_key")]
+
+
+def test_appending_held_views_shuffles_sessions_and_not_views(spark, warehouse):
+    table, views = warehouse.table(USER_BROWSING), frame(spark, LONG_SESSIONS, VIEWS.schema)
+    table.append(frame(spark, LONG_SESSIONS[1:], USER_BROWSING.schema))
+    assert 0 < largest_shuffles(lambda: browsing.append_new(table, views))["user_browsing"] < 100
+    assert sorted(tuples(table.read())) == LONG_SESSIONS
