@@ -107,3 +107,11 @@ def test_appending_held_views_shuffles_sessions_and_not_views(spark, warehouse):
     table.append(frame(spark, LONG_SESSIONS[1:], USER_BROWSING.schema))
     assert 0 < largest_shuffles(lambda: browsing.append_new(table, views))["user_browsing"] < 100
     assert sorted(tuples(table.read())) == LONG_SESSIONS
+
+
+@pytest.mark.usefixtures("fixed_partitions")
+def test_a_rebuild_sums_up_and_links_only_the_views_of_buyers(spark, warehouse):
+    raw = feeds(spark, SHORT_SESSIONS, [("U1", "S2", T0 + 60, "A")])
+    shuffled = largest_shuffles(lambda: rebuild(warehouse, raw))
+    assert 0 < shuffled["facts"] < 10 and 0 < shuffled["user_total_journey"] < 10
+    assert read_targets(warehouse).count() == len(SHORT_SESSIONS) + 4
