@@ -1,7 +1,7 @@
 """Views per page and hour of event time, with late and early rows set aside.
 
-An hour's count is stored as soon as it has a view and grows with later batches. The state that
-recognises repeats is released by the watermark after a day.
+An hour's count is stored as soon as it has a view and grows with later batches. Repeats are
+recognised among the remembered views of the batch's own days.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.clock import HOUR, slot, slot_start, to_timestamp
 from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
-from shoptrail.plans.merging import accumulate
+from shoptrail.operators.sieve import sift
+from shoptrail.plans import merging
 from shoptrail.schemas import VIEWS, TableSpec
 from shoptrail.sources.scratch import Scratch
-from shoptrail.streaming.runtime import Streams, sightings, with_event_time
+from shoptrail.sources.tables import Warehouse
+from shoptrail.streaming.memory import memory_spec, remember
+from shoptrail.streaming.runtime import Streams
 
 HOURLY_VIEWS = TableSpec(
     "hourly_page_views",
@@ -24,21 +27,33 @@ HOURLY_VIEWS = TableSpec(
     period_days=7,
 )
 UNTIMELY_VIEWS = TableSpec("untimely_views", VIEWS.collected_schema)
+COUNTED_VIEWS = memory_spec("hourly_view_memory", VIEWS.schema)
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
-    table = streams.warehouse.table(HOURLY_VIEWS)
+    table, counted = map(streams.warehouse.table, (HOURLY_VIEWS, COUNTED_VIEWS))
 
     def add_up(batch: DataFrame, run_id: str) -> None:
         hour_start = to_timestamp(slot_start(slot("epoch_s", HOUR), HOUR)).alias("hour_start")
-        counts = batch.groupBy(hour_start, "page").agg(F.count("*").alias("views"))
+        views = remember(counted, batch, run_id)
+        counts = (
+            sift(views, views.filter("is_new"), ["epoch_s"])
+            .groupBy(*VIEWS.columns)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .filter("is_new")
+            .groupBy(hour_start, "page")
+            .agg(F.count("*").alias("views"))
+        )
         with Scratch(streams.spark) as scratch:
-            accumulate(table, scratch.stage(counts, "hours"), run_id, views=F.sum("views"))
+            merging.accumulate(table, scratch.stage(counts, "hours"), run_id, views=F.sum("views"))
 
-    timed = with_event_time(streams.read_on_time(VIEWS))
-    views = sightings(timed, ["event_time", *VIEWS.columns]).filter("is_new")
     untimely = valid_rows(streams.read(VIEWS), VIEWS).filter(~on_time())
     return [
-        streams.maintain(table, views.select("epoch_s", "page"), add_up),
+        streams.maintain(table, streams.read_on_time(VIEWS), add_up),
         streams.append_to(UNTIMELY_VIEWS, untimely),
     ]
+
+
+def compact(warehouse: Warehouse) -> None:
+    """Gather each day's remembered views into one folder. Run it while the job is stopped."""
+    merging.compact(warehouse.table(COUNTED_VIEWS))

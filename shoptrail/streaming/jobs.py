@@ -21,4 +21,4 @@ JOBS: dict[str, Job] = {
     "abandoned-visits": abandoned_visits.start,
 }
 # What folds the tables of the jobs that only append.
-COMPACTIONS = (browsing.compact, journeys.compact, purchase_links.compact)
+COMPACTIONS = (browsing.compact, journeys.compact, hourly_views.compact, purchase_links.compact)

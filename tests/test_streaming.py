@@ -191,6 +191,16 @@ def test_untimely_views_are_set_aside_and_cost_no_other_row(streams):
     assert bag(streams.appended(hourly_views.UNTIMELY_VIEWS)) == Counter(untimely)
 
 
+def test_hourly_counts_recognise_repeats_without_an_entry_of_state_per_view(streams):
+    for times in (range(50), range(25, 75), range(100)):
+        hourly_views.compact(streams.warehouse)
+        land(streams, at(*(("u1", "s1", time, "page1") for time in times)))
+        queries = hourly_views.start(streams)
+        run_to_end(queries)
+        assert not any(query.lastProgress.stateOperators for query in queries)
+    assert tuples(streams.warehouse.read(hourly_views.HOURLY_VIEWS)) == [(T0, "PAGE1", 100)]
+
+
 def test_a_visit_is_reported_only_when_neither_feed_can_change_it(streams):
     def reported() -> list[tuple]:
         run_to_end(abandoned_visits.start(streams))
