@@ -24,6 +24,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._path, name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry; 0 if there is none."""
+        entry = self._hadoop_path(self._path, name)
+        return self._fs.getContentSummary(entry).getLength() if self.has(name) else 0
+
     def names(self) -> list[str]:
         """The sorted names of its entries, hidden ones left out."""
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))

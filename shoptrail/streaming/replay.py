@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import or_zero, union_all
 from shoptrail.plans.concurrency import for_each
 from shoptrail.schemas import Feed
+from shoptrail.session import small_splits
 from shoptrail.sources.csv_files import land_csv_files
 from shoptrail.sources.filesystem import OwnFolder
 from shoptrail.streaming.runtime import Job, Streams, run_to_end
@@ -43,7 +44,8 @@ def replay_feeds(
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{outbox.path}/{feed.name}")
 
     try:
-        for_each(streams.spark, raw, cut)
+        with small_splits(streams.spark):
+            for_each(streams.spark, raw, cut)
         for delivery in range(deliveries):
             for feed in raw:
                 outbox.hand_over(f"{feed.name}/delivery={delivery}", streams.folder(feed.name))

@@ -13,7 +13,7 @@ from shoptrail.functions.clock import DAY, shifted, to_timestamp
 from shoptrail.functions.columns import or_zero
 from shoptrail.functions.rules import on_time
 from shoptrail.operators.cleaning import valid_rows
-from shoptrail.schemas import Feed, TableSpec
+from shoptrail.schemas import FEEDS, Feed, TableSpec
 from shoptrail.session import is_local, small_splits
 from shoptrail.sources.filesystem import Folder, OwnFolder
 from shoptrail.sources.scratch import Scratch
@@ -27,8 +27,14 @@ _STATE_OPTIONS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# A task holds its share of a batch's keys in memory, so a backlog gets a partition of state for
+# every so many bytes. Each one also keeps buffers open in its executor, which limits their number.
+_BACKLOG_BYTES_PER_PARTITION = 6 * 2**20
+_MAX_PARTITIONS_PER_CORE = 16
 # A job that only reacts to new rows can leave its expired state to the next batch that has some.
 _NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # Spark's watermark starts at 1970 and would drop earlier rows, so event time runs this far ahead.
@@ -38,17 +44,25 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def _default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+def _query_options(
+    spark: SparkSession, defaults: Mapping[str, str], least_partitions: int
+) -> Iterator[None]:
     """A query copies the session's options when it starts, so they need only be set meanwhile."""
     with _starting:
-        missing = [name for name in options if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, options[name])
+        own = {name: spark.conf.get(name, None) for name in (*defaults, _PARTITIONS)}
+        options = {name: value for name, value in defaults.items() if own[name] is None}
+        if least_partitions > int(options.get(_PARTITIONS) or spark.conf.get(_PARTITIONS)):
+            options[_PARTITIONS] = str(least_partitions)
+        for name, value in options.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in missing:
-                spark.conf.unset(name)
+            for name in options:
+                if own[name] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, own[name])
 
 
 @dataclass(frozen=True)
@@ -154,14 +168,23 @@ class Streams:
     def _path(self, name: str) -> str:
         return f"{self.warehouse.root.rstrip('/')}/{name}"
 
+    def _partitions_for_backlog(self, name: str) -> int:
+        """How many a query's first batch needs at least. It keeps them from then on."""
+        has_begun = Folder(self.spark, self._path(f"_streams/{name}")).has("state")
+        if has_begun or self.files_per_batch:
+            return 0
+        backlog = sum(Folder(self.spark, self.inbox).size(feed.name) for feed in FEEDS)
+        most = _MAX_PARTITIONS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return min(backlog // _BACKLOG_BYTES_PER_PARTITION, most)
+
     def _start(self, name: str, sink: DataStreamWriter, options: dict[str, str]) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         options = _STATE_OPTIONS | options
         if is_local(self.spark):
             # Each partition of the state costs files in every batch, and they are never merged.
-            cores = self.spark.sparkContext.defaultParallelism
-            options["spark.sql.shuffle.partitions"] = str(cores)
-        with _default_options(self.spark, options), small_splits(self.spark):
+            options[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+        partitions = self._partitions_for_backlog(name)
+        with _query_options(self.spark, options, partitions), small_splits(self.spark):
             return sink.trigger(**trigger).start(checkpointLocation=self._path(f"_streams/{name}"))
 
 

@@ -176,6 +176,17 @@ def test_totals_count_an_id_once_over_the_batches_of_a_backlog(streams):
     assert tuples(table.read()) == [("PAGE1", 1, 2, 6)]
 
 
+def test_a_large_backlog_spreads_the_state_over_more_tasks(spark, streams, monkeypatch):
+    land(streams, at(*((f"u{number}", "s1", 0, "page1") for number in range(100))))
+    backlog = sum(path.stat().st_size for path in Path(streams.inbox).rglob("*.parquet"))
+    monkeypatch.setattr("shoptrail.streaming.runtime._BACKLOG_BYTES_PER_PARTITION", backlog // 12)
+    (query,) = page_totals.start(streams)
+    run_to_end([query])
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 12
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert tuples(streams.warehouse.read(page_totals.PAGE_TOTALS)) == [("PAGE1", 100, 1, 100)]
+
+
 def test_untimely_views_are_set_aside_and_cost_no_other_row(streams):
     untimely = [("U1", "S1", T0 + 9000 * DAY, "PAGE1", T0), ("U1", "S1", T0 - 1, "PAGE1", T0 + DAY)]
     before_1970 = ("u1", "s1", -HOUR, "page1", -HOUR)
