@@ -130,7 +130,9 @@ def test_good_documents_resemble_each_other_more_than_bad_ones_do(spark, archive
 def test_built_in_operators_run_no_python(spark, archives, monkeypatch, query):
     plans, stage = [], Scratch.stage
     monkeypatch.setattr(
-        Scratch, "stage", lambda own, rows, label: plans.append(rows) or stage(own, rows, label)
+        Scratch,
+        "stage",
+        lambda own, rows, label, dense=False: plans.append(rows) or stage(own, rows, label, dense),
     )
     plans.append(query(spark, archives["small"]))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(map(plan_of, plans)))

@@ -81,9 +81,9 @@ def test_a_fully_linked_core_takes_far_fewer_passes_than_it_has_states(spark, mo
     rows = [(*move, float(chance)) for move, chance in np.ndenumerate(chances)]
     expected = np.linalg.inv(np.eye(60) - chances).T
 
-    def noting_labels(scratch, staged, label):
+    def noting_labels(scratch, staged, label, dense=False):
         labels.append(label)
-        return stage(scratch, staged, label)
+        return stage(scratch, staged, label, dense)
 
     stage, labels = Scratch.stage, []
     monkeypatch.setattr(Scratch, "stage", noting_labels)
