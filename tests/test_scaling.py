@@ -59,6 +59,12 @@ def test_copies_collapse_before_the_first_shuffle(plan_of):
 def test_raw_views_are_scanned_once(spark, archives, name, raw_views):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    if name == "page_metrics_without_robots":
+        # Spark sometimes drops a probe that found nothing from the final plan, hiding its scan.
+        session.conf.set(
+            "spark.sql.adaptive.optimizer.excludedRules",
+            "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+        )
     plans = executed_plans(session, lambda: QUERIES[name](session, archives["small"]).collect())
     scans = [node for node in plans if node.startswith("FileScan") and raw_views in node]
     # The robot scores order each session, for which a probe of the views finds the very long ones.
