@@ -1,5 +1,6 @@
 """Building test input and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -86,6 +87,29 @@ def executed_plans(spark: SparkSession, job: Callable[[], object]) -> list[str]:
     return [node.desc() for graph in graphs for node in as_list(graph.allNodes())]
 
 
+def scans(spark: SparkSession, job: Callable[[], object]) -> Counter:
+    """How many scans of each table, or of the rows staged under each label, a job executes.
+
+    The rows that a rewrite has set aside are in no part, and don't count as the table's.
+    """
+    options = {
+        "spark.sql.maxMetadataStringLength": "1000",
+        # This rule drops a step that found nothing from the final plan, hiding its scan.
+        "spark.sql.adaptive.optimizer.excludedRules": (
+            "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+        ),
+    }
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        steps = [step for step in executed_plans(spark, job) if step.startswith("FileScan")]
+    finally:
+        for name in options:
+            spark.conf.unset(name)
+    found = (re.search(r"/(\w+)(/write-|-[0-9a-f]{12}\])", step) for step in steps)
+    return Counter(match[1] for match in found if match and "part=__HIVE" not in match.string)
+
+
 def largest_shuffles(job: Callable[[], object]) -> Counter:
     """The most rows in one shuffle behind each table that a job writes or label that it stages."""
 
