upsert_user_browsing: read the matches and the table less often

Symptom: Upserting 5.4M clean views twice into a table of 1.6M rows read 107.4M rows.
Evidence: The event log shows nine scans of all staged matches, mostly to pick out the few held keys, and three scans of the upserted days to label each row's outcome.
Fix: Views already stored as they are leave the matches before staging, and the held keys are picked out once. Only days with a doubtful view are compared. Inserts go to a folder of their own in the same commit, so only rows stored earlier are joined for their outcome.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1979 -> 1608 s, shuffle 5.96 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 6.76 -> 3.32 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 8512 -> 7548 s, shuffle 35.38 -> 34.35 GB, spill 0.00 -> 0.00 GB, read 39.35 -> 19.23 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2012 -> 1928 s, shuffle 7.14 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 7.53 -> 3.90 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,7 +14,7 @@ from shoptrail.functions.columns import none_null, union_all
 from shoptrail.operators.changes import compare_rows
 from shoptrail.operators.cleaning import session_hours
 from shoptrail.operators.constraints import enforce
-from shoptrail.operators.sieve import sift, split_by
+from shoptrail.operators.sieve import sift
 from shoptrail.operators.targets import browsing_rows
 from shoptrail.plans.concurrency import together
 from shoptrail.plans.merging import apply_changes, join_stored
@@ -73,27 +73,27 @@ def upsert(table: Table, views: DataFrame) -> DataFrame:
     """Make each view the only row with its key. Returns the table with each row's ``outcome``.
 
     Only the views' own days are read, and only those in which a stored row changes are rewritten.
+    Inserted rows get a folder of their own, which tells their outcome without a join.
     """
     key, periods = table.spec.key, table.parts_in(views, "epoch_s")
     stored, spared = table.read(periods), table.parts() - periods
     with Scratch(table.spark) as scratch, small_splits(table.spark):
-        matched = stage(_matched_keys(stored, views), "matched_views", dense=True)
-        held = matched.filter("is_held")
-        unsettled = held.filter(F.col("is_offered") & ~F.col("is_settled")).select(stored.columns)
-        compared = compare_rows(sift(stored, unsettled, key), unsettled, key)
-        updates = scratch.stage(compared.filter(F.col("action") == "updated"), "updates")
-        inserts = matched.filter(~F.col("is_held")).select(
-            *key, F.struct("page").alias("new"), F.lit("inserted").alias("action")
-        )
-        apply_changes(table, union_all([updates, inserts]), key)
-
-    rows = table.read(table.parts() - spared)
-    outcome = F.when(F.col("is_offered"), "replaced").otherwise("kept").alias("outcome")
-    copies = F.when(~F.col("is_offered"), F.col("rows")).alias("stored_copies")
-    known, unknown = split_by(rows.filter(none_null(key)), held, SESSION)
-    judged = join_stored(known, held.select(*key, outcome, copies), key, "left")
-    judged = union_all([judged, unknown]).fillna({"outcome": "inserted"})
-    judged = union_all([judged, rows.filter(~none_null(key)), table.read(spared)])
+        matched = _matched_keys(stored, views).filter("NOT (is_offered AND is_settled)")
+        matched = scratch.stage(matched, "matched_views", dense=True)
+        held = stage(matched.filter("is_held"), "held_keys", dense=True)
+        inserts = table.draft(matched.filter(~F.col("is_held")))
+        unsettled = held.filter("is_offered").select(stored.columns)
+        compared = compare_rows(sift(table.read_for(unsettled), unsettled, key), unsettled, key)
+        apply_changes(table, compared.filter(F.col("action") == "updated"), key, drafts=[inserts])
+
+    inserted, rows = table.read_apart(inserts, table.parts() - spared)
+    inserted = inserted.withColumn("outcome", F.when(none_null(key), "inserted"))
+    kept = held.filter(~F.col("is_offered")).select(
+        *key, F.lit("kept").alias("outcome"), F.col("rows").alias("stored_copies")
+    )
+    judged = join_stored(rows.filter(none_null(key)), kept, key, "left")
+    judged = judged.fillna({"outcome": "replaced"})
+    judged = union_all([judged, inserted, rows.filter(~none_null(key)), table.read(spared)])
     return judged.select(*table.spec.columns, "outcome").fillna({"outcome": "kept"})
 
 

@@ -54,7 +54,7 @@ class Write:
 
 
 class Table:
-    """One table under ``root``. Every method that writes returns the number of rows written.
+    """One table under ``root``. Every method that commits returns the number of rows it wrote.
 
     A part is a period, named by its first date such as ``2025-03-03``, or the number of a bucket.
     """
@@ -142,6 +142,17 @@ class Table:
         """The current rows of the parts in which any of the given rows belong."""
         return self.read(self.parts_in(rows, time))
 
+    def read_apart(self, draft: Write, parts: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """Of the current rows of some parts, those that came in with a draft, and the others."""
+
+        def read(of_draft: bool) -> DataFrame:
+            chosen = [folder for folder in folders if (draft.folder in folder) == of_draft]
+            reader = self.spark.read.schema(self.spec.schema)
+            return reader.parquet(*chosen) if chosen else self.read(())
+
+        folders = self.folders(parts)
+        return read(of_draft=True), read(of_draft=False)
+
     def create(self) -> None:
         """Make it an empty table, unless it exists."""
         if not self.version():
@@ -170,6 +181,10 @@ class Table:
         """
         return self._write(self._gathered(rows), run_id, lambda part: part in parts, drafts)
 
+    def draft(self, rows: DataFrame) -> Write:
+        """Write the rows to a folder of their own, for ``replace_parts`` to make current."""
+        return self._write_files(self._gathered(rows), None)
+
     def carry_over(self, rows: DataFrame, set_aside: Column) -> tuple[Write, DataFrame]:
         """Copy rows straight from stored parts to a draft, in one scan and without a shuffle.
 

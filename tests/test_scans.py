@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY
 from shoptrail.operators.joins import spread_join
+from shoptrail.plans.browsing import upsert
 from shoptrail.plans.merging import replace_rows
-from shoptrail.schemas import USER_BROWSING, USER_TOTAL_JOURNEY
+from shoptrail.schemas import USER_BROWSING, USER_TOTAL_JOURNEY, VIEWS
 from shoptrail.sources.tables import Table
 from tests.helpers import bag, deliver, frame, scans
 from tests.samples import T0
@@ -75,3 +76,24 @@ def test_known_counts_spread_a_join_just_as_counting_does(spark):
     rows = placed(left_counts=counts)
     assert rows == placed()
     assert all(len({row[-1] for row in rows if row[0] == key}) > 1 for key in (0, 7))
+
+
+def test_an_upsert_scans_its_matches_twice_and_keeps_odd_rows(spark, warehouse):
+    table, views = warehouse.table(USER_BROWSING), frame(spark, SESSIONS * 2, VIEWS.schema)
+    replaced = SESSIONS[::50]
+    stored = [*replaced[:2], replaced[0], ("U2", "S1", T0, "PAGE1"), ("U3", "S1", T0, None)]
+    table.append(frame(spark, stored + DAMAGED, USER_BROWSING.schema))
+    kept, results = [(*row, "kept") for row in DAMAGED], []
+
+    read = scans(spark, lambda: results.append(bag(upsert(table, views))))
+    outcomes = [(*row, "replaced" if row in replaced else "inserted") for row in SESSIONS]
+    assert results == [Counter(outcomes + kept)] and table.version() == 2
+    assert bag(upsert(table, views)) == Counter([(*row, "replaced") for row in SESSIONS] + kept)
+    assert bag(upsert(table, views.limit(0))) == Counter([(*r, "kept") for r in SESSIONS] + kept)
+    assert read["matched_views"] == 2
+
+
+def test_an_upsert_that_changes_nothing_scans_the_table_once(spark, warehouse):
+    table, views = warehouse.table(USER_BROWSING), frame(spark, SESSIONS, VIEWS.schema)
+    table.append(frame(spark, SESSIONS, USER_BROWSING.schema))
+    assert scans(spark, lambda: upsert(table, views))["user_browsing"] == 1
