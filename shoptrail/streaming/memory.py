stream_view_purchase_join: read a batch and its stored views once

Symptom: Linking 6.4M raw rows in three batches read 40.9M rows, and even a tiny input took over 0.3 GB of disk.
Evidence: The event log shows each batch scanned a second time only to list its days, and all stored events of those days scanned again only for each feed's latest time. The disk went to files that RocksDB reserves for every state store.
Fix: A batch's days come from the commit that stored it, which also serves the hourly view counts. The latest times are observed during that write. Replays, undated rows and a silent feed still use the scans. The join's stores no longer reserve disk.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1853 -> 1777 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 3.23 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11205 -> 6331 s, shuffle 8.79 -> 8.24 GB, spill 1.34 -> 1.34 GB, read 28.12 -> 19.22 GB, longest task 127 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2275 -> 1715 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.98 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,12 +3,14 @@
 Such events are at most a day late, so a batch reads only a few days however old the stream is.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import DAY, shifted
 from shoptrail.schemas import TableSpec
-from shoptrail.sources.tables import Table
+from shoptrail.sources.tables import CENTURY, UNDATED, Table
 
 
 def memory_spec(name: str, schema: str) -> TableSpec:
@@ -20,7 +22,14 @@ def remember(table: Table, batch: DataFrame, run_id: str, days_around: int = 0)
 
     Those of the batch itself are marked ``is_new``, also in a replay.
     """
+    version, around = table.version(), range(-days_around, days_around + 1)
     table.append_in_order(batch.withColumn("run_id", F.lit(run_id)), run_id)
-    times = (shifted("epoch_s", days * DAY) for days in range(-days_around, days_around + 1))
-    events = table.read_for(batch.select(F.explode(F.array(*times)).alias("epoch_s")))
+    written = table.parts_changed_since(version)
+    if written and UNDATED not in written:
+        near = {date.fromisoformat(part) + timedelta(days) for part in written for days in around}
+        events = table.read({str(d) if CENTURY[0] <= d < CENTURY[1] else UNDATED for d in near})
+    else:
+        # Only the batch tells the days of a replay, which writes nothing, or of undated rows.
+        times = (shifted("epoch_s", days * DAY) for days in around)
+        events = table.read_for(batch.select(F.explode(F.array(*times)).alias("epoch_s")))
     return events.withColumn("is_new", F.col("run_id") == run_id).drop("run_id")

@@ -6,7 +6,7 @@ join state, on session and hour, so a crawler's views spread over tasks. A water
 state.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,13 +32,18 @@ _HANDED_ON = (
     "user_id string, session_id string, hour bigint, epoch_s bigint, txn_type string, "
     "views array<struct<view_s: bigint, page: string>>"
 )
+# The join has four stores a partition, each of which would reserve megabytes of disk while empty.
+_NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def start(streams: Streams) -> list[StreamingQuery]:
     waiting = streams.warehouse.table(WAITING_EVENTS)
 
     def pick(batch: DataFrame, run_id: str, scratch: Scratch) -> DataFrame:
-        return _due(remember(waiting, batch, run_id, days_around=1), scratch)
+        is_replay, latest = run_id in waiting.runs(), Observation()
+        batch = batch.observe(latest, *map(_latest_time, FEEDS))
+        events = remember(waiting, batch, run_id, days_around=1)
+        return _due(events, {} if is_replay else latest.get, scratch)
 
     events = union_all(streams.read_on_time(feed) for feed in FEEDS)
     picking, due = streams.relay("purchase_link_events", events, pick, _HANDED_ON)
@@ -64,7 +69,7 @@ def start(streams: Streams) -> list[StreamingQuery]:
         .filter(within_a_day(seconds_between("view_s", "purchase_s")))
         .select(*SESSION, *view_columns("view_s"), *purchase_columns("purchase_s"))
     )
-    return [picking, streams.append_to(PURCHASE_LINKS, links)]
+    return [picking, streams.append_to(PURCHASE_LINKS, links, _NO_RESERVED_DISK)]
 
 
 def compact(warehouse: Warehouse) -> None:
@@ -72,7 +77,7 @@ def compact(warehouse: Warehouse) -> None:
     merging.compact(warehouse.table(WAITING_EVENTS))
 
 
-def _due(events: DataFrame, scratch: Scratch) -> DataFrame:
+def _due(events: DataFrame, latest_s: dict[str, int | None], scratch: Scratch) -> DataFrame:
     """The packs of views, and the purchases once per hour, that the join needs and doesn't have."""
     views, purchases = (events.filter(F.col(feed.payload).isNotNull()) for feed in FEEDS)
     view, is_new = F.struct(F.col("epoch_s").alias("view_s"), "page"), F.col("is_new")
@@ -95,8 +100,8 @@ def _due(events: DataFrame, scratch: Scratch) -> DataFrame:
         [
             due_packs.filter(F.size("views") > 0),
             reached.filter(is_new | F.col("is_new_hour")).drop("is_new", "is_new_hour"),
-            _clock(views, VIEWS).withColumn("views", F.array(view)).drop("page"),
-            _clock(purchases, PURCHASES),
+            _clock(views, VIEWS, latest_s).withColumn("views", F.array(view)).drop("page"),
+            _clock(purchases, PURCHASES, latest_s),
         ]
     )
 
@@ -115,8 +120,19 @@ def _hours_reached(packs: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
-def _clock(events: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's latest time under ids that match nothing, to move the watermark when nobody buys."""
-    latest = events.agg(F.max("epoch_s").alias("epoch_s")).dropna()
+def _latest_time(feed: Feed) -> Column:
+    return F.max(F.when(F.col(feed.payload).isNotNull(), F.col("epoch_s"))).alias(feed.name)
+
+
+def _clock(events: DataFrame, feed: Feed, latest_s: dict[str, int | None]) -> DataFrame:
+    """A feed's latest time under ids that match nothing, to move the watermark when nobody buys.
+
+    The events are read only if storing the batch saw no ``latest_s`` for the feed.
+    """
+    if (seen := latest_s.get(feed.name)) is None:
+        latest = events.agg(F.max("epoch_s").alias("epoch_s")).dropna()
+    else:
+        one_row = events.sparkSession.range(1, numPartitions=1)
+        latest = one_row.select(F.lit(seen).cast("long").alias("epoch_s"))
     nobody = dict.fromkeys(feed.text_columns, F.lit(feed.name))
     return latest.withColumns({**nobody, "hour": slot("epoch_s", HOUR)})

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from shoptrail.functions.clock import DAY, HOUR
 from shoptrail.plans.concurrency import for_each
 from shoptrail.queries import all_queries, expected_sql
 from shoptrail.schemas import PURCHASES, VIEWS
-from shoptrail.sources.tables import BATCH_PREFIX
+from shoptrail.sources.tables import BATCH_PREFIX, CENTURY
 from shoptrail.streaming import (
     abandoned_visits,
     browsing,
@@ -20,8 +21,9 @@ from shoptrail.streaming import (
     page_totals,
     purchase_links,
 )
+from shoptrail.streaming.memory import memory_spec, remember
 from shoptrail.streaming.runtime import Streams, run_to_end
-from tests.helpers import assert_same_rows, bag, frame, run_sql, tuples
+from tests.helpers import assert_same_rows, bag, executed_plans, frame, run_sql, scans, tuples
 from tests.samples import T0, at
 
 QUERIES = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
@@ -167,6 +169,37 @@ def test_views_stay_out_of_the_join_state_until_a_purchase_reaches_them(streams)
     ]
 
 
+def test_linking_scans_the_waiting_views_once_and_passes_over_odd_rows(spark, streams):
+    # Made up for the test: repeats, and rows that lack an id or a payload.
+    views = [("u1", "s1", 0, "page1"), (None, "s1", 0, "page2"), ("u1", "s1", 1, None)]
+    land(streams, at(*views, *views))
+    land(streams, at(*[("u1", "s1", 60, "a"), ("u1", None, 60, "b")] * 2), PURCHASES)
+    read = scans(spark, lambda: run_to_end(purchase_links.start(streams)))
+    links = streams.appended(purchase_links.PURCHASE_LINKS)
+    assert tuples(links) == [("U1", "S1", T0, "PAGE1", T0 + 60, "A")]
+    # One scan for the views and two for the purchases.
+    assert read[purchase_links.WAITING_EVENTS.name] == 3
+
+
+@pytest.mark.parametrize(("edge", "inward"), [(CENTURY[0], 1), (CENTURY[1], -1)])
+def test_a_dated_batch_is_read_once_and_meets_undated_neighbours(spark, warehouse, edge, inward):
+    table = warehouse.table(memory_spec("memory", VIEWS.schema))
+    edge_s = (edge - date(1970, 1, 1)).days * DAY
+    undated, dated, far = (edge_s + inward * time for time in (-HOUR, HOUR, 9 * DAY))
+
+    def remembered(run_id: str, *times: int) -> tuple[dict, int]:
+        batch, found = frame(spark, [("U1", "S1", t, "PAGE1") for t in times], VIEWS.schema), []
+        steps = executed_plans(spark, lambda: found.append(remember(table, batch, run_id, 1)))
+        events = dict(tuples(found[0].select("epoch_s", "is_new")))
+        return events, sum("Scan" in step for step in steps)
+
+    assert remembered("empty")[0] == {}
+    assert remembered("first", undated, far)[0] == {undated: True, far: True}
+    for _ in ("first try", "replay"):
+        assert remembered("second", dated) == ({undated: False, dated: True}, 1)
+    assert remembered("third", undated + 1)[0] == {undated: False, dated: False, undated + 1: True}
+
+
 def test_totals_count_an_id_once_over_the_batches_of_a_backlog(streams):
     for session in ("s1", "s2", "s1"):
         land(streams, at(("u1", session, 0, "page1"), ("U1", session, 0, "page1")))
